@@ -9,6 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardveil.functions.conditions import first_label
 from wardveil.operators.checks import ForeignKey
 
 DATABASES = ("clinical", "lab", "erp")
@@ -138,10 +139,12 @@ def tables_of(databases: Iterable[str]) -> tuple[str, ...]:
 
 def owner(shared_table: str) -> Column:
     """The database of each row in a shared table. Clinical takes the rows that nobody claims."""
-    label = F.col("db_name")
     if shared_table == "user_account":
-        label = F.substring_index("account_kind", "_", 1)
-    return F.when(label.isin("lab", "erp"), label).otherwise("clinical")
+        kind = F.col("account_kind")
+        claims = {"lab": kind.isin("lab_login", "lab_staff"), "erp": kind == "erp_user"}
+    else:
+        claims = {database: F.col("db_name") == database for database in ("lab", "erp")}
+    return first_label(claims, "clinical")
 
 
 def entries(master_data: DataFrame, entity: str) -> DataFrame:

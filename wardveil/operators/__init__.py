@@ -3,14 +3,25 @@
 Each takes its column names as arguments and passes every other column through unchanged.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wardveil.functions.lists import constant_list
 
 Tables = dict[str, DataFrame]
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, with columns matched by name."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """The rows of all frames, by column name. With ``allow_missing``, absent columns are null."""
+    return reduce(lambda left, right: left.unionByName(right, allow_missing), frames)
+
+
+def constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few literal rows. Unlike ``createDataFrame``, reading them starts no Python worker."""
+    struct = StructType.fromDDL(schema)
+    records = constant_list([dict(zip(struct.names, row)) for row in rows], struct.simpleString())
+    return spark.range(0, 1, numPartitions=1).select(F.inline(records))

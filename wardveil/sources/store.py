@@ -12,7 +12,7 @@ A folder without releases is read as a plain export: one ``<table>.parquet`` per
 
 import json
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, NamedTuple
@@ -146,48 +146,42 @@ class Store:
 
 
 class Draft:
-    """The next release of a store. Each table is written or appended to at most once."""
+    """The next release of a store. Each table is written at most once."""
 
     def __init__(self, store: Store, start_empty: bool):
-        self._store = store
+        self.store = store
         self.folder = RunFolder(store.location, "run")
         self.contents = {} if start_empty else dict(store._tables)
         self.notes = {} if start_empty else dict(store.notes)
 
-    def write(self, tables: Mapping[str, DataFrame], **options: str) -> Tables:
-        """Replace tables. Returns them as written, so they can be checked before the release."""
-        return for_each_table(
-            self._store.spark, tables, lambda name: self._save(name, tables[name], [], options)
-        )
+    def write(
+        self, tables: Mapping[str, DataFrame], append: Collection[str] = (), **options: str
+    ) -> Tables:
+        """Replace tables, or add the rows to those named in ``append``.
 
-    def append(self, tables: Mapping[str, DataFrame]) -> Tables:
-        """Add rows to tables, creating those that are new. Returns the added rows as written.
-
-        Columns match by name. Those that only one side has are null on the other.
+        Appended columns match by name, and those that only one side has are null on the other.
+        Returns the rows as written, so that they can be checked before the release.
         """
-        return for_each_table(self._store.spark, tables, lambda name: self._add(name, tables[name]))
+
+        def save(name: str) -> DataFrame:
+            rows, earlier = tables[name], []
+            if name in append and name in self.contents:
+                rows = self.store.read(name).limit(0).unionByName(rows, allowMissingColumns=True)
+                earlier = self.contents[name].folders
+            folder = f"{self.folder.name}/{name}{_SUFFIX}"
+            path = (self.store.location / folder).path
+            rows.write.options(**options).parquet(path)
+            written = self.store.spark.read.schema(rows.schema).parquet(path)
+            self.contents[name] = _Table([*earlier, folder], written.schema.jsonValue())
+            return written
+
+        return for_each_table(self.store.spark, tables, save)
 
     def drop(self, names: Iterable[str]) -> None:
         """Leave tables out of the release."""
         for name in names:
             self.contents.pop(name, None)
 
-    def _add(self, name: str, rows: DataFrame) -> DataFrame:
-        if name not in self.contents:
-            return self._save(name, rows, [], {})
-        aligned = self._store.read(name).limit(0).unionByName(rows, allowMissingColumns=True)
-        return self._save(name, aligned, self.contents[name].folders, {})
-
-    def _save(
-        self, name: str, rows: DataFrame, earlier: list[str], options: Mapping[str, str]
-    ) -> DataFrame:
-        path = (self.folder.location / f"{name}{_SUFFIX}").path
-        rows.write.options(**options).parquet(path)
-        written = self._store.spark.read.schema(rows.schema).parquet(path)
-        folders = [*earlier, f"{self.folder.name}/{name}{_SUFFIX}"]
-        self.contents[name] = _Table(folders, written.schema.jsonValue())
-        return written
-
 
 def scan_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One table of an export or a store."""
