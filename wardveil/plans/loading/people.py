@@ -10,7 +10,8 @@ from wardveil.functions.dates import moment
 from wardveil.functions.draws import derived_uuid
 from wardveil.operators.numbering import highest_id
 from wardveil.plans.loading.uploads import POSITION
-from wardveil.sources.store import Store, for_each_table
+from wardveil.session import side_by_side
+from wardveil.sources.store import Store
 
 
 def with_next_ids(lines: DataFrame, number: str, store: Store, **columns: str) -> DataFrame:
@@ -19,7 +20,7 @@ def with_next_ids(lines: DataFrame, number: str, store: Store, **columns: str) -
     def highest(table: str) -> int:
         return highest_id(store.read(table), columns[table]) if table in store else 0
 
-    last_ids = for_each_table(store.spark, columns, highest)
+    last_ids = side_by_side(store.spark, columns, highest)
     return lines.withColumns({columns[t]: F.col(number) + last for t, last in last_ids.items()})
 
 

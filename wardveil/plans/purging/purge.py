@@ -14,7 +14,8 @@ from wardveil.operators import Tables, deletes
 from wardveil.operators.checks import ForeignKey, check_foreign_keys, count_rows
 from wardveil.operators.masks import set_where, suppress_columns
 from wardveil.plans.purging import patient_tables
-from wardveil.sources.store import Draft, Store, for_each_table, scan_tables
+from wardveil.session import side_by_side
+from wardveil.sources.store import Draft, Store, scan_tables
 
 log = logging.getLogger(__name__)
 
@@ -158,7 +159,7 @@ def _write_by_database(draft: Draft, purged: Tables, databases: Collection[str])
             errors.update(dict.fromkeys(owners or databases, error))
             return None
 
-    written = for_each_table(purged["master_data"].sparkSession, purged, attempt)
+    written = side_by_side(purged["master_data"].sparkSession, purged, attempt)
     _stop_on(errors, databases)
     return written
 

@@ -12,7 +12,8 @@ from wardveil.operators import constant_rows, union_all
 from wardveil.operators.checks import count_rows
 from wardveil.plans.defaults import preview_target
 from wardveil.plans.purging import cascade, erase, purge, subset
-from wardveil.sources.store import Store, for_each_table, scan_tables
+from wardveil.session import side_by_side
+from wardveil.sources.store import Store, scan_tables
 
 CASCADE_ROOTS = ("mail_message", "mail_followers", "res_partner")
 
@@ -111,6 +112,6 @@ def truncate_cascade(
     def trial(root: str) -> list[cascade.Emptied]:
         return cascade.empty_erp_tables(store.branch(preview_target(spark), names), [root])
 
-    trials = for_each_table(spark, roots, trial)
+    trials = side_by_side(spark, roots, trial)
     rows = [(root, *table) for root, emptied in trials.items() for table in emptied]
     return constant_rows(spark, rows, "root string, table_name string, hops int, rows_removed bigint")

@@ -1,7 +1,10 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from wardveil.functions.draws import KEY_PATTERN
@@ -22,8 +25,28 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ACTIONS_AT_ONCE = 12
+
+Item = TypeVar("Item", bound=Hashable)
+Result = TypeVar("Result")
+
 
 def build_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Cluster size and ``spark.checkpoint.dir`` are the submitter's."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+
+
+def side_by_side(
+    spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result]
+) -> dict[Item, Result]:
+    """Run one Spark action per item at the same time, so that small ones don't idle the cluster.
+
+    If any fails, the first error is raised once all have ended.
+    """
+    items = list(items)
+    if len(items) < 2:
+        return {item: action(item) for item in items}
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return {item: future.result() for item, future in zip(items, running)}

@@ -87,3 +87,14 @@ def read_numbered_csv(spark: SparkSession, path: str, scratch: Scratch) -> DataF
     lines = read_numbered_lines(spark, path, scratch).where(F.col("line_no") > 1)
     fields = F.transform(split_record("line_text"), unquote)
     return lines.select("file_name", F.col("line_no").alias("row_no"), fields.alias("fields"))
+
+
+def outline_records(records: DataFrame) -> DataFrame:
+    """The width and the outer fields of numbered records, which show up shifted columns."""
+    return records.select(
+        "file_name",
+        "row_no",
+        F.array_size("fields").alias("field_count"),
+        F.element_at("fields", 1).alias("first_field"),
+        F.element_at("fields", -1).alias("last_field"),
+    )

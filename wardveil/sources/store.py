@@ -12,34 +12,20 @@ A folder without releases is read as a plain export: one ``<table>.parquet`` per
 
 import json
 import re
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardveil.errors import ConcurrentRelease, MissingInput, require
 from wardveil.operators import Tables
+from wardveil.session import side_by_side
 from wardveil.sources.locations import Location, RunFolder
 
 _RELEASES = "_releases"
 _SUFFIX = ".parquet"
-_CONCURRENT_TABLES = 12
-
-
-def for_each_table(
-    spark: SparkSession, names: Iterable[str], action: Callable[[str], Any]
-) -> dict[str, Any]:
-    """Run one Spark action per table side by side, so that small tables don't idle the cluster."""
-    names = list(names)
-    if len(names) < 2:
-        return {name: action(name) for name in names}
-    with ThreadPoolExecutor(_CONCURRENT_TABLES) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), name) for name in names]
-    return {name: future.result() for name, future in zip(names, running)}
 
 
 class _Table(NamedTuple):
@@ -88,7 +74,7 @@ class Store:
         """The named tables, or all of them."""
         names = self.names if names is None else list(dict.fromkeys(names))
         self._expect(names)
-        return for_each_table(self.spark, names, self.read)
+        return side_by_side(self.spark, names, self.read)
 
     @contextmanager
     def draft(self, start_empty: bool = False) -> Iterator["Draft"]:
@@ -175,7 +161,7 @@ class Draft:
             self.contents[name] = _Table([*earlier, folder], written.schema.jsonValue())
             return written
 
-        return for_each_table(self.store.spark, tables, save)
+        return side_by_side(self.store.spark, tables, save)
 
     def drop(self, names: Iterable[str]) -> None:
         """Leave tables out of the release."""
