@@ -1,6 +1,7 @@
 """Helpers for building small tables and for comparing results."""
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -22,6 +23,8 @@ NOON = datetime(2022, 9, 1, 12)
 # Made up for the tests.
 SECRET = "a secret for tests"
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 # Values for the columns that are never null, so that a test names only what it is about.
 _FILLED = {
     "person": {
@@ -108,6 +111,13 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in chosen.collect()), key=_order)
 
 
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two tables have the same column names, types and rows, repeats included."""
+    return one.dtypes == other.dtypes and Counter(map(repr, dicts(one))) == Counter(
+        map(repr, dicts(other))
+    )
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of a DuckDB statement over an export."""
     with duckdb.connect() as connection:
@@ -161,3 +171,20 @@ def final_plan(rows: DataFrame) -> str:
     """Run the query and return the physical plan that it ended up with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def components_of(edges: Iterable[tuple]) -> list[set]:
+    """Connected components by union-find."""
+    parent = {}
+
+    def root(node):
+        while parent.setdefault(node, node) != node:
+            parent[node] = node = parent[parent[node]]
+        return node
+
+    for one, other in edges:
+        parent[root(one)] = root(other)
+    groups = defaultdict(set)
+    for node in parent:
+        groups[root(node)].add(node)
+    return list(groups.values())

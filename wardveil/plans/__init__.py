@@ -5,7 +5,25 @@ return the result to look at. Where SQL can state that result, the package's ``s
 an independent statement of it in DuckDB's dialect, which the tests compare with the query.
 """
 
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame
+
+_PACKAGES = ("masking", "purging", "loading", "reports", "audits", "models")
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The functions of all ``queries`` modules, by name."""
+    modules = (import_module(f"{__name__}.{package}.queries") for package in _PACKAGES)
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def statement(package: str, name: str) -> str:

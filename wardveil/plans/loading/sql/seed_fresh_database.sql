@@ -10,6 +10,7 @@ WITH line AS (
 ),
 new_staff AS (
     SELECT *, row_number() OVER (ORDER BY file_name, line_no) AS place,
+           place + (SELECT coalesce(max(person_id), 0) FROM person) AS person_id,
            1::BIGINT AS creator, TIMESTAMP '2022-09-15' AS date_created
     FROM (
         FROM line
@@ -24,7 +25,7 @@ SELECT file_name, line_no,
             WHEN l.field[1] = '' THEN 'blank_key'
             WHEN place IS NULL THEN 'duplicate'
             ELSE 'inserted' END AS status,
-       place + (SELECT coalesce(max(person_id), 0) FROM person) AS person_id,
+       person_id,
        place + (SELECT coalesce(max(person_name_id), 0) FROM person_name) AS person_name_id,
        place + (SELECT coalesce(max(account_id), 0) FROM user_account) AS account_id,
        s.field[1] AS login_name, upper(s.field[1]) AS provider_identifier,
