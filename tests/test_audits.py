@@ -15,7 +15,8 @@ def test_groups_are_the_records_that_ties_connect(spark, export):
     for row in read_rows(export, "lab_person"):
         record, identities = ("lab", row["lab_person_id"]), row["identities"] or []
         ties.append((record, "uuid", row["uuid"]))
-        ties += [(record, "card", i["identity_data"]) for i in identities if i["identity_type"] == "ST"]
+        cards = (each["identity_data"] for each in identities if each["identity_type"] == "ST")
+        ties += [(record, "card", card) for card in cards]
     for row in read_rows(export, "res_partner"):
         ties.append((("erp", row["partner_id"]), "card", row["partner_ref"]))
 
@@ -32,7 +33,8 @@ def test_groups_are_the_records_that_ties_connect(spark, export):
 
 
 def test_column_profiles_are_exact_but_for_the_distinct_count(spark, export):
-    found = {row.profiled: row for row in queries.profile_identifying_columns(spark, export).collect()}
+    profiles = queries.profile_identifying_columns(spark, export).collect()
+    found = {profile.profiled: profile for profile in profiles}
     for name, columns in privacy.PERSONAL_COLUMNS.items():
         rows = read_rows(export, name)
         for column in columns:
@@ -50,7 +52,9 @@ def test_only_whole_tokens_leak_and_a_redelivery_counts_once(spark, tmp_path):
     order = {"event_id": 1, "db_name": "erp", "category": "sale_order"}
     source = write_export(
         tmp_path,
-        patient_identifier=[{"patient_id": 1, "identifier": card} for card in ("AB1 ", "ab1", "AB2")],
+        patient_identifier=[
+            {"patient_id": 1, "identifier": card} for card in ("AB1 ", "ab1", "AB2")
+        ],
         encounter=[{"patient_id": 1, "obs": [{"value_text": text} for text in notes]}],
         event_records=[order | {"payload": '{"customerId": "AB1", "note": "AB2 AB2"}'}] * 2,
     )

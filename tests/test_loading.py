@@ -76,7 +76,8 @@ def test_rejected_ranges_use_up_no_id(spark, tmp_path):
 def test_a_corrected_line_leaves_the_quarantine_and_the_others_load_once(spark, tmp_path):
     store = store_with(spark, tmp_path, master_data=LAB_SETUP)
     ranges.import_ranges(store, upload(spark, "range", "c1,F", "c1,M,one"))
-    assert tuples(store.read("range_quarantine"), "status", "line_text") == [("bad_value", "c1,M,one")]
+    quarantine = store.read("range_quarantine")
+    assert tuples(quarantine, "status", "line_text") == [("bad_value", "c1,M,one")]
     outcomes = ranges.import_ranges(store, upload(spark, "range", "c1,F", "c1,M,1"))
     assert tuples(outcomes, "line_no", "limit_id") == [(2, 8), (3, 9)]
     assert store.read("range_quarantine").isEmpty()
@@ -99,9 +100,10 @@ def test_a_concept_gets_one_attribute_and_false_stays_false(spark, tmp_path):
     store = store_with(spark, tmp_path, master_data=[*known, switched_off | {"uuid": "B"}])
     concepts.insert_missing_attribute(store, upload(spark, "concept", '"a", x"', "A", "b", "", "z"))
     outcomes = concepts.insert_missing_attribute(store, upload(spark, "concept", "a", file="z.csv"))
-    assert statuses(outcomes) == ["added", "repeated", "exists", "blank_key", "unknown_key", "exists"]
+    assert statuses(outcomes) == "added repeated exists blank_key unknown_key exists".split()
     attributes = catalog.entries(store.read("master_data"), "concept_attribute")
-    assert tuples(attributes, "row_id", "uuid", "entry_value") == [(3, "B", "false"), (4, "a", "true")]
+    stored = tuples(attributes, "row_id", "uuid", "entry_value")
+    assert stored == [(3, "B", "false"), (4, "a", "true")]
 
 
 def test_a_patient_line_becomes_records_that_belong_together(spark, tmp_path):
@@ -115,7 +117,8 @@ def test_a_patient_line_becomes_records_that_belong_together(spark, tmp_path):
     outcomes = patients.import_patients(store, upload(spark, "patient", *texts), TODAY)
     assert statuses(outcomes) == ["bad_value", "inserted", "duplicate", "duplicate"]
     cards = store.read("patient_identifier").withColumnRenamed("patient_id", "person_id")
-    whole = store.read("person").join(store.read("person_name"), "person_id").join(cards, "person_id")
+    named = store.read("person").join(store.read("person_name"), "person_id")
+    whole = named.join(cards, "person_id")
     assert tuples(whole, "person_id", "identifier", "given_name", "middle_name", "family_name") == [
         (2**40 + 1, "N1", "Ána", None, "Bé, Jr.")
     ]
@@ -128,7 +131,8 @@ def test_a_stop_between_the_two_loads_repeats_no_patient(spark, tmp_path):
     ward = {"entity": "location", "row_id": 4, "entry_name": "WARD"}
     store = store_with(spark, tmp_path, master_data=[ward])
     people = upload(spark, "patient", "N1,,,,,30")
-    visits = upload(spark, "encounter", "n1,2022-01-01 10:00:00,Visit", "N2,2022-01-01 10:00:00,Visit")
+    texts = (f"{card},2022-01-01 10:00:00,Visit" for card in ("n1", "N2"))
+    visits = upload(spark, "encounter", *texts)
     patients.import_patients(store, people, TODAY)
     outcomes = encounters.import_patients_then_encounters(store, people, visits, TODAY, "Ward")
     assert statuses(outcomes) == ["inserted", "unknown_patient"]
@@ -171,4 +175,5 @@ def test_a_pair_is_linked_once_however_it_is_named(spark, tmp_path):
     again = upload(spark, "link", "location_tag,u3,login", "Location_Tag,u3,login", file="z.csv")
     assert statuses(links.link_setup_rows(store, again)) == ["linked", "duplicate", "malformed"]
     assert tuples(store.read("location_tag"), "location_id", "location_tag_id") == [(3, 8)]
-    assert tuples(catalog.entries(store.read("master_data"), "id_prefix"), "entry_value") == [("9",)]
+    prefixes = catalog.entries(store.read("master_data"), "id_prefix")
+    assert tuples(prefixes, "entry_value") == [("9",)]

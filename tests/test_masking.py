@@ -41,7 +41,8 @@ def moved_back(before, after, most_days):
 
 
 def pool_of(export):
-    names = (row[part] for row in read_rows(export, "person_name") for part in clinical.NAME_COLUMNS)
+    rows = read_rows(export, "person_name")
+    names = (row[part] for row in rows for part in clinical.NAME_COLUMNS)
     return {name.strip(" ") for name in names if name} - {""}
 
 
@@ -62,7 +63,9 @@ def expected_links(export, has_address):
     by_uuid = {
         person["uuid"]: person["person_id"]
         for person in read_rows(export, "person")
-        if person["is_patient"] and person["person_id"] in known and has_address(person["addresses"] or [])
+        if person["is_patient"]
+        and person["person_id"] in known
+        and has_address(person["addresses"] or [])
     }
     linkable, by_card = set(by_uuid.values()), {}
     for card in sorted(cards, key=lambda card: card["patient_id"]):
@@ -116,7 +119,8 @@ def test_the_lite_job_names_each_partner_by_the_first_rule_that_applies(spark, e
         row = found.pop(own)
         shown = (row["name_rule"], row["partner_name"], row["partner_ref"])
         assert row["person_id"] == links["erp", own]
-        assert (row["city"], row["phone"], row["has_image"]) == (f"city-{own}", f"phone-{own}", False)
+        assert (row["city"], row["phone"]) == (f"city-{own}", f"phone-{own}")
+        assert row["has_image"] is False
         if row["person_id"]:
             assert shown[0] == "patient" and shown[1] in names
             assert shown[2] in {f"{prefix}{row['person_id']}" for prefix in prefixes}
@@ -178,6 +182,7 @@ def test_a_rerun_on_reordered_rows_gives_the_same_copy(spark, small, masked, tmp
 
 def clinic(folder, **changes):
     """One patient who is known in all three databases. All details are made up."""
+    reply_to_mail = {"entry_name": "reply", "entry_value": "mail"}
     tables = {
         "person": [{"person_id": 5, "uuid": "u5", "addresses": [HOME]}],
         "person_name": [{"person_id": 5, "given_name": "Realname"}],
@@ -187,7 +192,7 @@ def clinic(folder, **changes):
         "master_data": [
             {"entity": "id_prefix", "entry_name": "NEW"},
             {"entity": "company", "db_name": "erp", "entry_name": "Real Trust"},
-            {"entity": "foreign_key", "db_name": "erp", "entry_name": "reply", "entry_value": "mail"},
+            {"entity": "foreign_key", "db_name": "erp"} | reply_to_mail,
         ],
     }
     return write_export(folder, **(tables | changes))
@@ -249,12 +254,14 @@ def test_the_lite_job_needs_all_three_databases(spark, small, target):
 
 
 def test_all_three_names_become_one_pool_entry(spark, export):
-    found, pool = keyed(dicts(queries.substitute_names(spark, export)), "person_name_id"), pool_of(export)
+    found = keyed(dicts(queries.substitute_names(spark, export)), "person_name_id")
+    pool = pool_of(export)
     for name in read_rows(export, "person_name"):
         row = found.pop(name["person_name_id"])
         drawn = row["given_name"]
         assert drawn in pool
-        assert row == name | dict.fromkeys(clinical.NAME_COLUMNS, drawn) | {"short_name": drawn[:20]}
+        assert row.pop("short_name") == drawn[:20]
+        assert row == name | dict.fromkeys(clinical.NAME_COLUMNS, drawn)
     assert not found
 
 
@@ -364,13 +371,15 @@ def test_a_refresh_takes_changes_once_and_keeps_each_birthdate(spark, target):
     almost_five = TODAY - timedelta(1820)
     person = {"birthdate": almost_five, "gender": "F", "addresses": [HOME]}
     people = table(spark, "person", [person] * 20)
-    changed = table(spark, "person", [person | {"gender": "M", "date_changed": datetime(2022, 10, 1)}] * 20)
+    correction = {"gender": "M", "date_changed": datetime(2022, 10, 1)}
+    changed = table(spark, "person", [person | correction] * 20)
     copy, draws, later = Store(spark, target), Draws(SECRET), date(2022, 11, 1)
 
     refresh.refresh_people(people, copy, draws, TODAY, TODAY)
     for _ in range(2):
         refresh.refresh_people(changed, Store(spark, target), draws, later, later)
     assert Store(spark, target).release == 2
-    assert same_rows(scan_table(spark, target, "person"), clinical.mask_people(changed, draws, TODAY))
+    at_once = clinical.mask_people(changed, draws, TODAY)
+    assert same_rows(scan_table(spark, target, "person"), at_once)
     with pytest.raises(CheckFailed):
         refresh.refresh_people(changed, Store(spark, target), Draws("another"), later, later)

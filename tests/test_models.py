@@ -2,7 +2,6 @@
 
 from collections import defaultdict
 from datetime import date, datetime
-from decimal import Decimal
 from statistics import fmean
 
 from tests.support import read_rows, settings, tuples, write_export
@@ -99,7 +98,9 @@ def test_predicted_lead_times_beat_the_training_mean(spark, export):
 
 def test_predictions_repeat_and_ignore_the_days_they_predict(spark, medium, tmp_path):
     unknown = {"days_to_receive": None, "days_to_confirm": None}
-    lines = [line | unknown if line["line_date"] >= TRAINING_END else line for line in purchases(medium)]
+    lines = [
+        line | unknown if line["line_date"] >= TRAINING_END else line for line in purchases(medium)
+    ]
     blinded = write_export(tmp_path, erp_line=lines[::-1])
     first, second = (queries.predict_days_to_receive(spark, source) for source in (medium, blinded))
     assert tuples(first.drop("actual_days")) == tuples(second.drop("actual_days"))
@@ -107,7 +108,7 @@ def test_predictions_repeat_and_ignore_the_days_they_predict(spark, medium, tmp_
 
 def test_an_unseen_vendor_gets_the_usual_lead_time_if_there_is_one(spark, tmp_path):
     recent = {"fact": "purchase", "line_date": TRAINING_END, "partner_id": 99}
-    earlier = {"fact": "purchase", "line_date": datetime(2021, 1, 1), "days_to_receive": Decimal(10)}
+    earlier = {"fact": "purchase", "line_date": datetime(2021, 1, 1), "days_to_receive": 10}
     for lines, expected in (([recent], None), ([recent, earlier], 10.0)):
         source = write_export(tmp_path / str(expected), erp_line=lines)
         assert tuples(queries.predict_days_to_receive(spark, source)) == [(1, None, expected)]

@@ -7,7 +7,16 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NO_BROADCAST, SECRET, TODAY, components_of, frame, settings, tuples
+from tests.support import (
+    NO_BROADCAST,
+    SECRET,
+    TODAY,
+    components_of,
+    final_plan,
+    frame,
+    settings,
+    tuples,
+)
 from wardveil.errors import CheckFailed
 from wardveil.functions.draws import Draws
 from wardveil.operators import checks, deletes, graph, joins, masks, names, ranking
@@ -35,7 +44,8 @@ def test_a_lookup_join_gives_the_rows_of_a_plain_join(spark, either_join, how):
 
 
 def test_a_hot_key_is_spread_over_all_tasks(spark):
-    rows = spark.range(24_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
+    rows = spark.range(24_000).withColumn("key", key)
     lookup = rows.groupBy("key").agg(F.min("id").alias("lowest"))
     with settings(spark, NO_BROADCAST | MANY_TASKS):
         joined = joins.lookup_join(rows, lookup, "key", "id")
@@ -43,6 +53,15 @@ def test_a_hot_key_is_spread_over_all_tasks(spark):
     assert max(size for _, size in per_task) < 24_000 / 5
 
 
+def test_a_large_lookup_is_cut_down_to_the_keys_of_a_few_rows_before_it_is_grouped(spark):
+    rows = frame(spark, "id int, key bigint", [(1, 5), (2, 5), (3, -1), (4, None)])
+    lookup = spark.range(5_000_000).groupBy((F.col("id") % 2_000_000).alias("key")).count()
+    joined = joins.lookup_join(rows, lookup, "key", "id")
+    assert tuples(joined) == [(1, 5, 3), (2, 5, 3), (3, -1, None), (4, None, None)]
+    plan = final_plan(joined)
+    assert plan.index("partial_count") < plan.index("LeftSemi")
+
+
 def test_an_attached_null_differs_from_no_match(spark, either_join):
     rows = frame(spark, "id int, value string", [(1, "a"), (2, "b")])
     lookup = frame(spark, "key int, value string", [(1, None)])
@@ -52,8 +71,10 @@ def test_an_attached_null_differs_from_no_match(spark, either_join):
 
 def test_only_eligible_rows_can_be_first(spark, either_join):
     rows = frame(spark, "n int, key string", [(1, "a"), (2, "a"), (3, "a"), (4, "b"), (5, None)])
-    flagged = joins.flag_first(rows, "key", "n", F.col("n") > 1, "first")
+    flagged = joins.flag_first(rows, "key", "n", "first", F.col("n") > 1)
     assert tuples(flagged.where("first"), "n") == [(2,), (4,)]
+    flagged = joins.flag_first(rows, "key", "n", "first", taken=rows.where("n > 3").select("key"))
+    assert tuples(flagged.where("first"), "n") == [(1,)]
 
 
 def test_an_upsert_matches_null_keys(spark):
@@ -98,7 +119,8 @@ def test_components_match_union_find(spark, scratch, either_join):
 
 
 def test_a_shared_key_gives_one_edge_per_member(spark):
-    members = frame(spark, "node bigint, key string", [(n, "same") for n in range(100)] + [(7, "own")])
+    sharing = [(node, "same") for node in range(100)]
+    members = frame(spark, "node bigint, key string", [*sharing, (7, "own")])
     assert tuples(graph.star_edges(members, "node", ["key"])) == [(0, n) for n in range(100)]
 
 
@@ -181,7 +203,8 @@ def test_a_one_to_many_hop_repeats_no_row(spark, either_join):
 def test_shares_count_the_groups_that_are_not_shown(spark):
     rows = frame(spark, "key bigint, amount int", [(key, 5) for key in [*range(11), None]])
     groups = ranking.group_by_each(rows, {"k": "key"}, {"amount": F.sum("amount")})
-    top = ranking.share_of_total(ranking.top_groups(groups, "amount", 10), groups, "amount", "share")
+    top = ranking.top_groups(groups, "amount", 10)
+    top = ranking.share_of_total(top, groups, "amount", "share")
     assert tuples(top, "rank_no", "group_id") == [(key + 1, key) for key in range(10)]
     assert all(math.isclose(row.share, 1 / 11) for row in top.collect())
 

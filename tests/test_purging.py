@@ -27,7 +27,8 @@ def test_only_the_system_person_survives_where_there_is_no_staff(spark, tmp_path
     home = {"addresses": [{"district": "North"}]}
     source = write_export(tmp_path / "source", person=[home, home])
     people = purge.purge_patient_data(spark, source, target, ["clinical"])["person"]
-    assert tuples(people, "person_id", "is_patient", "addresses.district") == [(1, False, ["North"])]
+    survivors = tuples(people, "person_id", "is_patient", "addresses.district")
+    assert survivors == [(1, False, ["North"])]
 
 
 def test_further_categories_and_tables_can_be_named(spark, tmp_path, target):
@@ -110,7 +111,8 @@ def test_a_shared_partner_counts_for_both_but_is_written_once(spark, tmp_path, t
     )
     copy = subset.extract_demo_subset(spark, source, target, one_in=2)
     counts = subset.records_per_person(copy)
-    assert tuples(counts, "person_id", "identifier_count", "partner_count") == [(2, 2, 1), (3, 1, 1)]
+    found = tuples(counts, "person_id", "identifier_count", "partner_count")
+    assert found == [(2, 2, 1), (3, 1, 1)]
     assert copy["res_partner"].count() == 1
 
 

@@ -81,9 +81,9 @@ def test_a_missing_table_is_named(spark, target):
 
 def test_scratch_tables_lie_in_the_shared_folder_until_the_block_ends(spark):
     with Scratch(spark) as scratch:
-        kept, count = scratch.keep_and_count(spark.range(4))
+        kept = scratch.keep(spark.range(4))
         file = Path(kept.inputFiles()[0].removeprefix("file://"))
-        assert count == 4 and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+        assert kept.count() == 4 and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not file.parent.exists()
 
 

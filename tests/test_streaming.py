@@ -14,6 +14,8 @@ from wardveil.sources.store import Store
 from wardveil.streaming import forwarding, loading, totals
 from wardveil.streaming.runner import read_feed
 
+LONG_AGO = datetime(2020, 1, 31, 23)
+
 
 def forget_last_commit(target):
     """Leave the progress as it is after a crash between writing a batch and recording it."""
@@ -37,9 +39,10 @@ def run(spark, tmp_path, target):
 
 
 def test_events_are_forwarded_once_and_redacted(run):
-    order = {"event_id": 1, "db_name": "erp", "category": "sale_order", "payload": '{"customerId":"A"}'}
+    payload = '{"customerId":"A"}'
+    order = {"event_id": 1, "db_name": "erp", "category": "sale_order", "payload": payload}
     patient = {"event_id": 2, "db_name": "clinical", "category": "PATIENT"}
-    old = {"event_id": 3, "db_name": "lab", "category": "Patient", "event_time": datetime(2001, 1, 1)}
+    old = {"event_id": 3, "db_name": "lab", "category": "Patient", "event_time": LONG_AGO}
     copy = run(forwarding.forward_events, "event_records", [order, order, patient], [order, old])
     forwarded = tuples(copy.read("event_records"), "event_id", "payload")
     assert forwarded == [(1, '{"customerId":"XXX123456"}'), (3, None)]
@@ -73,9 +76,10 @@ def test_encounter_lines_are_loaded_or_quarantined_once(spark, run):
 
 def test_an_order_that_spans_batches_counts_once(run):
     def sale(order, when=NOON):
-        return {"fact": "sale", "doc_state": "sale", "amount": Decimal("0.10"), "doc_id": order, "line_date": when}
+        own = {"doc_id": order, "line_date": when}
+        return {"fact": "sale", "doc_state": "sale", "amount": Decimal("0.10")} | own
 
-    late = sale(1, datetime(2020, 1, 31, 23))
+    late = sale(1, LONG_AGO)
     store = run(totals.track_sales, "erp_line", [sale(1), sale(None)], [sale(1), sale(2), late])
     assert tuples(store.read(totals.SALES_TOTALS)) == [
         (date(2020, 1, 1), None, 1, 1, 0.0, 0.1),
@@ -85,12 +89,13 @@ def test_an_order_that_spans_batches_counts_once(run):
 
 def test_the_last_entry_is_the_latest_not_the_last_to_arrive(spark, run):
     def entry(product, amount, when):
-        return {"fact": "valuation", "product_id": product, "amount": Decimal(amount), "line_date": when}
+        return {"fact": "valuation", "product_id": product, "amount": amount, "line_date": when}
 
-    kinds = ({"entity": "product", "entry_value": kind} for kind in ("product", "product", "service"))
+    types = ("product", "product", "service")
+    kinds = ({"entity": "product", "entry_value": kind} for kind in types)
     job = partial(totals.track_inventory, master_data=table(spark, "master_data", kinds))
     first = [entry(1, 5, NOON), entry(2, 1, None), entry(3, 1, NOON)]
-    store = run(job, "erp_line", first, [entry(1, -7, datetime(2020, 1, 1))])
+    store = run(job, "erp_line", first, [entry(1, -7, LONG_AGO)])
     assert tuples(store.read(totals.INVENTORY_VALUE)) == [
         (1, None, 2, 0.0, -2.0, NOON),
         (2, None, 1, 0.0, 1.0, None),
@@ -100,4 +105,5 @@ def test_the_last_entry_is_the_latest_not_the_last_to_arrive(spark, run):
 def test_copies_in_later_batches_count_as_redeliveries(run):
     one, two = ({"event_id": number, "db_name": "lab"} for number in (1, 2))
     store = run(totals.track_events, "event_records", [one, one], [one, two])
-    assert tuples(store.read(totals.EVENT_ACTIVITY)) == [(NOON.date(), "lab", None, 2, 2, NOON, NOON)]
+    activity = store.read(totals.EVENT_ACTIVITY)
+    assert tuples(activity) == [(NOON.date(), "lab", None, 2, 2, NOON, NOON)]

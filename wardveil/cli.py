@@ -112,7 +112,7 @@ def _deidentify(spark: SparkSession, args: Namespace) -> None:
 
 @_command(
     "deidentify-lite",
-    *(_option(f"--{name}", f"folder of {name} tables", required=True) for name in catalog.DATABASES),
+    *(_option(f"--{name}", "folder of its tables", required=True) for name in catalog.DATABASES),
     *MASKING,
 )
 def _deidentify_lite(spark: SparkSession, args: Namespace) -> None:
@@ -169,7 +169,9 @@ def _snapshot(spark: SparkSession, args: Namespace) -> None:
     snapshots.take_snapshot(spark, scan_tables(spark, args.source, args.tables), args.snapshot)
 
 
-@_command("restore", SNAPSHOT, TARGET, _option("--database", "only this", choices=catalog.DATABASES))
+@_command(
+    "restore", SNAPSHOT, TARGET, _option("--database", "only this one", choices=catalog.DATABASES)
+)
 def _restore(spark: SparkSession, args: Namespace) -> None:
     """Replace the target's tables with a snapshot."""
     snapshots.restore_snapshot(spark, args.snapshot, args.target, args.database)
@@ -225,7 +227,9 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
         uploads.validate_files(lines).show(1000, truncate=False)
 
 
-@_command("load-ranges", STORE, FILES, _option("--merge", "replace equal bands", action="store_true"))
+@_command(
+    "load-ranges", STORE, FILES, _option("--merge", "replace equal bands", action="store_true")
+)
 def _load_ranges(spark: SparkSession, args: Namespace) -> None:
     """Load the lab's result limits."""
     _load(spark, args, "range", ranges.upsert_ranges if args.merge else ranges.import_ranges)

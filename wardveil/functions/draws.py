@@ -46,13 +46,12 @@ class Draws:
         return self._key("fingerprint")[-12:]
 
     def number(self, purpose: str, *keys: ColumnOrName) -> Column:
-        """A uniform whole number below 2**60."""
-        digits = F.substring(_digest(self._key(purpose), *keys), 1, 15)
-        return F.conv(digits, 16, 10).cast("bigint")
+        """A uniform bigint: the keyed SHA-256 digest, folded to 64 bits."""
+        return F.xxhash64(_digest(self._key(purpose), *keys))
 
     def below(self, bound: Column | int, purpose: str, *keys: ColumnOrName) -> Column:
         """A uniform whole number from 0 up to, but not including, ``bound``."""
-        return self.number(purpose, *keys) % bound
+        return F.pmod(self.number(purpose, *keys), F.lit(bound))
 
     def uuid(self, purpose: str, *keys: ColumnOrName) -> Column:
         """A uuid that cannot be traced to the keys without the secret."""

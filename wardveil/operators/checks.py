@@ -28,7 +28,8 @@ class ForeignKey(NamedTuple):
 
 def check_unique(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The keys that occur in several rows, with their ``row_count``. Null keys never clash."""
-    counted = rows.dropna(subset=list(columns)).groupBy(*columns).agg(F.count("*").alias("row_count"))
+    keys = rows.select(*columns).dropna()
+    counted = keys.groupBy(*columns).agg(F.count("*").alias("row_count"))
     return counted.where(F.col("row_count") > 1)
 
 
@@ -85,11 +86,9 @@ def check_foreign_keys(
 
 
 def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The number of rows in each table, counted in one job."""
-    if not tables:
-        return {}
-    marks = union_all(rows.select(F.lit(name).alias("name")) for name, rows in tables.items())
-    return dict.fromkeys(tables, 0) | dict(marks.groupBy("name").count().collect())
+    """The number of rows in each table, counted in one query."""
+    counts = [rows.agg(F.lit(name).alias("name"), F.count("*")) for name, rows in tables.items()]
+    return dict(union_all(counts).collect()) if counts else {}
 
 
 def measure_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

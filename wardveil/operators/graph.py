@@ -43,9 +43,9 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(best.alias("component"))
 
 
-def _renamed(rows: DataFrame, column: str, merges: DataFrame, spread_by: list[str]) -> DataFrame:
+def _renamed(rows: DataFrame, column: str, merges: DataFrame, row_id: list[str]) -> DataFrame:
     lookup = merges.select(F.col("node").alias(column), F.col("component").alias("_merged"))
-    joined = lookup_join(rows, lookup, column, spread_by)
+    joined = lookup_join(rows, lookup, column, row_id)
     return joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
 
 
@@ -61,8 +61,8 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         passes.append(merges)
         tagged = edges.withColumn("_edge", F.xxhash64("a", "b"))
         contracted = _renamed(_renamed(tagged, "a", merges, ["_edge"]), "b", merges, ["_edge"])
-        edges, remaining = scratch.keep_and_count(_simplified(contracted))
-        if not remaining:
+        edges = scratch.keep(_simplified(contracted))
+        if edges.isEmpty():
             break
 
     components = passes.pop()

@@ -15,6 +15,9 @@ from wardveil.functions.conditions import all_of
 # Keys with at least this share of the rows are salted, so there are at most 200 of them.
 HOT_SHARE = 0.005
 
+# Salts are hashed to partitions, so it takes several for each to fill them evenly.
+_SALTS_PER_PARTITION = 4
+
 Names = str | Sequence[str]
 
 
@@ -35,64 +38,85 @@ def _is_hot(rows: DataFrame, keys: list[str]) -> Column:
     It may be true for some other keys as well, which costs a few copies of their lookup rows.
     """
     types = dict(rows.dtypes)
-    fingerprint = "xxhash64({})".format(", ".join(f"try_cast(`{k}` as {types[k]})" for k in keys))
-    fingerprints = rows.select(F.expr(fingerprint).alias("key"))
-    frequent = fingerprints.stat.freqItems(["key"], HOT_SHARE).first()[0]
+    typed_keys = ", ".join(f"try_cast(`{key}` as {types[key]})" for key in keys)
+    fingerprints = rows.selectExpr(f"xxhash64({typed_keys}) as fingerprint")
+    frequent = fingerprints.stat.freqItems(["fingerprint"], HOT_SHARE).first()[0]
     listed = ", ".join(f"{value}L" for value in sorted(frequent) or [0])
-    return F.expr(f"{fingerprint} in ({listed})")
+    return F.expr(f"xxhash64({typed_keys}) in ({listed})")
+
+
+def _salted(
+    rows: DataFrame, lookup: DataFrame, is_hot: Column, row_id: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of hot keys out over salts, and copy those keys' lookup rows to every salt.
+
+    The salt is a hash, not a random number, so a retried task sends each row to the same place.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(is_hot, _SALTS_PER_PARTITION * partitions).otherwise(1)
+    return (
+        rows.withColumn("_salt", F.pmod(F.hash(*row_id), salts)),
+        lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Names, spread_by: Names, how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Names,
+    row_id: Names,
+    how: str = "left",
+    hot_in: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows to a lookup that has at most one row per key.
+    """Join rows to a lookup with at most one row per key: left, inner, left_semi or left_anti.
+
+    The way depends on the estimated sizes:
 
-    If the lookup is small enough, Spark broadcasts it; if the rows are, no task can be overloaded.
-    Otherwise the rows of each hot key are dealt out over all partitions by the columns in
-    ``spread_by``, usually the row's id, and only the lookup rows of those keys are copied. The salt
-    is a hash, not a random number, so a retried task sends each row to the same place again.
+    - A small lookup is broadcast by Spark, and the rows are not shuffled.
+    - The keys of few rows are broadcast to cut a large lookup down before it is shuffled.
+    - If both are large, the rows of each hot key are spread over all partitions by ``row_id``, the
+      columns that tell them apart. If these are the key itself, no key can be hot.
 
-    ``how`` is one of left, inner, left_semi and left_anti.
+    Finding the hot keys takes a pass over the key columns. Where the rows are costly to compute,
+    give as ``hot_in`` a cheaper frame in which the same keys are hot; it cannot affect the result.
     """
     keys = _as_list(on)
     added = [] if how in ("left_semi", "left_anti") else lookup.columns
     columns = [*rows.columns, *(name for name in added if name not in keys)]
-    if fits_broadcast(lookup) or fits_broadcast(rows):
-        return rows.join(lookup, keys, how).select(*columns)
-
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(_is_hot(rows, keys), 4 * partitions).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*_as_list(spread_by)), salts))
-    copied = lookup.where(all_of(F.col(key).isNotNull() for key in keys)).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return dealt.join(copied, [*keys, "_salt"], how).select(*columns)
+    if not fits_broadcast(lookup):
+        if fits_broadcast(rows):
+            lookup = lookup.join(F.broadcast(rows.select(*keys).distinct()), keys, "left_semi")
+        elif not set(_as_list(row_id)) <= set(keys):
+            is_hot = _is_hot(rows if hot_in is None else hot_in, keys)
+            rows, lookup = _salted(rows, lookup, is_hot, _as_list(row_id))
+            keys.append("_salt")
+    return rows.join(lookup, keys, how).select(*columns)
 
 
-def _distinct_keys(keys: DataFrame, column: str) -> DataFrame:
-    return keys.toDF(column).where(F.col(column).isNotNull()).distinct()
+def _distinct_keys(keys: DataFrame, columns: Names) -> DataFrame:
+    return keys.toDF(*_as_list(columns)).distinct()
 
 
-def keep_matching(rows: DataFrame, column: str, keys: DataFrame, spread_by: Names) -> DataFrame:
-    """The rows whose ``column`` is among ``keys``, a one-column frame that may have repeats."""
-    return lookup_join(rows, _distinct_keys(keys, column), column, spread_by, "left_semi")
+def keep_matching(rows: DataFrame, on: Names, keys: DataFrame, row_id: Names) -> DataFrame:
+    """The rows whose columns ``on`` are among ``keys``, which may have repeats."""
+    return lookup_join(rows, _distinct_keys(keys, on), on, row_id, "left_semi")
 
 
-def drop_matching(rows: DataFrame, column: str, keys: DataFrame, spread_by: Names) -> DataFrame:
-    """The rows that ``keep_matching`` leaves out, among them those with a null ``column``."""
-    return lookup_join(rows, _distinct_keys(keys, column), column, spread_by, "left_anti")
+def drop_matching(rows: DataFrame, on: Names, keys: DataFrame, row_id: Names) -> DataFrame:
+    """The rows that ``keep_matching`` leaves out, among them those with a null key."""
+    return lookup_join(rows, _distinct_keys(keys, on), on, row_id, "left_anti")
 
 
 def flag_matching(
-    rows: DataFrame, column: str, keys: DataFrame, flag: str, spread_by: Names
+    rows: DataFrame, on: Names, keys: DataFrame, flag: str, row_id: Names
 ) -> DataFrame:
-    """Add a boolean ``flag`` that says whether the row's ``column`` is among ``keys``."""
-    lookup = _distinct_keys(keys, column).withColumn(flag, F.lit(True))
-    return lookup_join(rows, lookup, column, spread_by).withColumn(flag, F.col(flag).isNotNull())
+    """Add a boolean ``flag`` that says whether ``keep_matching`` would keep the row."""
+    lookup = _distinct_keys(keys, on).withColumn(flag, F.lit(True))
+    return lookup_join(rows, lookup, on, row_id).withColumn(flag, F.col(flag).isNotNull())
 
 
 def attach(
-    rows: DataFrame, lookup: DataFrame, on: Mapping[str, str], name: str, spread_by: Names
+    rows: DataFrame, lookup: DataFrame, on: Mapping[str, str], name: str, row_id: Names
 ) -> DataFrame:
     """Add each row's whole lookup row as a struct called ``name``, which is null without a match.
 
@@ -100,17 +124,27 @@ def attach(
     matched null can be told from no match, and equal column names on both sides don't clash.
     """
     keys = [F.col(theirs).alias(ours) for ours, theirs in on.items()]
-    return lookup_join(rows, lookup.select(*keys, F.struct("*").alias(name)), list(on), spread_by)
+    return lookup_join(rows, lookup.select(*keys, F.struct("*").alias(name)), list(on), row_id)
 
 
-def flag_first(rows: DataFrame, keys: Names, order_by: Names, where: Column, flag: str) -> DataFrame:
-    """Flag the earliest row of each key among the rows that meet ``where``.
+def flag_first(
+    rows: DataFrame,
+    keys: Names,
+    order_by: Names,
+    flag: str,
+    where: Column | None = None,
+    taken: DataFrame | None = None,
+) -> DataFrame:
+    """Flag each key's earliest row among those that meet ``where``, unless the key is ``taken``.
 
     ``order_by`` must identify a row. A window would bring a hot key's rows to one task; this takes
     the minimum per key, which tasks reduce before the shuffle, and joins it back.
     """
     position = F.struct(*_as_list(order_by))
-    earliest = rows.where(where).groupBy(*_as_list(keys)).agg(F.min(position).alias(flag))
+    eligible = rows if where is None else rows.where(where)
+    earliest = eligible.groupBy(*_as_list(keys)).agg(F.min(position).alias(flag))
+    if taken is not None:
+        earliest = drop_matching(earliest, keys, taken, keys)
     joined = lookup_join(rows, earliest, keys, order_by)
     return joined.withColumn(flag, F.col(flag).eqNullSafe(position))
 

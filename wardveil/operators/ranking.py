@@ -21,6 +21,17 @@ def top_records(
     return rows.orderBy(*order_by).limit(k).select(position.alias(rank), "*")
 
 
+def top_of_each(
+    rows: DataFrame, within: str, order_by: Sequence[ColumnOrName], k: int
+) -> DataFrame:
+    """The first ``k`` rows for each value of ``within``, with their ``rank_no``, from one scan."""
+    if k > LONGEST_RANKING:
+        raise ValueError(f"rank more than {LONGEST_RANKING} rows with allocate_ids")
+    position = F.row_number().over(Window.partitionBy(within).orderBy(*order_by))
+    others = (name for name in rows.columns if name != within)
+    return rows.select(within, position.alias("rank_no"), *others).where(F.col("rank_no") <= k)
+
+
 def group_by_each(
     rows: DataFrame,
     dimensions: Mapping[str, str],
@@ -41,14 +52,9 @@ def group_by_each(
     )
 
 
-def top_groups(groups: DataFrame, by: ColumnOrName, k: int) -> DataFrame:
+def top_groups(groups: DataFrame, by: str, k: int, within: str = "dimension") -> DataFrame:
     """The ``k`` largest groups of each dimension. Ties go to the lowest id, and null comes last."""
-    if k > LONGEST_RANKING:
-        raise ValueError(f"rank more than {LONGEST_RANKING} groups with allocate_ids")
-    order = Window.partitionBy("dimension").orderBy(F.desc(by), F.asc_nulls_last("group_id"))
-    others = [name for name in groups.columns if name != "dimension"]
-    ranked = groups.select("dimension", F.row_number().over(order).alias("rank_no"), *others)
-    return ranked.where(F.col("rank_no") <= k)
+    return top_of_each(groups, within, [F.desc(by), F.asc_nulls_last("group_id")], k)
 
 
 def share_of_total(shown: DataFrame, groups: DataFrame, measure: str, share: str) -> DataFrame:
@@ -66,6 +72,7 @@ def label_top(top: DataFrame, labels: DataFrame, on: Sequence[str], label: str)
 
     A left join can only broadcast its right side, so it would shuffle all labels. Instead the k
     rows are broadcast to the scan of the labels, and the rows without a match are added back.
+    Both uses of the list share its last shuffle, so it is computed once.
     """
     shown, named = top.alias("shown"), labels.alias("named")
     same = all_of(F.col(f"shown.{key}").eqNullSafe(F.col(f"named.{key}")) for key in on)

@@ -27,5 +27,5 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def statement(package: str, name: str) -> str:
-    """The SQL that states the result of a query, such as ``statement("reports", "top_invoices")``."""
+    """The SQL that states a query's result, as in ``statement("reports", "top_invoices")``."""
     return (files(__name__) / package / "sql" / f"{name}.sql").read_text(encoding="utf-8")

@@ -36,15 +36,15 @@ def _nodes(tables: Mapping[str, DataFrame]) -> DataFrame:
         _records(tables["lab_person"], "lab", "lab_person_id", *in_lab),
         _records(tables["res_partner"], "erp", "partner_id", F.array("partner_ref").alias("cards")),
     )
-    return union_all(records, allow_missing=True).withColumn("node", F.monotonically_increasing_id())
+    everyone = union_all(records, allow_missing=True)
+    return everyone.withColumn("node", F.monotonically_increasing_id())
 
 
 def _ties(nodes: DataFrame, patient_identifier: DataFrame) -> DataFrame:
     """Each node with each uuid and card number by which it can be tied to others."""
     people = nodes.where(F.col("db_name") == "clinical")
     people = people.select(F.col("record_id").alias("person_id"), "node")
-    held = crosswalk.held_identifiers(patient_identifier)
-    issued = lookup_join(held, people, "person_id", "old_identifier", "inner")
+    issued = crosswalk.with_held_identifiers(people, patient_identifier)
     values = (
         nodes.select("node", F.lit(False), "uuid"),
         nodes.select("node", F.lit(True), F.explode("cards")),
@@ -94,57 +94,65 @@ def _patient_gaps(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _unlinked(records: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
+    """The records whose ``key`` leads to no candidate without a gap, with the lowest's gap."""
+    linkable_first = F.struct(F.col("gap").isNotNull(), "person_id", "gap")
+    best = candidates.groupBy(key).agg(F.min(linkable_first).alias("best"))
+    reasons = {"no_key": F.col(key).isNull(), "no_patient": F.col("best").isNull()}
+    reason = first_label(reasons, F.col("best.gap"))
+    found = lookup_join(records, best, key, "record_id").where(reason.isNotNull())
+    return found.select(*_RECORD, "best.person_id", reason.alias("reason"))
+
+
 def unlinked_records(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The lab patients and partners to whom masking cannot give a patient's identity, and why."""
     patients = _patient_gaps(tables)
-    held = crosswalk.held_identifiers(tables["patient_identifier"])
-    holders = lookup_join(held, patients, "person_id", "old_identifier", "inner")
+    holders = crosswalk.with_held_identifiers(patients, tables["patient_identifier"])
     lab_patients = tables["lab_person"].where(F.col("lab_patient_id").isNotNull())
-
-    def unlinked(records: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
-        lowest = F.min(F.struct(F.col("gap").isNotNull(), "person_id", "gap")).alias("best")
-        best = candidates.groupBy(F.col(key).alias("key")).agg(lowest)
-        reasons = {"no_key": F.col("key").isNull(), "no_patient": F.col("best").isNull()}
-        return (
-            lookup_join(records.toDF(*_RECORD, "key"), best, "key", "record_id")
-            .select(*_RECORD, "best.person_id", first_label(reasons, F.col("best.gap")).alias("reason"))
-            .where(F.col("reason").isNotNull())
-        )
-
+    card = F.col("partner_ref").alias("old_identifier")
     in_lab = _records(lab_patients, "lab", "lab_person_id", "uuid")
-    in_erp = _records(tables["res_partner"], "erp", "partner_id", "partner_ref")
-    return unlinked(in_lab, patients, "uuid").union(unlinked(in_erp, holders, "old_identifier"))
+    in_erp = _records(tables["res_partner"], "erp", "partner_id", card)
+    return _unlinked(in_lab, patients, "uuid").union(_unlinked(in_erp, holders, "old_identifier"))
 
 
 def _comparable_name(name: ColumnOrName) -> Column:
-    return F.regexp_replace(folded(F.coalesce(name, F.lit(""))), " {2,}", " ")
+    return F.regexp_replace(folded(name), " {2,}", " ").alias("name")
+
+
+def _differences(copies: DataFrame, people: DataFrame, key: str) -> DataFrame:
+    """Each copy whose ``key`` leads to a person, compared in the details that it has."""
+    pairs = attach(copies, people, {key: key}, "person", "record_id")
+    flags = {}
+    for detail in ("name", "birthdate", "gender"):
+        differs = ~F.equal_null(detail, f"person.{detail}")
+        flags[f"{detail}_differs"] = differs if detail in copies.columns else F.lit(False)
+    compared = pairs.where(F.col("person").isNotNull() & any_of(flags.values())).withColumns(flags)
+    return compared.select(*_RECORD, "person.person_id", *flags)
 
 
 def differing_copies(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The lab people and partners whose name, birthdate or gender is not their patient's."""
+    name = _comparable_name(full_name(*NAME_COLUMNS))
     people = (
         tables["person"]
         .join(crosswalk.current_names(tables["person_name"]), "person_id", "left")
-        .select("person_id", "uuid", full_name(*NAME_COLUMNS).alias("name"), "birthdate", "gender")
+        .select("person_id", "uuid", name, "birthdate", "gender")
+    )
+    holders = crosswalk.with_held_identifiers(people, tables["patient_identifier"])
+    lab_details = (
+        "uuid",
+        _comparable_name(full_name("first_name", "middle_name", "last_name")),
+        F.col("birth_date").alias("birthdate"),
+        "gender",
+    )
+    erp_details = (
+        F.col("partner_ref").alias("old_identifier"),
+        _comparable_name("partner_name"),
+        "birthdate",
+    )
+    in_lab = _records(tables["lab_person"], "lab", "lab_person_id", *lab_details)
+    in_erp = _records(tables["res_partner"], "erp", "partner_id", *erp_details)
+    by_card = crosswalk.by_old_identifier(holders.drop("uuid", "gender"))
+    return union_all(
+        [_differences(in_lab, people, "uuid"), _differences(in_erp, by_card, "old_identifier")]
     )
-    held = crosswalk.held_identifiers(tables["patient_identifier"])
-    holders = lookup_join(held, people, "person_id", "old_identifier", "inner")
-
-    lab_name = full_name("first_name", "middle_name", "last_name")
-    in_lab = _records(tables["lab_person"], "lab", "lab_person_id", "uuid", lab_name, "birth_date", "gender")
-    in_erp = _records(tables["res_partner"], "erp", "partner_id", "partner_ref", "partner_name", "birthdate")
-
-    def compared(copies: DataFrame, originals: DataFrame, key: str) -> DataFrame:
-        names = (*_RECORD, "key", "name", "birthdate", "gender")[: len(copies.columns)]
-        pairs = attach(copies.toDF(*names), originals, {"key": key}, "person", "record_id")
-        agree = {
-            "name": _comparable_name("name") == _comparable_name("person.name"),
-            "birthdate": F.equal_null("birthdate", "person.birthdate"),
-            "gender": F.equal_null("gender", "person.gender") if "gender" in names else F.lit(True),
-        }
-        differing = pairs.where(F.col("person").isNotNull() & any_of(~same for same in agree.values()))
-        flags = ((~same).alias(f"{name}_differs") for name, same in agree.items())
-        return differing.select(*_RECORD, "person.person_id", *flags)
-
-    by_card = crosswalk.by_old_identifier(holders)
-    return compared(in_lab, people, "uuid").union(compared(in_erp, by_card, "old_identifier"))

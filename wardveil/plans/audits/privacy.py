@@ -11,6 +11,7 @@ from wardveil.functions.text import empty_to_null, folded
 from wardveil.operators import union_all
 from wardveil.operators.joins import keep_matching
 from wardveil.plans.masking.erp import redact_events
+from wardveil.sources.scratch import Scratch
 
 # The columns that can identify a person.
 PERSONAL_COLUMNS = {
@@ -40,17 +41,17 @@ def _shape() -> Column:
 
 
 def identifier_leaks(
-    patient_identifier: DataFrame, encounter: DataFrame, event_records: DataFrame
+    patient_identifier: DataFrame, encounter: DataFrame, event_records: DataFrame, scratch: Scratch
 ) -> DataFrame:
     """The notes and events that would still mention a real card number after masking.
 
     Texts are cut into tokens, which are joined to the identifiers. Most tokens are plain words, so
-    those of a shape that no identifier has are dropped first and are never shuffled.
+    those of a shape that no identifier has are dropped at once. The texts are read only once.
     """
     identifiers = patient_identifier.select(folded("identifier").alias("token"))
     shapes = identifiers.select(_shape()).distinct()
     split = F.posexplode(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("place", "token")
-    tokens = (
+    tokens = scratch.keep(
         _free_texts(encounter, event_records)
         .select("kind", "record_id", split)
         .withColumn("shape", _shape())

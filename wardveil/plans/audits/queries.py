@@ -40,11 +40,11 @@ def reconcile_patient_copies(spark: SparkSession, source: str) -> DataFrame:
 def audit_identifier_leaks(spark: SparkSession, source: str) -> DataFrame:
     """The clinical notes and event payloads in which real card numbers would survive masking."""
     names = ("patient_identifier", "encounter", "event_records")
-    return privacy.identifier_leaks(**scan_tables(spark, source, names))
+    return privacy.identifier_leaks(**scan_tables(spark, source, names), scratch=Scratch(spark))
 
 
 def reidentification_risk(spark: SparkSession, source: str) -> DataFrame:
-    """How far gender, birth year and district, which masking barely changes, single patients out."""
+    """How far gender, birth year and district, which masking barely changes, single people out."""
     return privacy.reidentification_risk(scan_table(spark, source, "person"))
 
 

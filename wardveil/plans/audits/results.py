@@ -49,10 +49,11 @@ def flag_results(
         .where(F.col("value_numeric").isNotNull() & F.col("date_voided").isNull())
     )
     patients = person.select(F.col("person_id").alias("patient_id"), "gender", "birthdate")
-    aged = lookup_join(results, patients, "patient_id", _RESULT).withColumn(
-        "age", F.datediff(F.col("obs_datetime").cast("date"), "birthdate") / DAYS_PER_YEAR
-    )
-    ranged = lookup_join(aged, _limits_by_concept(master_data, limits), "concept_uuid", _RESULT)
+    age = F.datediff(F.col("obs_datetime").cast("date"), "birthdate") / DAYS_PER_YEAR
+    aged = lookup_join(results, patients, "patient_id", _RESULT, hot_in=encounter)
+    aged = aged.withColumn("age", age)
+    tests = _limits_by_concept(master_data, limits)
+    ranged = lookup_join(aged, tests, "concept_uuid", _RESULT, hot_in=results)
 
     value, limit = F.col("value_numeric"), F.col("limit")
     flags = {

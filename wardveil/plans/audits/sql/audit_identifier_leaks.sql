@@ -8,7 +8,8 @@ WITH text AS (
     FROM event_records
 ),
 token AS (
-    SELECT kind, record_id, lower(unnest(regexp_extract_all(body, '[A-Za-z0-9]+'))) AS word FROM text
+    SELECT kind, record_id, lower(unnest(regexp_extract_all(body, '[A-Za-z0-9]+'))) AS word
+    FROM text
 )
 SELECT kind, record_id, count(*) AS hits, count(DISTINCT word) AS identifiers
 FROM token

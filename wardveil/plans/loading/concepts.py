@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardveil import catalog
 from wardveil.errors import require
 from wardveil.functions.conditions import first_label
-from wardveil.operators.joins import attach, flag_first, flag_matching
+from wardveil.operators.joins import flag_first, lookup_join
 from wardveil.operators.numbering import allocate_ids, highest_id
 from wardveil.plans.loading.journal import Journal
 from wardveil.plans.loading.uploads import POSITION
@@ -21,25 +21,28 @@ def judge_concepts(lines: DataFrame, master_data: DataFrame, name: str, value: s
 
     Only the first field is read, so a label with stray quotes or commas does no harm.
     """
-    uuid = F.lower("uuid").alias("concept_uuid")
-    concepts = catalog.entries(master_data, "concept").select(uuid)
-    attributes = catalog.entries(master_data, "concept_attribute").where(F.col("entry_name") == name)
-    present = attributes.groupBy(uuid).agg(F.min_by("entry_value", "row_id").alias("value"))
-
+    is_attribute = (F.col("entity") == "concept_attribute") & (F.col("entry_name") == name)
+    known = (
+        master_data.groupBy(F.lower("uuid").alias("concept_uuid"))
+        .agg(
+            F.bool_or(F.col("entity") == "concept").alias("is_concept"),
+            F.bool_or(is_attribute).alias("has_attribute"),
+            F.min_by("entry_value", F.when(is_attribute, F.col("row_id"))).alias("value"),
+        )
+        .where("is_concept")
+    )
     first_field = F.btrim(F.substring_index("line_text", ",", 1), F.lit(' "'))
     lines = lines.withColumn("concept_uuid", F.lower(first_field))
-    lines = flag_first(lines, "concept_uuid", POSITION, F.lit(True), "first")
-    lines = flag_matching(lines, "concept_uuid", concepts, "known", POSITION)
-    lines = attach(lines, present, {"concept_uuid": "concept_uuid"}, "present", POSITION)
-    exists = F.col("present").isNotNull()
+    ordered = flag_first(lines, "concept_uuid", POSITION, "is_first")
     outcomes = {
         "blank_key": F.col("concept_uuid") == "",
-        "unknown_key": ~F.col("known"),
-        "exists": exists,
-        "repeated": ~F.col("first"),
+        "unknown_key": F.col("is_concept").isNull(),
+        "exists": F.col("has_attribute"),
+        "repeated": ~F.col("is_first"),
     }
-    afterwards = F.when(exists, F.col("present.value")).otherwise(value)
-    return lines.withColumns({"status": first_label(outcomes, "added"), "value": afterwards})
+    afterwards = F.when(F.col("has_attribute"), F.col("value")).otherwise(value)
+    resolved = lookup_join(ordered, known, "concept_uuid", POSITION, hot_in=lines)
+    return resolved.withColumns({"status": first_label(outcomes, "added"), "value": afterwards})
 
 
 def insert_missing_attribute(

@@ -85,7 +85,7 @@ def import_patients_then_encounters(
     today: date,
     default_location: str = DEFAULT_LOCATION,
 ) -> DataFrame:
-    """Load patients and, once they are released, their encounters. Returns the latter's outcomes."""
+    """Load patients and, once they are released, their encounters, whose outcomes are returned."""
     require(default_location=default_location)
     import_patients(store, patient_uploads, today)
     return import_encounters(store, encounter_uploads, today, default_location)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardveil import catalog
 from wardveil.functions.conditions import any_of, first_label, first_match
 from wardveil.operators import union_all
-from wardveil.operators.joins import attach, flag_first, lookup_join
+from wardveil.operators.joins import flag_first, lookup_join
 from wardveil.operators.masks import set_where
 from wardveil.plans.loading.journal import Journal
 from wardveil.plans.loading.uploads import POSITION, parse_lines
@@ -74,16 +74,14 @@ def judge_links(resolved: DataFrame, bridges: Mapping[str, DataFrame]) -> DataFr
         "unknown_left": F.col("left_id").isNull(),
         "unknown_right": F.col("right_id").isNull(),
     }
-    lines = flag_first(resolved, _PAIR, POSITION, ~any_of(problems.values()), "first")
-    duplicate = ~F.col("first")
-    if bridges:
-        stored = union_all(
-            rows.select(F.lit(kind), *BRIDGES[kind].columns).toDF(*_PAIR)
-            for kind, rows in bridges.items()
-        )
-        lines = attach(lines, stored.distinct(), dict(zip(_PAIR, _PAIR)), "stored", POSITION)
-        duplicate |= F.col("stored").isNotNull()
-    return lines.withColumn("status", first_label({**problems, "duplicate": duplicate}, "linked"))
+    stored = [
+        rows.select(F.lit(kind), *BRIDGES[kind].columns).toDF(*_PAIR)
+        for kind, rows in bridges.items()
+    ]
+    taken = union_all(stored) if stored else None
+    lines = flag_first(resolved, _PAIR, POSITION, "is_new", ~any_of(problems.values()), taken)
+    status = first_label({**problems, "duplicate": ~F.col("is_new")}, "linked")
+    return lines.withColumn("status", status)
 
 
 def set_prefix_lengths(master_data: DataFrame, lengths: Mapping[str, int]) -> DataFrame:

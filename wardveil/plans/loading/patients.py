@@ -9,7 +9,7 @@ from wardveil import catalog
 from wardveil.functions.conditions import any_of, first_label
 from wardveil.functions.text import empty_to_null, folded, initial
 from wardveil.operators import Tables
-from wardveil.operators.joins import flag_first, flag_matching
+from wardveil.operators.joins import flag_first
 from wardveil.operators.numbering import allocate_ids
 from wardveil.plans.loading import people
 from wardveil.plans.loading.journal import INSERTED, Journal
@@ -37,14 +37,12 @@ def judge_patients(lines: DataFrame, patient_identifier: DataFrame, today: date)
         "bad_value": ~has_age,
     }
     lines = parse_lines(lines, "patient").withColumn("card", folded("identifier"))
-    lines = flag_first(lines, "card", POSITION, ~any_of(problems.values()), "first")
     issued = patient_identifier.select(folded("identifier"))
-    lines = flag_matching(lines, "card", issued, "known", POSITION)
-    duplicate = F.col("known") | ~F.col("first")
+    lines = flag_first(lines, "card", POSITION, "is_new", ~any_of(problems.values()), issued)
     years = F.when(has_age, F.col("age").try_cast("int"))
     return lines.withColumns(
         {
-            "status": first_label({**problems, "duplicate": duplicate}, INSERTED),
+            "status": first_label({**problems, "duplicate": ~F.col("is_new")}, INSERTED),
             "gender": initial("gender"),
             "birthdate": F.add_months(F.lit(today), -12 * years),
             **{name: empty_to_null(name) for name in (*NAME_COLUMNS, *_PLACE)},

@@ -1,4 +1,4 @@
-"""The loads, fed from the ``upload_line`` table and run on a branch that leaves the source alone."""
+"""The loads, fed from the ``upload_line`` table and run on a branch of the source."""
 
 from collections.abc import Mapping, Sequence
 from datetime import date

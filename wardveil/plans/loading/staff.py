@@ -11,7 +11,7 @@ from wardveil.functions.conditions import any_of, first_label
 from wardveil.functions.draws import derived_uuid
 from wardveil.functions.text import empty_to_null
 from wardveil.operators import Tables, constant_rows
-from wardveil.operators.joins import flag_first, flag_matching
+from wardveil.operators.joins import flag_first
 from wardveil.operators.numbering import allocate_ids
 from wardveil.plans.loading import people
 from wardveil.plans.loading.journal import INSERTED, Journal
@@ -30,13 +30,11 @@ def judge_staff(lines: DataFrame, user_account: DataFrame) -> DataFrame:
     """Each line with its values and its ``status``."""
     problems = {"malformed": F.col("malformed"), "blank_key": F.col("login_name") == ""}
     lines = parse_lines(lines, "staff").withColumn("login", F.lower("login_name"))
-    lines = flag_first(lines, "login", POSITION, ~any_of(problems.values()), "first")
     taken = catalog.accounts(user_account, "clinical_user").select(F.lower("login_name"))
-    lines = flag_matching(lines, "login", taken, "known", POSITION)
-    duplicate = F.col("known") | ~F.col("first")
+    lines = flag_first(lines, "login", POSITION, "is_new", ~any_of(problems.values()), taken)
     return lines.withColumns(
         {
-            "status": first_label({**problems, "duplicate": duplicate}, INSERTED),
+            "status": first_label({**problems, "duplicate": ~F.col("is_new")}, INSERTED),
             "provider_identifier": F.upper("login_name"),
             **{name: empty_to_null(name) for name in _DETAILS},
         }

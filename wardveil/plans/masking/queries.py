@@ -290,7 +290,9 @@ def copy_identities_to_lab(spark: SparkSession, source: str) -> DataFrame:
 def copy_identities_to_erp(spark: SparkSession, source: str) -> DataFrame:
     """Write the partners with their clinical identities, and show whose identity each took."""
     tables = scan_tables(spark, source, ["res_partner", *crosswalk.SOURCE_TABLES])
-    identities = crosswalk.by_old_identifier(crosswalk.build_crosswalk(tables, tables))
+    people = crosswalk.current_identities(tables)
+    holders = crosswalk.with_held_identifiers(people, tables["patient_identifier"])
+    identities = crosswalk.by_old_identifier(holders)
     with Scratch(spark) as scratch:
         updated = erp.rekey_partners(tables["res_partner"], scratch.keep(identities))
         outputs = {

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wardveil.errors import CheckFailed
 from wardveil.functions.dates import moment
 from wardveil.functions.draws import Draws
-from wardveil.operators.joins import upsert
 from wardveil.plans.masking.clinical import mask_people
 from wardveil.sources.store import Store
 
@@ -42,9 +41,11 @@ def refresh_people(person: DataFrame, copy: Store, draws: Draws, today: date, up
 
     known = existing.select("person_id", F.lit("updated").alias("action"))
     actions = changed.select("person_id").join(known, "person_id", "left").fillna("inserted")
-    merged = upsert(existing, mask_people(changed, draws, today), "person_id")
     with copy.draft() as draft:
-        draft.write({"person": merged, LAST_REFRESH: actions})
+        # Once written, the list has a known size; if it is short, the table needs no shuffle.
+        actions = draft.write({LAST_REFRESH: actions})[LAST_REFRESH]
+        unchanged = existing.join(actions, "person_id", "left_anti")
+        draft.write({"person": mask_people(changed, draws, today).unionByName(unchanged)})
         draft.notes["refresh"] = {
             "up_to": up_to.isoformat(),
             "today": today.isoformat(),

@@ -26,11 +26,11 @@ def _exact(value: Column) -> Column:
     return value.cast("decimal(24,8)")
 
 
-def _with_effects(rows: DataFrame, effects: dict[str, DataFrame], spread_by: Names) -> DataFrame:
+def _with_effects(rows: DataFrame, effects: dict[str, DataFrame], row_id: Names) -> DataFrame:
     """Add ``effect``, the sum of the effects of the row's values."""
     rows = rows.withColumn("effect", F.lit(0.0))
     for factor, table in effects.items():
-        found = lookup_join(rows, table, factor, spread_by)
+        found = lookup_join(rows, table, factor, row_id)
         rows = found.withColumn("effect", F.col("effect") + F.coalesce("own", F.lit(0))).drop("own")
     return rows
 

@@ -71,7 +71,9 @@ def _letters(text: ColumnOrName) -> Column:
     return empty_to_null(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", ""))
 
 
-def _profile(names: Sequence[str], birthdate: str, towns: Column, districts: Column) -> list[Column]:
+def _profile(
+    names: Sequence[str], birthdate: str, towns: Column, districts: Column
+) -> list[Column]:
     def places(values: Column) -> Column:
         return F.array_distinct(F.filter(F.transform(values, folded), lambda place: place != ""))
 
@@ -86,7 +88,8 @@ def _profile(names: Sequence[str], birthdate: str, towns: Column, districts: Col
 
 def clinical_profiles(person: DataFrame, person_name: DataFrame) -> DataFrame:
     """One profile for each name that a person has had, or one without a name if they have none."""
-    people = person.select("person_id", "gender", "birthdate", "addresses.address2", "addresses.district")
+    places = ("addresses.address2", "addresses.district")
+    people = person.select("person_id", "gender", "birthdate", *places)
     named = lookup_join(person_name, people, "person_id", "person_name_id", "inner")
     nameless = people.join(person_name.select("person_id").distinct(), "person_id", "left_anti")
     names = ("given_name", "middle_name", "family_name")
@@ -136,7 +139,7 @@ def _with_match_keys(profiles: DataFrame, *kept: str) -> DataFrame:
     return keyed.where(F.col("key").isNotNull())
 
 
-def candidates(lab: DataFrame, clinical: DataFrame) -> DataFrame:
+def candidates(lab: DataFrame, clinical: DataFrame, scratch: Scratch) -> DataFrame:
     """The clinical profiles that each lab profile's keys single out."""
     holders = (
         _with_match_keys(clinical, *_PROFILE)
@@ -144,9 +147,9 @@ def candidates(lab: DataFrame, clinical: DataFrame) -> DataFrame:
         .agg(*(F.min(name).alias(name) for name in _PROFILE), F.max("person_id").alias("last"))
         .where(F.col("person_id") == F.col("last"))
     )
-    asking = _with_match_keys(lab, "lab_person_id")
+    asking = scratch.keep(_with_match_keys(lab, "lab_person_id"))
     found = lookup_join(asking, holders, "key", "lab_person_id", "inner")
-    return found.select("lab_person_id", *_PROFILE).distinct()
+    return scratch.keep(found.select("lab_person_id", *_PROFILE).distinct())
 
 
 def _level(*from_best: Column) -> Column:
@@ -169,7 +172,8 @@ def _agreement(ours: Column, theirs: Column) -> dict[str, Column]:
         return _level(F.when(both, F.arrays_overlap(ours[field], theirs[field])))
 
     crossed = (ours.given == theirs.family) | (ours.family == theirs.given)
-    swapped = crossed & ~ours.given.eqNullSafe(theirs.given) & ~ours.family.eqNullSafe(theirs.family)
+    straight = ours.given.eqNullSafe(theirs.given) | ours.family.eqNullSafe(theirs.family)
+    swapped = crossed & ~straight
     days = F.abs(F.datediff(ours.birthdate, theirs.birthdate))
     same_day_of_month = F.day(ours.birthdate) == F.day(theirs.birthdate)
     return {
@@ -249,12 +253,14 @@ def best_proposals(compared: DataFrame, log_odds: Column) -> DataFrame:
     return scored.where(F.col("score") > 0.5)
 
 
-def propose_people(tables: Mapping[str, DataFrame], known: DataFrame, scratch: Scratch) -> DataFrame:
+def propose_people(
+    tables: Mapping[str, DataFrame], known: DataFrame, scratch: Scratch
+) -> DataFrame:
     """A ``person_id`` and a ``score`` for each lab person who has a likely one.
 
     ``known`` has the ``lab_person_id`` and ``person_id`` of the links to learn from.
     """
     lab = lab_profiles(tables["lab_person"])
     clinical = scratch.keep(clinical_profiles(tables["person"], tables["person_name"]))
-    compared = scratch.keep(compare(scratch.keep(candidates(lab, clinical)), lab, clinical))
+    compared = scratch.keep(compare(candidates(lab, clinical, scratch), lab, clinical))
     return best_proposals(compared, train(compared, known))

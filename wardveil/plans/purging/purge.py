@@ -85,8 +85,9 @@ def user_partner_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
 def purge_clinical(tables: Mapping[str, DataFrame]) -> Tables:
     """Keep only staff and the system's own person, clear the patient feeds and free all beds."""
     staff, system = staff_ids(tables), [catalog.SYSTEM_PERSON_ID]
-    people = deletes.keep_referenced(tables["person"], "person_id", staff, "person_id", system)
-    people = deletes.delete_except_ids(people, ["addresses", "attributes"], "person_id", system)
+    details = ["addresses", "attributes"]
+    people = deletes.delete_except_ids(tables["person"], details, "person_id", system)
+    people = deletes.keep_referenced(people, "person_id", staff, "person_id", system)
     purged = _clear_feeds(deletes.truncate_tables(tables, patient_tables.CLINICAL), "clinical", ())
     return {
         **purged,
@@ -132,7 +133,8 @@ def expect_no_new_orphans(before: Mapping[str, DataFrame], after: Mapping[str, D
     """Raise ``CheckFailed`` if a row in ``after`` refers to a parent that only ``before`` has."""
     kind = F.col("account_kind")
     users = suppress_columns(after["user_account"], ["person_id"], kind != "clinical_user")
-    children = {**after, "user_account": suppress_columns(users, ["partner_id"], kind != "erp_user")}
+    users = suppress_columns(users, ["partner_id"], kind != "erp_user")
+    children = {**after, "user_account": users}
 
     def orphans(keys: list[ForeignKey], parents: Mapping[str, DataFrame]) -> dict[str, int]:
         found = check_foreign_keys(children, keys, parents).collect() if keys else []

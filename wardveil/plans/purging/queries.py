@@ -114,4 +114,5 @@ def truncate_cascade(
 
     trials = side_by_side(spark, roots, trial)
     rows = [(root, *table) for root, emptied in trials.items() for table in emptied]
-    return constant_rows(spark, rows, "root string, table_name string, hops int, rows_removed bigint")
+    schema = "root string, table_name string, hops int, rows_removed bigint"
+    return constant_rows(spark, rows, schema)

@@ -45,8 +45,8 @@ def subset_tables(tables: Mapping[str, DataFrame], picked: DataFrame) -> Tables:
         wanted = subset[key.parent].select(key.parent_column)
         row_id = catalog.ROW_IDS[key.child]
         subset[key.child] = keep_matching(tables[key.child], key.column, wanted, row_id)
-    people = tables["person"]
-    return {**subset, "person": people.join(picked, "person_id", "left_semi").select(people.columns)}
+    people = keep_matching(tables["person"], "person_id", picked.select("person_id"), "person_id")
+    return {**subset, "person": people}
 
 
 def extract_demo_subset(spark: SparkSession, source: str, target: str, one_in: int = 10) -> Tables:

@@ -85,7 +85,8 @@ class Books:
         if column in ("partner_id", "user_id"):
             return [], column
         if dimension == "country":
-            return [Hop("partner_id", self.table("res_partner"), "partner_id", "partner_id")], column
+            partner = Hop("partner_id", self.table("res_partner"), "partner_id", "partner_id")
+            return [partner], column
         lines = Hop("doc_id", self.table("erp_line"), "doc_id", "line_id")
         if dimension == "category":
             return [lines, Hop("product_id", self.entries("product"), "row_id", "row_id")], "ref_id"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardveil.functions.dates import moment
 from wardveil.functions.measures import divide_rounding_half_up, ratio, total
 from wardveil.operators.joins import lookup_join
-from wardveil.operators.ranking import group_by_each, share_of_total, top_groups, top_records
+from wardveil.operators.ranking import group_by_each, share_of_total, top_groups, top_of_each
 from wardveil.plans.reports import panels
 from wardveil.plans.reports.books import Books, dimension_columns
 
@@ -60,10 +60,10 @@ def top_invoices(books: Books) -> DataFrame:
     invoices = books.documents(
         (F.col("doc_type") == "invoice") & (F.col("move_type") == "out_invoice")
     )
-    top = top_records(invoices, [F.desc_nulls_last("amount_total"), "doc_id"], panels.TOP)
-    header = ("rank_no", "doc_id", "doc_name", "doc_date", "doc_state", "payment_state")
-    named = panels.with_partner_names(books, top.select(*header, "partner_id", "amount_untaxed"))
-    return panels.shown(named, *header, "partner_name", "amount_untaxed")
+    order = [F.desc_nulls_last("amount_total"), "doc_id"]
+    top = top_of_each(invoices, "move_type", order, panels.TOP)
+    header = ("doc_id", "doc_name", "doc_date", "doc_state", "payment_state")
+    return panels.document_list(books, top, "rank_no", *header, "partner_name", "amount_untaxed")
 
 
 def days_sales_outstanding(books: Books) -> DataFrame:
@@ -78,7 +78,8 @@ def days_sales_outstanding(books: Books) -> DataFrame:
     movement = F.coalesce("debit", F.lit(0)) - F.coalesce("credit", F.lit(0))
     balances = (
         books.lines("ledger", only=())
-        .where((F.col("doc_state") == "posted") & (F.col("line_date") < moment(date(year + 1, 1, 1))))
+        .where(F.col("doc_state") == "posted")
+        .where(F.col("line_date") < moment(date(year + 1, 1, 1)))
         .groupBy("ledger_account_id")
         .agg(
             total(movement).alias("to_date"),

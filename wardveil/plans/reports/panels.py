@@ -82,7 +82,8 @@ def leaders(
     return shown(top, "dimension", "rank_no", "group_id", "label", *measures)
 
 
-def with_partner_names(books: Books, top: DataFrame) -> DataFrame:
-    """Add the ``partner_name`` of each document in a top list."""
+def document_list(books: Books, top: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of a top list of documents, among which may be ``partner_name``."""
     names = books.table("res_partner").select("partner_id", "partner_name")
-    return label_top(top, names, ["partner_id"], "partner_name")
+    own = top.select("partner_id", *(name for name in columns if name != "partner_name"))
+    return shown(label_top(own, names, ["partner_id"], "partner_name"), *columns)

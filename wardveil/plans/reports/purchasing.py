@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardveil.functions.conditions import any_of, first_label, first_match
 from wardveil.functions.dates import moment
 from wardveil.functions.measures import divide_rounding_up, ratio, total
-from wardveil.operators import union_all
 from wardveil.operators.masks import suppress_columns
 from wardveil.operators.numbering import allocate_ids
-from wardveil.operators.ranking import top_records
+from wardveil.operators.ranking import top_of_each, top_records
 from wardveil.plans.reports import panels
 from wardveil.plans.reports.books import Books, is_confirmed
 from wardveil.sources.scratch import Scratch
@@ -20,11 +20,9 @@ VENDOR_DIMENSIONS = ("country", "vendor", "buyer")
 
 LEAD_TIMES = ("days_to_receive", "days_to_confirm")
 
-# Each list of documents, with its states and the date that it shows.
-DOCUMENT_LISTS = {
-    "request": (("draft", "sent", "to approve"), "create_date"),
-    "order": (("purchase", "done"), "date_approve"),
-}
+# The states of each kind of listed document, and the date that is shown for it.
+LISTED_STATES = {"request": ("draft", "sent", "to approve"), "order": ("purchase", "done")}
+SHOWN_DATES = {"request": "create_date", "order": "date_approve"}
 
 OPEN_TRANSFER_STATES = ("assigned", "waiting", "confirmed")
 
@@ -79,18 +77,19 @@ def purchase_monthly(books: Books) -> DataFrame:
 
 def purchase_top_documents(books: Books, **lengths: int) -> DataFrame:
     """The largest documents of each kind, as many as asked for: ``request=10, order=40``."""
-    documents = books.documents(F.col("doc_type") == "purchase")
-    before, after = ("rank_no", "doc_id", "doc_name", "shown_date"), ("user_id", "amount_untaxed")
-
-    def largest(kind: str) -> DataFrame:
-        states, date_column = DOCUMENT_LISTS[kind]
-        listed = documents.where(F.col("doc_state").isin(*states))
-        top = top_records(listed, [F.desc_nulls_last("amount_untaxed"), "doc_id"], lengths[kind])
-        dated = top.withColumns({"kind": F.lit(kind), "shown_date": F.col(date_column)})
-        return dated.select("kind", *before, "partner_id", *after)
-
-    named = panels.with_partner_names(books, union_all(map(largest, lengths)))
-    return panels.shown(named, "kind", *before, "partner_name", *after)
+    states = {kind: F.col("doc_state").isin(*LISTED_STATES[kind]) for kind in lengths}
+    documents = books.documents((F.col("doc_type") == "purchase") & any_of(states.values()))
+    listed = documents.withColumns(
+        {
+            "kind": first_label(states),
+            "shown_date": first_match([(states[k], F.col(SHOWN_DATES[k])) for k in lengths]),
+            "length": first_match([(states[kind], length) for kind, length in lengths.items()]),
+        }
+    )
+    order = [F.desc_nulls_last("amount_untaxed"), "doc_id"]
+    top = top_of_each(listed, "kind", order, max(lengths.values())).where("rank_no <= length")
+    header = ("doc_id", "doc_name", "shown_date", "partner_name", "user_id", "amount_untaxed")
+    return panels.document_list(books, top, "kind", "rank_no", *header)
 
 
 def late_receipts(books: Books) -> DataFrame:

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from wardveil.functions.draws import Draws
 from wardveil.functions.measures import ratio, total
-from wardveil.operators import union_all
 from wardveil.operators.joins import lookup_join
-from wardveil.operators.ranking import group_by_each, top_groups, top_records
+from wardveil.operators.ranking import group_by_each, top_groups, top_of_each
 from wardveil.plans.masking.clinical import new_identifier
 from wardveil.plans.reports import panels
 from wardveil.plans.reports.books import QUOTATION_STATES, Books, dimension_columns, is_confirmed
@@ -61,21 +60,16 @@ def sales_monthly(books: Books) -> DataFrame:
 
 def sales_top_documents(books: Books) -> DataFrame:
     """The ten largest quotations and the ten largest orders."""
-    documents = books.documents(F.col("doc_type") == "sale")
-    largest = F.desc_nulls_last("amount_untaxed")
-    lists = {
-        "quotation": (F.col("doc_state").isin(*QUOTATION_STATES), [largest, "doc_id"]),
-        "order": (is_confirmed(), [largest, F.asc_nulls_last("invoice_status"), "doc_id"]),
-    }
-    before, after = ("rank_no", "doc_id", "doc_name"), ("user_id", "amount_untaxed")
-    top = union_all(
-        top_records(documents.where(states), order, panels.TOP).select(
-            F.lit(kind).alias("kind"), *before, "partner_id", *after
-        )
-        for kind, (states, order) in lists.items()
-    )
-    named = panels.with_partner_names(books, top)
-    return panels.shown(named, "kind", *before, "partner_name", *after)
+    documents = books.documents((F.col("doc_type") == "sale") & (F.col("doc_state") != "cancel"))
+    listed = documents.withColumn("kind", F.when(is_confirmed(), "order").otherwise("quotation"))
+    order = [
+        F.desc_nulls_last("amount_untaxed"),
+        F.when(is_confirmed(), F.col("invoice_status")).asc_nulls_last(),
+        "doc_id",
+    ]
+    top = top_of_each(listed, "kind", order, panels.TOP)
+    header = ("doc_id", "doc_name", "partner_name", "user_id", "amount_untaxed")
+    return panels.document_list(books, top, "kind", "rank_no", *header)
 
 
 def _sold(books: Books, dimensions: tuple[str, ...]) -> DataFrame:
@@ -86,15 +80,17 @@ def _sold(books: Books, dimensions: tuple[str, ...]) -> DataFrame:
 
 def product_sales(books: Books) -> DataFrame:
     """The top ten products and categories by revenue, and the top ten products by units."""
-    groups = _sold(books, PRODUCT_DIMENSIONS)
-    rankings = union_all(
-        top_groups(groups, by, panels.TOP).withColumn("ranking", F.concat("dimension", F.lit(f"_{by}")))
-        for by in ("revenue", "units")
+    scores = F.create_map(F.lit("revenue"), "revenue", F.lit("units"), "units")
+    entrants = (
+        _sold(books, PRODUCT_DIMENSIONS)
+        .select("*", F.explode(scores).alias("measure", "score"))
+        .withColumn("ranking", F.concat_ws("_", "dimension", "measure"))
+        .where(F.col("ranking") != "category_units")
     )
-    named = panels.with_labels(books, rankings, PRODUCT_DIMENSIONS)
-    wanted = named.where(F.col("ranking") != "category_units")
+    top = top_groups(entrants, "score", panels.TOP, within="ranking")
+    named = panels.with_labels(books, top, PRODUCT_DIMENSIONS)
     measures = ("units", "line_count", "revenue")
-    return panels.shown(wanted, "ranking", "rank_no", "group_id", "label", *measures)
+    return panels.shown(named, "ranking", "rank_no", "group_id", "label", *measures)
 
 
 def best_sellers(books: Books) -> DataFrame:
@@ -123,19 +119,15 @@ def masked_customer_revenue(books: Books, draws: Draws) -> DataFrame:
     )
     partners = books.table("res_partner").select("partner_id", "partner_ref")
     patients = lookup_join(partners, holders, "partner_ref", "partner_id", "inner")
-    orders = (
-        books.lines("sale")
-        .where(is_confirmed())
-        .groupBy("partner_id", "doc_id")
-        .agg(total("amount").alias("amount"))
-    )
+    lines = books.lines("sale").where(is_confirmed())
+    orders = lines.groupBy("partner_id", "doc_id").agg(total("amount").alias("amount"))
     measures = {
         "partners": F.count_distinct("partner_id"),
         "orders": F.count_distinct("doc_id"),
         "revenue": total("amount"),
     }
     revenue = (
-        lookup_join(orders, patients.drop("partner_ref"), "partner_id", "doc_id")
+        lookup_join(orders, patients.drop("partner_ref"), "partner_id", "doc_id", hot_in=lines)
         .groupBy("patient_id")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
         .withColumn("masked_ref", new_identifier(books.table("master_data"), "patient_id", draws))

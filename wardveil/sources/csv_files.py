@@ -25,7 +25,8 @@ def export_csv(rows: DataFrame, folder: str) -> None:
     Every value is quoted, and null is the bare marker. Spark's CSV writer would quote the marker
     too, which a database then loads as text, so the lines are put together by an expression.
     """
-    fields = (F.coalesce(quote(rows[name].cast("string")), F.lit(NULL_MARKER)) for name in rows.columns)
+    quoted = (quote(rows[name].cast("string")) for name in rows.columns)
+    fields = (F.coalesce(value, F.lit(NULL_MARKER)) for value in quoted)
     rows.select(F.concat_ws(",", *fields)).write.text(folder, lineSep="\n")
 
 

@@ -32,9 +32,10 @@ def load_encounters(
 
     def load(lines: DataFrame, draft: Draft) -> None:
         judged = encounters.judge_encounters(lines, holders, default_location)
+        outcome = (*POSITION, "status")
         tables = {
-            ARRIVED: judged.where(good).select(*POSITION, "status", "patient_id", *encounters.DETAILS),
-            QUARANTINE: judged.where(~good).select(*POSITION, "status", "line_text"),
+            ARRIVED: judged.where(good).select(*outcome, "patient_id", *encounters.DETAILS),
+            QUARANTINE: judged.where(~good).select(*outcome, "line_text"),
         }
         draft.write(tables, append=tables)
 

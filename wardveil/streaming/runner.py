@@ -24,7 +24,9 @@ def _writer(stream: DataFrame, target: str, interval: str | None) -> DataStreamW
     """A writer that runs at an ``interval`` such as "1 minute", or else until it has caught up."""
     require(target=target)
     writer = stream.writeStream.option("checkpointLocation", f"{target}/_progress")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer.trigger(availableNow=True)
 
 
 def append_rows(
