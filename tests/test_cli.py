@@ -28,6 +28,8 @@ def test_a_demo_environment_is_masked_cut_saved_and_restored(spark, run, small,
         run("restore", snapshot=snapshot, target=target)
     assert scan_table(spark, target, "person").count() == 10
     assert len(run("superseded", store=target).splitlines()) == len(Store(spark, target).names)
+    run("compact --tables person", store=target)
+    assert "|person|0|190|0|10|" in run("compare", source=masked, to=target).replace(" ", "")
 
 
 def test_a_purged_environment_is_filled_from_files(spark, run, small, tmp_path, target):

@@ -41,10 +41,8 @@ def test_a_load_keeps_old_rows_and_a_second_run_adds_nothing(spark, small, targe
     first = LOADS[name](store, uploads)
     once = count_rows(store.tables())
     assert all(once[table_name] >= rows for table_name, rows in before.items())
-    for table_name, row_id in catalog.ROW_IDS.items():
-        if once[table_name] > before[table_name]:
-            key = ["entity", row_id] if table_name == "master_data" else [row_id]
-            assert check_unique(store.read(table_name), key).isEmpty()
+    for grown in (table_name for table_name, rows in before.items() if once[table_name] > rows):
+        assert check_unique(store.read(grown), catalog.primary_key(grown)).isEmpty()
 
     restarted = Store(spark, target)
     assert same_rows(LOADS[name](restarted, uploads), first)

@@ -23,7 +23,8 @@ from wardveil import catalog
 from wardveil.errors import CheckFailed, MissingSetting
 from wardveil.functions.draws import Draws
 from wardveil.plans.audits import queries as audits
-from wardveil.plans.masking import accounts, clinical, deidentify, queries, refresh
+from wardveil.plans.audits.privacy import SENSITIVE_COLUMNS
+from wardveil.plans.masking import accounts, clinical, deidentify, free_text, queries, refresh
 from wardveil.sources.store import Store, scan_table, scan_tables
 
 HOME = {"address1": "1 Real Street", "district": "North", "latitude": "1.5", "preferred": 1}
@@ -223,6 +224,31 @@ def test_invented_names_reach_patients_without_an_address_if_asked(spark, tmp_pa
     assert tuples(copy["res_partner"], "partner_ref", "partner_name") == [("NEW5", "Zed Zed Zed")]
 
 
+def test_scrubbing_leaves_no_real_card_number_in_any_text(spark, medium, scratch, target):
+    sources = dict.fromkeys(catalog.DATABASES, medium)
+    profile = replace(deidentify.FULL, scrub_text=True)
+    copy = deidentify.deidentify(spark, sources, target, SECRET, TODAY, profile)
+    real = scan_tables(spark, medium, ["patient_identifier", "encounter", "event_records"])
+    scrubbed = {name: copy[name] for name in ("encounter", "event_records")}
+    assert not free_text.card_mentions(**real, scratch=scratch).isEmpty()
+    assert free_text.card_mentions(**real | scrubbed, scratch=scratch).isEmpty()
+    for name, rows in scrubbed.items():
+        assert (rows.dtypes, rows.count()) == (real[name].dtypes, real[name].count())
+
+
+def test_surviving_values_are_those_that_the_written_copy_keeps(spark, small, masked):
+    counts = audits.audit_surviving_values(spark, small, SECRET).collect()
+    found = {row.checked: row[1:] for row in counts}
+    for name, columns in SENSITIVE_COLUMNS.items():
+        row_id, rows = catalog.ROW_IDS[name], read_rows(small, name)
+        copy = keyed(dicts(scan_table(spark, masked, name)), row_id)
+        for column in columns:
+            filled = [row for row in rows if str(row[column] or "").strip(" ")]
+            kept = sum(row[column] == copy[row[row_id]][column] for row in filled)
+            assert found[f"{name}.{column}"] == (len(filled), kept)
+    assert found["res_partner.partner_ref"][1] == 0
+
+
 def test_two_patients_with_one_uuid_stop_the_job(spark, tmp_path, target):
     source = clinic(
         tmp_path / "source",

@@ -1,14 +1,15 @@
 """What the purge jobs write, and when they refuse to."""
 
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import same_rows, tuples, write_export
+from tests.support import dicts, read_rows, same_rows, tuples, write_export
 from wardveil import catalog
 from wardveil.errors import CheckFailed, MissingSetting
-from wardveil.plans.purging import cascade, erase, purge, subset
+from wardveil.plans.purging import cascade, erase, purge, queries, subset
 from wardveil.sources.store import Store, scan_tables
 
 
@@ -23,6 +24,17 @@ def test_a_purge_keeps_all_schemas_and_a_second_changes_nothing(spark, small, tm
     assert all(same_rows(once[name], twice[name]) for name in once)
 
 
+def test_the_preview_counts_what_the_purge_then_does(spark, export, target):
+    preview = {row.table_name: row[1:] for row in queries.preview_purge(spark, export).collect()}
+    for name, purged in purge.purge_patient_data(spark, export, target).items():
+        key = itemgetter(*catalog.primary_key(name))
+        before = {key(row): row for row in read_rows(export, name)}
+        after = {key(row): row for row in dicts(purged)}
+        same = sum(row == before[own] for own, row in after.items())
+        assert preview.pop(name) == (0, len(before) - len(after), len(after) - same, same)
+    assert not preview
+
+
 def test_only_the_system_person_survives_where_there_is_no_staff(spark, tmp_path, target):
     home = {"addresses": [{"district": "North"}]}
     source = write_export(tmp_path / "source", person=[home, home])

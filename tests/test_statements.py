@@ -34,4 +34,4 @@ def test_query_matches_its_statement_on_empty_tables(spark, empty, package, name
 @pytest.mark.parametrize("name", UNSTATED)
 def test_other_queries_run_on_empty_tables(spark, empty, name):
     rows = QUERIES[name](spark, empty).collect()
-    assert all(row.row_count == 0 for row in rows)
+    assert not any(value for row in rows for value in row if not isinstance(value, str))

@@ -107,3 +107,12 @@ def test_copies_in_later_batches_count_as_redeliveries(run):
     store = run(totals.track_events, "event_records", [one, one], [one, two])
     activity = store.read(totals.EVENT_ACTIVITY)
     assert tuples(activity) == [(NOON.date(), "lab", None, 2, 2, NOON, NOON)]
+
+
+def test_copies_are_thinned_out_before_they_reach_the_state(spark, tmp_path, target):
+    inbox = str(tmp_path / "inbox")
+    table(spark, "event_records", [{"event_id": 1, "db_name": "erp"}] * 5000).write.parquet(inbox)
+    query = forwarding.forward_events(read_feed(spark, inbox, "event_records"), target)
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.numRowsTotal == 1 and state.customMetrics["numDroppedDuplicateRows"] < 500

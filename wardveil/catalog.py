@@ -137,6 +137,11 @@ def tables_of(databases: Iterable[str]) -> tuple[str, ...]:
     return (*(table for database in databases for table in OWN_TABLES[database]), *SHARED_TABLES)
 
 
+def primary_key(table: str) -> tuple[str, ...]:
+    """The columns that identify a record. Configuration rows are numbered within their entity."""
+    return ("entity", "row_id") if table == "master_data" else (ROW_IDS[table],)
+
+
 def owner(shared_table: str) -> Column:
     """The database of each row in a shared table. Clinical takes the rows that nobody claims."""
     if shared_table == "user_account":

@@ -17,6 +17,7 @@ from wardveil import catalog
 from wardveil.errors import JobError, require
 from wardveil.functions.draws import Draws
 from wardveil.plans import named_queries
+from wardveil.plans.databases import compare_databases
 from wardveil.plans.loading import concepts, encounters, links, patients, ranges, staff, uploads
 from wardveil.plans.masking import deidentify, refresh
 from wardveil.plans.masking.crosswalk import AddressRule
@@ -83,6 +84,7 @@ MASKING = (
     _option("--substitutes", "text file with one name per line, to use instead of the real names"),
     _option("--independent-names", "draw each part of a name separately", action="store_true"),
     _option("--shift-visits", "also move the dates of visits", action="store_true"),
+    _option("--scrub-text", "also replace card numbers in notes and events", action="store_true"),
     _option("--require-address", "address that a link needs", choices=get_args(AddressRule)),
 )
 
@@ -94,6 +96,7 @@ def _mask(
         profile,
         independent_names=args.independent_names,
         shift_visits=args.shift_visits,
+        scrub_text=args.scrub_text,
         require_address=args.require_address or profile.require_address,
     )
     substitutes = spark.read.text(args.substitutes) if args.substitutes else None
@@ -183,6 +186,20 @@ def _branch(spark: SparkSession, args: Namespace) -> None:
     Store(spark, args.source).branch(args.target)
 
 
+@_command("compare", SOURCE, _option("--to", "folder with a later state", required=True))
+def _compare(spark: SparkSession, args: Namespace) -> None:
+    """Count the records that differ, for instance those that a restore would undo."""
+    compare_databases(scan_tables(spark, args.source), scan_tables(spark, args.to)).show()
+
+
+@_command("compact", STORE, _option("--tables", "tables to rewrite", nargs="+", required=True))
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite tables that many appends have left in many small files."""
+    store = Store(spark, args.store)
+    with store.draft() as draft:
+        draft.write({name: store.read(name).hint("rebalance") for name in args.tables})
+
+
 @_command("superseded", STORE)
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     """List the folders that a store no longer uses."""

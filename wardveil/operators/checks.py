@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType
 
 from wardveil.errors import CheckFailed
 from wardveil.functions.measures import total
+from wardveil.functions.text import exact_json
 from wardveil.operators import union_all
 
 
@@ -106,3 +107,26 @@ def measure_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
 
     return union_all(measured(name, rows) for name, rows in tables.items())
+
+
+def compare_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row that counts the keys which were added, removed, changed and left unchanged.
+
+    Rows are compared in the columns that both sides have, and only their hashes are shuffled.
+    Rows that share a key are taken to be copies.
+    """
+    shared = sorted(set(before.columns) & set(after.columns))
+    content = F.xxhash64(exact_json(F.struct(*shared)))
+    sides = (before.select(*key, content.alias("old")), after.select(*key, content.alias("new")))
+    old, new = F.col("old"), F.col("new")
+    return (
+        union_all(sides, allow_missing=True)
+        .groupBy(*key)
+        .agg(F.max(old).alias("old"), F.max(new).alias("new"))
+        .agg(
+            F.count_if(old.isNull()).alias("added"),
+            F.count_if(new.isNull()).alias("removed"),
+            F.count_if(old != new).alias("changed"),
+            F.count_if(old == new).alias("unchanged"),
+        )
+    )

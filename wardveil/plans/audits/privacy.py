@@ -5,12 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardveil import catalog
 from wardveil.functions.lists import first_where
 from wardveil.functions.measures import distinct_sketch, ratio
 from wardveil.functions.text import empty_to_null, folded
 from wardveil.operators import union_all
-from wardveil.operators.joins import keep_matching
 from wardveil.plans.masking.erp import redact_events
+from wardveil.plans.masking.free_text import card_mentions
 from wardveil.sources.scratch import Scratch
 
 # The columns that can identify a person.
@@ -21,50 +22,28 @@ PERSONAL_COLUMNS = {
     "res_partner": ("partner_ref", "partner_name", "local_name", "city", "zip", "email", "phone"),
 }
 
+# The columns of which a masked copy should keep few real values, or none.
+SENSITIVE_COLUMNS = {
+    "person": ("birthdate", "death_date"),
+    "person_name": ("given_name", "middle_name", "family_name"),
+    "lab_person": ("first_name", "middle_name", "last_name", "birth_date"),
+    "res_partner": ("partner_ref", "partner_name", "local_name", "birthdate", "email", "phone"),
+    "user_account": ("login_name", "password_hash", "password_plain", "secret_answer"),
+}
+
 # Patients are at risk if fewer than this many share what masking leaves of them.
 SAFE_GROUP_SIZE = 5
 
-_TOKEN = "[A-Za-z0-9]+"
-_LONGEST_SHAPE = 64
-
-
-def _free_texts(encounter: DataFrame, event_records: DataFrame) -> DataFrame:
-    notes = encounter.select(F.lit("note"), "encounter_id", F.array_join("obs.value_text", " "))
-    events = redact_events(event_records, token="").select(F.lit("event"), "event_id", "payload")
-    return notes.union(events).toDF("kind", "record_id", "text")
-
-
-def _shape() -> Column:
-    """A token's length and whether it has a digit, as one of at most 130 numbers."""
-    length = F.least(F.length("token"), F.lit(_LONGEST_SHAPE))
-    return (2 * length + F.col("token").rlike("[0-9]").cast("int")).alias("shape")
-
 
 def identifier_leaks(
     patient_identifier: DataFrame, encounter: DataFrame, event_records: DataFrame, scratch: Scratch
 ) -> DataFrame:
-    """The notes and events that would still mention a real card number after masking.
-
-    Texts are cut into tokens, which are joined to the identifiers. Most tokens are plain words, so
-    those of a shape that no identifier has are dropped at once. The texts are read only once.
-    """
-    identifiers = patient_identifier.select(folded("identifier").alias("token"))
-    shapes = identifiers.select(_shape()).distinct()
-    split = F.posexplode(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("place", "token")
-    tokens = scratch.keep(
-        _free_texts(encounter, event_records)
-        .select("kind", "record_id", split)
-        .withColumn("shape", _shape())
-        .join(F.broadcast(shapes), "shape", "left_semi")
-        .withColumn("token", F.lower("token"))
-    )
+    """The notes and events that still mention a real card number after the usual masks."""
+    masked_events = redact_events(event_records, token="")
     return (
-        keep_matching(tokens, "token", identifiers, ["record_id", "place"])
-        .groupBy("kind", "record_id", "token")
-        # An event that was delivered twice has its tokens in the same places both times.
-        .agg(F.count_distinct("place").alias("hits"))
+        card_mentions(patient_identifier, encounter, masked_events, scratch)
         .groupBy("kind", "record_id")
-        .agg(F.sum("hits").alias("hits"), F.count("*").alias("identifiers"))
+        .agg(F.count("*").alias("hits"), F.count_distinct("token").alias("identifiers"))
     )
 
 
@@ -106,3 +85,29 @@ def profile_columns(
         .select(F.inline("profiles"))
         for table, names in columns.items()
     )
+
+
+def surviving_values(
+    source: Mapping[str, DataFrame],
+    copy: Mapping[str, DataFrame],
+    columns: Mapping[str, Sequence[str]] = SENSITIVE_COLUMNS,
+) -> DataFrame:
+    """For each column, how many rows had a value, and how many still have it in the copy."""
+
+    def survivors(table: str, column: str) -> Column:
+        real, masked = F.col(f"real.{column}"), F.col(f"masked.{column}")
+        filled = F.trim(real.cast("string")) != ""
+        return F.struct(
+            F.lit(f"{table}.{column}").alias("checked"),
+            F.count_if(filled).alias("filled_rows"),
+            F.count_if(filled & (real == masked)).alias("unchanged_rows"),
+        )
+
+    return union_all(
+        source[table]
+        .alias("real")
+        .join(copy[table].alias("masked"), catalog.ROW_IDS[table], "left")
+        .agg(F.array(*(survivors(table, name) for name in names)).alias("columns"))
+        .select(F.inline("columns"))
+        for table, names in columns.items()
+    )

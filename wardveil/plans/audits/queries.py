@@ -1,11 +1,16 @@
 """The audits, run over a folder of tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardveil import catalog
+from wardveil.functions.draws import Draws
 from wardveil.operators import checks
 from wardveil.plans.audits import keys, linking, privacy, results
+from wardveil.plans.defaults import PREVIEW_SECRET, TODAY
 from wardveil.plans.loading.ranges import result_limits
+from wardveil.plans.masking.deidentify import MASKED_TABLES, mask_tables
 from wardveil.sources.scratch import Scratch
 from wardveil.sources.store import Store, scan_table, scan_tables
 
@@ -43,6 +48,15 @@ def audit_identifier_leaks(spark: SparkSession, source: str) -> DataFrame:
     return privacy.identifier_leaks(**scan_tables(spark, source, names), scratch=Scratch(spark))
 
 
+def audit_surviving_values(
+    spark: SparkSession, source: str, secret: str = PREVIEW_SECRET, today: date = TODAY
+) -> DataFrame:
+    """How many real names, dates, contacts and credentials full masking leaves, per column."""
+    tables = scan_tables(spark, source, MASKED_TABLES)
+    masked = mask_tables(tables, Draws(secret), today, Scratch(spark))
+    return privacy.surviving_values(tables, masked)
+
+
 def reidentification_risk(spark: SparkSession, source: str) -> DataFrame:
     """How far gender, birth year and district, which masking barely changes, single people out."""
     return privacy.reidentification_risk(scan_table(spark, source, "person"))

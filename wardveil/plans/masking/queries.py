@@ -20,6 +20,7 @@ from wardveil.plans.masking import (
     crosswalk,
     deidentify,
     erp,
+    free_text,
     lab,
     refresh,
 )
@@ -248,6 +249,19 @@ def redact_event_payloads(spark: SparkSession, source: str) -> DataFrame:
     return events.select("event_id", "db_name", "category", "event_time", "payload")
 
 
+def scrub_card_numbers(spark: SparkSession, source: str) -> DataFrame:
+    """Every clinical note and event payload, with all real card numbers in it replaced."""
+    tables = scan_tables(spark, source, ["patient_identifier", "encounter", "event_records"])
+    scratch = Scratch(spark)
+    cards = free_text.cards_by_record(free_text.card_mentions(**tables, scratch=scratch), scratch)
+    notes = unnest(free_text.scrub_notes(tables["encounter"], cards), "obs", "pos")
+    events = free_text.scrub_payloads(tables["event_records"], cards)
+    texts = notes.select(F.lit("note"), "encounter_id", "pos", "obs.value_text").union(
+        events.select(F.lit("event"), "event_id", F.lit(1), "payload")
+    )
+    return texts.toDF("kind", "record_id", "pos", "text").where(F.col("text").isNotNull())
+
+
 def build_crosswalk(spark: SparkSession, source: str) -> DataFrame:
     """The crosswalk of the clinical tables as they stand."""
     tables = scan_tables(spark, source, crosswalk.SOURCE_TABLES)

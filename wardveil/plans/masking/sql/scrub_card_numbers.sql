@@ -1,0 +1,25 @@
+WITH original AS (
+    SELECT *, row_number() OVER (ORDER BY kind, record_id, pos) AS text_no
+    FROM (SELECT 'note' AS kind, encounter_id AS record_id,
+                 generate_subscripts(obs, 1)::INT AS pos, unnest(obs).value_text AS body
+          FROM encounter
+          UNION ALL
+          SELECT 'event', event_id, 1, payload FROM event_records)
+    WHERE body IS NOT NULL
+),
+piece AS (
+    SELECT text_no, generate_subscripts(pieces, 1) AS place, unnest(pieces) AS word
+    FROM (SELECT text_no, regexp_extract_all(body, '[[:alnum:]]+|[^[:alnum:]]') AS pieces
+          FROM original)
+),
+scrubbed AS (
+    SELECT text_no,
+           string_agg(if(lower(word) IN (SELECT lower(trim(identifier, ' '))
+                                         FROM patient_identifier), 'XXX123456', word),
+                      '' ORDER BY place) AS text
+    FROM piece
+    GROUP BY text_no
+)
+SELECT kind, record_id, pos, coalesce(text, '') AS text
+FROM original
+LEFT JOIN scrubbed USING (text_no)

@@ -5,13 +5,14 @@ from collections.abc import Collection, Mapping
 from functools import partial
 from typing import NamedTuple
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardveil import catalog
 from wardveil.errors import CheckFailed, JobError, require
 from wardveil.operators import Tables, deletes
-from wardveil.operators.checks import ForeignKey, check_foreign_keys, count_rows
+from wardveil.operators.checks import ForeignKey, check_foreign_keys
 from wardveil.operators.masks import set_where, suppress_columns
 from wardveil.plans.purging import patient_tables
 from wardveil.session import side_by_side
@@ -129,6 +130,27 @@ def purge_erp(tables: Mapping[str, DataFrame], drop_categories: Collection[str]
     }
 
 
+def purge_tables(
+    tables: Tables,
+    databases: Collection[str] = catalog.DATABASES,
+    drop_categories: Collection[str] = (),
+) -> Tables:
+    """Apply the purge of each given database. Raises ``PurgeFailed`` for those that don't fit."""
+    steps = {
+        "clinical": purge_clinical,
+        "lab": purge_lab,
+        "erp": partial(purge_erp, drop_categories=drop_categories),
+    }
+    errors = {}
+    for database in databases:
+        try:
+            tables = steps[database](tables)
+        except PySparkException as error:
+            errors[database] = error
+    _stop_on(errors, databases)
+    return tables
+
+
 def expect_no_new_orphans(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> None:
     """Raise ``CheckFailed`` if a row in ``after`` refers to a parent that only ``before`` has."""
     kind = F.col("account_kind")
@@ -140,8 +162,7 @@ def expect_no_new_orphans(before: Mapping[str, DataFrame], after: Mapping[str, D
         found = check_foreign_keys(children, keys, parents).collect() if keys else []
         return {row.child: row.orphan_rows for row in found}
 
-    sizes = count_rows(after)
-    keys = [key for key in catalog.FOREIGN_KEYS if sizes.get(key.child) and key.parent in after]
+    keys = [key for key in catalog.FOREIGN_KEYS if key.child in after and key.parent in after]
     now = orphans(keys, after)
     already = orphans([key for key in keys if now[key.name]], before)
     new = [f"{now[name] - old} in {name}" for name, old in already.items() if now[name] > old]
@@ -189,19 +210,7 @@ def purge_patient_data(
     """
     require(source=source, target=target)
     tables = scan_tables(spark, source, [*catalog.tables_of(databases), *carry])
-    steps = {
-        "clinical": purge_clinical,
-        "lab": purge_lab,
-        "erp": partial(purge_erp, drop_categories=drop_categories),
-    }
-    purged, errors = tables, {}
-    for database in databases:
-        try:
-            purged = steps[database](purged)
-        except Exception as error:
-            errors[database] = error
-    _stop_on(errors, databases)
-
+    purged = purge_tables(tables, databases, drop_categories)
     with Store(spark, target).draft(start_empty=True) as draft:
         written = _write_by_database(draft, purged, databases)
         expect_no_new_orphans(tables, written)

@@ -10,6 +10,7 @@ from wardveil.functions.conditions import any_of
 from wardveil.functions.lists import list_size
 from wardveil.operators import constant_rows, union_all
 from wardveil.operators.checks import count_rows
+from wardveil.plans.databases import compare_databases
 from wardveil.plans.defaults import preview_target
 from wardveil.plans.purging import cascade, erase, purge, subset
 from wardveil.session import side_by_side
@@ -42,6 +43,12 @@ def purge_patient_data(spark: SparkSession, source: str) -> DataFrame:
     return constant_rows(spark, counts, "table_name string, rows_before bigint, rows_after bigint")
 
 
+def preview_purge(spark: SparkSession, source: str) -> DataFrame:
+    """Without writing anything, count the records of each table that a purge removes or changes."""
+    tables = scan_tables(spark, source, catalog.ALL_TABLES)
+    return compare_databases(tables, purge.purge_tables(tables))
+
+
 def purge_clinical(spark: SparkSession, source: str) -> DataFrame:
     """Purge the clinical database, and list the people, names, events, cursors and beds left."""
     copy = purge.purge_patient_data(spark, source, preview_target(spark), ["clinical"])

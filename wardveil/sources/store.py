@@ -65,10 +65,7 @@ class Store:
     def read(self, name: str) -> DataFrame:
         """One table."""
         self._expect([name])
-        table, reader = self._tables[name], self.spark.read
-        if table.schema:
-            reader = reader.schema(StructType.fromJson(table.schema))
-        return reader.parquet(*self._paths(table, self.location.path))
+        return self._scan(self._tables[name])
 
     def tables(self, names: Iterable[str] | None = None) -> Tables:
         """The named tables, or all of them."""
@@ -117,6 +114,12 @@ class Store:
         if missing:
             raise MissingInput(f"{self.location.path} has no table {', '.join(missing)}")
 
+    def _scan(self, table: _Table) -> DataFrame:
+        reader = self.spark.read
+        if table.schema:
+            reader = reader.schema(StructType.fromJson(table.schema))
+        return reader.parquet(*self._paths(table, self.location.path))
+
     @staticmethod
     def _paths(table: _Table, root: str) -> list[str]:
         return [folder if ":/" in folder else f"{root}/{folder}" for folder in table.folders]
@@ -152,8 +155,9 @@ class Draft:
         def save(name: str) -> DataFrame:
             rows, earlier = tables[name], []
             if name in append and name in self.contents:
-                rows = self.store.read(name).limit(0).unionByName(rows, allowMissingColumns=True)
-                earlier = self.contents[name].folders
+                earlier, schema = self.contents[name]
+                layout = self.store._scan(_Table(earlier[-1:], schema)).limit(0)
+                rows = layout.unionByName(rows, allowMissingColumns=True)
             folder = f"{self.folder.name}/{name}{_SUFFIX}"
             path = (self.store.location / folder).path
             rows.write.options(**options).parquet(path)

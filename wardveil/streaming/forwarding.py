@@ -12,13 +12,14 @@ from wardveil.functions.lists import list_size
 from wardveil.plans.masking.clinical import mask_people
 from wardveil.plans.masking.erp import redact_events
 from wardveil.plans.purging.purge import drop_events
+from wardveil.streaming.repeats import drop_repeats
 from wardveil.streaming.runner import append_rows
 
 
 def forward_events(events: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
     """Append each event to ``event_records`` once, without patient events and card numbers."""
     harmless = redact_events(drop_events(drop_events(events, "clinical"), "lab"))
-    return append_rows(harmless.dropDuplicates(["event_id"]), target, "event_records", interval)
+    return append_rows(drop_repeats(harmless, ["event_id"]), target, "event_records", interval)
 
 
 def forward_people(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardveil import catalog
-from wardveil.errors import require
+from wardveil.errors import CheckFailed, require
 from wardveil.operators.joins import upsert
 from wardveil.sources.store import Draft, Store
 
@@ -50,7 +50,10 @@ def release_batches(
     store = Store(stream.sparkSession, target)
 
     def release(batch: DataFrame, number: int) -> None:
-        if number <= store.notes.get("batch", -1):
+        released = store.notes.get("batch", -1)
+        if number < released:
+            raise CheckFailed(f"{target} has lost its progress: it is ahead of batch {number}")
+        if number == released:
             batch.write.format("noop").mode("append").save()
             return
         with store.draft() as draft:

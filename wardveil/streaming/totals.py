@@ -8,6 +8,7 @@ from wardveil.functions.measures import total
 from wardveil.plans.reports.books import confirmed_sales, facts
 from wardveil.plans.reports.panels import month_start, shown
 from wardveil.plans.reports.stock import storable_products
+from wardveil.streaming.repeats import with_first_sightings
 from wardveil.streaming.runner import upsert_rows
 
 SALES_TOTALS = "sales_totals"
@@ -15,16 +16,6 @@ INVENTORY_VALUE = "inventory_value"
 EVENT_ACTIVITY = "event_activity"
 
 
-def _with_first_sightings(rows: DataFrame, keys: list[str], counted: str) -> DataFrame:
-    """Add one marker row for each ``counted`` value when its group sees it for the first time.
-
-    A stream cannot count distinct values, but it can count these markers. The state is one small
-    entry per value, spread over all partitions, rather than one growing set per group.
-    """
-    firsts = rows.select(*keys, counted).where(F.col(counted).isNotNull()).dropDuplicates()
-    return rows.unionByName(firsts.withColumn("marker", F.lit(True)), allowMissingColumns=True)
-
-
 def _row_count() -> Column:
     return F.count_if(F.col("marker").isNull())
 
@@ -35,7 +26,7 @@ def track_sales(erp_line: DataFrame, target: str, interval: str | None = None) -
     dated = confirmed_sales(erp_line).where(F.col("line_date").isNotNull())
     lines = dated.select(month_start(), "categ_id", "doc_id", "quantity", "amount")
     totals = (
-        _with_first_sightings(lines, keys, "doc_id")
+        with_first_sightings(lines, keys, "doc_id")
         .groupBy(*keys)
         .agg(
             _row_count().alias("line_count"),
@@ -72,7 +63,7 @@ def track_events(events: DataFrame, target: str, interval: str | None = None) ->
     keys = ["event_day", "db_name", "category"]
     dated = events.withColumn("event_day", F.col("event_time").cast("date"))
     activity = (
-        _with_first_sightings(dated.select(*keys, "event_id", "event_time"), keys, "event_id")
+        with_first_sightings(dated.select(*keys, "event_id", "event_time"), keys, "event_id")
         .groupBy(*keys)
         .agg(
             F.count("marker").alias("event_count"),
