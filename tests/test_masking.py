@@ -43,7 +43,7 @@ def moved_back(before, after, most_days):
 
 def pool_of(export):
     rows = read_rows(export, "person_name")
-    names = (row[part] for row in rows for part in clinical.NAME_COLUMNS)
+    names = (row[part] for row in rows for part in catalog.NAME_COLUMNS)
     return {name.strip(" ") for name in names if name} - {""}
 
 
@@ -287,7 +287,7 @@ def test_all_three_names_become_one_pool_entry(spark, export):
         drawn = row["given_name"]
         assert drawn in pool
         assert row.pop("short_name") == drawn[:20]
-        assert row == name | dict.fromkeys(clinical.NAME_COLUMNS, drawn)
+        assert row == name | dict.fromkeys(catalog.NAME_COLUMNS, drawn)
     assert not found
 
 

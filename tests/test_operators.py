@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from wardveil.operators.numbering import allocate_ids, sample_k
 
 DRAWS = Draws(SECRET)
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+FILE_PER_TASK = {"spark.sql.files.minPartitionNum": "64"}
 
 
 @pytest.fixture(params=["broadcast", "salted"])
@@ -104,15 +106,19 @@ def test_a_sample_has_no_repeats_and_ignores_row_order(spark):
     assert sample_k(spark.range(3), "id", 50, DRAWS).count() == 3
 
 
-def test_components_match_union_find(spark, scratch, either_join):
+@pytest.mark.parametrize("layout", [{}, NO_BROADCAST | MANY_TASKS | FILE_PER_TASK])
+def test_components_match_union_find(spark, scratch, layout):
     chance = random.Random(1)
     chain = chance.sample(range(1000, 2000), 150)
+    sorted_chain = range(5000, 5100)
     edges = [
-        *zip(chain, chain[1:]),
+        *pairwise(chain),
+        *pairwise(sorted_chain),
         *((2**50, leaf) for leaf in range(3000, 3300)),
         *((chance.randrange(400), chance.randrange(400)) for _ in range(180)),
     ]
-    found = graph.connected_components(frame(spark, "a bigint, b bigint", edges * 2), scratch)
+    with settings(spark, layout):
+        found = graph.connected_components(frame(spark, "a bigint, b bigint", edges * 2), scratch)
     groups = found.groupBy("component").agg(F.collect_list("node")).collect()
     expected = [group for group in components_of(edges) if len(group) > 1]
     assert sorted(sorted(nodes) for _, nodes in groups) == sorted(map(sorted, expected))

@@ -45,6 +45,11 @@ SYSTEM_ACCOUNT_ID = 1
 DEFAULT_LOCATION_ID = 1
 COMPANY_PARTNER_ID = 1
 
+NAME_COLUMNS = ("given_name", "middle_name", "family_name")
+
+# The type that new patient identifiers get.
+PRIMARY_IDENTIFIER_TYPE = "Primary Id"
+
 # The type of lab identity that holds the patient's card number.
 LAB_CARD_TYPE = "ST"
 
@@ -160,3 +165,10 @@ def entries(master_data: DataFrame, entity: str) -> DataFrame:
 def accounts(user_account: DataFrame, *kinds: str) -> DataFrame:
     """The accounts of the given kinds."""
     return user_account.where(F.col("account_kind").isin(*kinds))
+
+
+def primary_identifier_type(master_data: DataFrame) -> Column:
+    """The id of the type that new identifiers get, as a scalar subquery; null if there is none."""
+    types = entries(master_data, "identifier_type")
+    named = types.where(F.lower("entry_name") == PRIMARY_IDENTIFIER_TYPE.lower())
+    return named.agg(F.min("row_id")).scalar()

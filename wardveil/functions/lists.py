@@ -1,10 +1,11 @@
-"""Expressions over list columns, in which a null list counts as an empty one."""
+"""Expressions over nested columns. A null list counts as an empty one."""
 
 import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from wardveil.functions import ColumnOrName
 
@@ -22,3 +23,13 @@ def first_where(items: ColumnOrName, condition: Callable[[Column], Column]) -> C
 def constant_list(values: Sequence[object], element_type: str) -> Column:
     """A literal list that crosses to the JVM as one value rather than element by element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def is_nested(kind: DataType) -> bool:
+    """Whether values of this type have parts."""
+    return isinstance(kind, (ArrayType, MapType, StructType))
+
+
+def exact_json(value: ColumnOrName) -> Column:
+    """A nested value as JSON in which timestamps keep their microseconds."""
+    return F.to_json(value, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})

@@ -33,11 +33,6 @@ def full_name(*parts: ColumnOrName) -> Column:
     return F.concat_ws(" ", *(F.coalesce(part, F.lit("")) for part in parts))
 
 
-def exact_json(value: ColumnOrName) -> Column:
-    """A list or struct as JSON in which timestamps keep their microseconds."""
-    return F.to_json(value, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-
-
 def replace_json_strings(text: ColumnOrName, field: str, content: str) -> Column:
     """Put ``content`` into every complete JSON string that is the value of ``field``.
 

@@ -4,13 +4,13 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from wardveil.errors import CheckFailed
+from wardveil.functions.lists import exact_json, is_nested
 from wardveil.functions.measures import total
-from wardveil.functions.text import exact_json
 from wardveil.operators import union_all
 
 
@@ -109,14 +109,22 @@ def measure_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(measured(name, rows) for name, rows in tables.items())
 
 
+def _content_hash(fields: Sequence[StructField]) -> Column:
+    """A hash of the columns that, unlike ``xxhash64`` alone, tells where their nulls are."""
+    parts = []
+    for field in fields:
+        value = F.col(field.name)
+        parts += [value.isNull(), exact_json(value) if is_nested(field.dataType) else value]
+    return F.xxhash64(*parts)
+
+
 def compare_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that counts the keys which were added, removed, changed and left unchanged.
 
     Rows are compared in the columns that both sides have, and only their hashes are shuffled.
     Rows that share a key are taken to be copies.
     """
-    shared = sorted(set(before.columns) & set(after.columns))
-    content = F.xxhash64(exact_json(F.struct(*shared)))
+    content = _content_hash([field for field in before.schema if field.name in after.columns])
     sides = (before.select(*key, content.alias("old")), after.select(*key, content.alias("new")))
     old, new = F.col("old"), F.col("new")
     return (

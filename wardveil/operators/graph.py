@@ -4,16 +4,25 @@ The method is that of Bögeholz, Brand and Todor, "In-database connected compone
 (ICDE 2020). In each pass every node merges into the neighbour with the lowest random priority,
 which removes a constant share of the nodes whatever the shape of the graph. A chain of n nodes
 thus takes O(log n) passes, the edges never grow, and finished components drop out of the work.
+
+Here a node looks beyond its neighbours, to all nodes that it reaches within one task's edges.
+That is the pass's partial aggregation, and it saves the many last passes over a few edges each.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardveil.operators.joins import lookup_join
 from wardveil.sources.scratch import Scratch
 
+# Arrow batches that a task looks at together: a million edges at Spark's default batch size.
+_BATCHES_AT_ONCE = 100
+
 
 def star_edges(memberships: DataFrame, node: str, keys: list[str]) -> DataFrame:
     """Edges ``(a, b)`` that connect all nodes sharing a key: each is tied to the key's lowest.
@@ -35,18 +44,41 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _merges(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one that it merges into: itself or a neighbour."""
-    a_wins = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
-    winner = F.when(a_wins, F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("winner"))
-    best = F.min_by("winner", F.xxhash64(F.lit(seed), "winner"))
-    return offers.groupBy("node").agg(best.alias("component"))
+    """For each node, the one that it merges into: itself or one that it is connected to."""
+
+    def local_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+            a, b, *priorities = (column.to_numpy() for column in pa.Table.from_batches(chunk))
+            _, firsts, ranks = np.unique(
+                np.hstack(priorities), return_index=True, return_inverse=True
+            )
+            nodes, ends = np.hstack([a, b])[firsts], ranks.reshape(2, -1)
+            best = np.arange(len(nodes))
+            while (ends[0] != ends[1]).any():
+                np.minimum.at(best, ends.max(axis=0), ends.min(axis=0))
+                while (best != best[best]).any():
+                    best = best[best]
+                ends = best[ends]
+            yield pa.record_batch({"node": nodes, "winner": nodes[best]})
+
+    # For a given seed this hash permutes the bigints, so priorities never tie.
+    def priority(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    offers = edges.withColumns({"of_a": priority("a"), "of_b": priority("b")}).mapInArrow(
+        local_winners, "node bigint, winner bigint"
+    )
+    return offers.groupBy("node").agg(F.min_by("winner", priority("winner")).alias("component"))
 
 
-def _renamed(rows: DataFrame, column: str, merges: DataFrame, row_id: list[str]) -> DataFrame:
-    lookup = merges.select(F.col("node").alias(column), F.col("component").alias("_merged"))
-    joined = lookup_join(rows, lookup, column, row_id)
-    return joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
+def _relabelled(rows: DataFrame, columns: list[str], merges: DataFrame) -> DataFrame:
+    """Replace the nodes in the given columns by those that they merge into."""
+    result = rows.withColumn("_row", F.xxhash64(*rows.columns))
+    for column in columns:
+        lookup = merges.select(F.col("node").alias(column), F.col("component").alias("_merged"))
+        joined = lookup_join(result, lookup, column, "_row", hot_in=rows)
+        result = joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
+    return result.drop("_row")
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -59,13 +91,11 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     for seed in count():
         merges = scratch.keep(_merges(edges, seed))
         passes.append(merges)
-        tagged = edges.withColumn("_edge", F.xxhash64("a", "b"))
-        contracted = _renamed(_renamed(tagged, "a", merges, ["_edge"]), "b", merges, ["_edge"])
-        edges = scratch.keep(_simplified(contracted))
+        edges = scratch.keep(_simplified(_relabelled(edges, ["a", "b"], merges)))
         if edges.isEmpty():
             break
 
     components = passes.pop()
     while passes:
-        components = scratch.keep(_renamed(passes.pop(), "component", components, ["node"]))
+        components = scratch.keep(_relabelled(passes.pop(), ["component"], components))
     return components

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardveil.catalog import LAB_CARD_TYPE
+from wardveil.catalog import LAB_CARD_TYPE, NAME_COLUMNS
 from wardveil.functions import ColumnOrName
 from wardveil.functions.conditions import any_of, first_label
 from wardveil.functions.text import folded, full_name
@@ -13,7 +13,6 @@ from wardveil.operators import union_all
 from wardveil.operators.graph import connected_components, star_edges
 from wardveil.operators.joins import attach, lookup_join
 from wardveil.plans.masking import crosswalk, lab
-from wardveil.plans.masking.clinical import NAME_COLUMNS
 from wardveil.sources.scratch import Scratch
 
 TABLES = (*crosswalk.SOURCE_TABLES, "lab_person", "res_partner")
@@ -152,7 +151,7 @@ def differing_copies(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     in_lab = _records(tables["lab_person"], "lab", "lab_person_id", *lab_details)
     in_erp = _records(tables["res_partner"], "erp", "partner_id", *erp_details)
-    by_card = crosswalk.by_old_identifier(holders.drop("uuid", "gender"))
+    by_card = crosswalk.lowest_holders(holders, ["name", "birthdate"])
     return union_all(
         [_differences(in_lab, people, "uuid"), _differences(in_erp, by_card, "old_identifier")]
     )

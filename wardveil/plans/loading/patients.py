@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardveil import catalog
+from wardveil.catalog import DEFAULT_LOCATION_ID, NAME_COLUMNS, primary_identifier_type
 from wardveil.functions.conditions import any_of, first_label
 from wardveil.functions.text import empty_to_null, folded, initial
 from wardveil.operators import Tables
@@ -14,7 +14,6 @@ from wardveil.operators.numbering import allocate_ids
 from wardveil.plans.loading import people
 from wardveil.plans.loading.journal import INSERTED, Journal
 from wardveil.plans.loading.uploads import POSITION, parse_lines
-from wardveil.plans.masking.clinical import NAME_COLUMNS, primary_identifier_type
 from wardveil.sources.scratch import Scratch
 from wardveil.sources.store import Store
 
@@ -75,7 +74,7 @@ def split_person_rows(patients: DataFrame, identifier_type: Column, today: date)
             F.col("person_id").alias("patient_id"),
             "identifier",
             identifier_type.cast("bigint").alias("identifier_type"),
-            F.lit(catalog.DEFAULT_LOCATION_ID).cast("bigint").alias("location_id"),
+            F.lit(DEFAULT_LOCATION_ID).cast("bigint").alias("location_id"),
             *people.current_flags(),
             "creator",
             "date_created",

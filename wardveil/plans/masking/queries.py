@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardveil import catalog
+from wardveil.catalog import NAME_COLUMNS
 from wardveil.functions.draws import Draws
 from wardveil.functions.text import full_name
 from wardveil.operators import masks, names, union_all
@@ -24,7 +25,6 @@ from wardveil.plans.masking import (
     lab,
     refresh,
 )
-from wardveil.plans.masking.clinical import NAME_COLUMNS
 from wardveil.sources.csv_files import export_csv, load_typed_csv
 from wardveil.sources.scratch import Scratch
 from wardveil.sources.store import Store, scan_table, scan_tables, write_tables
@@ -290,7 +290,7 @@ def copy_identities_to_lab(spark: SparkSession, source: str) -> DataFrame:
     """Write the lab's people with their clinical identities, and show which were matched."""
     tables = scan_tables(spark, source, ["lab_person", *crosswalk.SOURCE_TABLES])
     with Scratch(spark) as scratch:
-        identities = crosswalk.by_uuid(scratch.keep(crosswalk.current_identities(tables)))
+        identities = scratch.keep(crosswalk.current_identities(tables).drop("uuid", "in_lite"))
         updated = lab.propagate_identities(tables["lab_person"], identities)
         report = updated.select("lab_person_id", F.col("person_id").isNotNull().alias("matched"))
         outputs = {"lab_person": updated.drop("person_id"), "link_report": report}
@@ -304,11 +304,11 @@ def copy_identities_to_lab(spark: SparkSession, source: str) -> DataFrame:
 def copy_identities_to_erp(spark: SparkSession, source: str) -> DataFrame:
     """Write the partners with their clinical identities, and show whose identity each took."""
     tables = scan_tables(spark, source, ["res_partner", *crosswalk.SOURCE_TABLES])
-    people = crosswalk.current_identities(tables)
+    copied = ("person_id", "identifier", *NAME_COLUMNS, "birthdate")
+    people = crosswalk.current_identities(tables).select(*copied)
     holders = crosswalk.with_held_identifiers(people, tables["patient_identifier"])
-    identities = crosswalk.by_old_identifier(holders)
     with Scratch(spark) as scratch:
-        updated = erp.rekey_partners(tables["res_partner"], scratch.keep(identities))
+        updated = erp.rekey_partners(tables["res_partner"], scratch.keep(holders))
         outputs = {
             "res_partner": updated.select(*tables["res_partner"].columns),
             "link_report": updated.select("partner_id", "person_id"),

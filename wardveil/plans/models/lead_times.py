@@ -28,11 +28,11 @@ def _exact(value: Column) -> Column:
 
 def _with_effects(rows: DataFrame, effects: dict[str, DataFrame], row_id: Names) -> DataFrame:
     """Add ``effect``, the sum of the effects of the row's values."""
-    rows = rows.withColumn("effect", F.lit(0.0))
+    result = rows.withColumn("effect", F.lit(0.0))
     for factor, table in effects.items():
-        found = lookup_join(rows, table, factor, row_id)
-        rows = found.withColumn("effect", F.col("effect") + F.coalesce("own", F.lit(0))).drop("own")
-    return rows
+        found = lookup_join(result, table, factor, row_id, hot_in=rows).fillna({"own": 0.0})
+        result = found.withColumn("effect", F.col("effect") + F.col("own")).drop("own")
+    return result
 
 
 @dataclass(frozen=True)

@@ -11,13 +11,15 @@ trained on the lab patients whose link is known.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from wardveil.catalog import NAME_COLUMNS
 from wardveil.functions import ColumnOrName
-from wardveil.functions.conditions import all_of, first_match
+from wardveil.functions.conditions import first_match
 from wardveil.functions.text import empty_to_null, folded, initial
 from wardveil.operators.joins import attach, lookup_join
 from wardveil.sources.scratch import Scratch
@@ -92,11 +94,10 @@ def clinical_profiles(person: DataFrame, person_name: DataFrame) -> DataFrame:
     people = person.select("person_id", "gender", "birthdate", *places)
     named = lookup_join(person_name, people, "person_id", "person_name_id", "inner")
     nameless = people.join(person_name.select("person_id").distinct(), "person_id", "left_anti")
-    names = ("given_name", "middle_name", "family_name")
     return named.unionByName(nameless, allowMissingColumns=True).select(
         "person_id",
         F.coalesce("person_name_id", F.lit(0)).alias("name_id"),
-        *_profile(names, "birthdate", F.col("address2"), F.col("district")),
+        *_profile(NAME_COLUMNS, "birthdate", F.col("address2"), F.col("district")),
     )
 
 
@@ -113,29 +114,41 @@ def lab_profiles(lab_person: DataFrame) -> DataFrame:
 
 
 def _with_match_keys(profiles: DataFrame, *kept: str) -> DataFrame:
-    """One row per profile and match key whose fields are all filled, with the key's hash."""
+    """One row per profile and match key whose fields are all filled, with the key's hash.
+
+    Each field is hashed once. A key is the XOR of its fields' hashes, and so null if one is.
+    """
+
+    def hashed(field: str, value: Column) -> Column:
+        return F.when(value.isNotNull(), F.xxhash64(F.lit(field), value))
 
     def unordered(one: Column, other: Column) -> Column:
-        return F.when(one.isNotNull() & other.isNotNull(), F.sort_array(F.array(one, other)))
+        both = F.col("given").isNotNull() & F.col("family").isNotNull()
+        return F.when(both, F.sort_array(F.array(one, other)))
 
     def letter_set(name: str) -> Column:
-        return F.array_join(F.sort_array(F.array_distinct(F.split(name, ""))), "")
+        return F.array_join(F.array_distinct(F.sort_array(F.split(name, ""))), "")
 
-    fields = {
+    values = {
         "names": unordered(F.col("given"), F.col("family")),
         "letters": unordered(letter_set("given"), letter_set("family")),
         "birth_year": F.year("birthdate"),
         "birthday": 100 * F.month("birthdate") + F.day("birthdate"),
         "town": F.get("towns", 0),
         "district": F.get("districts", 0),
+        **{field: F.col(field) for field in ("middle", "gender", "birthdate")},
     }
-    hashes = []
-    for number, key in enumerate(MATCH_KEYS):
-        for name in ("given", "family") if "name" in key else (None,):
-            parts = [F.col(name if field == "name" else field) for field in key]
-            filled = all_of(part.isNotNull() for part in parts)
-            hashes.append(F.when(filled, F.xxhash64(F.lit(number), *parts)))
-    keyed = profiles.withColumns(fields).select(*kept, F.explode(F.array(*hashes)).alias("key"))
+    hashes = {field: hashed(field, value) for field, value in values.items()}
+    hashes |= {name: hashed("name", F.col(name)) for name in ("given", "family")}
+    keys = [
+        reduce(
+            lambda left, right: left.bitwiseXOR(right),
+            (F.col(name if field == "name" else field) for field in key),
+        )
+        for key in MATCH_KEYS
+        for name in (("given", "family") if "name" in key else (None,))
+    ]
+    keyed = profiles.withColumns(hashes).select(*kept, F.explode(F.array(*keys)).alias("key"))
     return keyed.where(F.col("key").isNotNull())
 
 

@@ -11,7 +11,7 @@ from wardveil.operators import Tables, union_all
 from wardveil.operators.joins import drop_matching, flag_matching, keep_matching
 from wardveil.plans.purging.purge import staff_ids, user_partner_ids
 from wardveil.sources.scratch import Scratch
-from wardveil.sources.store import scan_tables, write_tables
+from wardveil.sources.store import Store, scan_tables
 
 # The table that lists every removed record as ``table_name`` and ``row_id``.
 ERASED = "erased_records"
@@ -69,8 +69,11 @@ def erase_patients(tables: Mapping[str, DataFrame], chosen: Column, scratch: Scr
 
 
 def erase_voided_patients(spark: SparkSession, source: str, target: str) -> Tables:
-    """Publish the affected tables without the voided patients, all together, and return them."""
+    """Publish the affected tables without the voided patients, all together, and return them.
+
+    The target keeps its other tables, so it may be the source itself or a branch of it.
+    """
     require(source=source, target=target)
     tables = scan_tables(spark, source, _TABLES)
-    with Scratch(spark) as scratch:
-        return write_tables(spark, erase_patients(tables, F.col("voided") == 1, scratch), target)
+    with Scratch(spark) as scratch, Store(spark, target).draft() as draft:
+        return draft.write(erase_patients(tables, F.col("voided") == 1, scratch))

@@ -93,7 +93,10 @@ class Books:
         return [lines], column
 
     def documents(self, where: Column, dated_by: str = "doc_date") -> DataFrame:
-        """The filtered headers within the period that meet ``where``."""
+        """The filtered headers within the period that meet ``where``.
+
+        A filter on something that only lines have, such as a product, needs one matching line.
+        """
         headers = filter_period(self.table("erp_document").where(where), dated_by, self.period)
         for name, ids in self._chosen():
             path, column = self.path_to(name)

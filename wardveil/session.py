@@ -21,6 +21,9 @@ SETTINGS = {
     # Streams remember every event and order they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job is many queries with similar code, and none adds files to its session.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the call site of each column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -54,6 +54,7 @@ def read_numbered_lines(spark: SparkSession, path: str, scratch: Scratch) -> Dat
 
     A large file is read by many tasks, each of which knows only the order within its own block.
     The blocks are counted, and a running sum over each file's blocks gives their first numbers.
+    As always in Spark, files whose names start with a dot or an underscore are skipped.
     """
     _expect_path(spark, path)
     lines = scratch.keep(
