@@ -183,7 +183,7 @@ def test_a_rerun_on_reordered_rows_gives_the_same_copy(spark, small, masked, tmp
 
 def clinic(folder, **changes):
     """One patient who is known in all three databases. All details are made up."""
-    reply_to_mail = {"entry_name": "reply", "entry_value": "mail"}
+    refers_to_mail = {"entity": "foreign_key", "db_name": "erp", "entry_value": "mail"}
     tables = {
         "person": [{"person_id": 5, "uuid": "u5", "addresses": [HOME]}],
         "person_name": [{"person_id": 5, "given_name": "Realname"}],
@@ -193,7 +193,8 @@ def clinic(folder, **changes):
         "master_data": [
             {"entity": "id_prefix", "entry_name": "NEW"},
             {"entity": "company", "db_name": "erp", "entry_name": "Real Trust"},
-            {"entity": "foreign_key", "db_name": "erp"} | reply_to_mail,
+            refers_to_mail | {"entry_name": "reply"},
+            refers_to_mail | {"entry_name": "res_partner"},
         ],
     }
     return write_export(folder, **(tables | changes))
@@ -206,6 +207,7 @@ def test_listed_tables_are_emptied_and_unlisted_ones_left_out(spark, tmp_path, t
     copy = deidentify.deidentify_full(spark, source, target, SECRET, TODAY, empty=["mail"])
     assert copy["mail"].isEmpty() and copy["reply"].isEmpty() and copy["reply"].columns == ["id"]
     assert "unlisted" not in copy and "upload_line" not in copy
+    assert copy["res_partner"].count() == 1
     assert ("Real Trust",) in tuples(copy["master_data"], "entry_name")
 
 

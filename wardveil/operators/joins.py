@@ -83,7 +83,7 @@ def lookup_join(
     keys = _as_list(on)
     added = [] if how in ("left_semi", "left_anti") else lookup.columns
     columns = [*rows.columns, *(name for name in added if name not in keys)]
-    if not fits_broadcast(lookup):
+    if not (rows.isStreaming or fits_broadcast(lookup)):
         if fits_broadcast(rows):
             lookup = lookup.join(F.broadcast(rows.select(*keys).distinct()), keys, "left_semi")
         elif not set(_as_list(row_id)) <= set(keys):

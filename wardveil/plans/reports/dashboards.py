@@ -33,11 +33,12 @@ def _sales(books: Books, _: Scratch) -> Tables:
     }
 
 
-def _product(books: Books, _: Scratch) -> Tables:
+def _product(books: Books, scratch: Scratch) -> Tables:
+    sold = scratch.keep(sales.products_sold(books))
     return {
-        "scorecards": sales.best_sellers(books),
-        "leaders": sales.product_sales(books),
-        "chart": sales.product_chart(books),
+        "scorecards": sales.best_sellers(books, sold),
+        "leaders": sales.product_sales(books, sold),
+        "chart": sales.product_chart(books, sold),
     }
 
 

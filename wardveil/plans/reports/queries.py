@@ -74,7 +74,8 @@ def sales_top_documents(spark: SparkSession, source: str, today: date = TODAY) -
 
 def product_sales(spark: SparkSession, source: str, today: date = TODAY) -> DataFrame:
     """The top ten products and categories of the last 30 days."""
-    return sales.product_sales(open_books(spark, source, today, MONTH_DAYS))
+    books = open_books(spark, source, today, MONTH_DAYS)
+    return sales.product_sales(books, sales.products_sold(books))
 
 
 def masked_customer_revenue(

@@ -72,18 +72,18 @@ def sales_top_documents(books: Books) -> DataFrame:
     return panels.document_list(books, top, "kind", "rank_no", *header)
 
 
-def _sold(books: Books, dimensions: tuple[str, ...]) -> DataFrame:
+def products_sold(books: Books) -> DataFrame:
+    """The period's units, lines and revenue per product and per category, null ones included."""
     measures = {"units": total("quantity"), "line_count": F.count("*"), "revenue": total("amount")}
     lines = books.period_lines("sale").where(is_confirmed())
-    return group_by_each(lines, dimension_columns(dimensions), measures, keep_null=dimensions)
+    return group_by_each(lines, dimension_columns(PRODUCT_DIMENSIONS), measures, PRODUCT_DIMENSIONS)
 
 
-def product_sales(books: Books) -> DataFrame:
+def product_sales(books: Books, sold: DataFrame) -> DataFrame:
     """The top ten products and categories by revenue, and the top ten products by units."""
     scores = F.create_map(F.lit("revenue"), "revenue", F.lit("units"), "units")
     entrants = (
-        _sold(books, PRODUCT_DIMENSIONS)
-        .select("*", F.explode(scores).alias("measure", "score"))
+        sold.select("*", F.explode(scores).alias("measure", "score"))
         .withColumn("ranking", F.concat_ws("_", "dimension", "measure"))
         .where(F.col("ranking") != "category_units")
     )
@@ -93,18 +93,19 @@ def product_sales(books: Books) -> DataFrame:
     return panels.shown(named, "ranking", "rank_no", "group_id", "label", *measures)
 
 
-def best_sellers(books: Books) -> DataFrame:
+def best_sellers(books: Books, sold: DataFrame) -> DataFrame:
     """The product and the category with the most revenue."""
-    best = top_groups(_sold(books, PRODUCT_DIMENSIONS), "revenue", 1)
+    best = top_groups(sold, "revenue", 1)
     named = panels.with_labels(books, best, PRODUCT_DIMENSIONS)
     return panels.shown(named, "dimension", "group_id", "label", "units", "revenue")
 
 
-def product_chart(books: Books) -> DataFrame:
+def product_chart(books: Books, sold: DataFrame) -> DataFrame:
     """The units and revenue of every product that was sold."""
-    named = _sold(books, ("product",)).join(books.labels(["product"]), "group_id", "left")
-    products = named.withColumnRenamed("group_id", "product_id")
-    return panels.shown(products, "product_id", "label", "units", "revenue")
+    products = sold.where(F.col("dimension") == "product")
+    named = products.join(books.labels(["product"]), "group_id", "left")
+    chart = panels.shown(named, "group_id", "label", "units", "revenue")
+    return chart.withColumnRenamed("group_id", "product_id")
 
 
 def masked_customer_revenue(books: Books, draws: Draws) -> DataFrame:
