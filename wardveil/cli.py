@@ -20,6 +20,7 @@ from wardveil.plans import named_queries
 from wardveil.plans.databases import compare_databases
 from wardveil.plans.loading import concepts, encounters, links, patients, ranges, staff, uploads
 from wardveil.plans.masking import deidentify, refresh
+from wardveil.plans.masking.accounts import LOCKED, Credentials
 from wardveil.plans.masking.crosswalk import AddressRule
 from wardveil.plans.purging import cascade, erase, purge, subset
 from wardveil.plans.reports import dashboards
@@ -86,6 +87,8 @@ MASKING = (
     _option("--shift-visits", "also move the dates of visits", action="store_true"),
     _option("--scrub-text", "also replace card numbers in notes and events", action="store_true"),
     _option("--require-address", "address that a link needs", choices=get_args(AddressRule)),
+    _option("--password-hash", "what masked accounts get", default=LOCKED.password_hash),
+    _option("--salt", "the salt of that hash", default=LOCKED.salt),
 )
 
 
@@ -98,6 +101,7 @@ def _mask(
         shift_visits=args.shift_visits,
         scrub_text=args.scrub_text,
         require_address=args.require_address or profile.require_address,
+        credentials=Credentials(args.password_hash, args.salt),
     )
     substitutes = spark.read.text(args.substitutes) if args.substitutes else None
     options = {"carry": args.carry, "empty": args.empty, "substitutes": substitutes}

@@ -99,7 +99,10 @@ class Store:
         return branch
 
     def superseded(self) -> list[str]:
-        """Table folders that the latest release no longer uses, for the owner to retire."""
+        """Table folders that the latest release does not use, for the owner to retire.
+
+        A branch of this store may still use them, and so may a job that is running right now.
+        """
         used = {folder for table in self._tables.values() for folder in table.folders}
         found = []
         for name in self.location.names():
