@@ -61,7 +61,8 @@ def test_reports_streams_and_the_remaining_jobs_run(spark, run, small, tmp_path,
     run("deidentify-lite", clinical=small, lab=small, erp=small, target=tmp_path / "lite")
     assert "person_name" in run("erase-voided", source=small, target=tmp_path / "erased")
     run("branch", source=small, target=tmp_path / "branch")
-    assert "erp_line\t1" in run("truncate --tables erp_document", store=tmp_path / "branch")
+    assert "erp_line" in run("truncate --tables erp_document", store=tmp_path / "branch")
+    assert scan_table(spark, f"{tmp_path}/branch", "erp_line").isEmpty()
     table(spark, "event_records", [{"db_name": "lab"}]).write.parquet(f"{tmp_path}/inbox")
     run("stream activity", inbox=tmp_path / "inbox", target=tmp_path / "activity")
     assert scan_table(spark, f"{tmp_path}/activity", "event_activity").count() == 1

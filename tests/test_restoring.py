@@ -109,6 +109,19 @@ def test_connections_share_a_table_evenly_despite_gaps_in_its_ids(spark, databas
         numbers.create("numbers", ids)
 
 
+def test_rows_that_a_repeated_task_doubled_do_not_stay(spark, database, monkeypatch):
+    numbers, count = database("numbers"), SqlDatabase.count
+
+    def count_after_a_repeated_task(self, session, name):
+        monkeypatch.setattr(SqlDatabase, "count", count)
+        spark.range(3).write.jdbc(self.url, name, "append")
+        return count(self, session, name)
+
+    monkeypatch.setattr(SqlDatabase, "count", count_after_a_repeated_task)
+    numbers.create("numbers", spark.range(10))
+    assert same_rows(numbers.read(spark, "numbers", "id", "id bigint"), spark.range(10))
+
+
 def test_a_purged_copy_goes_from_database_to_database(spark, small, target, database):
     sources, targets = {"lab": database("live")}, {"lab": database("test")}
     live.import_databases(spark, small, sources)

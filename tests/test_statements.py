@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import write_awkward_export
 from tests.support import assert_matches_sql, write_export
 from wardveil import plans
 
@@ -21,6 +22,11 @@ def empty(spark, tmp_path_factory):
     return write_export(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def awkward(spark, tmp_path_factory):
+    return write_awkward_export(tmp_path_factory.mktemp("awkward"), seed=2)
+
+
 @pytest.mark.parametrize(("package", "name"), STATED)
 def test_query_matches_its_statement(spark, export, package, name):
     assert_matches_sql(QUERIES[name](spark, export), plans.statement(package, name), export)
@@ -31,6 +37,11 @@ def test_query_matches_its_statement_on_empty_tables(spark, empty, package, name
     assert_matches_sql(QUERIES[name](spark, empty), plans.statement(package, name), empty)
 
 
+@pytest.mark.parametrize(("package", "name"), STATED)
+def test_query_matches_its_statement_on_awkward_values(spark, awkward, package, name):
+    assert_matches_sql(QUERIES[name](spark, awkward), plans.statement(package, name), awkward)
+
+
 @pytest.mark.parametrize("name", UNSTATED)
 def test_other_queries_run_on_empty_tables(spark, empty, name):
     rows = QUERIES[name](spark, empty).collect()

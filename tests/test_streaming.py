@@ -6,6 +6,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import NOON, SECRET, TODAY, read_rows, same_rows, table, tuples
 from wardveil.functions.draws import Draws
@@ -116,3 +117,10 @@ def test_copies_are_thinned_out_before_they_reach_the_state(spark, tmp_path, tar
     query.awaitTermination()
     (state,) = query.recentProgress[0].stateOperators
     assert state.numRowsTotal == 1 and state.customMetrics["numDroppedDuplicateRows"] < 500
+
+
+def test_a_stream_that_is_behind_its_target_stops_instead_of_skipping_rows(spark, run, target):
+    with Store(spark, target).draft() as draft:
+        draft.notes["batch"] = 5
+    with pytest.raises(StreamingQueryException, match="lost its progress"):
+        run(totals.track_events, "event_records", [{"db_name": "lab"}])

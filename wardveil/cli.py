@@ -166,8 +166,7 @@ def _subset(spark: SparkSession, args: Namespace) -> None:
 @_command("truncate", STORE, _option("--tables", "erp tables to empty", nargs="+", required=True))
 def _truncate(spark: SparkSession, args: Namespace) -> None:
     """Empty erp tables and all tables that refer to them."""
-    for emptied in cascade.empty_erp_tables(Store(spark, args.store), args.tables):
-        print(*emptied, sep="\t")
+    cascade.empty_erp_tables(Store(spark, args.store), args.tables).show(1000, truncate=False)
 
 
 @_command("snapshot", SOURCE, SNAPSHOT, _option("--tables", "only these", nargs="+"))

@@ -86,10 +86,17 @@ def check_foreign_keys(
     )
 
 
+def row_counts(tables: Mapping[str, DataFrame], column: str = "row_count") -> DataFrame:
+    """Each ``table_name`` with its number of rows."""
+    return union_all(
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias(column))
+        for name, rows in tables.items()
+    )
+
+
 def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """The number of rows in each table, counted in one query."""
-    counts = [rows.agg(F.lit(name).alias("name"), F.count("*")) for name, rows in tables.items()]
-    return dict(union_all(counts).collect()) if counts else {}
+    return dict(row_counts(tables).collect()) if tables else {}
 
 
 def measure_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,25 +1,24 @@
 """The job that empties erp tables together with all tables that refer to them."""
 
 from collections.abc import Collection
-from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 
 from wardveil import catalog
+from wardveil.operators import constant_rows
 from wardveil.operators.checks import count_rows
 from wardveil.operators.deletes import referencing_tables, truncate_cascade
 from wardveil.plans.databases import table_references
 from wardveil.sources.store import Store
 
-
-class Emptied(NamedTuple):
-    """A table that was reached. ``rows_removed`` is ``None`` if the store doesn't hold it."""
-
-    table_name: str
-    hops: int
-    rows_removed: int | None
+# The table that lists what the latest run reached, and by how short a chain of foreign keys.
+# ``rows_removed`` is null for tables that the store doesn't hold.
+EMPTIED = "emptied_tables"
+_EMPTIED_SCHEMA = "table_name string, hops int, rows_removed bigint"
 
 
-def empty_erp_tables(store: Store, roots: Collection[str]) -> list[Emptied]:
-    """Empty the roots and whatever refers to them by the erp's declared foreign keys.
+def empty_erp_tables(store: Store, roots: Collection[str]) -> DataFrame:
+    """Empty the roots and whatever refers to them by the erp's foreign keys, and list them all.
 
     Emptied tables keep their schemas. Of the accounts, only the erp's own are removed, and the
     other databases' tables and the configuration are never touched.
@@ -34,6 +33,7 @@ def empty_erp_tables(store: Store, roots: Collection[str]) -> list[Emptied]:
         emptied["user_account"] = held["user_account"].where(~is_erp)
         held["user_account"] = held["user_account"].where(is_erp)
     removed = count_rows(held)
+    listed = [(name, hops, removed.get(name)) for name, hops in reached.items()]
+    report = constant_rows(store.spark, listed, _EMPTIED_SCHEMA)
     with store.draft() as draft:
-        draft.write(emptied)
-    return [Emptied(name, hops, removed.get(name)) for name, hops in reached.items()]
+        return draft.write({**emptied, EMPTIED: report})[EMPTIED]

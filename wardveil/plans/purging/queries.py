@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wardveil import catalog
 from wardveil.functions.conditions import any_of
 from wardveil.functions.lists import list_size
-from wardveil.operators import constant_rows, union_all
-from wardveil.operators.checks import count_rows
+from wardveil.operators import union_all
+from wardveil.operators.checks import row_counts
 from wardveil.plans.databases import compare_databases
 from wardveil.plans.defaults import preview_target
 from wardveil.plans.purging import cascade, erase, purge, subset
@@ -38,9 +38,8 @@ def _surviving_feeds(copy: Mapping[str, DataFrame], database: str) -> DataFrame:
 def purge_patient_data(spark: SparkSession, source: str) -> DataFrame:
     """Purge all three databases, and count each table's rows before and after."""
     copy = purge.purge_patient_data(spark, source, preview_target(spark))
-    before, after = count_rows(scan_tables(spark, source, copy)), count_rows(copy)
-    counts = [(name, before[name], after[name]) for name in copy]
-    return constant_rows(spark, counts, "table_name string, rows_before bigint, rows_after bigint")
+    before = row_counts(scan_tables(spark, source, copy), "rows_before")
+    return before.join(row_counts(copy, "rows_after"), "table_name")
 
 
 def preview_purge(spark: SparkSession, source: str) -> DataFrame:
@@ -116,10 +115,8 @@ def truncate_cascade(
     store = Store(spark, source)
     names = [*catalog.OWN_TABLES["erp"], "user_account", "master_data"]
 
-    def trial(root: str) -> list[cascade.Emptied]:
-        return cascade.empty_erp_tables(store.branch(preview_target(spark), names), [root])
+    def trial(root: str) -> DataFrame:
+        emptied = cascade.empty_erp_tables(store.branch(preview_target(spark), names), [root])
+        return emptied.select(F.lit(root).alias("root"), "*")
 
-    trials = side_by_side(spark, roots, trial)
-    rows = [(root, *table) for root, emptied in trials.items() for table in emptied]
-    schema = "root string, table_name string, hops int, rows_removed bigint"
-    return constant_rows(spark, rows, schema)
+    return union_all(side_by_side(spark, roots, trial).values())
