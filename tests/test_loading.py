@@ -5,10 +5,13 @@ from functools import partial
 
 import pytest
 
-from tests.support import TODAY, same_rows, table, tuples, write_export
+from tests.support import SECRET, TODAY, same_rows, table, tuples, write_export
 from wardveil import catalog
 from wardveil.operators.checks import check_unique, count_rows
 from wardveil.plans.loading import concepts, encounters, links, patients, ranges, staff
+from wardveil.plans.masking.deidentify import deidentify_full
+from wardveil.plans.purging.purge import purge_patient_data
+from wardveil.plans.restoring.snapshots import restore_snapshot, take_snapshot
 from wardveil.sources.store import Store, scan_table
 
 LOADS = {
@@ -44,6 +47,9 @@ def test_a_load_keeps_old_rows_and_a_second_run_adds_nothing(spark, small, targe
     for grown in (table_name for table_name, rows in before.items() if once[table_name] > rows):
         assert check_unique(store.read(grown), catalog.primary_key(grown)).isEmpty()
 
+    database = "lab" if name == "ranges" else "clinical"
+    assert all(catalog.is_part_of(database, added) for added in once.keys() - before.keys())
+
     restarted = Store(spark, target)
     assert same_rows(LOADS[name](restarted, uploads), first)
     assert count_rows(restarted.tables()) == once
@@ -175,3 +181,31 @@ def test_a_pair_is_linked_once_however_it_is_named(spark, tmp_path):
     assert tuples(store.read("location_tag"), "location_id", "location_tag_id") == [(3, 8)]
     prefixes = catalog.entries(store.read("master_data"), "id_prefix")
     assert tuples(prefixes, "entry_value") == [("9",)]
+
+
+def test_restoring_a_database_forgets_its_loads_but_not_those_of_another(spark, tmp_path):
+    store, snapshot = store_with(spark, tmp_path, master_data=LAB_SETUP), f"{tmp_path}/snapshot"
+    take_snapshot(spark, store.tables(catalog.tables_of(["clinical"])), snapshot)
+    people = upload(spark, "patient", "N1,,,,,30")
+    patients.import_patients(store, people, TODAY)
+    ranges.import_ranges(store, upload(spark, "range", "c1"))
+
+    restore_snapshot(spark, snapshot, store.location.path, "clinical")
+    restored = Store(spark, store.location.path)
+    assert restored.read("person").isEmpty() and restored.read("range_accepted").count() == 1
+    patients.import_patients(restored, people, TODAY)
+    assert restored.read("person").count() == 1
+
+
+def test_loaded_staff_survive_a_purge_and_loaded_names_do_not_survive_masking(spark, tmp_path):
+    card = {"patient_id": 1, "identifier": "N1"}
+    store = store_with(spark, tmp_path, person=[{}], patient_identifier=[card])
+    staff.seed_database(store, upload(spark, "staff", "ana,Ana,Bé,F"), TODAY, {})
+    visit = upload(spark, "encounter", "N1,2022-01-01 10:00:00,Visit,Real Ward")
+    encounters.import_encounters(store, visit, TODAY)
+
+    purged = purge_patient_data(spark, store.location.path, f"{tmp_path}/purged", ["clinical"])
+    assert tuples(purged["provider"], "provider_identifier") == [("ANA",)]
+    masked = deidentify_full(spark, store.location.path, f"{tmp_path}/masked", SECRET, TODAY)
+    assert tuples(masked["provider"], "provider_identifier") == [("PROVIDER-1",)]
+    assert tuples(masked["encounter"], "location_name") == [(None,)]

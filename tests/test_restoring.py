@@ -1,5 +1,6 @@
 """Snapshots, restores and copies through SQL databases bring back every value."""
 
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
@@ -60,9 +61,13 @@ def test_an_incomplete_snapshot_is_refused_before_the_target_is_touched(spark, s
     with pytest.raises(MissingInput):
         restore_snapshot(spark, snapshot, target)
     take_snapshot(spark, {"numbers": spark.range(0, 10, numPartitions=2)}, snapshot)
-    next(Path(snapshot).rglob("part-*.parquet")).unlink()
+    part = next(Path(snapshot).rglob("part-*.parquet"))
+    part.unlink()
     with pytest.raises(CheckFailed, match="numbers"):
         restore_snapshot(spark, snapshot, target)
+    shutil.rmtree(part.parent)
+    with pytest.raises(MissingInput, match="numbers"):
+        restore_snapshot(spark, snapshot, target)
     assert not Path(target).exists()
 
 

@@ -110,7 +110,7 @@ def test_null_is_a_bare_marker(spark, target):
     assert tuples(csv_files.load_typed_csv(spark, target, rows.schema)) == [(None, "", None)]
 
 
-# These records are broken on purpose.
+# These broken records are made up for the test.
 @pytest.mark.parametrize("record", ['"x","a"', '"1"', '"1","a","b"', '"1","a"b"'])
 def test_a_record_that_does_not_fit_is_an_error(spark, tmp_path, record):
     (tmp_path / "rows.csv").write_text(f'"1","a"\n{record}\n')
@@ -134,6 +134,7 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, scratch, tmp_p
 
 
 def test_broken_quoting_harms_only_its_own_line(spark, scratch, tmp_path):
+    # The damaged file is made up for the test.
     (tmp_path / "f.csv").write_bytes(b'head\r\n"open,1\r\n\r\n" a ","b,""c"""\r\n')
     records = csv_files.read_numbered_csv(spark, str(tmp_path), scratch)
     assert tuples(records, "row_no", "fields") == [(2, None), (3, [""]), (4, [" a ", 'b,"c"'])]

@@ -40,6 +40,7 @@ def run(spark, tmp_path, target):
 
 
 def test_events_are_forwarded_once_and_redacted(run):
+    # The events are made up for the test.
     payload = '{"customerId":"A"}'
     order = {"event_id": 1, "db_name": "erp", "category": "sale_order", "payload": payload}
     patient = {"event_id": 2, "db_name": "clinical", "category": "PATIENT"}

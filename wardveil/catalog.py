@@ -4,6 +4,7 @@ Batch jobs take schemas from the files, so columns that are not listed here pass
 declared schemas serve sources that cannot describe themselves: streams and SQL databases.
 """
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,19 @@ OWN_TABLES = {
 # Tables that hold rows of all three databases side by side.
 SHARED_TABLES = ("user_account", "event_records", "master_data")
 
+# Staff and configuration tables that exist only once a load has filled them.
+SETUP_TABLES = {
+    "clinical": ("provider", "user_role", "location_tag", "role_privilege"),
+    "lab": ("result_limits",),
+    "erp": (),
+}
+
+# The names of the tables in which each database's loads record what they did.
+_JOURNALS = {
+    "clinical": r"(patient|encounter|staff|link|concept_.+)_(accepted|quarantine)",
+    "lab": r"range_(accepted|quarantine|last_merge|merge_quarantine)",
+}
+
 ROW_IDS = {
     "person": "person_id",
     "person_name": "person_name_id",
@@ -142,6 +156,18 @@ def tables_of(databases: Iterable[str]) -> tuple[str, ...]:
     return (*(table for database in databases for table in OWN_TABLES[database]), *SHARED_TABLES)
 
 
+def setup_tables_of(databases: Iterable[str]) -> tuple[str, ...]:
+    """The setup tables that the given databases may have."""
+    return tuple(table for database in databases for table in SETUP_TABLES[database])
+
+
+def is_part_of(database: str, table: str) -> bool:
+    """Whether a table holds any of a database's state, be it only the record of its loads."""
+    if table in (*tables_of([database]), *SETUP_TABLES[database]):
+        return True
+    return database in _JOURNALS and re.fullmatch(_JOURNALS[database], table) is not None
+
+
 def primary_key(table: str) -> tuple[str, ...]:
     """The columns that identify a record. Configuration rows are numbered within their entity."""
     return ("entity", "row_id") if table == "master_data" else (ROW_IDS[table],)

@@ -3,7 +3,7 @@
 import logging
 import os
 import sys
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
@@ -80,7 +80,7 @@ LOCATION = _option("--location", "for encounters without one", default=encounter
 MASKING = (
     TARGET,
     TODAY,
-    _option("--carry", "tables to copy as they are", nargs="*", default=deidentify.ACTIVITY_TABLES),
+    _option("--carry", "tables to copy as they are", nargs="*", default=deidentify.CARRIED_TABLES),
     _option("--empty", "tables to copy without rows", nargs="*", default=deidentify.MESSAGE_TABLES),
     _option("--substitutes", "text file with one name per line, to use instead of the real names"),
     _option("--independent-names", "draw each part of a name separately", action="store_true"),
@@ -361,7 +361,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 @_command(
     "query",
-    _option("name", "one of: %(choices)s", choices=sorted(named_queries()), metavar="NAME"),
+    _option("name", "one of those below", choices=sorted(named_queries()), metavar="NAME"),
     SOURCE,
     TODAY,
     _option("--output", "new folder for the whole result; without it the first rows are shown"),
@@ -389,6 +389,9 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(run=run)
         for flag, settings in options:
             command.add_argument(flag, **settings)
+    purposes = (f"{name}: {run.__doc__.splitlines()[0]}" for name, run in named_queries().items())
+    commands.choices["query"].epilog = "\n".join(purposes)
+    commands.choices["query"].formatter_class = RawDescriptionHelpFormatter
     return parser
 
 

@@ -47,6 +47,11 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one that it merges into: itself or one that it is connected to."""
 
     def local_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Union-find over arrays, with the nodes numbered in the order of their priorities.
+
+        Each edge hooks the root at its worse end under that at its better end. Paths are then
+        shortened, and the edges moved to the new roots, until none joins two of them.
+        """
         while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
             a, b, *priorities = (column.to_numpy() for column in pa.Table.from_batches(chunk))
             _, firsts, ranks = np.unique(

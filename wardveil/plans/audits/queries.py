@@ -53,8 +53,9 @@ def audit_surviving_values(
 ) -> DataFrame:
     """How many real names, dates, contacts and credentials full masking leaves, per column."""
     tables = scan_tables(spark, source, MASKED_TABLES)
-    masked = mask_tables(tables, Draws(secret), today, Scratch(spark))
-    return privacy.surviving_values(tables, masked)
+    with Scratch(spark) as private:
+        masked = mask_tables(tables, Draws(secret), today, private)
+        return Scratch(spark).keep(privacy.surviving_values(tables, masked))
 
 
 def reidentification_risk(spark: SparkSession, source: str) -> DataFrame:

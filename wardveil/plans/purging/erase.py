@@ -71,7 +71,8 @@ def erase_patients(tables: Mapping[str, DataFrame], chosen: Column, scratch: Scr
 def erase_voided_patients(spark: SparkSession, source: str, target: str) -> Tables:
     """Publish the affected tables without the voided patients, all together, and return them.
 
-    The target keeps its other tables, so it may be the source itself or a branch of it.
+    The target keeps its other tables, so it may be the source itself or a branch of it. Events and
+    the journals of loads are among those: they are not searched for the erased patients.
     """
     require(source=source, target=target)
     tables = scan_tables(spark, source, _TABLES)

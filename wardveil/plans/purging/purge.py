@@ -16,7 +16,7 @@ from wardveil.operators.checks import ForeignKey, check_foreign_keys
 from wardveil.operators.masks import set_where, suppress_columns
 from wardveil.plans.purging import patient_tables
 from wardveil.session import side_by_side
-from wardveil.sources.store import Draft, Store, scan_tables
+from wardveil.sources.store import Draft, Store
 
 log = logging.getLogger(__name__)
 
@@ -178,7 +178,7 @@ def _write_by_database(draft: Draft, purged: Tables, databases: Collection[str])
         try:
             return draft.write({name: purged[name]})[name]
         except Exception as error:
-            owners = [database for database in databases if name in catalog.OWN_TABLES[database]]
+            owners = [database for database in databases if catalog.is_part_of(database, name)]
             errors.update(dict.fromkeys(owners or databases, error))
             return None
 
@@ -209,7 +209,9 @@ def purge_patient_data(
     none is, and only after a check that no row has lost its parent.
     """
     require(source=source, target=target)
-    tables = scan_tables(spark, source, [*catalog.tables_of(databases), *carry])
+    store = Store(spark, source)
+    setup = (name for name in catalog.setup_tables_of(databases) if name in store)
+    tables = store.tables([*catalog.tables_of(databases), *setup, *carry])
     purged = purge_tables(tables, databases, drop_categories)
     with Store(spark, target).draft(start_empty=True) as draft:
         written = _write_by_database(draft, purged, databases)

@@ -1,6 +1,6 @@
 """Taking a compressed snapshot, and putting an environment back to one."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,15 +22,17 @@ def take_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], snapshot
         draft.notes[_ROW_COUNTS] = count_rows(draft.write(tables, compression=COMPRESSION))
 
 
-def open_snapshot(
-    spark: SparkSession, snapshot: str, names: Collection[str] | None = None
-) -> Tables:
-    """Those of the named tables that a snapshot has, or all, after checking that they are whole."""
+def _chosen(names: Iterable[str], database: str | None) -> list[str]:
+    return [name for name in names if database is None or catalog.is_part_of(database, name)]
+
+
+def open_snapshot(spark: SparkSession, snapshot: str, database: str | None = None) -> Tables:
+    """A snapshot's tables of one database, or all of them, after checking that they are whole."""
     store = Store(spark, snapshot)
     recorded = store.notes.get(_ROW_COUNTS)
     if recorded is None:
         raise MissingInput(f"{snapshot} is not a finished snapshot")
-    tables = store.tables(name for name in recorded if names is None or name in names)
+    tables = store.tables(_chosen(recorded, database))
     short = [name for name, rows in count_rows(tables).items() if rows != recorded[name]]
     if short:
         raise CheckFailed(f"{snapshot} is incomplete: wrong row count in {', '.join(short)}")
@@ -46,17 +48,13 @@ def restore_snapshot(
     their rows in the shared tables. Readers see the old state until the new one is complete.
     """
     require(snapshot=snapshot, target=target)
-    store = Store(spark, target)
-    if database is None:
-        replaced, tables = store.names, open_snapshot(spark, snapshot)
-    else:
-        replaced = catalog.tables_of([database])
-        tables = open_snapshot(spark, snapshot, replaced)
+    tables, store = open_snapshot(spark, snapshot, database), Store(spark, target)
+    if database is not None:
         if tables.keys().isdisjoint(catalog.OWN_TABLES[database]):
             raise MissingInput(f"{snapshot} has no table of the {database} database")
         others = [other for other in catalog.DATABASES if other != database]
         shared = store.tables(name for name in catalog.SHARED_TABLES if name in store)
         tables = combine_databases([([database], tables), (others, shared)])
     with store.draft(start_empty=database is None) as draft:
-        draft.drop(replaced)
+        draft.drop(_chosen(store.names, database))
         return draft.write(tables)

@@ -16,6 +16,7 @@ from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -121,7 +122,12 @@ class Store:
         reader = self.spark.read
         if table.schema:
             reader = reader.schema(StructType.fromJson(table.schema))
-        return reader.parquet(*self._paths(table, self.location.path))
+        try:
+            return reader.parquet(*self._paths(table, self.location.path))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            raise MissingInput(f"{self.location.path} has lost a folder: {error}") from error
 
     @staticmethod
     def _paths(table: _Table, root: str) -> list[str]:
