@@ -3,14 +3,13 @@
 import shutil
 from datetime import date, datetime
 from decimal import Decimal
-from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import same_rows, table, tuples, write_export
-from wardveil import catalog
+from wardveil import catalog, cli
 from wardveil.errors import CheckFailed, MissingInput
 from wardveil.plans.purging.purge import purge_patient_data
 from wardveil.plans.restoring import live
@@ -130,8 +129,8 @@ def test_rows_that_a_repeated_task_doubled_do_not_stay(spark, database, monkeypa
 def test_a_purged_copy_goes_from_database_to_database(spark, small, target, database):
     sources, targets = {"lab": database("live")}, {"lab": database("test")}
     live.import_databases(spark, small, sources)
-    job = partial(purge_patient_data, spark, databases=["lab"])
-    live.copy_databases(spark, sources, targets, job)
-    job(small, target)
+    read, write = (f"lab={side['lab'].url}" for side in (sources, targets))
+    assert cli.main(["copy-live", "purge", "--read", read, "--write", write]) == 0
+    purge_patient_data(spark, small, target, ["lab"])
     copied = live.read_databases(spark, targets)["lab_person"]
     assert same_rows(copied, Store(spark, target).read("lab_person"))

@@ -125,3 +125,21 @@ def test_a_stream_that_is_behind_its_target_stops_instead_of_skipping_rows(spark
         draft.notes["batch"] = 5
     with pytest.raises(StreamingQueryException, match="lost its progress"):
         run(totals.track_events, "event_records", [{"db_name": "lab"}])
+
+
+def test_a_stream_with_an_interval_takes_files_as_they_come(spark, tmp_path, target):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    query = totals.track_events(read_feed(spark, str(inbox), "event_records"), target, "1 second")
+    try:
+        for _ in range(2):
+            event = table(spark, "event_records", [{"db_name": "lab"}])
+            event.write.mode("append").parquet(str(inbox))
+            query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    totals.track_events(read_feed(spark, str(inbox), "event_records"), target).awaitTermination()
+    activity = Store(spark, target).read(totals.EVENT_ACTIVITY)
+    assert query.lastProgress is not None
+    assert tuples(activity, "event_count", "redeliveries") == [(1, 1)]

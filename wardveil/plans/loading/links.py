@@ -56,15 +56,18 @@ def link_by_natural_key(
     lines: DataFrame, user_account: DataFrame, master_data: DataFrame
 ) -> DataFrame:
     """Parse link lines and add ``left_id`` and ``right_id``, which are null for unknown names."""
-    lines, ids = parse_lines(lines, "link"), _ids_by_name(user_account, master_data)
+    parsed, ids = parse_lines(lines, "link"), _ids_by_name(user_account, master_data)
+    resolved = parsed
     for side in Bridge._fields:
         entities = {kind: getattr(bridge, side) for kind, bridge in BRIDGES.items()}
         entity = first_match([(F.col("link_kind") == kind, e) for kind, e in entities.items()])
-        asking = lines.withColumns({"entity": entity, "name": F.lower(f"{side}_name")})
+        key = {"entity": entity, "name": F.lower(f"{side}_name")}
         known = ids.where(F.col("entity").isin(*entities.values()))
-        found = lookup_join(asking, known, ["entity", "name"], POSITION)
-        lines = found.withColumnRenamed("id", f"{side}_id").drop("entity", "name")
-    return lines
+        found = lookup_join(
+            resolved.withColumns(key), known, list(key), POSITION, hot_in=parsed.withColumns(key)
+        )
+        resolved = found.withColumnRenamed("id", f"{side}_id").drop(*key)
+    return resolved
 
 
 def judge_links(resolved: DataFrame, bridges: Mapping[str, DataFrame]) -> DataFrame:
