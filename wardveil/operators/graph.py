@@ -22,6 +22,7 @@ from wardveil.sources.scratch import Scratch
 
 # Arrow batches that a task looks at together: a million edges at Spark's default batch size.
 _BATCHES_AT_ONCE = 100
+_EDGES_PER_TASK = 1_000_000
 
 
 def star_edges(memberships: DataFrame, node: str, keys: list[str]) -> DataFrame:
@@ -70,8 +71,11 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
     def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    offers = edges.withColumns({"of_a": priority("a"), "of_b": priority("b")}).mapInArrow(
-        local_winners, "node bigint, winner bigint"
+    # The more edges a task sees, the further it contracts them.
+    offers = (
+        edges.coalesce(edges.count() // _EDGES_PER_TASK + 1)
+        .withColumns({"of_a": priority("a"), "of_b": priority("b")})
+        .mapInArrow(local_winners, "node bigint, winner bigint")
     )
     return offers.groupBy("node").agg(F.min_by("winner", priority("winner")).alias("component"))
 

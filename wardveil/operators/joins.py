@@ -5,6 +5,7 @@ Adaptive execution splits a skewed join only if both inputs come straight from a
 is not so when the lookup has just been grouped by the join key. Hot keys are therefore salted.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +13,6 @@ from pyspark.sql import functions as F
 
 from wardveil.functions.conditions import all_of
 
-# Keys with at least this share of the rows are salted, so there are at most 200 of them.
-HOT_SHARE = 0.005
-
 # Salts are hashed to partitions, so it takes several for each to fill them evenly.
 _SALTS_PER_PARTITION = 4
 
@@ -32,28 +30,35 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and int(str(execution.optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def _is_hot(rows: DataFrame, keys: list[str]) -> Column:
-    """A test that is true for every hot key, found in one pass with fixed memory and no shuffle.
+def salt_counts(rows: DataFrame, keys: list[str]) -> Column:
+    """For any key, the number of salts that cuts its rows into parts of less than an even task.
 
-    It may be true for some other keys as well, which costs a few copies of their lookup rows.
+    One pass without a shuffle takes evenly spaced quantiles of the keys' hashes, several for each
+    shuffle partition. A key fills as many of them as its share of the rows, and gets that many
+    salts, rounded up to a power of two.
     """
     types = dict(rows.dtypes)
     typed_keys = ", ".join(f"try_cast(`{key}` as {types[key]})" for key in keys)
-    fingerprints = rows.selectExpr(f"xxhash64({typed_keys}) as fingerprint")
-    frequent = fingerprints.stat.freqItems(["fingerprint"], HOT_SHARE).first()[0]
-    listed = ", ".join(f"{value}L" for value in sorted(frequent) or [0])
-    return F.expr(f"xxhash64({typed_keys}) in ({listed})")
+    fingerprint = f"hash({typed_keys})"
+    steps = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    quantiles = rows.selectExpr(f"{fingerprint} as fingerprint").approxQuantile(
+        "fingerprint", [(step + 0.5) / steps for step in range(steps)], 0.25 / steps
+    )
+    hot = defaultdict(list)
+    for value, filled in Counter(quantiles).items():
+        if filled > 1:
+            hot[1 << (filled - 1).bit_length()].append(str(int(value)))
+    cases = (f"when {fingerprint} in ({', '.join(hot[salts])}) then {salts}" for salts in hot)
+    return F.expr(f"case {' '.join(cases)} else 1 end") if hot else F.lit(1)
 
 
 def _salted(
-    rows: DataFrame, lookup: DataFrame, is_hot: Column, row_id: list[str]
+    rows: DataFrame, lookup: DataFrame, salts: Column, row_id: list[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of hot keys out over salts, and copy those keys' lookup rows to every salt.
 
     The salt is a hash, not a random number, so a retried task sends each row to the same place.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(is_hot, _SALTS_PER_PARTITION * partitions).otherwise(1)
     return (
         rows.withColumn("_salt", F.pmod(F.hash(*row_id), salts)),
         lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
@@ -74,7 +79,7 @@ def lookup_join(
 
     - A small lookup is broadcast by Spark, and the rows are not shuffled.
     - The keys of few rows are broadcast to cut a large lookup down before it is shuffled.
-    - If both are large, the rows of each hot key are spread over all partitions by ``row_id``, the
+    - If both are large, the rows of each hot key are spread over several tasks by ``row_id``, the
       columns that tell them apart. If these are the key itself, no key can be hot.
 
     Finding the hot keys takes a pass over the key columns. Where the rows are costly to compute,
@@ -87,8 +92,8 @@ def lookup_join(
         if fits_broadcast(rows):
             lookup = lookup.join(F.broadcast(rows.select(*keys).distinct()), keys, "left_semi")
         elif not set(_as_list(row_id)) <= set(keys):
-            is_hot = _is_hot(rows if hot_in is None else hot_in, keys)
-            rows, lookup = _salted(rows, lookup, is_hot, _as_list(row_id))
+            salts = salt_counts(rows if hot_in is None else hot_in, keys)
+            rows, lookup = _salted(rows, lookup, salts, _as_list(row_id))
             keys.append("_salt")
     return rows.join(lookup, keys, how).select(*columns)
 
