@@ -4,7 +4,7 @@ A job makes its decisions on narrow tables and joins them to the texts once. ``K
 joins on: it is never null, spreads copies of one text evenly, and tells rows with one id apart.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +32,16 @@ def fingerprint(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once even where the body uses it in a loop."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def type_of(rows: DataFrame, column: str) -> str:
+    """The SQL type of a column."""
+    return rows.select(column).dtypes[0][1]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -80,3 +90,12 @@ class Workspace(Scratch):
         finally:
             spark.conf.set(_RELEASE_SHUFFLES, before)
         return spark.read.schema(rows.schema).parquet(path)
+
+
+def without_keys(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The corpus without the rows whose ``KEY`` is among the unwanted ones.
+
+    The keys are written first, so Spark knows their size and spares the texts a shuffle if it can.
+    """
+    carried, keys = CarriedRows(docs), Workspace(docs.sparkSession).keep(unwanted.select(*KEY))
+    return carried.restore(carried.rows.join(keys, KEY, "left_anti"))

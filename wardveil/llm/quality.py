@@ -6,13 +6,13 @@ the whole corpus takes one small aggregate. A document is then judged by its pro
 good, and a single objection no longer rejects it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardveil.llm.corpus import KEY, CarriedRows, Workspace, key_columns, text_or_empty
+from wardveil.llm.corpus import KEY, Workspace, key_columns, let, text_or_empty, without_keys
 from wardveil.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
 from wardveil.llm.words import NON_SPACE_PATTERN
 
@@ -58,11 +58,6 @@ class Standard:
     max_repeat_percent: int = 50
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once even where the body uses it in a loop."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _repeat_words(words: Column) -> Column:
     """How many words lie in a three-word window that the text has more than once.
 
@@ -91,10 +86,10 @@ def _repeat_words(words: Column) -> Column:
             return F.call_function("shiftleft", window, bits).bitwiseOR(at)
 
         keys = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), key))
-        return _let(keys, lambda bound: covered(bits, bound))
+        return let(keys, lambda bound: covered(bits, bound))
 
     bits = F.length(F.bin(F.size(words)))
-    return F.when(F.size(words) > 3, _let(bits, with_position_bits)).otherwise(0)
+    return F.when(F.size(words) > 3, let(bits, with_position_bits)).otherwise(0)
 
 
 def _measures(text: Column, words: Column, lines: Column, odd_words: Column) -> Column:
@@ -134,9 +129,9 @@ def measure(text: Column) -> Column:
 
     def measures(parts: Column) -> Column:
         odd_words = F.filter(parts["words"], lambda word: ~word.rlike(_PLAIN_WORD))
-        return _let(odd_words, lambda odd: _measures(text, parts["words"], parts["lines"], odd))
+        return let(odd_words, lambda odd: _measures(text, parts["words"], parts["lines"], odd))
 
-    return _let(F.struct(words.alias("words"), lines.alias("lines")), measures)
+    return let(F.struct(words.alias("words"), lines.alias("lines")), measures)
 
 
 def fit_rules(measured: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
@@ -171,8 +166,4 @@ def judge_quality(docs: DataFrame, standard: Standard = Standard()) -> DataFrame
 
 def drop_low_quality(docs: DataFrame, standard: Standard = Standard()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
-    carried = CarriedRows(docs)
-    rejected = Workspace(docs.sparkSession).keep(
-        _judged(docs, standard).where("not kept").select(*KEY)
-    )
-    return carried.restore(carried.rows.join(rejected, KEY, "left_anti"))
+    return without_keys(docs, _judged(docs, standard).where("not kept"))
