@@ -3,12 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardveil.llm.boilerplate import remove_boilerplate
+from wardveil.llm.chat_trees import format_chat_trees, read_chat_trees
+from wardveil.llm.contamination import find_contamination
+from wardveil.llm.corpus import KEY
+from wardveil.llm.languages import identify_languages, train_language_model
+from wardveil.llm.mixing import Recipe, plan_mix
 from wardveil.llm.near_duplicates import near_duplicate_classes
 from wardveil.llm.quality import judge_quality
+from wardveil.llm.secret_scan import SHAPES, find_secrets
 from wardveil.llm.substrings import remove_repeated_passages
 from wardveil.llm.token_files import read_token_files, write_token_files
 from wardveil.sources.scratch import Scratch
 
+TRAINING_MIX = Recipe(weights=(3, 1, 2), volume=1.5, max_epochs=2)
+
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a folder."""
@@ -19,22 +28,81 @@ def _sha256(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)
 
 
+def _count(values: Column | str) -> Column:
+    return F.size(values).cast("bigint")
+
+
+def documents_without_boilerplate(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's text without the lines that ten or more sources share."""
+    cleaned = remove_boilerplate(read_table(spark, source, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def chat_round_trip(messages: DataFrame) -> DataFrame:
+    """Format messages as prefix trees, read each conversation back, and digest what it holds."""
+    turns = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return read_chat_trees(format_chat_trees(messages)).select(
+        "conv_id",
+        _count("turns").alias("n_turns"),
+        _sha256(F.array_join(turns, "")).alias("turns_sha256"),
+        F.length("learned").cast("bigint").alias("loss_chars"),
+        _sha256(F.col("learned")).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
+    """How much benchmark text each document holds, and of which items."""
+    docs, benchmark = (read_table(spark, source, name) for name in ("documents", "benchmark"))
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        _count("item_ids").alias("n_items"),
+        _sha256(items).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """The class of near duplicates that each document belongs to."""
     return near_duplicate_classes(read_table(spark, source, "documents"))
 
 
-def token_checksums(spark: SparkSession, folder: str) -> DataFrame:
-    """The place, length and CRC-32 of each document in a folder of token files."""
-    stored = read_token_files(spark, folder)
+def stored_token_checksums(docs: DataFrame, target: str | None = None) -> DataFrame:
+    """Write token files, and return each document's place, length and CRC-32 as read from them.
+
+    Without a ``target``, the files go to the shared folder and last as long as the application.
+    """
+    target = target or Scratch(docs.sparkSession).path("tokens")
+    write_token_files(docs, target)
+    stored = read_token_files(docs.sparkSession, target)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def token_file_round_trip(spark: SparkSession, source: str) -> DataFrame:
-    """Write the documents as token files in the shared folder, and read them back."""
-    folder = Scratch(spark).path("tokens")
-    write_token_files(read_table(spark, source, "documents"), folder)
-    return token_checksums(spark, folder)
+    """Each document as it is stored in token files."""
+    return stored_token_checksums(read_table(spark, source, "documents"))
+
+
+def secret_spans(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's secrets of known shape, counted and digested, and a list of all its spans."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    kinds = [shape.kind for shape in SHAPES]
+    return find_secrets(read_table(spark, source, "documents")).select(
+        "doc_id",
+        *(_count(of_kind(kind)).alias(f"n_{kind}") for kind in kinds),
+        _sha256(listed(of_kind(*kinds))).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
 
 
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
@@ -44,6 +112,21 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     return judged.select("doc_id", *measures, "base_failed", "kept", "quality")
 
 
+def language_predictions(spark: SparkSession, source: str) -> DataFrame:
+    """The languages of all documents, by a model that never saw the third that is held out."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    docs = read_table(spark, source, "documents").select("doc_id", "text", "lang")
+    model = train_language_model(docs.where(~held_out))
+    return identify_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", _count("languages").alias("n_langs")
+    )
+
+
+def source_mix(spark: SparkSession, source: str) -> DataFrame:
+    """How many words of each document the training mix takes."""
+    return plan_mix(read_table(spark, source, "documents"), TRAINING_MIX).documents.drop(*KEY)
+
+
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """How many words of each document lie in repeated passages, and a digest of the others."""
     cleaned = remove_repeated_passages(read_table(spark, source, "documents"))
