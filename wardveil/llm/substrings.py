@@ -60,7 +60,11 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _locate_passages(batches: Batches, window: int) -> Batches:
-    """Where each text's passages are. None has more windows than a window has words."""
+    """Where each text's passages are. None has more windows than a window has words.
+
+    A passage whose anchor outlasts one of its own occurrences may match itself, so it is listed
+    twice.
+    """
     anchor_words = -(-window // 3)
     for rows in text_chunks(batches):
         words = Words(rows["text"])
@@ -69,13 +73,15 @@ def _locate_passages(batches: Batches, window: int) -> Batches:
         anchors, texts = _sliding_minimum(hashes, window - anchor_words + 1)[firsts], owners(bounds)
         runs = run_bounds(anchors, texts)
         cuts = run_bounds(anchors, texts, ranges(0, np.diff(runs)) // window)
-        heads = cuts[:-1]
+        passed = bounds_of(hashes[firsts] == anchors)
+        listed = owners(bounds_of(1 + (passed[cuts[1:] - 1] > passed[cuts[:-1]])))
+        heads = cuts[listed]
         start = firsts[heads] - words.bounds[texts[heads]]
         yield rows_with(
             rows.select(KEY),
             texts[heads],
             start=start,
-            end=start + np.diff(cuts) + window - 1,
+            end=start + np.diff(cuts)[listed] + window - 1,
             anchor=anchors[heads].view(np.int64),
         )
 
