@@ -25,7 +25,8 @@ CLASHING = (
 def prose(seed: object, n_words: int) -> str:
     """Sentences of invented words, which other seeds are all but certain not to repeat."""
     draws = random.Random(str(seed))
-    words = ["".join(draws.choices("etaoinsrhldcum", k=draws.randint(3, 8))) for _ in range(n_words)]
+    letters = "etaoinsrhldcum"
+    words = ["".join(draws.choices(letters, k=draws.randint(3, 8))) for _ in range(n_words)]
     return " ".join(f"{word}." if (n_words - n) % 9 == 1 else word for n, word in enumerate(words))
 
 

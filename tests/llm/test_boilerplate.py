@@ -40,7 +40,8 @@ def test_spread_counts_and_frequency_does_not(spark):
         result = remove_boilerplate(corpus(spark, rows), min_sites=3)
         found = rows_of(result, "doc_id", "text", "n_lines", "n_removed")
     assert found == brute_force(rows, 3)
-    assert {(0, "\nstory 0\nours\nours", 6, 2), (203, "", 1, 1), (204, "two sites", 1, 0)} < set(found)
+    assert (0, "\nstory 0\nours\nours", 6, 2) in found
+    assert (203, "", 1, 1) in found and (204, "two sites", 1, 0) in found
     assert_extras_survive(result)
 
 

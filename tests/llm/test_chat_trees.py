@@ -45,7 +45,8 @@ def test_escaping_hides_every_control_string_and_is_reversible(spark):
 
 
 def test_a_tree_shows_each_conversation_what_it_would_see_alone(spark):
-    rows = dialogue(1, "Hi", "Hello", "Why?", "Because.") + dialogue(2, "Hi", "Hello", "How?", "So.")
+    rows = dialogue(1, "Hi", "Hello", "Why?", "Because.")
+    rows += dialogue(2, "Hi", "Hello", "How?", "So.")
     rows += dialogue(3, "Hi", "Hello") + dialogue(4, "Hi", "Hey") + dialogue(5, "Hi", "Hey")
     messages = frame(spark, SCHEMA, rows)
     (tree,) = format_chat_trees(messages).collect()

@@ -95,7 +95,7 @@ def test_lower_containment_forgives_a_changed_word_wherever_it_is(spark):
 
 def test_the_filter_passes_its_hashes_and_few_others(spark):
     hashes = scramble(np.arange(1, 100_001, dtype=np.uint64))
-    own = frame(spark, "value bigint", [(value,) for value in hashes[:1000].view(np.int64).tolist()])
+    own = frame(spark, "value bigint", zip(hashes[:1000].view(np.int64).tolist()))
     passed = build_bloom_filter(own, "value").passes(hashes)
     assert passed[:1000].tolist() == list(range(1000)) and len(passed) < 1050
 

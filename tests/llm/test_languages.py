@@ -72,7 +72,8 @@ def test_held_out_documents_are_right_without_their_labels(spark, medium, tmp_pa
     held = {doc["doc_id"] for doc in docs if zlib.crc32(str(doc["doc_id"]).encode()) % 3 == 1}
     hidden = [doc | {"lang": "hidden"} if doc["doc_id"] in held else doc for doc in docs]
     pq.write_table(pa.Table.from_pylist(hidden), tmp_path / "documents.parquet")
-    found = {row.doc_id: row for row in queries.language_predictions(spark, str(tmp_path)).collect()}
+    predictions = queries.language_predictions(spark, str(tmp_path))
+    found = {row.doc_id: row for row in predictions.collect()}
     assert {doc_id for doc_id, row in found.items() if row.held_out} == held
     right = [found[doc["doc_id"]].lang_pred == doc["lang"] for doc in docs if doc["doc_id"] in held]
     assert sum(right) > 0.97 * len(right)

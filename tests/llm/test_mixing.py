@@ -63,7 +63,8 @@ def test_the_mix_ignores_partitioning_but_not_the_seed(spark):
 def test_odd_rows(spark):
     rows, recipe = odd_rows(), Recipe(volume=2, max_epochs=2)
     documents = plan_mix(corpus(spark, rows), recipe).documents
-    assert rows_of(documents, "doc_id", "size") == in_order((r[0], len(words_of(r[1]))) for r in rows)
+    sizes = in_order((row[0], len(words_of(row[1]))) for row in rows)
+    assert rows_of(documents, "doc_id", "size") == sizes
     assert all(0 <= 2 * row.size - row.taken <= 12 for row in documents.collect())
     mixed = mix_documents(corpus(spark, rows), recipe)
     times = Counter(row.doc_id for row in mixed.where("doc_id is distinct from -7").collect())

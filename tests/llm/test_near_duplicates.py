@@ -33,8 +33,9 @@ def shingles_of(text: str) -> Counter:
 def brute_force(rows: list[tuple], floor: float = 0.5) -> list[tuple]:
     counts = {text: shingles_of(text) for text in {row[1] or "" for row in rows}}
     frequency, n = Counter(one for own in counts.values() for one in own), len(counts) + 1
+    idf = {one: floor + (1 - floor) * log(n / df) / log(n) for one, df in frequency.items()}
     vectors = {
-        text: {s: tf * (floor + (1 - floor) * log(n / frequency[s]) / log(n)) for s, tf in own.items()}
+        text: {shingle: times * idf[shingle] for shingle, times in own.items()}
         for text, own in counts.items()
     }
     totals = {text: sum(vector.values()) for text, vector in vectors.items()}

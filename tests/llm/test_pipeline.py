@@ -16,7 +16,8 @@ def tables(spark, folder, rows, items) -> str:
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     original, question = prose("original", 200), prose("question", 20)
-    planted = ["### ".join(original.split()), original, f"{original} more", f"{prose(1, 60)} {question}"]
+    junk, leak = "### ".join(original.split()), f"{prose(1, 60)} {question}"
+    planted = [junk, original, f"{original} more", leak]
     rows = numbered(planted + [prose(n, 100) for n in range(10, 30)])
     rows = [(*row[:3], "one") for row in rows + odd_rows()]
     folder = tables(spark, tmp_path, rows, [(1, question)])

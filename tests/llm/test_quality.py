@@ -72,12 +72,14 @@ def test_one_objection_is_outvoted_and_several_are_not(spark):
 
 
 def test_a_clean_corpus_stays_whole_and_an_empty_one_empty(spark):
-    assert drop_low_quality(corpus(spark, numbered(prose(n, 50 + n) for n in range(40)))).count() == 40
+    clean = corpus(spark, numbered(prose(n, 50 + n) for n in range(40)))
+    assert drop_low_quality(clean).count() == 40
     assert judge_quality(corpus(spark, [])).collect() == []
 
 
 def test_measuring_needs_neither_python_nor_a_shuffle(spark, small):
-    plan = final_plan(queries.read_table(spark, small, "documents").select(measure(text_or_empty())))
+    docs = queries.read_table(spark, small, "documents")
+    plan = final_plan(docs.select(measure(text_or_empty())))
     assert not re.search("Python|Arrow|Pandas|Exchange", plan)
 
 

@@ -26,7 +26,12 @@ def known_spans(text: str | None) -> list[tuple]:
         ("access", 20): [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text or "")],
         ("hex", 24): [m.span() for m in re.finditer("[0-9a-f]+", text or "")],
     }
-    spans = [(kind, a, b) for (kind, least), own in matches.items() for a, b in own if b - a >= least]
+    spans = [
+        (kind, start, end)
+        for (kind, least), own in matches.items()
+        for start, end in own
+        if end - start >= least
+    ]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -75,7 +80,9 @@ def test_levels_follow_benjamini_and_hochberg_within_each_stratum(spark):
 def test_planted_keys_are_found_and_long_words_are_not(spark):
     draws = random.Random(10)
     alphabets = [ascii_letters + digits, ascii_letters + digits + "+/", digits + "ABCDEF"]
-    keys = ["".join(draws.choices(draws.choice(alphabets), k=draws.randint(32, 64))) for _ in range(200)]
+    keys = [
+        "".join(draws.choices(draws.choice(alphabets), k=draws.randint(32, 64))) for _ in range(200)
+    ]
     words = [re.sub(r"\W", "", prose(n, 7)) for n in range(1000)]
     words += ["abcdefghijklmnopqrstuvwxyz", "/usr/share/applications/settings", "-" * 80]
     words += ["AbstractSingletonProxyFactoryBean", "the-quick-start-guide-to-testing", "0" * 30]

@@ -64,7 +64,8 @@ def test_the_parse_finds_exactly_the_repeated_windows(letters, window):
     block = ReferenceBlock(Words(pa.array(texts)), window)
     starts, ends = block.repeated_spans()
     covered = zip(block.bounds, covered_words(texts, window))
-    assert set(ranges(starts, ends - starts)) == {first + at for first, own in covered for at in own}
+    expected = {first + at for first, own in covered for at in own}
+    assert set(ranges(starts, ends - starts)) == expected
 
 
 def test_a_window_across_two_short_factors_is_found():

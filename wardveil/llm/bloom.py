@@ -25,7 +25,8 @@ class BloomFilter:
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         """The positions of those unsigned 64-bit hashes that may be in the filter."""
         masks = reduce(np.bitwise_or, (np.uint64(1) << (hashes >> at & 63) for at in _FIELDS))
-        return np.flatnonzero(self.words.value[(hashes >> self.shift).view(np.int64)] & masks == masks)
+        words = self.words.value[(hashes >> self.shift).view(np.int64)]
+        return np.flatnonzero(words & masks == masks)
 
 
 def build_bloom_filter(rows: DataFrame, column: str) -> BloomFilter:

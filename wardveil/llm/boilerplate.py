@@ -23,7 +23,8 @@ _STANDARD_ERRORS = 8
 
 def _occurrences(docs: DataFrame, site: ColumnOrName) -> DataFrame:
     """Where each line that is not blank stands, with its fingerprint as ``line``."""
-    lines = docs.select(*key_columns(), as_column(site).cast("string").alias("site"), "text").select(
+    sited = docs.select(*key_columns(), as_column(site).cast("string").alias("site"), "text")
+    lines = sited.select(
         *KEY, "site", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
     content = F.btrim("line", F.lit(_LINE_PADDING))

@@ -87,7 +87,8 @@ class PrefixTree:
         self.conversations.append((conv_id, self._path[-1]))
 
     def row(self) -> dict:
-        positions, weights = np.arange(self.n_tokens, dtype=np.int32), np.zeros(self.n_tokens, np.int32)
+        positions = np.arange(self.n_tokens, dtype=np.int32)
+        weights = np.zeros_like(positions)
         for node in self._nodes:
             positions[node.start : node.end] += node.position - node.start
             weights[node.start : node.end][node.turn.learned] = node.conversations
@@ -223,7 +224,7 @@ def _decoded(batches: Iterable[pa.RecordBatch], definition: str) -> Iterator[dic
                     tokenizer.decode(ids[part].tolist(), skip_special_tokens=False)
                     for part in (seen, seen[weights[seen] > 0])
                 )
-                yield {"conv_id": conversation["conv_id"], "formatted": formatted, "learned": learned}
+                yield conversation | {"formatted": formatted, "learned": learned}
 
 
 def read_chat_trees(

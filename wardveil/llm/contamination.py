@@ -63,7 +63,8 @@ class Overlap:
     hit_percent: int = 5
 
     def __post_init__(self) -> None:
-        if not (1 <= self.shingle_words <= self.window_words and 0 < self.containment_percent <= 100):
+        fits = 1 <= self.shingle_words <= self.window_words
+        if not (fits and 0 < self.containment_percent <= 100):
             raise ValueError("a shingle must fit in a window, and containment lie in (0, 100]")
 
     def needed(self, shingles: Column) -> Column:
@@ -115,7 +116,8 @@ def _passing_shingles(
 def _count_shingles(batches: Batches, widths: list[int], bloom: BloomFilter) -> Batches:
     for rows in text_chunks(batches):
         for _, _, shingles in _passing_shingles(_words(rows["text"]), widths, bloom):
-            yield pa.record_batch(list(np.unique(shingles, return_counts=True)), ["shingle", "times"])
+            distinct, times = np.unique(shingles, return_counts=True)
+            yield pa.record_batch({"shingle": distinct, "times": times})
 
 
 def _probe(batches: Batches, widths: list[int], bloom: BloomFilter, overlap: Overlap) -> Batches:

@@ -70,7 +70,7 @@ def fit_label_model(counts: Mapping[tuple[int, ...], int], n_rules: int) -> Labe
     model = LabelModel(0.5, (_PRIOR_ACCURACY,) * n_rules)
     for _ in range(_MOST_ITERATIONS):
         before, model = model, _improved(model, patterns)
-        changes = zip((before.good_share, *before.accuracies), (model.good_share, *model.accuracies))
+        changes = zip(*((each.good_share, *each.accuracies) for each in (before, model)))
         if all(abs(old - new) < _TOLERANCE for old, new in changes):
             break
     return model

@@ -63,7 +63,7 @@ class LanguageModel:
 
 
 def _ngrams(words: pa.Array, n_buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the buckets of the n-grams of the lowered, padded words, and whose they are."""
+    """For each order, the buckets of the lowered, padded words' n-grams, and whose they are."""
     padded = pc.binary_join_element_wise("", pc.utf8_lower(words), "", " ")
     data, bounds = from_blobs(padded, np.uint8)
     holders, codes = owners(bounds), data.astype(np.uint64)
@@ -113,7 +113,7 @@ def train_language_model(docs: DataFrame, label: str = "lang") -> LanguageModel:
 
 @dataclass(frozen=True)
 class _Evidence:
-    """The distinct words of some documents: a likelihood per language, and how often each occurs."""
+    """The distinct words of some documents, with a likelihood per language and their counts."""
 
     likelihoods: np.ndarray
     times: np.ndarray
@@ -182,11 +182,14 @@ def _select(evidence: _Evidence, penalties: np.ndarray) -> tuple[np.ndarray, np.
         proportions = own.fit(ranks[:, hopeful] <= extra)
         penalised = own.log_likelihood(proportions) - extra * penalties[hopeful]
         better = penalised > best[hopeful]
-        chosen[:, hopeful[better]], best[hopeful[better]] = proportions[:, better], penalised[better]
+        chosen[:, hopeful[better]] = proportions[:, better]
+        best[hopeful[better]] = penalised[better]
     return unrestricted, chosen
 
 
-def _mixtures(texts: pa.Array, model: LanguageModel, penalty: float, word_penalty: float) -> pa.Array:
+def _mixtures(
+    texts: pa.Array, model: LanguageModel, penalty: float, word_penalty: float
+) -> pa.Array:
     words = Words(texts, LETTERS)
     shares, scores = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
     worded = np.flatnonzero(words.counts)

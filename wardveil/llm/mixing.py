@@ -85,7 +85,7 @@ class Mix:
     """A planned mix.
 
     ``schedule`` says what fills each ``slot``: in the order of ``offset``, ``n_words`` words from
-    ``first_word`` of ``doc_id``, in the ``epoch``-th pass over its ``source``. ``documents`` has one
+    ``first_word`` of ``doc_id``, in the ``epoch``-th pass over its ``source``. ``documents`` has a
     row per document: ``doc_id``, its ``size``, its source's ``source_size`` and ``target``, and the
     words ``taken``, repeats counted. Both carry the rows' keys.
     """
@@ -100,7 +100,8 @@ def _total_before(rows: DataFrame, amount: Column, stretch: Column, *order: str)
     sums = rows.groupBy("source_key", "stretch").agg(F.sum("amount").alias("amount"))
 
     def so_far(window: Window) -> Column:
-        return F.sum("amount").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("amount")
+        up_to_here = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum("amount").over(up_to_here) - F.col("amount")
 
     earlier = so_far(Window.partitionBy("source_key").orderBy("stretch"))
     within = so_far(Window.partitionBy("source_key", "stretch").orderBy(*order))
@@ -119,7 +120,8 @@ def _ranked_slots(spark: SparkSession, sources: pa.Table, n_slots: int) -> DataF
         return pa.array(keys[ends.searchsorted(points * 2.0**-64 * ends[-1])])
 
     tasks = max(n_slots // _SLOTS_PER_TASK, spark.sparkContext.defaultParallelism)
-    slots = spark.range(0, n_slots, 1, tasks).toDF("slot").withColumn("source_key", source_key("slot"))
+    slots = spark.range(0, n_slots, 1, tasks).toDF("slot")
+    slots = slots.withColumn("source_key", source_key("slot"))
     stretch = F.expr(f"slot div {n_slots // shuffle_partitions(spark) + 1}")
     ranked = _total_before(slots, F.lit(1), stretch, "slot")
     return ranked.select("slot", "source_key", F.col("before").alias("block"))
@@ -133,7 +135,8 @@ def _blocks(sized: DataFrame, recipe: Recipe, block_words: int) -> DataFrame:
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1))))
         .withColumn("draw", F.xxhash64(F.lit(recipe.seed), "epoch", *KEY))
     )
-    stretch = F.col("epoch").cast("bigint") * 2**stretch_bits + F.shiftright("draw", 64 - stretch_bits)
+    first_stretch = F.col("epoch").cast("bigint") * 2**stretch_bits
+    stretch = first_stretch + F.shiftright("draw", 64 - stretch_bits)
     blocks = F.expr(f"sequence(before div {block_words}, (before + size - 1) div {block_words})")
     block_start = F.col("block") * block_words
     start = F.greatest("before", block_start)
@@ -190,10 +193,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     taken = schedule.groupBy("row_no").agg(F.sum("n_words").alias("taken"))
     sources = work.keep(spark.createDataFrame(sources.drop_columns("source")))
     documents = lookup_join(sized, sources, "source_key", "row_no").join(taken, "row_no", "left")
-    return Mix(
-        schedule.drop("row_no"),
-        documents.fillna(0, "taken").select("doc_id", "size", "source_size", "target", "taken", *KEY),
-    )
+    figures = ["doc_id", "size", "source_size", "target", "taken"]
+    return Mix(schedule.drop("row_no"), documents.fillna(0, "taken").select(*figures, *KEY))
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:

@@ -166,7 +166,8 @@ def _verified_links(
 
 def _links(sketches: DataFrame, least: float, work: Workspace) -> DataFrame:
     """Links that connect every two similar texts which share a bucket."""
-    members = sketches.select(F.explode("buckets").alias("bucket"), "node", "total", "shared", "load")
+    bucket = F.explode("buckets").alias("bucket")
+    members = sketches.select(bucket, "node", "total", "shared", "load")
     # The text with the least weight of its own is the likeliest original.
     pivot = F.min_by(F.struct("node", "load"), F.expr("struct((total - shared) / total, node)"))
     buckets = work.keep(

@@ -77,7 +77,8 @@ def _repeat_words(words: Column) -> Column:
 
         repeats = F.filter(F.sequence(F.lit(1), F.size(keys) - 1), same_as_previous)
         starts = F.transform(repeats, lambda place: F.array(position(place - 1), position(place)))
-        windows = F.transform(F.array_distinct(F.flatten(starts)), lambda at: F.sequence(at, at + 2))
+        starts = F.array_distinct(F.flatten(starts))
+        windows = F.transform(starts, lambda start: F.sequence(start, start + 2))
         return F.size(F.array_distinct(F.flatten(windows)))
 
     def with_position_bits(bits: Column) -> Column:

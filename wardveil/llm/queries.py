@@ -118,7 +118,11 @@ def language_predictions(spark: SparkSession, source: str) -> DataFrame:
     docs = read_table(spark, source, "documents").select("doc_id", "text", "lang")
     model = train_language_model(docs.where(~held_out))
     return identify_languages(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", "score", _count("languages").alias("n_langs")
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        "score",
+        _count("languages").alias("n_langs"),
     )
 
 

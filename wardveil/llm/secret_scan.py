@@ -88,12 +88,13 @@ def _scan(
 ) -> Iterator[pa.RecordBatch]:
     judge = RandomnessJudge()
     for rows in text_chunks(batches):
-        known, runs = _known_spans(rows["text"], shapes), _tested_runs(rows["text"], min_length, judge)
+        known = _known_spans(rows["text"], shapes)
+        runs = _tested_runs(rows["text"], min_length, judge)
         yield pa.record_batch({"doc_id": rows["doc_id"], "known": known, "runs": runs})
 
 
 def discovery_levels(runs: DataFrame, false_discovery_rate: float) -> DataFrame:
-    """Per ``encoding`` and ``length_class``, the largest ``p_value`` that is a discovery, if any."""
+    """Per ``encoding`` and ``length_class``, the largest p-value that is a discovery, if any."""
     stratum = ["encoding", "length_class"]
     histogram = runs.groupBy(*stratum, "p_value").agg(F.count_distinct("hash").alias("n"))
     rank = F.sum("n").over(Window.partitionBy(*stratum).orderBy("p_value"))
@@ -154,6 +155,7 @@ def find_secrets(
     added = F.array_except(discovered, F.transform("known", place))
     spans = F.concat("known", F.transform(added, lambda span: span_of(F.lit("random"), span)))
     keyed = F.transform(
-        spans, lambda span: F.struct(span.start, F.array_position(kinds, span.kind), span.alias("span"))
+        spans,
+        lambda span: F.struct(span.start, F.array_position(kinds, span.kind), span.alias("span")),
     )
     return scanned.select("doc_id", F.sort_array(keyed)["span"].alias("spans"))

@@ -68,7 +68,8 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._pieces, self._piece_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        self._pieces = pa.array([], pa.binary())
+        self._piece_ids = pa.array([], pa.list_(pa.int32()))
 
     def _ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encode = self.tokenizer.encode_batch_fast
@@ -94,7 +95,8 @@ class Encoder:
         ids, _ = self._ids(to_blobs(data, np.append(bounds[:-1:_PIECES_PER_CALL], bounds[-1])))
         word_ids = to_lists(ids, bounds_of(self._token_bytes[ids]).searchsorted(bounds))
         self._pieces = pa.concat_arrays([self._pieces, words, others])
-        self._piece_ids = pa.concat_arrays([self._piece_ids, word_ids, to_lists(*self._ids(others))])
+        other_ids = to_lists(*self._ids(others))
+        self._piece_ids = pa.concat_arrays([self._piece_ids, word_ids, other_ids])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, none of which may be null, and their bounds."""
@@ -110,4 +112,5 @@ class Encoder:
         distinct = pieces.dictionary
         self._learn(distinct.filter(pc.invert(pc.is_in(distinct, self._pieces))))
         ids = self._piece_ids.take(pc.index_in(distinct, self._pieces)).take(pieces.indices)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[cuts.searchsorted(bounds)].astype(int)
+        id_bounds = ids.offsets.to_numpy()[cuts.searchsorted(bounds)]
+        return ids.flatten().to_numpy(), id_bounds.astype(np.int64)
