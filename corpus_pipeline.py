@@ -34,9 +34,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_documents(docs, TRAINING_MIX)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files to the shared folder, and list what they hold."""
-    return stored_token_checksums(docs)
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None
+) -> DataFrame:
+    """Write token files, and list what they hold."""
+    return stored_token_checksums(docs, target)
 
 
 STAGES = [
@@ -48,11 +50,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, each reading the Parquet of the one before."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, each reading the Parquet of the one before.
+
+    The token files go to ``target``, or else to the shared folder until the application ends. Null
+    and empty texts go in the first stage, and repeated rows in the second. Extra columns pass
+    through, ids and sources may be null, and no documents give files without any.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
     with Workspace(spark) as between:
         for _, stage in earlier:
             docs = between.keep(stage(spark, docs, sf_dir))
-        return Workspace(spark).keep(last(spark, docs, sf_dir))
+        return Workspace(spark).keep(last(spark, docs, sf_dir, target))
