@@ -136,4 +136,9 @@ def write_awkward_export(folder: Path, seed: int) -> str:
         for site in ("é", "Z")
         for number in range(1, 30)
     ]
+    channels = ("team_id", "source_id", "medium_id")
+    tables["erp_sale_header"] = [
+        {"doc_id": doc_id} | {name: chance.choice([1, 2, 3, 4, 10, 11, None]) for name in channels}
+        for doc_id in range(20, 220)
+    ]
     return write_export(folder, **tables)

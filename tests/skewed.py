@@ -22,6 +22,7 @@ NEVER_NULL = {
     "upload_line": "file_name line_no file_kind line_text",
     "erp_document": "doc_id doc_type doc_state doc_date",
     "erp_line": "line_id fact",
+    "erp_sale_header": "doc_id",
     "master_data": "entity row_id db_name",
 }
 

@@ -84,6 +84,18 @@ def write_export(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def partitioned_export(spark: SparkSession, source: str, folder: Path, **columns: str) -> str:
+    """A copy of an export in which the named tables are partitioned by the given columns."""
+    folder.mkdir()
+    for name in catalog.SCHEMAS:
+        original, copy = f"{source}/{name}.parquet", f"{folder}/{name}.parquet"
+        if name in columns:
+            spark.read.parquet(original).write.partitionBy(columns[name]).parquet(copy)
+        else:
+            pq.write_table(pq.read_table(original), copy)
+    return str(folder)
+
+
 def read_rows(folder: str, name: str) -> list[dict]:
     """A table of an export, read without Spark."""
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()

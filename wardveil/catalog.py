@@ -2,10 +2,13 @@
 
 Batch jobs take schemas from the files, so columns that are not listed here pass through. The
 declared schemas serve sources that cannot describe themselves: streams and SQL databases.
+
+The listed tables go by their plain names. Any other table says whose it is by being stored as
+``<database>.<table>``, so that each database, of whatever name, has table names of its own.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +27,11 @@ OWN_TABLES = {
 # Tables that hold rows of all three databases side by side.
 SHARED_TABLES = ("user_account", "event_records", "master_data")
 
-# Staff and configuration tables that exist only once a load has filled them.
-SETUP_TABLES = {
+# Tables that exist only once a load has filled them, or that not every export has.
+OPTIONAL_TABLES = {
     "clinical": ("provider", "user_role", "location_tag", "role_privilege"),
     "lab": ("result_limits",),
-    "erp": (),
+    "erp": ("erp_sale_header", "erp_transfer_line"),
 }
 
 # The names of the tables in which each database's loads record what they did.
@@ -134,6 +137,7 @@ SCHEMAS = {
         move_type string, payment_state string, ledger_account_id bigint, debit decimal(14,2),
         credit decimal(14,2), location_id bigint, lot_id bigint,
         reserved_quantity decimal(14,2)""",
+    "erp_sale_header": "doc_id bigint, team_id bigint, source_id bigint, medium_id bigint",
     "user_account": """
         account_id bigint, account_kind string, login_name string, person_id bigint,
         partner_id bigint, first_name string, last_name string, password_hash string,
@@ -156,16 +160,34 @@ def tables_of(databases: Iterable[str]) -> tuple[str, ...]:
     return (*(table for database in databases for table in OWN_TABLES[database]), *SHARED_TABLES)
 
 
-def setup_tables_of(databases: Iterable[str]) -> tuple[str, ...]:
-    """The setup tables that the given databases may have."""
-    return tuple(table for database in databases for table in SETUP_TABLES[database])
+def optional_tables_of(databases: Iterable[str]) -> tuple[str, ...]:
+    """The further tables that the given databases may have."""
+    return tuple(table for database in databases for table in OPTIONAL_TABLES[database])
+
+
+def qualified(database: str, table: str) -> str:
+    """The name under which a store holds a table of one database."""
+    return f"{database}.{table}"
+
+
+def split_name(name: str) -> tuple[str | None, str]:
+    """The database that a stored name states, if any, and the table's own name."""
+    database, dot, table = name.partition(".")
+    return (database, table) if dot else (None, name)
+
+
+def listed_tables(names: Iterable[str], database: str, listed: Collection[str]) -> list[str]:
+    """Those stored names that are on a database's list and don't state another database."""
+    on_list = {*listed, *(qualified(database, table) for table in listed)}
+    return [name for name in names if name in on_list and split_name(name)[0] in (None, database)]
 
 
 def is_part_of(database: str, table: str) -> bool:
     """Whether a table holds any of a database's state, be it only the record of its loads."""
-    if table in (*tables_of([database]), *SETUP_TABLES[database]):
+    if database in DATABASES and table in (*tables_of([database]), *OPTIONAL_TABLES[database]):
         return True
-    return database in _JOURNALS and re.fullmatch(_JOURNALS[database], table) is not None
+    is_journal = database in _JOURNALS and re.fullmatch(_JOURNALS[database], table) is not None
+    return is_journal or split_name(table)[0] == database
 
 
 def primary_key(table: str) -> tuple[str, ...]:

@@ -17,6 +17,10 @@ class CheckFailed(JobError):
     """The data breaks a rule that the job depends on."""
 
 
+class UnsafeTarget(JobError):
+    """Rows that the job must make disappear would still be readable in its target."""
+
+
 class ConcurrentRelease(JobError):
     """Another run published to the same store first."""
 

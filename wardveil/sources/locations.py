@@ -1,5 +1,6 @@
 """Paths on any file system that the Spark session can reach."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -36,6 +37,42 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
+    def first_data_name(self) -> str:
+        """Any one name in this folder that is no marker; empty if there is none."""
+        system, path = self._resolve()
+        if system.isDirectory(path):
+            entries = system.listStatusIterator(path)
+            while entries.hasNext():
+                name = entries.next().getPath().getName()
+                if "=" in name or not name.startswith(("_", ".")):
+                    return name
+        return ""
+
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        system, path = self._resolve()
+        return system.makeQualified(path).depth()
+
+    def is_file(self) -> bool:
+        system, path = self._resolve()
+        return system.getFileStatus(path).isFile()
+
+    def files(self) -> Iterator[str]:
+        """The paths, relative to this folder, of all files below it."""
+        system, path = self._resolve()
+        for entry in system.listStatus(path):
+            name = entry.getPath().getName()
+            if entry.isFile():
+                yield name
+            else:
+                yield from (f"{name}/{file}" for file in (self / name).files())
+
+    def copy_to(self, target: "Location") -> None:
+        """Stream this file's bytes into a new file."""
+        files = self.spark._jvm.org.apache.hadoop.fs
+        settings = self.spark._jsc.hadoopConfiguration()
+        files.FileUtil.copy(*self._resolve(), *target._resolve(), False, False, settings)
+
     def read_text(self) -> str:
         system, path = self._resolve()
         stream = system.open(path)

@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,11 @@ from wardveil.sources.locations import Location, RunFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="wardveil-")
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that all executors see. Only a single-process session may leave it unset."""
     context = spark.sparkContext
@@ -18,8 +24,7 @@ def shared_folder(spark: SparkSession) -> Location:
     if not path:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise MissingSetting(f"set {SHARED_FOLDER_SETTING} to a folder that executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wardveil-"))
-        path = context.getCheckpointDir()
+        path = f"file://{_local_folder()}"
     return Location(spark, path)
 
 

@@ -7,31 +7,52 @@ a run, appending does not rewrite old rows, and nothing is overwritten or delete
     store/_releases/00000002.json
     store/run-<id>/person.parquet/...
 
-A folder without releases is read as a plain export: one ``<table>.parquet`` per table.
+A folder without releases is read as a plain export: one ``<table>.parquet`` per table. A table
+may be partitioned into ``column=value`` folders, and stays so when it is appended to or replaced.
 """
 
 import json
 import re
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from wardveil.errors import ConcurrentRelease, MissingInput, require
-from wardveil.operators import Tables
+from wardveil.errors import ConcurrentRelease, MissingInput, UnsafeTarget, require
+from wardveil.operators import Tables, union_all
 from wardveil.session import side_by_side
 from wardveil.sources.locations import Location, RunFolder
 
 _RELEASES = "_releases"
 _SUFFIX = ".parquet"
 
+# Spark files the empty string under the partition of null, so it is stored as this value.
+_EMPTY_PARTITION = "__EMPTY__"
+
+# So many appended folders of one generation are merged into one of the next.
+_MERGE_FANOUT = 8
+
+Partitioning = Mapping[str, Sequence[str]]
+
 
 class _Table(NamedTuple):
-    folders: list[str]
-    schema: dict | None
+    """``generations`` says, for the last folders, how often their appended rows were merged."""
+
+    folders: Sequence[str]
+    schema: dict | None = None
+    partition_by: Sequence[str] | None = None
+    generations: Sequence[int] = ()
+
+
+def _swapped(rows: DataFrame, columns: Sequence[str], old: str, new: str) -> DataFrame:
+    for name in columns:
+        if isinstance(rows.schema[name].dataType, StringType):
+            rows = rows.withColumn(name, F.when(rows[name] == old, new).otherwise(rows[name]))
+    return rows
 
 
 class Store:
@@ -46,15 +67,29 @@ class Store:
         self.location = Location(spark, str(path))
         listed = (self.location / _RELEASES).names()
         numbers = [int(name[:-5]) for name in listed if re.fullmatch(r"\d+\.json", name)]
-        self.release = max(numbers, default=0)
+        self._open(max(numbers, default=0))
+
+    def _open(self, release: int) -> None:
+        self.release = release
         self.notes: dict[str, Any] = {}
-        if self.release:
-            content = json.loads(self._release_file(self.release).read_text())
+        if release:
+            content = json.loads(self._release_file(release).read_text())
             self._tables = {name: _Table(**table) for name, table in content["tables"].items()}
             self.notes = content["notes"]
         else:
-            exported = (name for name in self.location.names() if name.endswith(_SUFFIX))
-            self._tables = {name.removesuffix(_SUFFIX): _Table([name], None) for name in exported}
+            self._tables = {name: _Table([name + _SUFFIX]) for name in self._exported()}
+
+    def _exported(self) -> list[str]:
+        names = self.location.names()
+        return [name.removesuffix(_SUFFIX) for name in names if name.endswith(_SUFFIX)]
+
+    def refresh(self) -> None:
+        """Move on to the latest release, if other runs have published since."""
+        latest = self.release
+        while self._release_file(latest + 1).exists():
+            latest += 1
+        if latest > self.release:
+            self._open(latest)
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -74,6 +109,19 @@ class Store:
         self._expect(names)
         return side_by_side(self.spark, names, self.read)
 
+    def partitioning(self, names: Iterable[str]) -> dict[str, Sequence[str]]:
+        """The partition columns of those of the named tables that the store has."""
+        return {name: self._partition_columns(self._tables[name]) for name in names if name in self}
+
+    def expect_no_plain_files(self, names: Collection[str]) -> None:
+        """Refuse to replace tables that other tools would go on reading from a plain export."""
+        plain = [name + _SUFFIX for name in self._exported() if name in names]
+        if plain:
+            raise UnsafeTarget(
+                f"the old rows would stay readable in {', '.join(plain)} of {self.location.path};"
+                " publish to another folder"
+            )
+
     @contextmanager
     def draft(self, start_empty: bool = False) -> Iterator["Draft"]:
         """Collect changes and release them together when the block ends without an error."""
@@ -95,8 +143,9 @@ class Store:
         self._expect(names)
         root = self.location.uri()
         tables = {name: self._tables[name] for name in names}
+        shared = {name: t._replace(folders=self._paths(t, root)) for name, t in tables.items()}
         branch = Store(self.spark, target)
-        branch._publish({n: _Table(self._paths(t, root), t.schema) for n, t in tables.items()}, {})
+        branch._publish(shared, {})
         return branch
 
     def superseded(self) -> list[str]:
@@ -118,12 +167,26 @@ class Store:
         if missing:
             raise MissingInput(f"{self.location.path} has no table {', '.join(missing)}")
 
+    def _partition_columns(self, table: _Table) -> Sequence[str]:
+        """As recorded, or else as the folder names of an export show them."""
+        if table.partition_by is not None:
+            return table.partition_by
+        folder, columns = Location(self.spark, self._paths(table, self.location.path)[0]), []
+        while "=" in (level := folder.first_data_name()):
+            folder, columns = folder / level, [*columns, level.partition("=")[0]]
+        return columns
+
     def _scan(self, table: _Table) -> DataFrame:
-        reader = self.spark.read
-        if table.schema:
-            reader = reader.schema(StructType.fromJson(table.schema))
+        reader, paths = self.spark.read, self._paths(table, self.location.path)
+        schema = StructType.fromJson(table.schema) if table.schema else None
+        if schema:
+            reader = reader.schema(schema)
         try:
-            return reader.parquet(*self._paths(table, self.location.path))
+            if not (columns := self._partition_columns(table)):
+                return reader.parquet(*paths)
+            # Each folder is the root of its own partitions, whose columns Spark puts last.
+            rows = _swapped(union_all(map(reader.parquet, paths)), columns, _EMPTY_PARTITION, "")
+            return rows.select(*schema.names) if schema else rows
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -153,29 +216,58 @@ class Draft:
         self.notes = {} if start_empty else dict(store.notes)
 
     def write(
-        self, tables: Mapping[str, DataFrame], append: Collection[str] = (), **options: str
+        self,
+        tables: Mapping[str, DataFrame],
+        append: Collection[str] = (),
+        partition_by: Partitioning | None = None,
+        **options: str,
     ) -> Tables:
         """Replace tables, or add the rows to those named in ``append``.
 
-        Appended columns match by name, and those that only one side has are null on the other.
+        Appended columns match by name, and those that only one side has are null on the other. A
+        table keeps its partition columns, unless it is replaced and ``partition_by`` names it.
         Returns the rows as written, so that they can be checked before the release.
         """
 
         def save(name: str) -> DataFrame:
-            rows, earlier = tables[name], []
-            if name in append and name in self.contents:
-                earlier, schema = self.contents[name]
-                layout = self.store._scan(_Table(earlier[-1:], schema)).limit(0)
-                rows = layout.unionByName(rows, allowMissingColumns=True)
+            rows, earlier = tables[name], self.contents.get(name)
             folder = f"{self.folder.name}/{name}{_SUFFIX}"
-            path = (self.store.location / folder).path
-            rows.write.options(**options).parquet(path)
-            written = self.store.spark.read.schema(rows.schema).parquet(path)
-            self.contents[name] = _Table([*earlier, folder], written.schema.jsonValue())
-            return written
+            columns = self.store._partition_columns(earlier) if earlier else ()
+            table = _Table([folder], partition_by=columns)
+            if name in append and earlier:
+                rows, kept, generations = self._appended(earlier, rows)
+                table = table._replace(folders=[*kept, folder], generations=generations)
+            elif name in (partition_by or {}):
+                table = table._replace(partition_by=partition_by[name])
+            stored = _swapped(rows, table.partition_by, "", _EMPTY_PARTITION)
+            writer = stored.write.options(**options).partitionBy(*table.partition_by)
+            writer.parquet((self.store.location / folder).path)
+            self.contents[name] = table._replace(schema=rows.schema.toNullable().jsonValue())
+            return self.store._scan(self.contents[name]._replace(folders=[folder]))
 
         return side_by_side(self.store.spark, tables, save)
 
+    def _appended(
+        self, table: _Table, rows: DataFrame
+    ) -> tuple[DataFrame, Sequence[str], list[int]]:
+        """The rows of an append's folder, the folders that stay before it, and their generations.
+
+        Like the digits of a counter, a full generation is carried into the next. So ``n`` appends
+        leave O(log n) folders, and the rows that a table started with are never rewritten.
+        """
+        generations, generation, full = list(table.generations), 0, _MERGE_FANOUT - 1
+        while generations[-full:] == [generation] * full:
+            generations, generation = generations[:-full], generation + 1
+        kept = len(table.folders) - generation * full
+        last_folders = table.folders[kept if generation else -1 :]
+        merged = self.store._scan(table._replace(folders=last_folders))
+        rows = (merged if generation else merged.limit(0)).unionByName(rows, True)
+        return rows, table.folders[:kept], [*generations, generation]
+
+    def read(self, name: str) -> DataFrame:
+        """A table as it will be once this draft is released."""
+        return self.store._scan(self.contents[name])
+
     def drop(self, names: Iterable[str]) -> None:
         """Leave tables out of the release."""
         for name in names:
@@ -192,7 +284,12 @@ def scan_tables(spark: SparkSession, source: str, names: Iterable[str] | None =
     return Store(spark, source).tables(names)
 
 
-def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], target: str) -> Tables:
+def write_tables(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    target: str,
+    partition_by: Partitioning | None = None,
+) -> Tables:
     """Make these tables the whole content of the target, and return them as written."""
     with Store(spark, target).draft(start_empty=True) as draft:
-        return draft.write(tables)
+        return draft.write(tables, partition_by=partition_by)
