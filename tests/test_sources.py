@@ -55,6 +55,32 @@ def test_appending_aligns_columns_and_rewrites_nothing(spark, target):
     assert before < files_in(target) and Store(spark, target).superseded() == []
 
 
+def test_a_partitioned_table_stays_whole_and_partitioned(spark, target):
+    old = frame(spark, "id int, kind string", [(1, "a"), (2, None)])
+    old.write.partitionBy("kind").parquet(f"{target}/t.parquet")
+    new = [("a", 3), ("", 4), ("007", 5), ("x/y=z", 6)]
+    for rows in (new, []):
+        with Store(spark, target).draft() as draft:
+            draft.write({"t": frame(spark, "kind string, id int", rows)}, append=["t"])
+    store, expected = Store(spark, target), tuples(old) + [row[::-1] for row in new]
+    assert tuples(store.read("t")) == expected
+    with store.draft() as draft:
+        draft.write(store.tables())
+    assert tuples(store.read("t")) == expected
+    assert all("/kind=" in file for file in store.read("t").inputFiles())
+
+
+def test_many_appends_leave_few_folders_and_the_first_untouched(spark, target, monkeypatch):
+    monkeypatch.setattr("wardveil.sources.store._MERGE_FANOUT", 3)
+    first = write_tables(spark, {"t": spark.range(1)}, target)["t"].inputFiles()
+    for number in range(1, 14):
+        with Store(spark, target).draft() as draft:
+            draft.write({"t": spark.range(number, number + 1, numPartitions=1)}, append=["t"])
+    rows = scan_table(spark, target, "t")
+    assert tuples(rows) == [(n,) for n in range(14)] and set(first) < set(rows.inputFiles())
+    assert len({Path(file).parent for file in rows.inputFiles()}) == 4
+
+
 def test_replaced_tables_are_listed_but_not_deleted(spark, target):
     write_tables(spark, {"t": spark.range(1)}, target)
     write_tables(spark, {"t": spark.range(2)}, target)
@@ -133,6 +159,19 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, scratch, tmp_p
     assert sorted(found) == sorted(expected)
 
 
+def test_every_file_is_read_and_equal_names_are_kept_apart(spark, scratch, tmp_path):
+    folder = tmp_path / "up loads"
+    names = "a.csv _late.csv .x.csv _k=v.csv site=a/p.csv site=b/p.csv _old/p.csv".split()
+    for name in [*names, "_SUCCESS", ".gone.csv.crc", "_temporary/0/part-0"]:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(f"header\n{name}\n")
+    records = csv_files.read_numbered_csv(spark, str(folder), scratch)
+    assert tuples(records) == [(name, 2, [name]) for name in sorted(names)]
+    for name in names[:2]:
+        alone = csv_files.read_numbered_csv(spark, str(folder / name), scratch)
+        assert tuples(alone) == [(name, 2, [name])]
+
+
 def test_broken_quoting_harms_only_its_own_line(spark, scratch, tmp_path):
     # The damaged file is made up for the test.
     (tmp_path / "f.csv").write_bytes(b'head\r\n"open,1\r\n\r\n" a ","b,""c"""\r\n')

@@ -1,17 +1,28 @@
 """CSV files: the exchange format of SQL databases, and uploads that are read line by line."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardveil.errors import MissingInput, require
 from wardveil.functions.csv_fields import quote, split_record, unquote
+from wardveil.functions.lists import constant_list
 from wardveil.operators.joins import lookup_join
+from wardveil.session import side_by_side
 from wardveil.sources.locations import Location
 from wardveil.sources.scratch import Scratch
 
 NULL_MARKER = "\\N"
 
+# What writers and file systems leave beside the data: markers, checksums and unfinished output.
+_BOOKKEEPING = re.compile(
+    r"(^|/)(_SUCCESS|_temporary|_spark_metadata|_(started|committed)_\d+|\.DS_Store|\.[^/]+\.crc)"
+    r"(/|$)"
+)
+_HIDDEN_FROM_SPARK = re.compile(r"(^|/)(\.|_[^/=]*(/|$))")
+
 
 def _expect_path(spark: SparkSession, path: str) -> None:
     require(path=path)
@@ -49,17 +60,17 @@ def load_typed_csv(spark: SparkSession, path: str, schema: StructType | str) ->
     )
 
 
-def read_numbered_lines(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame:
-    """Every line of a file or folder as ``file_name``, ``line_no`` (from 1) and ``line_text``.
+def _path_below(folder: Location) -> Column:
+    """The path of each ``file`` relative to a folder."""
+    names = F.split(F.regexp_replace("file", "^[^/]*(//[^/]*)?", ""), "/", folder.depth() + 2)
+    # File metadata is percent-encoded, except that a plus sign stands for itself.
+    return F.url_decode(F.replace(F.element_at(names, -1), F.lit("+"), F.lit("%2B")))
 
-    A large file is read by many tasks, each of which knows only the order within its own block.
-    The blocks are counted, and a running sum over each file's blocks gives their first numbers.
-    As always in Spark, files whose names start with a dot or an underscore are skipped.
-    """
-    _expect_path(spark, path)
+
+def _numbered_lines(source: Location, file_name: Column, scratch: Scratch) -> DataFrame:
     lines = scratch.keep(
-        spark.read.text(path).select(
-            F.col("_metadata.file_name").alias("file"),
+        source.spark.read.text(source.path, recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line_text"),
@@ -69,18 +80,46 @@ def read_numbered_lines(spark: SparkSession, path: str, scratch: Scratch) -> Dat
         F.count("*").alias("size"), F.max("serial").alias("last_serial")
     )
     last_line_no = F.sum("size").over(Window.partitionBy("file").orderBy("block"))
-    offsets = blocks.select(
-        "file",
-        "block",
-        # File metadata is percent-encoded, except that a plus sign stands for itself.
-        F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        (last_line_no - F.col("last_serial")).alias("offset"),
-    )
+    offset = (last_line_no - F.col("last_serial")).alias("offset")
+    offsets = blocks.select("file", "block", file_name.alias("file_name"), offset)
     return lookup_join(lines, offsets, ["file", "block"], "serial", "inner").select(
         "file_name", (F.col("serial") + F.col("offset")).alias("line_no"), "line_text"
     )
 
 
+def read_numbered_lines(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame:
+    """Every line of a file or folder as ``file_name``, ``line_no`` (from 1) and ``line_text``.
+
+    A large file is read by many tasks, each of which knows only the order within its own block.
+    The blocks are counted, and a running sum over each file's blocks gives their first numbers.
+
+    Files in subfolders are named by their relative paths. Only markers and checksums are skipped.
+    Spark cannot open a name that starts with a dot or an underscore, so it reads a copy of those.
+    """
+    _expect_path(spark, path)
+    source = folder = Location(spark, path)
+    if source.is_file():
+        parent, _, name = source.uri().rpartition("/")
+        folder, names = Location(spark, f"{parent}/"), [name]
+    else:
+        names = source.files()
+    hidden = [name for name in names if _HIDDEN_FROM_SPARK.search(name)]
+    hidden = [name for name in hidden if not _BOOKKEEPING.search(name)]
+    lines = _numbered_lines(source, _path_below(folder), scratch)
+    if not hidden:
+        return lines
+
+    copies = Location(spark, scratch.path("uploads"))
+
+    def copy(number: int) -> None:
+        (folder / hidden[number]).copy_to(copies / f"{number}-{hidden[number].rpartition('/')[2]}")
+
+    side_by_side(spark, range(len(hidden)), copy)
+    number = F.substring_index(_path_below(copies), "-", 1).cast("int")
+    original_name = F.get(constant_list(hidden, "string"), number)
+    return lines.union(_numbered_lines(copies, original_name, scratch))
+
+
 def read_numbered_csv(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame:
     """The records after each file's header as ``file_name``, ``row_no`` (from 2) and ``fields``.
 
