@@ -22,7 +22,8 @@ from wardveil.errors import CheckFailed
 from wardveil.functions.draws import Draws
 from wardveil.operators import checks, deletes, graph, joins, masks, names, ranking
 from wardveil.operators.filters import Hop, filter_by_relation
-from wardveil.operators.numbering import allocate_ids, sample_k
+from wardveil.operators.numbering import allocate_ids
+from wardveil.operators.ranking import sample_k
 
 DRAWS = Draws(SECRET)
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -55,6 +56,25 @@ def test_a_hot_key_is_spread_over_all_tasks(spark):
     assert max(size for _, size in per_task) < 24_000 / 5
 
 
+def test_salts_follow_each_keys_share_of_a_task(spark):
+    key = F.expr("case when id < 100000 then -100 when id < 115000 then -1 - id % 50 else id end")
+    rows = spark.range(300_000).withColumn("key", key)
+    with settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
+        salts = joins.salt_counts(rows, ["key"])
+    sizes = rows.groupBy("key").count().groupBy("count").agg(F.min(salts), F.max(salts))
+    (_, _, rare), (_, fewest, most), (_, hottest, _) = tuples(sizes)
+    assert rare == 1 and 16 <= fewest <= most <= 32 and 100_000 / hottest < 300_000 / 4000
+
+
+def test_a_split_gives_both_halves_and_shuffles_only_likely_matches(spark, scratch, either_join):
+    rows = frame(spark, "id int, key int", enumerate([*range(500), *[7] * 50, None]))
+    keys = frame(spark, "other bigint", [(7,), (7,), (499,), (None,), (2**40,)])
+    matching, others = joins.split_matching(rows, "key", keys, "id", scratch)
+    assert tuples(matching) == tuples(rows.where("key in (7, 499)"))
+    assert tuples(others) == tuples(rows.where("key not in (7, 499) or key is null"))
+    assert "SortMergeJoin" not in final_plan(others)
+
+
 def test_a_large_lookup_is_cut_down_to_the_keys_of_a_few_rows_before_it_is_grouped(spark):
     rows = frame(spark, "id int, key bigint", [(1, 5), (2, 5), (3, -1), (4, None)])
     lookup = spark.range(5_000_000).groupBy((F.col("id") % 2_000_000).alias("key")).count()
@@ -184,14 +204,28 @@ def test_protected_ids_survive_without_any_referrer(spark):
     assert tuples(deletes.keep_referenced(rows, "id", [rows.limit(0)], "id", [1])) == [(1,)]
 
 
-def test_a_cascade_follows_chains_and_cycles_but_not_upwards(spark):
-    references = [("b", "a"), ("c", "b"), ("b", "c"), ("d", "c"), ("d", "a"), ("a", "up")]
-    assert deletes.referencing_tables(["a"], references) == {"a": 0, "b": 1, "d": 1, "c": 2}
-    tables = deletes.truncate_cascade(dict.fromkeys(["c", "up"], spark.range(3)), ["a"], references)
+def test_a_cascade_follows_chains_and_cycles_but_not_upwards(spark, scratch):
+    pairs = [("b", "a"), ("c", "b"), ("b", "c"), ("d", "c"), ("a", "up")] + [("d", "a")] * 100_001
+    pairs += [(f"t{n + 1}", f"t{n}") for n in range(8)]
+    references = frame(spark, "child string, parent string", pairs)
+    assert tuples(deletes.referencing_tables(["a", "t0"], references, scratch)) == [
+        *(("a", name, hops) for name, hops in zip("abcd", (0, 1, 2, 1))),
+        *(("t0", f"t{n}", n) for n in range(9)),
+    ]
+    tables = dict.fromkeys(["c", "up"], spark.range(3))
+    tables = deletes.truncate_cascade(tables, ["a"], references, scratch)
     assert checks.count_rows(tables) == {"c": 0, "up": 3}
     assert tables["c"].columns == ["id"]
 
 
+def test_a_ranking_can_have_any_length(spark):
+    rows = spark.range(5000).withColumn("kind", F.when(F.col("id") % 2 == 0, "even"))
+    top = ranking.top_of_each(rows, "kind", [F.desc("id")], 1200)
+    assert top.dtypes == ranking.top_of_each(rows, "kind", [F.desc("id")], 10).dtypes
+    lists = (("even", 4998), (None, 4999))
+    assert tuples(top) == [(kind, n + 1, best - 2 * n) for kind, best in lists for n in range(1200)]
+
+
 def test_a_repeated_key_fails_the_check_without_being_shown(spark):
     checks.expect_unique(frame(spark, "key string", [(None,), (None,), ("a",)]), ["key"], "keys")
     with pytest.raises(CheckFailed) as failure:

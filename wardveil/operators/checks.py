@@ -116,7 +116,7 @@ def measure_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(measured(name, rows) for name, rows in tables.items())
 
 
-def _content_hash(fields: Sequence[StructField]) -> Column:
+def content_hash(fields: Sequence[StructField]) -> Column:
     """A hash of the columns that, unlike ``xxhash64`` alone, tells where their nulls are."""
     parts = []
     for field in fields:
@@ -131,7 +131,7 @@ def compare_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Dat
     Rows are compared in the columns that both sides have, and only their hashes are shuffled.
     Rows that share a key are taken to be copies.
     """
-    content = _content_hash([field for field in before.schema if field.name in after.columns])
+    content = content_hash([field for field in before.schema if field.name in after.columns])
     sides = (before.select(*key, content.alias("old")), after.select(*key, content.alias("new")))
     old, new = F.col("old"), F.col("new")
     return (

@@ -12,10 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardveil.functions.conditions import all_of
+from wardveil.sources.scratch import Scratch
 
 # Salts are hashed to partitions, so it takes several for each to fill them evenly.
 _SALTS_PER_PARTITION = 4
 
+# A Bloom filter is a table of at most this many 64-bit words, whatever the number of its keys.
+_FILTER_WORDS = 1 << 21
+
 Names = str | Sequence[str]
 
 
@@ -30,6 +34,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and int(str(execution.optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def _typed_as_in(rows: DataFrame, keys: list[str]) -> str:
+    """The keys as SQL that hashes alike on both sides of a join."""
+    types = dict(rows.dtypes)
+    return ", ".join(f"try_cast(`{key}` as {types[key]})" for key in keys)
+
+
 def salt_counts(rows: DataFrame, keys: list[str]) -> Column:
     """For any key, the number of salts that cuts its rows into parts of less than an even task.
 
@@ -37,9 +47,7 @@ def salt_counts(rows: DataFrame, keys: list[str]) -> Column:
     shuffle partition. A key fills as many of them as its share of the rows, and gets that many
     salts, rounded up to a power of two.
     """
-    types = dict(rows.dtypes)
-    typed_keys = ", ".join(f"try_cast(`{key}` as {types[key]})" for key in keys)
-    fingerprint = f"hash({typed_keys})"
+    fingerprint = f"hash({_typed_as_in(rows, keys)})"
     steps = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     quantiles = rows.selectExpr(f"{fingerprint} as fingerprint").approxQuantile(
         "fingerprint", [(step + 0.5) / steps for step in range(steps)], 0.25 / steps
@@ -120,6 +128,35 @@ def flag_matching(
     return lookup_join(rows, lookup, on, row_id).withColumn(flag, F.col(flag).isNotNull())
 
 
+def _flag_possible(rows: DataFrame, on: list[str], keys: DataFrame, flag: str) -> DataFrame:
+    """Without a shuffle, flag all rows that match one of the keys, and a few that don't."""
+    code = f"xxhash64({_typed_as_in(rows, on)})"
+    word = F.expr(f"pmod(shiftright({code}, 18), {_FILTER_WORDS})")
+    fields = (f"int(shiftright({code}, {at}) & 63)" for at in (0, 6, 12))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {field})" for field in fields))
+    bloom = keys.toDF(*on).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    is_possible = bits.eqNullSafe(bits.bitwiseAND(F.col("_bits")))
+    return probed.withColumn(flag, is_possible).drop("_word", "_bits")
+
+
+def split_matching(
+    rows: DataFrame, on: Names, keys: DataFrame, row_id: Names, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """What ``keep_matching`` and ``drop_matching`` give, where few of very many rows match.
+
+    If the keys are too many to broadcast, rows that miss a Bloom filter of them skip the shuffle,
+    and the others are joined once for both results.
+    """
+    if fits_broadcast(keys):
+        return keep_matching(rows, on, keys, row_id), drop_matching(rows, on, keys, row_id)
+    sifted, flag = _flag_possible(rows, _as_list(on), keys, "_matches"), F.col("_matches")
+    likely = sifted.where(flag).drop("_matches")
+    judged = scratch.keep(flag_matching(likely, on, keys, "_matches", row_id))
+    others = sifted.where(~flag).union(judged.where(~flag))
+    return judged.where(flag).drop("_matches"), others.drop("_matches")
+
+
 def attach(
     rows: DataFrame, lookup: DataFrame, on: Mapping[str, str], name: str, row_id: Names
 ) -> DataFrame:

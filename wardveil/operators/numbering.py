@@ -1,4 +1,4 @@
-"""Gapless numbering of any number of rows, and sampling."""
+"""Gapless numbering of any number of rows."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from wardveil.functions import ColumnOrName
 from wardveil.functions.conditions import holds
-from wardveil.functions.draws import Draws
 from wardveil.functions.lists import constant_list
-from wardveil.operators.ranking import top_records
+from wardveil.operators.joins import lookup_join
 from wardveil.sources.scratch import Scratch
 
 # ``monotonically_increasing_id`` puts the partition above this many bits of row position.
@@ -53,6 +52,16 @@ def allocate_ids(
     return ranged.withColumn(column, number).drop("_counted", "_serial")
 
 
-def sample_k(rows: DataFrame, key: str, k: int, draws: Draws) -> DataFrame:
-    """Pick ``k`` rows at random without replacement, numbered by ``draw_no``."""
-    return top_records(rows, [draws.number("sample", key), key], k, rank="draw_no")
+def number_within(
+    rows: DataFrame,
+    column: str,
+    groups: Sequence[str],
+    order_by: Sequence[ColumnOrName],
+    scratch: Scratch,
+) -> DataFrame:
+    """Number the rows of each group from 1, without bringing a group to one task."""
+    numbered = allocate_ids(rows, column, [*groups, *order_by], scratch)
+    numbered = numbered.withColumn("_group", F.struct(*groups))
+    firsts = numbered.groupBy("_group").agg(F.min(column).alias("_first"))
+    joined = lookup_join(numbered, firsts, "_group", column)
+    return joined.withColumn(column, F.col(column) - F.col("_first") + 1).drop("_group", "_first")

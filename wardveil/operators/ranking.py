@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from wardveil.functions import ColumnOrName
 from wardveil.functions.conditions import all_of
+from wardveil.functions.draws import Draws
 from wardveil.functions.measures import ratio
+from wardveil.operators.numbering import number_within
+from wardveil.sources.scratch import Scratch
 
-# Above this, Spark no longer applies a rank limit before the shuffle.
-LONGEST_RANKING = 1000
+# Beyond this length, Spark no longer applies a rank limit before the shuffle.
+_RANK_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def top_records(
@@ -25,11 +28,24 @@ def top_of_each(
     rows: DataFrame, within: str, order_by: Sequence[ColumnOrName], k: int
 ) -> DataFrame:
     """The first ``k`` rows for each value of ``within``, with their ``rank_no``, from one scan."""
-    if k > LONGEST_RANKING:
-        raise ValueError(f"rank more than {LONGEST_RANKING} rows with allocate_ids")
-    position = F.row_number().over(Window.partitionBy(within).orderBy(*order_by))
+    if k <= int(rows.sparkSession.conf.get(_RANK_LIMIT_SETTING)):
+        position = F.row_number().over(Window.partitionBy(within).orderBy(*order_by))
+        ranked = rows.withColumn("rank_no", position)
+    else:
+        ranked = number_within(rows, "rank_no", [within], order_by, Scratch(rows.sparkSession))
     others = (name for name in rows.columns if name != within)
-    return rows.select(within, position.alias("rank_no"), *others).where(F.col("rank_no") <= k)
+    return ranked.where(F.col("rank_no") <= k).select(within, F.col("rank_no").cast("int"), *others)
+
+
+def sample_k(rows: DataFrame, key: str, k: int, draws: Draws) -> DataFrame:
+    """Pick ``k`` rows at random without replacement, numbered by ``draw_no``."""
+    return top_records(rows, [draws.number("sample", key), key], k, rank="draw_no")
+
+
+def in_each_dimension(rows: DataFrame, dimensions: Mapping[str, str]) -> DataFrame:
+    """Each row once for each ``dimension``, with the value of its column as ``group_id``."""
+    ids = F.create_map(*(c for name, key in dimensions.items() for c in (F.lit(name), F.col(key))))
+    return rows.select("*", F.explode(ids).alias("dimension", "group_id"))
 
 
 def group_by_each(
@@ -43,9 +59,8 @@ def group_by_each(
     ``dimensions`` maps a name to a column. The result has one row per ``dimension`` and
     ``group_id``. A null id forms a group only in the dimensions named in ``keep_null``.
     """
-    ids = F.create_map(*(c for name, key in dimensions.items() for c in (F.lit(name), F.col(key))))
     return (
-        rows.select("*", F.explode(ids).alias("dimension", "group_id"))
+        in_each_dimension(rows, dimensions)
         .where(F.col("group_id").isNotNull() | F.col("dimension").isin(list(keep_null)))
         .groupBy("dimension", "group_id")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
@@ -57,6 +72,19 @@ def top_groups(groups: DataFrame, by: str, k: int, within: str = "dimension") ->
     return top_of_each(groups, within, [F.desc(by), F.asc_nulls_last("group_id")], k)
 
 
+def count_distinct_for_top(
+    top: DataFrame, rows: DataFrame, dimensions: Mapping[str, str], column: str, name: str
+) -> DataFrame:
+    """Give each group of a top list the number of distinct values of a column among its rows.
+
+    Distinct values cannot be added up before a shuffle, so only the listed groups' are shuffled.
+    """
+    shown, members = top.alias("shown"), in_each_dimension(rows, dimensions).alias("members")
+    same = F.expr("shown.dimension = members.dimension and shown.group_id <=> members.group_id")
+    own = members.join(F.broadcast(shown), same).select("shown.*", f"members.{column}")
+    return own.groupBy(*top.columns).agg(F.count_distinct(column).alias(name))
+
+
 def share_of_total(shown: DataFrame, groups: DataFrame, measure: str, share: str) -> DataFrame:
     """Give each shown group its share of the total over all groups of its dimension.
 
