@@ -6,15 +6,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import dicts, read_rows, same_rows, tuples, write_export
+from tests.support import dicts, read_rows, same_rows, table, tuples, write_export
 from wardveil import catalog
-from wardveil.errors import CheckFailed, MissingSetting
+from wardveil.errors import CheckFailed, MissingInput, MissingSetting
+from wardveil.operators.checks import count_rows
 from wardveil.plans.purging import cascade, erase, purge, queries, subset
-from wardveil.sources.store import Store, scan_tables
+from wardveil.sources.store import Store, scan_tables, write_tables
 
 
 def test_a_purge_keeps_all_schemas_and_a_second_changes_nothing(spark, small, tmp_path, target):
-    source = scan_tables(spark, small, catalog.ALL_TABLES)
+    source = scan_tables(spark, small, [*catalog.ALL_TABLES, "erp_sale_header"])
     once = purge.purge_patient_data(spark, small, target)
     twice = purge.purge_patient_data(spark, target, str(tmp_path / "again"))
     assert {name: rows.dtypes for name, rows in once.items()} == {
@@ -26,7 +27,9 @@ def test_a_purge_keeps_all_schemas_and_a_second_changes_nothing(spark, small, tm
 
 def test_the_preview_counts_what_the_purge_then_does(spark, export, target):
     preview = {row.table_name: row[1:] for row in queries.preview_purge(spark, export).collect()}
-    for name, purged in purge.purge_patient_data(spark, export, target).items():
+    copy = purge.purge_patient_data(spark, export, target)
+    assert copy.pop("erp_sale_header").isEmpty()
+    for name, purged in copy.items():
         key = itemgetter(*catalog.primary_key(name))
         before = {key(row): row for row in read_rows(export, name)}
         after = {key(row): row for row in dicts(purged)}
@@ -60,6 +63,33 @@ def test_further_categories_and_tables_can_be_named(spark, tmp_path, target):
     assert [copy[name].count() for name in carry] == [0, 2]
 
 
+def test_purging_the_lab_in_place_leaves_the_other_databases_alone(spark, small, target):
+    store = Store(spark, small).branch(target, catalog.ALL_TABLES)
+    with store.draft() as draft:
+        further = ["lab.note", "clinical.note", "sample", "lab.test"]
+        draft.write(dict.fromkeys(further, spark.range(2)))
+    before = count_rows(store.tables())
+    purge.purge_patient_data(spark, target, target, ["lab"])
+    after = count_rows(scan_tables(spark, target))
+    assert after.keys() == before.keys() and after["lab.note"] == after["sample"] == 0
+    changed = {name for name in before if after[name] != before[name]}
+    assert changed == {"lab_person", "lab.note", "sample", "event_records", "master_data"}
+
+
+def test_listed_tables_are_emptied_in_their_own_database_only(spark, target):
+    tables = dict.fromkeys(["lab.queue", "imaging.queue", "person"], spark.range(2))
+    events = table(spark, "event_records", [{"db_name": name} for name in catalog.DATABASES])
+    write_tables(spark, tables | {"event_records": events}, target)
+    store = Store(spark, target)
+    lists = {"lab": ["queue", "queue", "person", "event_records"], "erp": ["event_records"]}
+    assert cascade.empty_listed_tables(store, lists) == ["lab.person"]
+    sizes = {"lab.queue": 0, "imaging.queue": 2, "person": 2, "event_records": 1}
+    assert count_rows(store.tables()) == sizes
+    with pytest.raises(MissingInput, match="archive"):
+        cascade.empty_listed_tables(store, {"imaging": ["queue"], "archive": ["queue"]})
+    assert count_rows(scan_tables(spark, target)) == sizes
+
+
 def test_a_rule_that_makes_orphans_publishes_nothing(spark, small, target, monkeypatch):
     def forgetful(tables):
         return {**tables, "person": tables["person"].where("is_provider")}

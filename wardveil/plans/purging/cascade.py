@@ -1,39 +1,92 @@
-"""The job that empties erp tables together with all tables that refer to them."""
+"""The jobs that empty tables: listed ones, or erp tables with all that refer to them."""
 
-from collections.abc import Collection
+import logging
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardveil import catalog
-from wardveil.operators import constant_rows
-from wardveil.operators.checks import count_rows
-from wardveil.operators.deletes import referencing_tables, truncate_cascade
-from wardveil.plans.databases import table_references
+from wardveil.errors import MissingInput
+from wardveil.operators import Tables
+from wardveil.operators.checks import row_counts
+from wardveil.operators.deletes import reached_among, referencing_tables
+from wardveil.plans.databases import parts_of, table_references
+from wardveil.sources.scratch import Scratch
 from wardveil.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 # The table that lists what the latest run reached, and by how short a chain of foreign keys.
 # ``rows_removed`` is null for tables that the store doesn't hold.
 EMPTIED = "emptied_tables"
-_EMPTIED_SCHEMA = "table_name string, hops int, rows_removed bigint"
 
 
-def empty_erp_tables(store: Store, roots: Collection[str]) -> DataFrame:
-    """Empty the roots and whatever refers to them by the erp's foreign keys, and list them all.
+def _stored_name(store: Store, database: str, table: str) -> str | None:
+    """Where the store holds a database's table. A plain name counts unless it is another's."""
+    if catalog.qualified(database, table) in store:
+        return catalog.qualified(database, table)
+    is_claimed = catalog.split_name(table)[0] or parts_of(catalog.DATABASES, [table])
+    is_own = catalog.is_part_of(database, table) or not is_claimed
+    return table if table in store and is_own else None
+
+
+def _split(rows: DataFrame, name: str, database: str) -> tuple[DataFrame, DataFrame]:
+    """A database's own rows of a stored table, and those that stay when it is emptied."""
+    if name not in catalog.SHARED_TABLES:
+        return rows, rows.limit(0)
+    is_own = catalog.owner(name) == database
+    return rows.where(is_own), rows.where(~is_own)
+
+
+def empty_listed_tables(store: Store, lists: Mapping[str, Collection[str]]) -> list[str]:
+    """Empty the tables listed for each database, all at once, and return those that are absent.
+
+    Emptied tables keep their schemas. A table of the same name in another database is left alone,
+    as is all that is not listed. A database of which the store has no table at all is refused.
+    """
+    unknown = [database for database in lists if not parts_of([database], store.names)]
+    if unknown:
+        raise MissingInput(f"{store.location.path} has no database {', '.join(unknown)}")
+    emptied, absent = {}, []
+    for database, tables in lists.items():
+        for table in dict.fromkeys(tables):
+            if name := _stored_name(store, database, table):
+                rows = emptied[name] if name in emptied else store.read(name)
+                _, emptied[name] = _split(rows, name, database)
+            else:
+                absent.append(catalog.qualified(database, table))
+    with store.draft() as draft:
+        draft.write(emptied)
+    if absent:
+        log.warning("Listed but absent: %s", ", ".join(absent))
+    return absent
+
+
+def empty_reached_tables(store: Store, reached: DataFrame) -> DataFrame:
+    """Empty the erp tables that ``referencing_tables`` has found, and list them all.
 
     Emptied tables keep their schemas. Of the accounts, only the erp's own are removed, and the
-    other databases' tables and the configuration are never touched.
+    other databases' tables, the events and the configuration are never touched.
     """
-    references = table_references(store.read("master_data"), "erp")
-    reached = referencing_tables(roots, references)
-    foreign = set(catalog.tables_of(["clinical", "lab"])) - {"user_account"}
-    held = store.tables(name for name in reached if name in store and name not in foreign)
-    emptied = truncate_cascade(held, roots, references)
-    if "user_account" in held:
-        is_erp = catalog.owner("user_account") == "erp"
-        emptied["user_account"] = held["user_account"].where(~is_erp)
-        held["user_account"] = held["user_account"].where(is_erp)
-    removed = count_rows(held)
-    listed = [(name, hops, removed.get(name)) for name, hops in reached.items()]
-    report = constant_rows(store.spark, listed, _EMPTIED_SCHEMA)
+    tables = {catalog.split_name(name)[1] for name in store.names}
+    tables -= {"event_records", "master_data"}
+    removed: Tables = {}
+    emptied: Tables = {}
+    for table in reached_among(reached, tables):
+        if name := _stored_name(store, "erp", table):
+            removed[table], emptied[name] = _split(store.read(name), name, "erp")
+    report = reached.groupBy("table_name").agg(F.min("hops").alias("hops"))
+    if removed:
+        report = report.join(row_counts(removed, "rows_removed"), "table_name", "left")
+    else:
+        report = report.withColumn("rows_removed", F.lit(None).cast("bigint"))
     with store.draft() as draft:
         return draft.write({**emptied, EMPTIED: report})[EMPTIED]
+
+
+def empty_erp_tables(store: Store, roots: Collection[str]) -> DataFrame:
+    """Empty the roots and whatever refers to them by the erp's foreign keys, and list them all."""
+    references = table_references(store.read("master_data"), "erp")
+    with Scratch(store.spark) as scratch:
+        return empty_reached_tables(store, referencing_tables(roots, references, scratch))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from wardveil import catalog
 from wardveil.errors import require
 from wardveil.operators import Tables, union_all
-from wardveil.operators.joins import drop_matching, flag_matching, keep_matching
+from wardveil.operators.joins import drop_matching, flag_matching, keep_matching, split_matching
 from wardveil.plans.purging.purge import staff_ids, user_partner_ids
+from wardveil.session import side_by_side
 from wardveil.sources.scratch import Scratch
-from wardveil.sources.store import Store, scan_tables
+from wardveil.sources.store import Store
 
 # The table that lists every removed record as ``table_name`` and ``row_id``.
 ERASED = "erased_records"
@@ -53,28 +54,33 @@ def erase_patients(tables: Mapping[str, DataFrame], chosen: Column, scratch: Scr
         "person_name": ("person_id", person_ids),
         "patient_identifier": ("patient_id", person_ids),
         "encounter": ("patient_id", person_ids),
-        "lab_person": ("lab_person_id", lab_ids.select("lab_person_id")),
+        "lab_person": ("lab_person_id", scratch.keep(lab_ids.select("lab_person_id"))),
         "res_partner": ("partner_id", partner_ids),
         "erp_document": ("partner_id", partner_ids),
         "erp_line": ("partner_id", partner_ids),
     }
+
+    def split(name: str) -> tuple[DataFrame, DataFrame]:
+        return split_matching(tables[name], *reached_by[name], catalog.ROW_IDS[name], scratch)
+
     remaining, removed = dict(tables), []
-    for name, (column, keys) in reached_by.items():
-        row_id = catalog.ROW_IDS[name]
-        flagged = flag_matching(tables[name], column, keys, "_erased", row_id)
-        remaining[name] = flagged.where(~F.col("_erased")).drop("_erased")
-        listed = (F.lit(name).alias("table_name"), F.col(row_id).alias("row_id"))
-        removed.append(flagged.where("_erased").select(*listed))
+    for name, (erased, others) in side_by_side(people.sparkSession, reached_by, split).items():
+        remaining[name] = others
+        listed = erased.select(F.lit(name), catalog.ROW_IDS[name])
+        removed.append(listed.toDF("table_name", "row_id"))
     return {**remaining, ERASED: union_all(removed)}
 
 
 def erase_voided_patients(spark: SparkSession, source: str, target: str) -> Tables:
     """Publish the affected tables without the voided patients, all together, and return them.
 
-    The target keeps its other tables, so it may be the source itself or a branch of it. Events and
-    the journals of loads are among those: they are not searched for the erased patients.
+    The target keeps its other tables, so it may be a branch of the source, or the source itself
+    unless that is a plain export. Events and the journals of loads are among those other tables:
+    they are not searched for the erased patients.
     """
     require(source=source, target=target)
-    tables = scan_tables(spark, source, _TABLES)
-    with Scratch(spark) as scratch, Store(spark, target).draft() as draft:
-        return draft.write(erase_patients(tables, F.col("voided") == 1, scratch))
+    store, copy = Store(spark, source), Store(spark, target)
+    copy.expect_no_plain_files(_TABLES)
+    with Scratch(spark) as scratch, copy.draft() as draft:
+        remaining = erase_patients(store.tables(_TABLES), F.col("voided") == 1, scratch)
+        return draft.write(remaining, partition_by=store.partitioning(_TABLES))

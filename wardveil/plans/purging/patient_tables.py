@@ -27,7 +27,8 @@ ERP = """
     account_invoice account_invoice_cancel account_invoice_confirm account_invoice_line
     account_invoice_line_tax account_invoice_refund account_invoice_tax account_move_line
     account_move_line_relation account_voucher account_voucher_line erp_document
-    event_records_offset_marker hr_analytic_timesheet ledger_journal_rel procurement_order
+    erp_sale_header erp_transfer_line event_records_offset_marker hr_analytic_timesheet
+    ledger_journal_rel procurement_order
     purchase_invoice_rel purchase_order purchase_order_line purchase_order_line_invoice_rel
     purchase_order_taxe reconcile_account_rel res_partner_address res_partner_attributes
     res_partner_bank_type_field res_partner_category res_partner_res_partner_category_rel
@@ -38,3 +39,5 @@ ERP = """
     stock_partial_picking_line stock_picking stock_return_picking_memory stock_warehouse_orderpoint
     validate_account_move
 """.split()
+
+BY_DATABASE = {"clinical": CLINICAL, "lab": LAB, "erp": ERP}

@@ -1,22 +1,23 @@
 """The job that removes all patient data, keeping staff and configuration."""
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardveil import catalog
 from wardveil.errors import CheckFailed, JobError, require
-from wardveil.operators import Tables, deletes
-from wardveil.operators.checks import ForeignKey, check_foreign_keys
+from wardveil.operators import Tables, deletes, union_all
+from wardveil.operators.checks import ForeignKey, check_foreign_keys, content_hash
 from wardveil.operators.masks import set_where, suppress_columns
+from wardveil.plans.databases import beside_other_databases, parts_of
 from wardveil.plans.purging import patient_tables
 from wardveil.session import side_by_side
-from wardveil.sources.store import Draft, Store
+from wardveil.sources.store import Draft, Partitioning, Store
 
 log = logging.getLogger(__name__)
 
@@ -58,11 +59,16 @@ def drop_events(events: DataFrame, database: str, also: Collection[str] = ()) ->
     return deletes.delete_by_category(events, "category", categories, feeds.ignore_case, within)
 
 
-def _clear_feeds(tables: Mapping[str, DataFrame], database: str, also: Collection[str]) -> Tables:
+def _patient_tables(names: Iterable[str], database: str) -> list[str]:
+    return catalog.listed_tables(names, database, patient_tables.BY_DATABASE[database])
+
+
+def _cleared(tables: Mapping[str, DataFrame], database: str, also: Collection[str] = ()) -> Tables:
+    """The tables with one database's patient tables emptied and its feeds cleared."""
     feeds = FEEDS[database]
     is_cursor = (F.col("entity") == "marker") & (F.col("db_name") == database)
     return {
-        **tables,
+        **deletes.truncate_tables(tables, _patient_tables(tables, database)),
         "event_records": drop_events(tables["event_records"], database, also),
         "master_data": deletes.delete_by_pattern(
             tables["master_data"], "entry_name", feeds.addresses, feeds.ignore_case, is_cursor
@@ -89,7 +95,7 @@ def purge_clinical(tables: Mapping[str, DataFrame]) -> Tables:
     details = ["addresses", "attributes"]
     people = deletes.delete_except_ids(tables["person"], details, "person_id", system)
     people = deletes.keep_referenced(people, "person_id", staff, "person_id", system)
-    purged = _clear_feeds(deletes.truncate_tables(tables, patient_tables.CLINICAL), "clinical", ())
+    purged = _cleared(tables, "clinical")
     return {
         **purged,
         "person": set_where(people, {"is_patient": False}),
@@ -107,7 +113,7 @@ def purge_lab(tables: Mapping[str, DataFrame]) -> Tables:
     providers = suppress_columns(tables["lab_person"].where("is_provider"), LAB_PATIENT_RECORD)
     details = ["identities", "address_lines"]
     return {
-        **_clear_feeds(deletes.truncate_tables(tables, patient_tables.LAB), "lab", ()),
+        **_cleared(tables, "lab"),
         "lab_person": deletes.delete_except_ids(providers, details, "lab_person_id"),
     }
 
@@ -124,7 +130,7 @@ def purge_erp(tables: Mapping[str, DataFrame], drop_categories: Collection[str]
     )
     stock = tables["erp_line"].where(F.col("fact").isin(*STOCK_FACTS))
     return {
-        **_clear_feeds(deletes.truncate_tables(tables, patient_tables.ERP), "erp", drop_categories),
+        **_cleared(tables, "erp", drop_categories),
         "res_partner": deletes.delete_except_ids(partners, ["addresses"], "partner_id"),
         "erp_line": suppress_columns(stock, ["doc_id", "partner_id"]),
     }
@@ -151,6 +157,39 @@ def purge_tables(
     return tables
 
 
+def preview(tables: Tables) -> DataFrame:
+    """Per core table, how many records a purge would add, remove, change and leave unchanged.
+
+    Each row takes a hash of itself through the purge's own filters and is compared with it
+    afterwards. So no table is joined to its copy, and one that is emptied is only counted.
+    """
+    hashes = {name: content_hash(rows.schema.fields) for name, rows in tables.items()}
+    purged = purge_tables({name: tables[name].withColumn("_old", hashes[name]) for name in tables})
+
+    def counted(name: str) -> DataFrame:
+        def records(where: Column) -> Column:
+            if name == "event_records":
+                return F.count_distinct(F.when(where, F.col("event_id")))
+            return F.count_if(where)
+
+        same = F.col("_old") == hashes[name]
+        before = tables[name].agg(records(F.lit(True)).alias("before"))
+        after = purged[name].agg(records(~same).alias("changed"), records(same).alias("unchanged"))
+        return before.unionByName(after, True).withColumn("table_name", F.lit(name))
+
+    before, changed, unchanged = map(F.sum, ("before", "changed", "unchanged"))
+    return (
+        union_all(map(counted, tables))
+        .groupBy("table_name")
+        .agg(
+            F.lit(0).cast("bigint").alias("added"),
+            (before - changed - unchanged).alias("removed"),
+            changed.alias("changed"),
+            unchanged.alias("unchanged"),
+        )
+    )
+
+
 def expect_no_new_orphans(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> None:
     """Raise ``CheckFailed`` if a row in ``after`` refers to a parent that only ``before`` has."""
     kind = F.col("account_kind")
@@ -170,13 +209,15 @@ def expect_no_new_orphans(before: Mapping[str, DataFrame], after: Mapping[str, D
         raise CheckFailed(f"the purge would leave new orphans: {', '.join(new)}")
 
 
-def _write_by_database(draft: Draft, purged: Tables, databases: Collection[str]) -> Tables:
+def _write_by_database(
+    draft: Draft, purged: Tables, databases: Collection[str], partitioning: Partitioning
+) -> Tables:
     """Write all tables, and blame each failure on the databases that have rows in that table."""
     errors = {}
 
     def attempt(name: str) -> DataFrame | None:
         try:
-            return draft.write({name: purged[name]})[name]
+            return draft.write({name: purged[name]}, partition_by=partitioning)[name]
         except Exception as error:
             owners = [database for database in databases if catalog.is_part_of(database, name)]
             errors.update(dict.fromkeys(owners or databases, error))
@@ -194,6 +235,13 @@ def _stop_on(errors: Mapping[str, Exception], databases: Collection[str]) -> Non
         raise PurgeFailed(errors) from next(iter(errors.values()))
 
 
+def _names_to_purge(store: Store, databases: Collection[str]) -> list[str]:
+    names = list(catalog.tables_of(databases))
+    names += [name for name in catalog.optional_tables_of(databases) if name in store]
+    names += [name for name in store.names if catalog.split_name(name)[0] in databases]
+    return names + [name for each in databases for name in _patient_tables(store.names, each)]
+
+
 def purge_patient_data(
     spark: SparkSession,
     source: str,
@@ -204,17 +252,20 @@ def purge_patient_data(
 ) -> Tables:
     """Publish a copy of the given databases that holds no patient, and return its tables.
 
-    ``drop_categories`` are further erp event categories to drop. ``carry`` names further tables to
-    copy; those known to hold patient data come out empty. Either all databases are published or
-    none is, and only after a check that no row has lost its parent.
+    ``drop_categories`` are further erp event categories to drop. Tables known to hold patient data
+    come out empty, and ``carry`` names further ones to copy. What the target holds of other
+    databases stays. Either all given databases are published or none is, and only after a check
+    that no row has lost its parent.
     """
     require(source=source, target=target)
-    store = Store(spark, source)
-    setup = (name for name in catalog.setup_tables_of(databases) if name in store)
-    tables = store.tables([*catalog.tables_of(databases), *setup, *carry])
+    store, copy = Store(spark, source), Store(spark, target)
+    tables = store.tables([*_names_to_purge(store, databases), *carry])
+    copy.expect_no_plain_files(tables)
     purged = purge_tables(tables, databases, drop_categories)
-    with Store(spark, target).draft(start_empty=True) as draft:
-        written = _write_by_database(draft, purged, databases)
+    purged = beside_other_databases(purged, databases, copy)
+    with copy.draft(start_empty=set(databases) == set(catalog.DATABASES)) as draft:
+        draft.drop(parts_of(databases, copy.names))
+        written = _write_by_database(draft, purged, databases, store.partitioning(tables))
         expect_no_new_orphans(tables, written)
     for database in databases:
         log.info("%s: purged", database)

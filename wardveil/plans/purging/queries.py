@@ -10,10 +10,12 @@ from wardveil.functions.conditions import any_of
 from wardveil.functions.lists import list_size
 from wardveil.operators import union_all
 from wardveil.operators.checks import row_counts
-from wardveil.plans.databases import compare_databases
+from wardveil.operators.deletes import referencing_tables
+from wardveil.plans.databases import table_references
 from wardveil.plans.defaults import preview_target
 from wardveil.plans.purging import cascade, erase, purge, subset
 from wardveil.session import side_by_side
+from wardveil.sources.scratch import Scratch
 from wardveil.sources.store import Store, scan_tables
 
 CASCADE_ROOTS = ("mail_message", "mail_followers", "res_partner")
@@ -38,14 +40,13 @@ def _surviving_feeds(copy: Mapping[str, DataFrame], database: str) -> DataFrame:
 def purge_patient_data(spark: SparkSession, source: str) -> DataFrame:
     """Purge all three databases, and count each table's rows before and after."""
     copy = purge.purge_patient_data(spark, source, preview_target(spark))
-    before = row_counts(scan_tables(spark, source, copy), "rows_before")
+    before = row_counts(scan_tables(spark, source, catalog.ALL_TABLES), "rows_before")
     return before.join(row_counts(copy, "rows_after"), "table_name")
 
 
 def preview_purge(spark: SparkSession, source: str) -> DataFrame:
     """Without writing anything, count the records of each table that a purge removes or changes."""
-    tables = scan_tables(spark, source, catalog.ALL_TABLES)
-    return compare_databases(tables, purge.purge_tables(tables))
+    return purge.preview(scan_tables(spark, source, catalog.ALL_TABLES))
 
 
 def purge_clinical(spark: SparkSession, source: str) -> DataFrame:
@@ -114,9 +115,13 @@ def truncate_cascade(
     """Empty each root on a branch of its own, and list the tables that go with it."""
     store = Store(spark, source)
     names = [*catalog.OWN_TABLES["erp"], "user_account", "master_data"]
+    references = table_references(store.read("master_data"), "erp")
+    with Scratch(spark) as scratch:
+        reached = referencing_tables(roots, references, scratch)
 
-    def trial(root: str) -> DataFrame:
-        emptied = cascade.empty_erp_tables(store.branch(preview_target(spark), names), [root])
-        return emptied.select(F.lit(root).alias("root"), "*")
+        def trial(root: str) -> DataFrame:
+            branch = store.branch(preview_target(spark), names)
+            emptied = cascade.empty_reached_tables(branch, reached.where(F.col("root") == root))
+            return emptied.select(F.lit(root).alias("root"), "*")
 
-    return union_all(side_by_side(spark, roots, trial).values())
+        return union_all(side_by_side(spark, roots, trial).values())

@@ -14,7 +14,7 @@ from wardveil.operators.checks import ForeignKey, check_foreign_keys
 from wardveil.operators.joins import keep_matching, lookup_join
 from wardveil.operators.numbering import allocate_ids
 from wardveil.sources.scratch import Scratch
-from wardveil.sources.store import Store, scan_tables
+from wardveil.sources.store import Store
 
 # How each table's records belong to a picked person. A parent comes before its children.
 BELONGING = (
@@ -52,10 +52,11 @@ def subset_tables(tables: Mapping[str, DataFrame], picked: DataFrame) -> Tables:
 def extract_demo_subset(spark: SparkSession, source: str, target: str, one_in: int = 10) -> Tables:
     """Publish some patients with their records in all three databases, and return the tables."""
     require(source=source, target=target)
-    tables = scan_tables(spark, source, ["person", *(key.child for key in BELONGING)])
+    store = Store(spark, source)
+    tables = store.tables(["person", *(key.child for key in BELONGING)])
     with Scratch(spark) as scratch, Store(spark, target).draft(start_empty=True) as draft:
         picked = pick_patients(tables["person"], one_in, scratch)
-        written = draft.write(subset_tables(tables, picked))
+        written = draft.write(subset_tables(tables, picked), (), store.partitioning(tables))
         checked = check_foreign_keys(written, BELONGING).collect()
         strays = [row.child for row in checked if row.orphan_rows]
         if strays:
