@@ -8,9 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import same_rows, table, tuples, write_export
+from tests.support import frame, same_rows, table, tuples, write_export
 from wardveil import catalog, cli
-from wardveil.errors import CheckFailed, MissingInput
+from wardveil.errors import CheckFailed, MissingInput, UnsafeTarget
 from wardveil.plans.purging.purge import purge_patient_data
 from wardveil.plans.restoring import live
 from wardveil.plans.restoring.snapshots import restore_snapshot, take_snapshot
@@ -56,6 +56,28 @@ def test_restoring_one_database_leaves_the_others_alone(spark, snapshot, target)
         restore_snapshot(spark, snapshot, target, "lab")
 
 
+def test_any_named_database_is_restored_with_all_its_tables(spark, snapshot, target):
+    names = ["imaging.study", "archive.study", "lab.study"]
+    take_snapshot(spark, dict.fromkeys(names, spark.range(1)), snapshot)
+    stale = dict.fromkeys([*names, "imaging.old", "archive.old"], spark.range(2))
+    write_tables(spark, stale, target)
+    with pytest.raises(MissingInput, match="billing"):
+        restore_snapshot(spark, snapshot, target, "imaging", "billing")
+    restore_snapshot(spark, snapshot, target, "imaging", "lab")
+    sizes = {name: rows.count() for name, rows in scan_tables(spark, target).items()}
+    assert sizes == {"imaging.study": 1, "lab.study": 1, "archive.study": 2, "archive.old": 2}
+
+
+def test_a_plain_export_is_no_target_as_its_files_would_stay(spark, snapshot, tmp_path):
+    export = write_export(tmp_path / "export", person=[{}] * 3)
+    take_snapshot(spark, {"person": table(spark, "person", [{}])}, snapshot)
+    with pytest.raises(UnsafeTarget, match="person.parquet"):
+        restore_snapshot(spark, snapshot, export)
+    with pytest.raises(UnsafeTarget):
+        purge_patient_data(spark, export, export)
+    assert Store(spark, export).release == 0
+
+
 def test_an_incomplete_snapshot_is_refused_before_the_target_is_touched(spark, snapshot, target):
     with pytest.raises(MissingInput):
         restore_snapshot(spark, snapshot, target)
@@ -134,3 +156,24 @@ def test_a_purged_copy_goes_from_database_to_database(spark, small, target, data
     purge_patient_data(spark, small, target, ["lab"])
     copied = live.read_databases(spark, targets)["lab_person"]
     assert same_rows(copied, Store(spark, target).read("lab_person"))
+
+
+def test_a_failed_copy_leaves_nothing_and_a_rerun_brings_loaded_tables_too(
+    spark, tmp_path, database, monkeypatch
+):
+    source, lab = write_export(tmp_path / "source", lab_person=[{}]), database("lab")
+    limits = frame(spark, "limit_id bigint, low_normal double", [(1, 0.5), (9, None)])
+    limits.write.parquet(f"{source}/result_limits.parquet")
+    count = SqlDatabase.count
+
+    def failing(self, session, name):
+        return -1 if name.startswith("result_limits") else count(self, session, name)
+
+    with monkeypatch.context() as patched, pytest.raises(CheckFailed):
+        patched.setattr(SqlDatabase, "count", failing)
+        live.import_databases(spark, source, {"lab": lab})
+    assert lab.tables(spark) == set()
+    live.import_databases(spark, source, {"lab": lab})
+    with pytest.raises(CheckFailed, match="already"):
+        live.import_databases(spark, source, {"lab": lab})
+    assert same_rows(live.read_databases(spark, {"lab": lab})["result_limits"], limits)

@@ -1,6 +1,6 @@
 """Taking a compressed snapshot, and putting an environment back to one."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,53 +8,56 @@ from wardveil import catalog
 from wardveil.errors import CheckFailed, MissingInput, require
 from wardveil.operators import Tables
 from wardveil.operators.checks import count_rows
-from wardveil.plans.databases import combine_databases
-from wardveil.sources.store import Store
+from wardveil.plans.databases import beside_other_databases, parts_of
+from wardveil.sources.store import Partitioning, Store
 
 COMPRESSION = "zstd"
 
 _ROW_COUNTS = "row_counts"
 
 
-def take_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], snapshot: str) -> None:
-    """Write the tables compressed, along with their schemas and row counts."""
+def take_snapshot(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    snapshot: str,
+    partition_by: Partitioning | None = None,
+) -> None:
+    """Write the tables compressed, along with their schemas, partitioning and row counts."""
     with Store(spark, snapshot).draft(start_empty=True) as draft:
-        draft.notes[_ROW_COUNTS] = count_rows(draft.write(tables, compression=COMPRESSION))
+        written = draft.write(tables, partition_by=partition_by, compression=COMPRESSION)
+        draft.notes[_ROW_COUNTS] = count_rows(written)
 
 
-def _chosen(names: Iterable[str], database: str | None) -> list[str]:
-    return [name for name in names if database is None or catalog.is_part_of(database, name)]
-
-
-def open_snapshot(spark: SparkSession, snapshot: str, database: str | None = None) -> Tables:
-    """A snapshot's tables of one database, or all of them, after checking that they are whole."""
-    store = Store(spark, snapshot)
-    recorded = store.notes.get(_ROW_COUNTS)
+def _whole_tables(snapshot: Store, databases: Collection[str]) -> Tables:
+    """A snapshot's tables of some databases, or all of them, after checking that they are whole."""
+    recorded, path = snapshot.notes.get(_ROW_COUNTS), snapshot.location.path
     if recorded is None:
-        raise MissingInput(f"{snapshot} is not a finished snapshot")
-    tables = store.tables(_chosen(recorded, database))
+        raise MissingInput(f"{path} is not a finished snapshot")
+    unshared = recorded.keys() - set(catalog.SHARED_TABLES)
+    unknown = [database for database in databases if not parts_of([database], unshared)]
+    if unknown:
+        raise MissingInput(f"{path} has no database {', '.join(unknown)}")
+    tables = snapshot.tables(parts_of(databases, recorded) if databases else recorded)
     short = [name for name, rows in count_rows(tables).items() if rows != recorded[name]]
     if short:
-        raise CheckFailed(f"{snapshot} is incomplete: wrong row count in {', '.join(short)}")
+        raise CheckFailed(f"{path} is incomplete: wrong row count in {', '.join(short)}")
     return tables
 
 
-def restore_snapshot(
-    spark: SparkSession, snapshot: str, target: str, database: str | None = None
-) -> Tables:
-    """Replace one database in the target, or everything in it, and return the restored tables.
+def restore_snapshot(spark: SparkSession, snapshot: str, target: str, *databases: str) -> Tables:
+    """Replace the named databases in the target, or everything in it, and return their tables.
 
-    Tables that the snapshot lacks are dropped. When one database is restored, the others keep
-    their rows in the shared tables. Readers see the old state until the new one is complete.
+    The snapshot says which databases there are, which tables they have and how these are
+    partitioned. Their tables that it lacks are dropped; other databases keep their tables and their
+    rows in the shared ones. Readers see the old state until the new one is complete. A target that
+    has any of the replaced tables as a plain export is refused, since those files would stay.
     """
     require(snapshot=snapshot, target=target)
-    tables, store = open_snapshot(spark, snapshot, database), Store(spark, target)
-    if database is not None:
-        if tables.keys().isdisjoint(catalog.OWN_TABLES[database]):
-            raise MissingInput(f"{snapshot} has no table of the {database} database")
-        others = [other for other in catalog.DATABASES if other != database]
-        shared = store.tables(name for name in catalog.SHARED_TABLES if name in store)
-        tables = combine_databases([([database], tables), (others, shared)])
-    with store.draft(start_empty=database is None) as draft:
-        draft.drop(_chosen(store.names, database))
-        return draft.write(tables)
+    saved, store = Store(spark, snapshot), Store(spark, target)
+    tables = _whole_tables(saved, databases)
+    replaced = parts_of(databases, store.names) if databases else store.names
+    store.expect_no_plain_files([*tables, *replaced])
+    with store.draft(start_empty=not databases) as draft:
+        draft.drop(replaced)
+        restored = beside_other_databases(tables, databases, store)
+        return draft.write(restored, partition_by=saved.partitioning(tables))
