@@ -1,5 +1,6 @@
 """The random masks and the masking jobs, against the rules worked out in plain Python."""
 
+import json
 import re
 from collections import defaultdict
 from dataclasses import replace
@@ -23,8 +24,16 @@ from wardveil import catalog
 from wardveil.errors import CheckFailed, MissingSetting
 from wardveil.functions.draws import Draws
 from wardveil.plans.audits import queries as audits
-from wardveil.plans.audits.privacy import SENSITIVE_COLUMNS
-from wardveil.plans.masking import accounts, clinical, deidentify, free_text, queries, refresh
+from wardveil.plans.audits.privacy import SENSITIVE_COLUMNS, TYPED_LISTS
+from wardveil.plans.masking import (
+    accounts,
+    clinical,
+    deidentify,
+    note_names,
+    queries,
+    refresh,
+    release,
+)
 from wardveil.sources.store import Store, scan_table, scan_tables
 
 HOME = {"address1": "1 Real Street", "district": "North", "latitude": "1.5", "preferred": 1}
@@ -226,29 +235,116 @@ def test_invented_names_reach_patients_without_an_address_if_asked(spark, tmp_pa
     assert tuples(copy["res_partner"], "partner_ref", "partner_name") == [("NEW5", "Zed Zed Zed")]
 
 
-def test_scrubbing_leaves_no_real_card_number_in_any_text(spark, medium, scratch, target):
-    sources = dict.fromkeys(catalog.DATABASES, medium)
+def decoded(payload):
+    """The strings and numbers in a payload, or its text without escapes if it is no JSON."""
+
+    def leaves(value):
+        is_nested = isinstance(value, (list, tuple))
+        return " | ".join(map(leaves, value)) if is_nested else str(value)
+
+    try:
+        return leaves(json.loads(payload, object_pairs_hook=list, parse_float=str))
+    except (TypeError, ValueError):
+        return re.sub(r"\\[bfnrt]", " ", payload or "")
+
+
+def test_scrubbing_replaces_the_real_card_numbers_and_nothing_else(spark, export):
+    issued = read_rows(export, "patient_identifier")
+    cards = {row["identifier"].strip(" ").lower(): "XXX123456" for row in issued}
+
+    def scrubbed(text):
+        return re.sub("[A-Za-z0-9]+", lambda token: cards.get(token[0].lower(), token[0]), text)
+
+    found = {row[:3]: row.text for row in queries.scrub_card_numbers(spark, export).collect()}
+    for row in read_rows(export, "encounter"):
+        for pos, obs in enumerate(row["obs"] or [], start=1):
+            note = obs["value_text"]
+            assert found.get(("note", row["encounter_id"], pos)) == (note and scrubbed(note))
+    for row in read_rows(export, "event_records"):
+        payload = found.get(("event", row["event_id"], 1))
+        assert decoded(payload) == scrubbed(decoded(row["payload"]))
+    assert sum("XXX123456" in text for text in found.values()) > 100
+
+
+def test_scrubbing_sees_through_escapes_and_keeps_json_valid(spark, tmp_path, target):
+    # The cards and payloads are made up for the test. A hash sign stands for the replacement.
+    payloads = {
+        r'{"n":"x\nKVR1"}': r'{"n":"x\n#"}',
+        r'{"n":"\u004bVR1\u00e9","path":"c:\\nKVR1\\kvr1"}': r'{"n":"#é","path":"c:\\nKVR1\\#"}',
+        '{"customerId":4711, "n":[-4711.5,47110]}': '{"customerId":"#", "n":["#",47110]}',
+        r'["ab-12","AB","12","AB-123","C\/7","q\"8"]': '["#","AB","12","AB-123","#","#"]',
+        r'{"cut":"\t1 t1\tKVR1': r'{"cut":"\t1 #\t#',
+    }
+    cards = ("KVR1", "AB-12 ", "4711", "C/7", 'Q"8', "T1")
+    source = clinic(
+        tmp_path / "source",
+        patient_identifier=[{"patient_id": 5, "identifier": card} for card in cards],
+        encounter=[{"patient_id": 5, "obs": [{"value_text": "AB-12, not AB 12"}, {}]}],
+        event_records=[{"db_name": "lab", "payload": payload} for payload in payloads],
+    )
+    sources = dict.fromkeys(catalog.DATABASES, source)
     profile = replace(deidentify.FULL, scrub_text=True)
     copy = deidentify.deidentify(spark, sources, target, SECRET, TODAY, profile)
-    real = scan_tables(spark, medium, ["patient_identifier", "encounter", "event_records"])
-    scrubbed = {name: copy[name] for name in ("encounter", "event_records")}
-    assert not free_text.card_mentions(**real, scratch=scratch).isEmpty()
-    assert free_text.card_mentions(**real | scrubbed, scratch=scratch).isEmpty()
-    for name, rows in scrubbed.items():
-        assert (rows.dtypes, rows.count()) == (real[name].dtypes, real[name].count())
+    found = [payload for _, payload in tuples(copy["event_records"], "event_id", "payload")]
+    assert found == [text.replace("#", "XXX123456") for text in payloads.values()]
+    assert tuples(copy["encounter"], "obs.value_text") == [(["XXX123456, not AB 12", None],)]
+    assert copy["encounter"].dtypes == scan_table(spark, source, "encounter").dtypes
+
+
+def values_under(row, path):
+    column, _, part = path.partition(".")
+    values = [row[column]] if row else []
+    if part:
+        kind, value = TYPED_LISTS.get(column, (None, part))
+        entries = row[column] or []
+        values = [e[value] for e in entries if part == value or e[kind].lower() == part.lower()]
+    return {value for value in values if str(value or "").strip(" ")}
 
 
 def test_surviving_values_are_those_that_the_written_copy_keeps(spark, small, masked):
     counts = audits.audit_surviving_values(spark, small, SECRET).collect()
     found = {row.checked: row[1:] for row in counts}
-    for name, columns in SENSITIVE_COLUMNS.items():
-        row_id, rows = catalog.ROW_IDS[name], read_rows(small, name)
-        copy = keyed(dicts(scan_table(spark, masked, name)), row_id)
-        for column in columns:
-            filled = [row for row in rows if str(row[column] or "").strip(" ")]
-            kept = sum(row[column] == copy[row[row_id]][column] for row in filled)
-            assert found[f"{name}.{column}"] == (len(filled), kept)
-    assert found["res_partner.partner_ref"][1] == 0
+    for name, paths in SENSITIVE_COLUMNS.items():
+        key = "patient_id" if name == "patient_identifier" else catalog.ROW_IDS[name]
+        rows, copy = read_rows(small, name), keyed(dicts(scan_table(spark, masked, name)), key)
+        for path in paths:
+            pairs = [[values_under(one, path) for one in (row, copy.get(row[key]))] for row in rows]
+            expected = sum(bool(real) for real, _ in pairs), sum(bool(a & b) for a, b in pairs)
+            assert found[f"{name}.{path}"] == expected
+    assert found["res_partner.partner_ref"][1] == found["person.addresses.address1"][1] == 0
+    assert found["lab_person.identities.ST"][1] > 0 and found["res_partner.image"][1] > 0
+
+
+def test_names_leave_their_own_patients_notes_only(spark, tmp_path, target):
+    # The people and notes are made up for the test.
+    note = {"value_text": "ÁNA b. Mari, Ana's; Marianne; Tío-Tom", "value_numeric": 1.5}
+    source = write_export(
+        tmp_path / "source",
+        person=[{"attributes": [{"type_name": "PRIMARYRELATIVE", "attr_value": "Tom"}]}],
+        person_name=[{"person_id": 1, "given_name": "Ána-Mari", "middle_name": "B"}] * 2,
+        encounter=[{"patient_id": own, "obs": [{}, note]} for own in (1, 2)] + [{"patient_id": 1}],
+    )
+    Store(spark, source).branch(target)
+    expected = read_rows(source, "encounter")
+    expected[0]["obs"][1]["value_text"] = "*** b. ***, Ana's; Marianne; Tío-***"
+    for counts in ([(1, 2, 3)], []):
+        copy = note_names.redact_notes(spark, target, target)
+        assert dicts(copy["encounter"].orderBy("encounter_id")) == expected
+        assert tuples(copy[note_names.REDACTIONS]) == counts
+
+
+def test_a_release_has_no_ids_and_no_small_group(spark, tmp_path, target, monkeypatch):
+    years = (1990, 1990, 1991, 1999, 2000)
+    people = [{"gender": "F", "birthdate": date(year, 1, 1)} for year in years]
+    source = write_export(tmp_path / "source", person=people)
+    placed = release.release_patients(spark, source, target, smallest_group=2)
+    assert tuples(placed, "release_level") == [(0,), (0,), (1,), (1,), (4,)]
+    written = tuples(scan_table(spark, target, release.RELEASE))
+    assert written == [(level, "F", 1990, None, 2) for level in (0, 0, 1, 1)]
+    monkeypatch.setattr(release, "generalize", lambda *_: placed.where("person_id > 1"))
+    with pytest.raises(CheckFailed):
+        release.release_patients(spark, source, target, smallest_group=2)
+    assert Store(spark, target).release == 1
 
 
 def test_two_patients_with_one_uuid_stop_the_job(spark, tmp_path, target):
@@ -276,6 +372,18 @@ def test_the_lite_job_takes_each_database_from_its_own_folder(spark, tmp_path, t
     assert tuples(catalog.entries(copy["master_data"], "company"), "entry_name") == [("Hospital",)]
 
 
+def test_each_database_keeps_its_own_table_of_a_shared_name(spark, tmp_path, target):
+    folders = {name: clinic(tmp_path / name) for name in catalog.DATABASES}
+    for name, folder in folders.items():
+        for table_name in ("failed_events", "note"):
+            spark.range(2).toDF(name).write.parquet(f"{folder}/{table_name}.parquet")
+    options = {"carry": ["note"], "empty": [*deidentify.MESSAGE_TABLES, "lab.note"]}
+    copy = deidentify.deidentify_lite(spark, *folders.values(), target, SECRET, TODAY, **options)
+    for name in folders:
+        assert same_rows(copy[f"{name}.failed_events"], spark.range(0).toDF(name))
+        assert copy[f"{name}.note"].count() == (0 if name == "lab" else 2)
+
+
 def test_the_lite_job_needs_all_three_databases(spark, small, target):
     with pytest.raises(MissingSetting, match="lab"):
         deidentify.deidentify_lite(spark, small, "", small, target, SECRET, TODAY)

@@ -10,6 +10,7 @@ from wardveil.functions.lists import first_where
 from wardveil.functions.measures import distinct_sketch, ratio
 from wardveil.functions.text import empty_to_null, folded
 from wardveil.operators import union_all
+from wardveil.operators.joins import lookup_join
 from wardveil.plans.masking.erp import redact_events
 from wardveil.plans.masking.free_text import card_mentions
 from wardveil.sources.scratch import Scratch
@@ -22,13 +23,34 @@ PERSONAL_COLUMNS = {
     "res_partner": ("partner_ref", "partner_name", "local_name", "city", "zip", "email", "phone"),
 }
 
-# The columns of which a masked copy should keep few real values, or none.
+# What a masked copy should keep few real values of, or none. ``list.part`` is a field of a list's
+# records or, in one of the typed lists, the values of one type.
 SENSITIVE_COLUMNS = {
-    "person": ("birthdate", "death_date"),
-    "person_name": ("given_name", "middle_name", "family_name"),
-    "lab_person": ("first_name", "middle_name", "last_name", "birth_date"),
-    "res_partner": ("partner_ref", "partner_name", "local_name", "birthdate", "email", "phone"),
-    "user_account": ("login_name", "password_hash", "password_plain", "secret_answer"),
+    "person": """
+        birthdate death_date addresses.address1 addresses.address2 addresses.latitude
+        addresses.longitude attributes.primaryRelative attributes.primaryContact
+        attributes.secondaryContact attributes.givenNameLocal attributes.middleNameLocal
+        attributes.familyNameLocal""".split(),
+    "person_name": ["given_name", "middle_name", "family_name"],
+    "patient_identifier": ["identifier"],
+    "lab_person": """
+        first_name middle_name last_name birth_date death_date identities.ST
+        identities.primaryRelative identities.identity_data address_lines.level1
+        address_lines.level2""".split(),
+    "res_partner": """
+        partner_ref partner_name local_name birthdate city zip email website phone image
+        image_medium image_small addresses.address1 addresses.address2
+        addresses.address3""".split(),
+    "user_account": """
+        login_name first_name last_name password_hash password_plain salt secret_question
+        secret_answer""".split(),
+}
+
+# The type and the value of each typed list.
+TYPED_LISTS = {
+    "attributes": ("type_name", "attr_value"),
+    "identities": ("identity_type", "identity_data"),
+    "address_lines": ("level_name", "line_value"),
 }
 
 # Patients are at risk if fewer than this many share what masking leaves of them.
@@ -87,27 +109,43 @@ def profile_columns(
     )
 
 
+def _value_hashes(path: str) -> Column:
+    """Hashes of the values, blanks aside, that a row has under one of ``SENSITIVE_COLUMNS``."""
+    column, _, part = path.partition(".")
+    values = F.col(column)[part] if part else F.array(column)
+    if column in TYPED_LISTS and part not in TYPED_LISTS[column]:
+        kind, value = TYPED_LISTS[column]
+        values = F.filter(column, lambda entry: folded(entry[kind]) == part.lower())[value]
+    filled = F.filter(values, lambda value: F.trim(value.cast("string")) != "")
+    return F.transform(filled, lambda value: F.xxhash64(value))
+
+
 def surviving_values(
     source: Mapping[str, DataFrame],
     copy: Mapping[str, DataFrame],
     columns: Mapping[str, Sequence[str]] = SENSITIVE_COLUMNS,
 ) -> DataFrame:
-    """For each column, how many rows had a value, and how many still have it in the copy."""
-
-    def survivors(table: str, column: str) -> Column:
-        real, masked = F.col(f"real.{column}"), F.col(f"masked.{column}")
-        filled = F.trim(real.cast("string")) != ""
-        return F.struct(
-            F.lit(f"{table}.{column}").alias("checked"),
-            F.count_if(filled).alias("filled_rows"),
-            F.count_if(filled & (real == masked)).alias("unchanged_rows"),
+    """For each column, how many rows had a value, and how many still have one of theirs.
+
+    Only hashes are joined, so photos are never shuffled. Identifiers are issued anew, so they are
+    compared by patient.
+    """
+
+    def survivors(table: str, paths: Sequence[str]) -> DataFrame:
+        key = "patient_id" if table == "patient_identifier" else catalog.ROW_IDS[table]
+        hashes = F.array(*map(_value_hashes, paths))
+        ids = dict.fromkeys([key, catalog.ROW_IDS[table]])
+        real = source[table].select(*ids, hashes.alias("real"))
+        masked = copy[table].select(key, hashes.alias("masked"))
+        counts = (
+            F.struct(
+                F.lit(f"{table}.{path}").alias("checked"),
+                F.expr(f"count_if(size(real[{at}]) > 0) as filled_rows"),
+                F.expr(f"count_if(arrays_overlap(real[{at}], masked[{at}])) as unchanged_rows"),
+            )
+            for at, path in enumerate(paths)
         )
+        joined = lookup_join(real, masked, key, catalog.ROW_IDS[table])
+        return joined.agg(F.array(*counts).alias("columns")).select(F.inline("columns"))
 
-    return union_all(
-        source[table]
-        .alias("real")
-        .join(copy[table].alias("masked"), catalog.ROW_IDS[table], "left")
-        .agg(F.array(*(survivors(table, name) for name in names)).alias("columns"))
-        .select(F.inline("columns"))
-        for table, names in columns.items()
-    )
+    return union_all(survivors(table, paths) for table, paths in columns.items())

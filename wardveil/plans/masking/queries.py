@@ -12,7 +12,7 @@ from wardveil.functions.text import full_name
 from wardveil.operators import masks, names, union_all
 from wardveil.operators.details import unnest
 from wardveil.operators.joins import lookup_join
-from wardveil.operators.numbering import sample_k
+from wardveil.operators.ranking import sample_k
 from wardveil.plans.defaults import PREVIEW_SECRET, TODAY, preview_target
 from wardveil.plans.masking import (
     accounts,
@@ -23,7 +23,9 @@ from wardveil.plans.masking import (
     erp,
     free_text,
     lab,
+    note_names,
     refresh,
+    release,
 )
 from wardveil.sources.csv_files import export_csv, load_typed_csv
 from wardveil.sources.scratch import Scratch
@@ -252,8 +254,7 @@ def redact_event_payloads(spark: SparkSession, source: str) -> DataFrame:
 def scrub_card_numbers(spark: SparkSession, source: str) -> DataFrame:
     """Every clinical note and event payload, with all real card numbers in it replaced."""
     tables = scan_tables(spark, source, ["patient_identifier", "encounter", "event_records"])
-    scratch = Scratch(spark)
-    cards = free_text.cards_by_record(free_text.card_mentions(**tables, scratch=scratch), scratch)
+    cards = free_text.cards_by_record(**tables, scratch=Scratch(spark))
     notes = unnest(free_text.scrub_notes(tables["encounter"], cards), "obs", "pos")
     events = free_text.scrub_payloads(tables["event_records"], cards)
     texts = notes.select(F.lit("note"), "encounter_id", "pos", "obs.value_text").union(
@@ -262,6 +263,19 @@ def scrub_card_numbers(spark: SparkSession, source: str) -> DataFrame:
     return texts.toDF("kind", "record_id", "pos", "text").where(F.col("text").isNotNull())
 
 
+def redact_names_in_notes(spark: SparkSession, source: str) -> DataFrame:
+    """Every clinical note without its patient's and their relative's names, and how many went."""
+    copy = note_names.redact_notes(spark, source, preview_target(spark))
+    key = ["encounter_id", "obs_pos"]
+    notes = unnest(copy["encounter"], "obs", "obs_pos").select(*key, "obs.value_text").dropna()
+    return notes.join(copy[note_names.REDACTIONS], key, "left").fillna(0, "redactions")
+
+
+def generalize_patient_release(spark: SparkSession, source: str) -> DataFrame:
+    """How coarsely each patient is released so that every group holds at least five."""
+    return release.release_patients(spark, source, preview_target(spark))
+
+
 def build_crosswalk(spark: SparkSession, source: str) -> DataFrame:
     """The crosswalk of the clinical tables as they stand."""
     tables = scan_tables(spark, source, crosswalk.SOURCE_TABLES)
