@@ -5,10 +5,12 @@ from functools import partial
 
 import pytest
 
-from tests.support import SECRET, TODAY, same_rows, table, tuples, write_export
+from tests.support import SECRET, TODAY, partitioned_export, same_rows, table, tuples, write_export
 from wardveil import catalog
+from wardveil.errors import MissingSetting
 from wardveil.operators.checks import check_unique, count_rows
-from wardveil.plans.loading import concepts, encounters, links, patients, ranges, staff
+from wardveil.plans.loading import access, concepts, encounters, links, patients, ranges, staff
+from wardveil.plans.masking.accounts import Credentials
 from wardveil.plans.masking.deidentify import deidentify_full
 from wardveil.plans.purging.purge import purge_patient_data
 from wardveil.plans.restoring.snapshots import restore_snapshot, take_snapshot
@@ -87,6 +89,27 @@ def test_a_corrected_line_leaves_the_quarantine_and_the_others_load_once(spark,
     assert store.read("range_quarantine").isEmpty()
 
 
+def test_lines_that_move_in_their_file_are_not_loaded_again(spark, tmp_path):
+    store = store_with(spark, tmp_path, master_data=LAB_SETUP)
+    first = upload(spark, "range", "c1,M,one", "c1,F", "c1,F", "c1,M", "c1,,9")
+    ranges.import_ranges(store, first.union(upload(spark, "range", "c1,F", "c2", file="z.csv")))
+    outcomes = ranges.import_ranges(store, upload(spark, "range", "c1,F", "c1,F", "c1,M", "c1,F"))
+    assert tuples(outcomes, "file_name", "line_no", "limit_id") == [
+        *(("upload.csv", *pair) for pair in [(2, 8), (3, 9), (4, 10), (5, 13), (None, 11)]),
+        *(("z.csv", 2, 12), ("z.csv", 3, None)),
+    ]
+    assert ranges.result_limits(store).count() == 7
+
+
+def test_encounters_load_into_a_partitioned_table(spark, small, tmp_path):
+    source = partitioned_export(spark, small, tmp_path / "source", encounter="encounter_type")
+    store = Store(spark, source)
+    before = store.read("encounter").count()
+    outcomes = encounters.import_encounters(store, store.read("upload_line"), TODAY)
+    added = outcomes.where("status = 'inserted'").count()
+    assert store.read("encounter").where("encounter_type != ''").count() == before + added > before
+
+
 def test_a_merge_replaces_a_range_keeps_its_id_and_can_be_repeated(spark, tmp_path):
     store = store_with(spark, tmp_path, master_data=LAB_SETUP)
     lines = upload(spark, "range", "c1,,,,5,6,7", "c1,,-0.0,,8", "c1,m", "c2")
@@ -168,6 +191,29 @@ def test_staff_records_all_point_to_the_new_person(spark, tmp_path):
     ]
 
 
+def test_new_staff_get_credentials_and_grants_in_one_release(spark, tmp_path):
+    names = [("role", "Desk"), ("role", "Nurse"), ("privilege", "View")]
+    store = store_with(
+        spark,
+        tmp_path,
+        user_account=[{"account_kind": "clinical_user", "login_name": "old", "salt": "own"}],
+        master_data=[{"entity": entity, "entry_name": name} for entity, name in names],
+    )
+    people = upload(spark, "staff", "Ana", "OLD")
+    grants = ("user_role,ana,desk", "user_role,ana,nurse", "user_role,nobody,desk")
+    lines = upload(spark, "link", *grants, "role_privilege,desk,view", "role_privilege,nurse,view")
+    provision = partial(access.provision_staff, store, people, lines, ["DESK", "?"], today=TODAY)
+    with pytest.raises(MissingSetting, match="salt"):
+        provision(Credentials("made-up hash", ""))
+    for release, password_hash in enumerate(["made-up hash", "another"], start=1):
+        assert tuples(provision(Credentials(password_hash, "pinch"))) == [
+            (1, "old", False, None, "own", 0, 0),
+            (2, "Ana", True, "made-up hash", "pinch", 2, 1),
+        ]
+        assert store.release == release and tuples(store.read("user_role")) == [(2, 1), (2, 2)]
+        assert tuples(store.read("link_quarantine"), "status") == [("unknown_left",)]
+
+
 def test_a_pair_is_linked_once_however_it_is_named(spark, tmp_path):
     configuration = [
         {"entity": "location", "row_id": 3, "entry_name": "Theatre", "uuid": "U3"},
@@ -184,7 +230,8 @@ def test_a_pair_is_linked_once_however_it_is_named(spark, tmp_path):
 
 
 def test_restoring_a_database_forgets_its_loads_but_not_those_of_another(spark, tmp_path):
-    store, snapshot = store_with(spark, tmp_path, master_data=LAB_SETUP), f"{tmp_path}/snapshot"
+    store = store_with(spark, tmp_path, master_data=LAB_SETUP).branch(f"{tmp_path}/branch")
+    snapshot = f"{tmp_path}/snapshot"
     take_snapshot(spark, store.tables(catalog.tables_of(["clinical"])), snapshot)
     people = upload(spark, "patient", "N1,,,,,30")
     patients.import_patients(store, people, TODAY)

@@ -57,9 +57,10 @@ def insert_missing_attribute(
         "concept", ("value",), ("concept_uuid",), ("added", "exists", "repeated"), f"concept_{name}"
     )
     master_data = store.read("master_data")
-    judged = judge_concepts(journal.pending(store, uploads), master_data, name, value)
     is_added = F.col("status") == "added"
     with Scratch(store.spark) as scratch, store.draft() as draft:
+        load = journal.begin(draft, uploads, scratch)
+        judged = judge_concepts(load.pending, master_data, name, value)
         last_id = highest_id(catalog.entries(master_data, "concept_attribute"), "row_id")
         judged = allocate_ids(judged, "row_id", POSITION, scratch, last_id, is_added)
         added = judged.where(is_added).select(
@@ -70,5 +71,5 @@ def insert_missing_attribute(
             F.col("value").alias("entry_value"),
             F.col("concept_uuid").alias("uuid"),
         )
-        journal.write(draft, judged, append={"master_data": added})
+        load.write(judged, append={"master_data": added})
     return journal.load_outcomes(store)

@@ -66,15 +66,16 @@ def import_encounters(
     """
     require(default_location=default_location)
     holders = card_holders(store.read("patient_identifier"))
-    judged = judge_encounters(JOURNAL.pending(store, uploads), holders, default_location)
     good = F.col("status") == INSERTED
     with Scratch(store.spark) as scratch, store.draft() as draft:
+        load = JOURNAL.begin(draft, uploads, scratch)
+        judged = judge_encounters(load.pending, holders, default_location)
         last_id = highest_id(store.read("encounter"), "encounter_id")
         judged = allocate_ids(judged, "encounter_id", POSITION, scratch, last_id, good)
         added = judged.where(good).select(*JOURNAL.values, moment(today).alias("date_created"))
         if "master_data" in store:
             added = _with_location_ids(added, store.read("master_data"))
-        JOURNAL.write(draft, judged, append={"encounter": added})
+        load.write(judged, append={"encounter": added})
     return JOURNAL.load_outcomes(store)
 
 

@@ -6,21 +6,28 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardveil.operators.joins import drop_matching, flag_matching
+from wardveil.operators.numbering import number_within
 from wardveil.plans.loading.uploads import POSITION, data_lines
+from wardveil.sources.scratch import Scratch
 from wardveil.sources.store import Draft, Store
 
 INSERTED = "inserted"
 
+# A line is known by these, so it is recognised when lines before it are added or removed.
+_CONTENT = ("file_name", "text_hash")
+_IDENTITY = [*_CONTENT, "occurrence"]
+
 
 @dataclass(frozen=True)
 class Journal:
     """Two tables per kind of file, released together with the records that a load adds.
 
     ``<kind>_accepted`` has the lines with one of the ``accepted`` statuses, with their ``values``.
-    It only grows, and later runs skip its lines. ``<kind>_quarantine`` has the other lines with
-    their text and status. They are judged again whenever they are uploaded again, so a line leaves
-    the quarantine once it, or the data that it depends on, has been corrected. The ``keys`` are
-    recorded for all lines. Loads that read the same kind of file keep apart by a table ``prefix``.
+    Later runs skip them. ``<kind>_quarantine`` has the other lines with their text and status. They
+    are judged again whenever their file is uploaded again, so a line leaves the quarantine once it,
+    or the data that it depends on, has been corrected. The ``keys`` are recorded for all lines.
+    Loads that read the same kind of file keep apart by a table ``prefix``.
     """
 
     kind: str
@@ -37,33 +44,66 @@ class Journal:
     def quarantine_table(self) -> str:
         return f"{self.prefix or self.kind}_quarantine"
 
-    def pending(self, store: Store, uploads: DataFrame) -> DataFrame:
-        """The lines of this kind that no earlier run accepted at that place with that text."""
+    def begin(self, draft: Draft, uploads: DataFrame, scratch: Scratch) -> "Load":
+        """Compare whole uploaded files with what earlier runs accepted from files of those names.
+
+        An accepted line that has moved gets its new number, and one that is gone gets none.
+        """
         lines = data_lines(uploads, self.kind).withColumn("text_hash", F.xxhash64("line_text"))
-        if self.accepted_table not in store:
-            return lines
-        return lines.join(store.read(self.accepted_table), [*POSITION, "text_hash"], "left_anti")
+        if self.accepted_table not in draft.store:
+            return Load(self, draft, lines)
+        files = uploads.where(F.col("file_kind") == self.kind).select("file_name")
+        files = scratch.keep(files.distinct())
+        quarantine = draft.store.read(self.quarantine_table)
+        stored = draft.store.read(self.accepted_table)
+        accepted = flag_matching(stored, "file_name", files, "is_uploaded", "text_hash")
+        lines, earlier = (
+            number_within(rows, "occurrence", _CONTENT, [F.asc_nulls_last("line_no")], scratch)
+            for rows in (lines, accepted.where("is_uploaded"))
+        )
+        places = lines.select(*_IDENTITY, F.col("line_no").alias("now"))
+        placed = earlier.join(places, _IDENTITY, "left")
+        renumbered = None
+        if not placed.where("line_no is distinct from now").isEmpty():
+            renumbered = placed.withColumn("line_no", F.col("now")).select(*stored.columns)
+            renumbered = renumbered.union(accepted.where("not is_uploaded").drop("is_uploaded"))
+        pending = lines.join(earlier, _IDENTITY, "left_anti").drop("occurrence")
+        undisturbed = drop_matching(quarantine, "file_name", files, "line_no")
+        return Load(self, draft, pending, undisturbed, renumbered)
+
+    def load_outcomes(self, store: Store) -> DataFrame:
+        """The status of every line so far. The values are null for lines in quarantine."""
+        accepted = store.read(self.accepted_table).drop("text_hash")
+        rejected = store.read(self.quarantine_table).drop("line_text")
+        return accepted.unionByName(rejected, allowMissingColumns=True)
+
+
+@dataclass(frozen=True)
+class Load:
+    """One run of a load: the ``pending`` lines to judge, and the way to record their outcomes."""
+
+    journal: Journal
+    draft: Draft
+    pending: DataFrame
+    other_quarantine: DataFrame | None = None
+    renumbered: DataFrame | None = None
 
     def write(
         self,
-        draft: Draft,
         judged: DataFrame,
         append: Mapping[str, DataFrame],
         replace: Mapping[str, DataFrame] | None = None,
     ) -> None:
         """Write the outcomes of judged lines along with the tables that they change."""
-        is_accepted = F.col("status").isin(*self.accepted)
-        outcome = (*POSITION, *self.keys, "status")
+        journal, append, replace = self.journal, dict(append), dict(replace or {})
+        is_accepted = F.col("status").isin(*journal.accepted)
+        outcome = (*POSITION, *journal.keys, "status")
         rejected = judged.where(~is_accepted).select(*outcome, "line_text")
-        if self.quarantine_table in draft.store:
-            earlier = draft.store.read(self.quarantine_table)
-            rejected = earlier.join(judged, list(POSITION), "left_anti").unionByName(rejected)
-        accepted = judged.where(is_accepted).select(*outcome, *self.values, "text_hash")
-        appended = {**append, self.accepted_table: accepted}
-        draft.write({**appended, **(replace or {}), self.quarantine_table: rejected}, appended)
-
-    def load_outcomes(self, store: Store) -> DataFrame:
-        """The status of every line so far. The values are null for lines in quarantine."""
-        accepted = store.read(self.accepted_table).drop("text_hash")
-        rejected = store.read(self.quarantine_table).drop("line_text")
-        return accepted.unionByName(rejected, allowMissingColumns=True)
+        if self.other_quarantine is not None:
+            rejected = self.other_quarantine.unionByName(rejected)
+        accepted = judged.where(is_accepted).select(*outcome, *journal.values, "text_hash")
+        if self.renumbered is None:
+            append[journal.accepted_table] = accepted
+        else:
+            replace[journal.accepted_table] = self.renumbered.unionByName(accepted)
+        self.draft.write({**append, **replace, journal.quarantine_table: rejected}, append)

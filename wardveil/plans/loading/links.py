@@ -1,6 +1,6 @@
 """Granting roles and privileges and tagging locations, from files that give names, not ids."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from wardveil.operators.masks import set_where
 from wardveil.plans.loading.journal import Journal
 from wardveil.plans.loading.uploads import POSITION, parse_lines
 from wardveil.sources.scratch import Scratch
-from wardveil.sources.store import Store
+from wardveil.sources.store import Draft, Store
 
 
 class Bridge(NamedTuple):
@@ -70,7 +70,7 @@ def link_by_natural_key(
     return resolved
 
 
-def judge_links(resolved: DataFrame, bridges: Mapping[str, DataFrame]) -> DataFrame:
+def judge_links(resolved: DataFrame, bridges: Iterable[tuple[str, DataFrame]]) -> DataFrame:
     """Add each line's ``status``. A pair that a bridge table has already is a duplicate."""
     problems = {
         "malformed": F.col("malformed") | ~F.col("link_kind").isin(*BRIDGES),
@@ -78,8 +78,7 @@ def judge_links(resolved: DataFrame, bridges: Mapping[str, DataFrame]) -> DataFr
         "unknown_right": F.col("right_id").isNull(),
     }
     stored = [
-        rows.select(F.lit(kind), *BRIDGES[kind].columns).toDF(*_PAIR)
-        for kind, rows in bridges.items()
+        rows.select(F.lit(kind), *BRIDGES[kind].columns).toDF(*_PAIR) for kind, rows in bridges
     ]
     taken = union_all(stored) if stored else None
     lines = flag_first(resolved, _PAIR, POSITION, "is_new", ~any_of(problems.values()), taken)
@@ -95,23 +94,32 @@ def set_prefix_lengths(master_data: DataFrame, lengths: Mapping[str, int]) -> Da
     return master_data
 
 
+def add_links(
+    draft: Draft,
+    uploads: DataFrame,
+    scratch: Scratch,
+    granted: Mapping[str, DataFrame] | None = None,
+) -> None:
+    """Add the uploaded links to a draft, along with new pairs that are ``granted`` by kind."""
+    load, granted = JOURNAL.begin(draft, uploads, scratch), granted or {}
+    resolved = link_by_natural_key(load.pending, *map(draft.read, ("user_account", "master_data")))
+    stored = draft.store.tables(kind for kind in BRIDGES if kind in draft.store)
+    judged = scratch.keep(judge_links(scratch.keep(resolved), [*stored.items(), *granted.items()]))
+    linked = judged.where(F.col("status") == "linked").select(*_PAIR)
+    pairs = {
+        kind: linked.where(F.col("link_kind") == kind).drop("link_kind").toDF(*bridge.columns)
+        for kind, bridge in BRIDGES.items()
+    }
+    load.write(judged, pairs | {kind: pairs[kind].unionByName(granted[kind]) for kind in granted})
+
+
 def link_setup_rows(
     store: Store, uploads: DataFrame, prefix_lengths: Mapping[str, int] | None = None
 ) -> DataFrame:
     """Append the uploaded links to the bridge tables, and return the outcome of each line."""
-    master_data = store.read("master_data")
-    lines = JOURNAL.pending(store, uploads)
-    resolved = link_by_natural_key(lines, store.read("user_account"), master_data)
-    bridges = store.tables(kind for kind in BRIDGES if kind in store)
     with Scratch(store.spark) as scratch, store.draft() as draft:
-        judged = scratch.keep(judge_links(scratch.keep(resolved), bridges))
-        linked = judged.where(F.col("status") == "linked").select(*_PAIR)
-        pairs = {
-            kind: linked.where(F.col("link_kind") == kind).drop("link_kind").toDF(*bridge.columns)
-            for kind, bridge in BRIDGES.items()
-        }
-        settings = {}
+        add_links(draft, uploads, scratch)
         if prefix_lengths:
-            settings["master_data"] = set_prefix_lengths(master_data, prefix_lengths)
-        JOURNAL.write(draft, judged, append=pairs, replace=settings)
+            settings = set_prefix_lengths(store.read("master_data"), prefix_lengths)
+            draft.write({"master_data": settings})
     return JOURNAL.load_outcomes(store)

@@ -28,14 +28,14 @@ JOURNAL = Journal(
 
 
 def judge_patients(lines: DataFrame, patient_identifier: DataFrame, today: date) -> DataFrame:
-    """Each line with its values and its ``status``. The birthdate is estimated from the age."""
+    """Each parsed line with its values and ``status``. The birthdate is estimated from the age."""
     has_age = F.col("age").rlike(r"\A[0-9]{1,3}\z")
     problems = {
         "malformed": F.col("malformed"),
         "blank_key": F.col("identifier") == "",
         "bad_value": ~has_age,
     }
-    lines = parse_lines(lines, "patient").withColumn("card", folded("identifier"))
+    lines = lines.withColumn("card", folded("identifier"))
     issued = patient_identifier.select(folded("identifier"))
     lines = flag_first(lines, "card", POSITION, "is_new", ~any_of(problems.values()), issued)
     years = F.when(has_age, F.col("age").try_cast("int"))
@@ -89,10 +89,11 @@ def import_patients(store: Store, uploads: DataFrame, today: date) -> DataFrame:
     if "master_data" in store:
         primary = primary_identifier_type(store.read("master_data"))
         identifier_type = F.coalesce(primary, identifier_type)
-    lines = JOURNAL.pending(store, uploads)
-    judged = judge_patients(lines, store.read("patient_identifier"), today)
     good = F.col("status") == INSERTED
     with Scratch(store.spark) as scratch, store.draft() as draft:
+        load = JOURNAL.begin(draft, uploads, scratch)
+        lines = scratch.keep(parse_lines(load.pending, "patient"))
+        judged = judge_patients(lines, store.read("patient_identifier"), today)
         judged = people.with_next_ids(
             allocate_ids(judged, "number", POSITION, scratch, where=good),
             "number",
@@ -101,5 +102,5 @@ def import_patients(store: Store, uploads: DataFrame, today: date) -> DataFrame:
             person_name="person_name_id",
             patient_identifier="patient_identifier_id",
         )
-        JOURNAL.write(draft, judged, split_person_rows(judged.where(good), identifier_type, today))
+        load.write(judged, split_person_rows(judged.where(good), identifier_type, today))
     return JOURNAL.load_outcomes(store)

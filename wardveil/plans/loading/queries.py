@@ -6,7 +6,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardveil.plans.defaults import TODAY, preview_target
-from wardveil.plans.loading import concepts, encounters, links, patients, ranges, staff, uploads
+from wardveil.plans.loading import (
+    access,
+    concepts,
+    encounters,
+    links,
+    patients,
+    ranges,
+    staff,
+    uploads,
+)
+from wardveil.plans.masking.accounts import Credentials
 from wardveil.sources.store import Store, scan_table
 
 # What a small clinic starts with.
@@ -16,6 +26,10 @@ STARTER_ENTITIES = {
     "role": ("Doctor", "Nurse", "Registration clerk"),
 }
 STARTER_PREFIX_LENGTHS = {"KVR": 9}
+STARTER_ROLES = ("Desk staff",)
+
+# Placeholders for a trial run. They match no password.
+TRIAL_CREDENTIALS = Credentials("seed-hash", "seed-salt")
 
 
 def _trial(spark: SparkSession, source: str) -> tuple[Store, DataFrame]:
@@ -75,3 +89,11 @@ def link_setup_rows(
 ) -> DataFrame:
     """Grant the uploaded roles, privileges and tags, and show each line's outcome and ids."""
     return links.link_setup_rows(*_trial(spark, source), prefix_lengths)
+
+
+def provision_staff_access(
+    spark: SparkSession, source: str, today: date = TODAY, roles: Sequence[str] = STARTER_ROLES
+) -> DataFrame:
+    """Create the uploaded staff and grants in one run, and show each account's access."""
+    store, lines = _trial(spark, source)
+    return access.provision_staff(store, lines, lines, roles, TRIAL_CREDENTIALS, today)

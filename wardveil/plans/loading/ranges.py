@@ -94,15 +94,16 @@ def judge_ranges(lines: DataFrame, master_data: DataFrame, defaults: Defaults =
 def import_ranges(store: Store, uploads: DataFrame, defaults: Defaults = None) -> DataFrame:
     """Append every good range line to the result limits, and return the outcome of each line."""
     existing = result_limits(store)
-    judged = judge_ranges(JOURNAL.pending(store, uploads), store.read("master_data"), defaults)
     good = F.col("status") == INSERTED
     with Scratch(store.spark) as scratch, store.draft() as draft:
+        load = JOURNAL.begin(draft, uploads, scratch)
+        judged = judge_ranges(load.pending, store.read("master_data"), defaults)
         last_id = highest_id(existing, "limit_id")
         judged = allocate_ids(judged, "limit_id", POSITION, scratch, last_id, good)
         added = judged.where(good).select(*LIMIT_COLUMNS)
         if LIMITS_TABLE not in store:
             added = existing.unionByName(added)
-        JOURNAL.write(draft, judged, append={LIMITS_TABLE: added})
+        load.write(judged, append={LIMITS_TABLE: added})
     return JOURNAL.load_outcomes(store)
 
 

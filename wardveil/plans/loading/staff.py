@@ -1,6 +1,7 @@
 """Setting up a fresh database: staff with their accounts, visit types, locations and roles."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -16,8 +17,9 @@ from wardveil.operators.numbering import allocate_ids
 from wardveil.plans.loading import people
 from wardveil.plans.loading.journal import INSERTED, Journal
 from wardveil.plans.loading.uploads import POSITION, parse_lines
+from wardveil.plans.masking.accounts import Credentials
 from wardveil.sources.scratch import Scratch
-from wardveil.sources.store import Store
+from wardveil.sources.store import Draft, Store
 
 _IDS = ("person_id", "person_name_id", "account_id")
 _DETAILS = ("given_name", "family_name", "gender")
@@ -41,8 +43,9 @@ def judge_staff(lines: DataFrame, user_account: DataFrame) -> DataFrame:
     )
 
 
-def staff_records(staff: DataFrame) -> Tables:
-    """The person, name, provider and account of numbered lines. Accounts have no password yet."""
+def staff_records(staff: DataFrame, credentials: Credentials | None) -> Tables:
+    """The person, name, provider and account of numbered lines."""
+    secrets = asdict(credentials) if credentials else {}
     columns = {
         ("person", "person_id"): (
             "gender",
@@ -62,6 +65,7 @@ def staff_records(staff: DataFrame) -> Tables:
             F.lit("clinical_user").alias("account_kind"),
             "login_name",
             "person_id",
+            *(F.lit(value).alias(name) for name, value in secrets.items()),
         ),
     }
     return {
@@ -92,26 +96,40 @@ def new_entities(master_data: DataFrame, wanted: Mapping[str, Sequence[str]]) ->
     )
 
 
+def add_staff(
+    draft: Draft, uploads: DataFrame, today: date, credentials: Credentials | None, scratch: Scratch
+) -> DataFrame:
+    """Add the uploaded staff to a draft, and return their new accounts."""
+    load, good = JOURNAL.begin(draft, uploads, scratch), F.col("status") == INSERTED
+    judged = judge_staff(load.pending, draft.store.read("user_account"))
+    judged = people.with_next_ids(
+        allocate_ids(judged, "number", POSITION, scratch, where=good),
+        "number",
+        draft.store,
+        person="person_id",
+        person_name="person_name_id",
+        provider="provider_id",
+        user_account="account_id",
+    ).withColumns({"uuid": people.new_uuid("person_id"), **people.audit_columns(today)})
+    records = staff_records(judged.where(good), credentials)
+    load.write(judged, records)
+    return records["user_account"]
+
+
 def seed_database(
-    store: Store, uploads: DataFrame, today: date, entities: Mapping[str, Sequence[str]]
+    store: Store,
+    uploads: DataFrame,
+    today: date,
+    entities: Mapping[str, Sequence[str]],
+    credentials: Credentials | None = None,
 ) -> DataFrame:
     """Append the uploaded staff and the given ``entities``, and return the outcome of each line.
 
     ``entities`` lists names by entity, as in ``{"role": ["Nurse"], "visit_type": ["OPD"]}``.
+    Without ``credentials``, the new accounts cannot log in.
     """
-    judged = judge_staff(JOURNAL.pending(store, uploads), store.read("user_account"))
-    good = F.col("status") == INSERTED
     with Scratch(store.spark) as scratch, store.draft() as draft:
-        judged = people.with_next_ids(
-            allocate_ids(judged, "number", POSITION, scratch, where=good),
-            "number",
-            store,
-            person="person_id",
-            person_name="person_name_id",
-            provider="provider_id",
-            user_account="account_id",
-        ).withColumns({"uuid": people.new_uuid("person_id"), **people.audit_columns(today)})
-        records = staff_records(judged.where(good))
-        records["master_data"] = new_entities(store.read("master_data"), entities)
-        JOURNAL.write(draft, judged, records)
+        add_staff(draft, uploads, today, credentials, scratch)
+        added = {"master_data": new_entities(store.read("master_data"), entities)}
+        draft.write(added, append=added)
     return JOURNAL.load_outcomes(store)
