@@ -9,7 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import NOON, SECRET, TODAY, read_rows, same_rows, table, tuples
+from wardveil import cli
 from wardveil.functions.draws import Draws
+from wardveil.plans.loading import encounters
 from wardveil.plans.masking.clinical import mask_people
 from wardveil.sources.store import Store
 from wardveil.streaming import forwarding, loading, totals
@@ -143,3 +145,37 @@ def test_a_stream_with_an_interval_takes_files_as_they_come(spark, tmp_path, tar
     activity = Store(spark, target).read(totals.EVENT_ACTIVITY)
     assert query.lastProgress is not None
     assert tuples(activity, "event_count", "redeliveries") == [(1, 1)]
+
+
+def test_a_running_stream_survives_compactions_between_and_during_batches(
+    spark, tmp_path, target, monkeypatch
+):
+    def compact():
+        assert cli.main(["compact", "--store", target, "--tables", loading.ARRIVED]) == 0
+
+    def judge_while_overtaken(*arguments):
+        monkeypatch.undo()
+        with Store(spark, target).draft() as draft:
+            draft.write(draft.store.tables())
+        return encounters.judge_encounters(*arguments)
+
+    def overtake():
+        monkeypatch.setattr(encounters, "judge_encounters", judge_while_overtaken)
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    cards = table(spark, "patient_identifier", [{"patient_id": 7, "identifier": "A1"}])
+    feed = read_feed(spark, str(inbox), "upload_line")
+    query = loading.load_encounters(feed, cards, target, interval="1 second")
+    try:
+        # The line is made up for the test.
+        line = {"line_no": 2, "file_kind": "encounter", "line_text": "a1,2022-01-01 10:00:00,Visit"}
+        for name, afterwards in zip("abc", (compact, overtake, compact)):
+            delivery = table(spark, "upload_line", [line | {"file_name": name}])
+            delivery.coalesce(1).write.mode("append").parquet(str(inbox))
+            query.processAllAvailable()
+            afterwards()
+    finally:
+        query.stop()
+    arrived = Store(spark, target).read(loading.ARRIVED)
+    assert tuples(arrived, "file_name") == [("a",), ("b",), ("c",)]

@@ -31,13 +31,14 @@ def load_encounters(
     good = F.col("status") == INSERTED
 
     def load(lines: DataFrame, draft: Draft) -> None:
-        judged = encounters.judge_encounters(lines, holders, default_location)
-        outcome = (*POSITION, "status")
-        tables = {
-            ARRIVED: judged.where(good).select(*outcome, "patient_id", *encounters.DETAILS),
-            QUARANTINE: judged.where(~good).select(*outcome, "line_text"),
-        }
-        draft.write(tables, append=tables)
+        with Scratch(uploads.sparkSession) as scratch:
+            judged = scratch.keep(encounters.judge_encounters(lines, holders, default_location))
+            outcome = (*POSITION, "status")
+            tables = {
+                ARRIVED: judged.where(good).select(*outcome, "patient_id", *encounters.DETAILS),
+                QUARANTINE: judged.where(~good).select(*outcome, "line_text"),
+            }
+            draft.write(tables, append=tables)
 
     return release_batches(data_lines(uploads, "encounter"), target, load, interval)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardveil import catalog
-from wardveil.errors import CheckFailed, require
+from wardveil.errors import CheckFailed, ConcurrentRelease, require
 from wardveil.operators.joins import upsert
 from wardveil.sources.store import Draft, Store
 
@@ -45,20 +45,25 @@ def release_batches(
     """Turn each batch of new or changed rows into one release of the target store.
 
     The release records the batch's number, so a batch that is replayed after a stop is not applied
-    again. It is still computed, since the stream's state must advance.
+    again. It is still computed, since the stream's state must advance. Other jobs, such as a
+    compaction, may publish to the target meanwhile: a batch that they overtake is written again.
     """
     store = Store(stream.sparkSession, target)
 
     def release(batch: DataFrame, number: int) -> None:
+        store.refresh()
         released = store.notes.get("batch", -1)
         if number < released:
             raise CheckFailed(f"{target} has lost its progress: it is ahead of batch {number}")
         if number == released:
             batch.write.format("noop").mode("append").save()
             return
-        with store.draft() as draft:
-            write(batch, draft)
-            draft.notes["batch"] = number
+        try:
+            with store.draft() as draft:
+                write(batch, draft)
+                draft.notes["batch"] = number
+        except ConcurrentRelease:
+            release(batch, number)
 
     return _writer(stream, target, interval).outputMode("update").foreachBatch(release).start()
 
