@@ -67,6 +67,29 @@ def test_matching_works_without_any_known_link_and_does_not_guess(spark, tmp_pat
     assert found == [(1, 1), (2, None), (3, None)]
 
 
+def test_shared_keys_and_later_addresses_still_lead_to_the_person(spark, tmp_path):
+    # All people are made up for the test.
+    born, relatives = date(1990, 3, 4), ("Zed", "Mirela", "Yara")
+    names = [(given, "Okonta") for given in relatives] + [("Ina", "Belu")] * 3
+    homes = [[{"address2": "Old Town"}, {"address2": town}] for town in ("Ash", "Birch", "Cedar")]
+    in_birch = {"address_lines": [{"level_name": "level2", "line_value": "Birch"}]}
+    source = write_export(
+        tmp_path,
+        person=[{"birthdate": born}] * 3 + [{"addresses": addresses} for addresses in homes],
+        person_name=[
+            {"person_id": own, "given_name": given, "family_name": family}
+            for own, (given, family) in enumerate(names, start=1)
+        ],
+        lab_person=[
+            {"lab_patient_id": 1, "first_name": "Mirelo", "last_name": "Okonta"}
+            | {"birth_date": born},
+            {"lab_patient_id": 2, "first_name": "Ina", "last_name": "Belu"} | in_birch,
+        ],
+    )
+    found = tuples(queries.match_lab_patients(spark, source), "lab_person_id", "person_id")
+    assert found == [(1, 2), (2, 5)]
+
+
 def test_proposals_repeat_and_ignore_held_out_links(spark, medium, tmp_path):
     hidden = [
         row | {"uuid": None, "identities": None} if row["lab_person_id"] % 5 == 0 else row

@@ -1,17 +1,18 @@
 """Finding the clinical person behind a lab patient, from names, gender, birthdate and address.
 
 Candidates come from *match keys*: combinations of fields, from strict to loose, so that whichever
-field is mistyped or missing, some key does without it. A key value proposes a person if that
-person is the only one to have it. Values that several people share say nothing about which of
-them is meant, and are left to the stricter keys. Each lab patient thus has at most one candidate
-per key, however common their name, and no pairs within a group are ever formed.
+field is mistyped or missing, some key does without it. A key value that one person holds proposes
+that person. One that several share is split by the spellings of their names, each also with any one
+letter deleted, so a typo still finds its owner in the block. Of people whom even that does not tell
+apart, the first and the last are proposed, and they cancel out unless other fields favour one. No
+pairs within a block are ever formed, however common a name is.
 
 Each candidate is then compared field by field, and a logistic model weighs the agreements. It is
 trained on the lab patients whose link is known.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -21,7 +22,8 @@ from wardveil.catalog import NAME_COLUMNS
 from wardveil.functions import ColumnOrName
 from wardveil.functions.conditions import first_match
 from wardveil.functions.text import empty_to_null, folded, initial
-from wardveil.operators.joins import attach, lookup_join
+from wardveil.operators import union_all
+from wardveil.operators.joins import attach, keep_matching, lookup_join
 from wardveil.sources.scratch import Scratch
 
 # ``names`` is given and family name in either order, ``letters`` the same with only the set of each
@@ -67,6 +69,7 @@ PRIOR_STRENGTH = 0.5
 _TYPO_EDITS = 2
 _NEWTON_STEPS = 50
 _PROFILE = ("person_id", "name_id")
+_PLACES = ("town", "district")
 
 
 def _letters(text: ColumnOrName) -> Column:
@@ -116,7 +119,9 @@ def lab_profiles(lab_person: DataFrame) -> DataFrame:
 def _with_match_keys(profiles: DataFrame, *kept: str) -> DataFrame:
     """One row per profile and match key whose fields are all filled, with the key's hash.
 
-    Each field is hashed once. A key is the XOR of its fields' hashes, and so null if one is.
+    Each field is hashed once. A key is the XOR of its fields' hashes, and so null if one is. A
+    key with a place is made for each of the profile's places. ``splits`` marks the keys that leave
+    a name's spelling open.
     """
 
     def hashed(field: str, value: Column) -> Column:
@@ -134,35 +139,64 @@ def _with_match_keys(profiles: DataFrame, *kept: str) -> DataFrame:
         "letters": unordered(letter_set("given"), letter_set("family")),
         "birth_year": F.year("birthdate"),
         "birthday": 100 * F.month("birthdate") + F.day("birthdate"),
-        "town": F.get("towns", 0),
-        "district": F.get("districts", 0),
         **{field: F.col(field) for field in ("middle", "gender", "birthdate")},
     }
     hashes = {field: hashed(field, value) for field, value in values.items()}
     hashes |= {name: hashed("name", F.col(name)) for name in ("given", "family")}
-    keys = [
-        reduce(
-            lambda left, right: left.bitwiseXOR(right),
-            (F.col(name if field == "name" else field) for field in key),
+    hashed_profiles = profiles.withColumns({"spelled": F.array("given", "family"), **hashes})
+
+    def places_of(key: Sequence[str]) -> list[str]:
+        return [place for place in _PLACES if place in key]
+
+    def keyed(places: Sequence[str], keys: Iterable[Sequence[str]]) -> DataFrame:
+        rows = hashed_profiles
+        for place in places:
+            rows = rows.withColumn(place, F.explode(f"{place}s"))
+            rows = rows.withColumn(place, hashed(place, F.col(place)))
+        entries = (
+            F.struct(
+                F.expr(" ^ ".join(name if part == "name" else part for part in key)).alias("key"),
+                F.lit("names" not in key).alias("splits"),
+            )
+            for key in keys
+            for name in (("given", "family") if "name" in key else (None,))
         )
-        for key in MATCH_KEYS
-        for name in (("given", "family") if "name" in key else (None,))
-    ]
-    keyed = profiles.withColumns(hashes).select(*kept, F.explode(F.array(*keys)).alias("key"))
-    return keyed.where(F.col("key").isNotNull())
+        return rows.select(*kept, "spelled", F.inline(F.array(*entries)))
+
+    by_places = groupby(sorted(MATCH_KEYS, key=places_of), places_of)
+    return union_all(keyed(*group) for group in by_places).where(F.col("key").isNotNull())
+
+
+def _by_spelling(keyed: DataFrame) -> DataFrame:
+    """Split each key by both names, each as it is and with any one letter deleted."""
+
+    def spellings(name: Column) -> Column:
+        def without(at: Column) -> Column:
+            return F.xxhash64("key", F.overlay(name, F.lit(""), at, 1))
+
+        return F.transform(F.sequence(F.lit(1), F.length(name) + 1), without)
+
+    keys = F.flatten(F.transform(F.array_compact("spelled"), spellings))
+    return keyed.withColumn("key", F.explode(F.array_distinct(keys))).drop("spelled")
+
+
+def _answered(asking: DataFrame, holding: DataFrame, scratch: Scratch) -> DataFrame:
+    """The lab keys that someone holds, with the ``first`` and ``last`` profile that does."""
+    profile = F.struct(*_PROFILE)
+    ends = F.min(profile).alias("first"), F.max(profile).alias("last")
+    holders = holding.groupBy("key").agg(*ends)
+    return scratch.keep(lookup_join(asking, holders, "key", "lab_person_id", "inner"))
 
 
 def candidates(lab: DataFrame, clinical: DataFrame, scratch: Scratch) -> DataFrame:
-    """The clinical profiles that each lab profile's keys single out."""
-    holders = (
-        _with_match_keys(clinical, *_PROFILE)
-        .groupBy("key")
-        .agg(*(F.min(name).alias(name) for name in _PROFILE), F.max("person_id").alias("last"))
-        .where(F.col("person_id") == F.col("last"))
-    )
-    asking = scratch.keep(_with_match_keys(lab, "lab_person_id"))
-    found = lookup_join(asking, holders, "key", "lab_person_id", "inner")
-    return scratch.keep(found.select("lab_person_id", *_PROFILE).distinct())
+    """The clinical profiles that each lab profile's keys point to."""
+    holding = _with_match_keys(clinical, *_PROFILE)
+    found = _answered(_with_match_keys(lab, "lab_person_id"), holding, scratch)
+    undecided = found.where("splits and first.person_id != last.person_id").drop("first", "last")
+    sharing = keep_matching(holding.where("splits"), "key", undecided.select("key"), _PROFILE)
+    refined = _answered(_by_spelling(undecided), _by_spelling(sharing), scratch)
+    ends = F.inline(F.array("first", "last"))
+    return scratch.keep(found.unionByName(refined, True).select("lab_person_id", ends).distinct())
 
 
 def _level(*from_best: Column) -> Column:
@@ -273,7 +307,7 @@ def propose_people(
 
     ``known`` has the ``lab_person_id`` and ``person_id`` of the links to learn from.
     """
-    lab = lab_profiles(tables["lab_person"])
+    lab = scratch.keep(lab_profiles(tables["lab_person"]))
     clinical = scratch.keep(clinical_profiles(tables["person"], tables["person_name"]))
     compared = scratch.keep(compare(candidates(lab, clinical, scratch), lab, clinical))
     return best_proposals(compared, train(compared, known))
