@@ -4,8 +4,12 @@ import re
 
 import pytest
 
-from tests.support import NO_BROADCAST, final_plan, settings
+from tests.support import NO_BROADCAST, SECRET, TODAY, final_plan, partitioned_export, settings
+from wardveil import cli
 from wardveil.plans import named_queries
+from wardveil.plans.masking.deidentify import deidentify_full
+from wardveil.plans.purging.erase import erase_voided_patients
+from wardveil.plans.purging.purge import purge_patient_data
 
 QUERIES = named_queries()
 
@@ -45,12 +49,13 @@ def test_a_mask_needs_no_shuffle_and_no_python(spark, small, name):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_a_report_scans_its_table_once_and_ranks_before_the_shuffle(spark, medium, name):
+def test_a_report_filters_in_the_scan_and_ranks_before_the_shuffle(spark, medium, name):
     table, pushed = REPORTS[name]
     with settings(spark, NO_BROADCAST | FULL_TEXT):
         plan = final_plan(QUERIES[name](spark, medium))
-    (scan,) = re.findall(rf"FileScan .*{table}\.parquet.*", plan)
-    assert pushed in scan
+    scans = re.findall(rf"FileScan .*{table}\.parquet.*", plan)
+    # Leaders return to their table to count the orders of the winners only.
+    assert len(scans) == 1 + name.endswith("_leaders") and all(pushed in scan for scan in scans)
     assert not re.search("Cartesian|NestedLoop|Python", plan)
     if "row_number" in plan:
         assert re.search("WindowGroupLimit .* Partial|TakeOrdered", plan)
@@ -59,3 +64,23 @@ def test_a_report_scans_its_table_once_and_ranks_before_the_shuffle(spark, mediu
 def test_cleared_photos_are_not_read(spark, small):
     with settings(spark, FULL_TEXT):
         assert "image_small" not in final_plan(QUERIES["mask_partner_details"](spark, small))
+
+
+def test_reports_still_skip_partitions_after_each_job(spark, small, tmp_path):
+    source = partitioned_export(spark, small, tmp_path / "source", erp_line="fact")
+    masked, saved, restored, erased, purged = (str(tmp_path / name) for name in "abcde")
+    deidentify_full(spark, source, masked, SECRET, TODAY)
+    cli.main(["snapshot", "--source", masked, "--snapshot", saved])
+    cli.main(["restore", "--snapshot", saved, "--target", restored])
+    erase_voided_patients(spark, source, erased)
+    purge_patient_data(spark, restored, purged)
+    for copy in (masked, restored, erased, purged):
+        with settings(spark, FULL_TEXT | {"spark.sql.adaptive.enabled": "false"}):
+            plan = final_plan(QUERIES["approx_sales_reach"](spark, copy))
+        assert re.search(r"PartitionFilters: \[[^\]]*fact", plan)
+
+
+def test_the_preview_of_a_purge_shuffles_no_table_that_is_emptied_or_filtered(spark, small):
+    with settings(spark, FULL_TEXT):
+        plan = final_plan(QUERIES["preview_purge"](spark, small))
+    assert not re.search(r"hashpartitioning\((encounter|doc|line|patient_identifier)_id", plan)

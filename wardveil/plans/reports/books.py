@@ -30,6 +30,11 @@ DIMENSIONS = {
 
 QUOTATION_STATES = ("draft", "sent")
 
+# Further header fields of sales, and the lines of transfers. Not every export has these tables.
+SALE_HEADER = "erp_sale_header"
+SALE_HEADER_DIMENSIONS = ("team", "source", "medium")
+TRANSFER_LINE = "erp_transfer_line"
+
 Filters = Mapping[str, Collection[int]]
 
 
@@ -58,20 +63,32 @@ class Books:
     """``table`` opens a table by name. ``filters`` gives the chosen ids of some dimensions.
 
     A row must pass all filters, and passes one by having any of its ids. An empty filter is unset.
+    ``names`` lists the tables that there are.
     """
 
     table: Callable[[str], DataFrame]
     period: Period
     filters: Filters = field(default_factory=dict)
+    names: Collection[str] = catalog.ALL_TABLES
 
-    def _chosen(self, only: Collection[str] = DIMENSIONS) -> list[tuple[str, list[int]]]:
+    def chosen(self, only: Collection[str] = DIMENSIONS) -> list[tuple[str, list[int]]]:
+        """The filters that are set."""
         return [(name, list(ids)) for name, ids in self.filters.items() if ids and name in only]
 
     def lines(self, fact: str, only: Collection[str] = DIMENSIONS) -> DataFrame:
         """The filtered lines of one fact, of any date. ``only`` limits which filters apply."""
-        tests = (F.col(DIMENSIONS[name]).isin(ids) for name, ids in self._chosen(only))
+        tests = (F.col(DIMENSIONS[name]).isin(ids) for name, ids in self.chosen(only))
         return facts(self.table("erp_line"), fact).where(all_of(tests))
 
+    def lines_by_relation(self, fact: str) -> DataFrame:
+        """Like ``lines``, but by the partner's current country and the product's category."""
+        related = ("country", "category")
+        lines = self.lines(fact, only=DIMENSIONS.keys() - set(related))
+        for name, ids in self.chosen(related):
+            (*_, last_hop), column = self.path_to(name)
+            lines = filter_by_relation(lines, "line_id", [last_hop], F.col(column).isin(ids))
+        return lines
+
     def period_lines(self, fact: str) -> DataFrame:
         """The filtered lines of one fact within the period."""
         return filter_period(self.lines(fact), "line_date", self.period)
@@ -79,7 +96,12 @@ class Books:
     def entries(self, entity: str) -> DataFrame:
         return catalog.entries(self.table("master_data"), entity)
 
-    def path_to(self, dimension: str) -> tuple[list[Hop], str]:
+    def _lines_of(self, doc_type: str | None) -> DataFrame:
+        if doc_type == "transfer":
+            return self.table(TRANSFER_LINE)
+        return facts(self.table("erp_line"), doc_type) if doc_type else self.table("erp_line")
+
+    def path_to(self, dimension: str, doc_type: str | None = None) -> tuple[list[Hop], str]:
         """The hops from a document to the record that has a dimension, and the column there."""
         column = DIMENSIONS[dimension]
         if column in ("partner_id", "user_id"):
@@ -87,19 +109,25 @@ class Books:
         if dimension == "country":
             partner = Hop("partner_id", self.table("res_partner"), "partner_id", "partner_id")
             return [partner], column
-        lines = Hop("doc_id", self.table("erp_line"), "doc_id", "line_id")
+        if doc_type == "sale" and dimension in SALE_HEADER_DIMENSIONS and SALE_HEADER in self.names:
+            return [Hop("doc_id", self.table(SALE_HEADER), "doc_id", "doc_id")], column
+        lines = Hop("doc_id", self._lines_of(doc_type), "doc_id", "line_id")
         if dimension == "category":
             return [lines, Hop("product_id", self.entries("product"), "row_id", "row_id")], "ref_id"
         return [lines], column
 
-    def documents(self, where: Column, dated_by: str = "doc_date") -> DataFrame:
-        """The filtered headers within the period that meet ``where``.
+    def documents(
+        self, doc_type: str | None, where: Column, dated_by: str = "doc_date"
+    ) -> DataFrame:
+        """The filtered headers of one type, or of all, within the period that meet ``where``.
 
         A filter on something that only lines have, such as a product, needs one matching line.
         """
+        if doc_type:
+            where &= F.col("doc_type") == doc_type
         headers = filter_period(self.table("erp_document").where(where), dated_by, self.period)
-        for name, ids in self._chosen():
-            path, column = self.path_to(name)
+        for name, ids in self.chosen():
+            path, column = self.path_to(name, doc_type)
             headers = filter_by_relation(headers, "doc_id", path, F.col(column).isin(ids))
         return headers
 

@@ -1,22 +1,25 @@
 """The six dashboards, and the job that refreshes one."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardveil.errors import JobError, require
 from wardveil.functions.dates import Period
 from wardveil.operators import Tables
 from wardveil.plans.reports import invoicing, purchasing, sales, stock
-from wardveil.plans.reports.books import Books, Filters
+from wardveil.plans.reports.books import TRANSFER_LINE, Books, Filters
 from wardveil.plans.reports.panels import TOP
 from wardveil.sources.scratch import Scratch
 from wardveil.sources.store import Store, write_tables
 
+log = logging.getLogger(__name__)
+
 MONTH_DAYS = 30
 QUARTER_DAYS = 90
 
@@ -42,14 +45,26 @@ def _product(books: Books, scratch: Scratch) -> Tables:
     }
 
 
-def _purchase(books: Books, _: Scratch) -> Tables:
+def _receipts(books: Books) -> Tables:
     return {
+        "late_receipts": purchasing.late_receipts(books),
+        "late_receipts_by_product": purchasing.late_receipts_by_product(books),
+    }
+
+
+def _purchase(books: Books, _: Scratch) -> Tables:
+    shown = {
         "scorecards": purchasing.purchase_kpis(books),
         "leaders": purchasing.purchase_leaders(books),
         "chart": purchasing.purchase_monthly(books),
         "top_documents": purchasing.purchase_top_documents(books, request=TOP, order=TOP),
-        "late_receipts": purchasing.late_receipts(books),
     }
+    if TRANSFER_LINE in books.names:
+        return shown | _receipts(books)
+    if books.chosen(purchasing.TRANSFER_LINE_DIMENSIONS):
+        log.warning("No late receipts are shown: filtering them by product needs %s", TRANSFER_LINE)
+        return shown
+    return shown | {"late_receipts": purchasing.late_receipts(books)}
 
 
 def _vendor(books: Books, scratch: Scratch) -> Tables:
@@ -105,7 +120,27 @@ def open_books(
     filters: Filters | None = None,
 ) -> Books:
     """The books in ``source`` for the period of so many days that ends today."""
-    return Books(cache(Store(spark, source).read), Period(today, days), filters or {})
+    store = Store(spark, source)
+    return Books(cache(store.read), Period(today, days), filters or {}, store.names)
+
+
+def late_receipt_panels(
+    transfers: DataFrame,
+    lines: DataFrame,
+    master_data: DataFrame,
+    today: date,
+    days: int = QUARTER_DAYS,
+    products: Collection[int] = (),
+    categories: Collection[int] = (),
+) -> Tables:
+    """The purchase dashboard's two lists of late deliveries, for transfers whose lines are known.
+
+    ``lines`` has a ``line_id``, the transfer's ``doc_id`` and a ``product_id``. A transfer passes a
+    filter if any of its lines does.
+    """
+    tables = {"erp_document": transfers, TRANSFER_LINE: lines, "master_data": master_data}
+    filters = {"product": products, "category": categories}
+    return _receipts(Books(tables.__getitem__, Period(today, days), filters, tables))
 
 
 def refresh_dashboard(

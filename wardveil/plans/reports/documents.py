@@ -16,7 +16,7 @@ TOTALLED_TYPES = ("sale", "purchase", "invoice")
 
 def documents_by_names(books: Books, names: Mapping[str, Collection[str]]) -> DataFrame:
     """The period's documents that relate, in each dimension, to an entry with one of the names."""
-    headers = books.documents(F.lit(True))
+    headers = books.documents(None, F.lit(True))
     for dimension, wanted in names.items():
         path, column = books.path_to(dimension)
         path = [*path, Hop(column, books.entries(dimension), "row_id", "row_id")]

@@ -57,9 +57,7 @@ def invoice_monthly(books: Books) -> DataFrame:
 
 def top_invoices(books: Books) -> DataFrame:
     """The ten customer invoices with the largest total, in any state, shown without tax."""
-    invoices = books.documents(
-        (F.col("doc_type") == "invoice") & (F.col("move_type") == "out_invoice")
-    )
+    invoices = books.documents("invoice", F.col("move_type") == "out_invoice")
     order = [F.desc_nulls_last("amount_total"), "doc_id"]
     top = top_of_each(invoices, "move_type", order, panels.TOP)
     header = ("doc_id", "doc_name", "doc_date", "doc_state", "payment_state")

@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType
 from wardveil.functions.dates import Period
 from wardveil.functions.measures import change_pct, total
 from wardveil.operators.filters import filter_period
-from wardveil.operators.ranking import group_by_each, label_top, top_groups
+from wardveil.operators.ranking import count_distinct_for_top, group_by_each, label_top, top_groups
 from wardveil.plans.reports.books import Books, dimension_columns
 
 TOP = 10
@@ -76,10 +76,12 @@ def leaders(
     by: str,
     keep_null: Collection[str] = (),
 ) -> DataFrame:
-    """The top groups of each dimension, with their labels."""
-    groups = group_by_each(lines, dimension_columns(dimensions), measures, keep_null)
-    top = with_labels(books, top_groups(groups, by, TOP), dimensions)
-    return shown(top, "dimension", "rank_no", "group_id", "label", *measures)
+    """The top groups of each dimension, with their labels and their distinct ``orders``."""
+    columns = dimension_columns(dimensions)
+    top = top_groups(group_by_each(lines, columns, measures, keep_null), by, TOP)
+    top = count_distinct_for_top(top, lines, columns, "doc_id", "orders")
+    named = with_labels(books, top, dimensions)
+    return shown(named, "dimension", "rank_no", "group_id", "label", "orders", *measures)
 
 
 def document_list(books: Books, top: DataFrame, *columns: str) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from wardveil.functions.conditions import any_of, first_label, first_match
 from wardveil.functions.dates import moment
 from wardveil.functions.measures import divide_rounding_up, ratio, total
+from wardveil.operators.joins import lookup_join
 from wardveil.operators.masks import suppress_columns
 from wardveil.operators.numbering import allocate_ids
-from wardveil.operators.ranking import top_of_each, top_records
+from wardveil.operators.ranking import in_each_dimension, top_of_each, top_records
 from wardveil.plans.reports import panels
-from wardveil.plans.reports.books import Books, is_confirmed
+from wardveil.plans.reports.books import TRANSFER_LINE, Books, dimension_columns, is_confirmed
 from wardveil.sources.scratch import Scratch
 
 PURCHASE_DIMENSIONS = ("country", "vendor", "category", "product", "buyer")
@@ -24,6 +25,7 @@ LEAD_TIMES = ("days_to_receive", "days_to_confirm")
 LISTED_STATES = {"request": ("draft", "sent", "to approve"), "order": ("purchase", "done")}
 SHOWN_DATES = {"request": "create_date", "order": "date_approve"}
 
+TRANSFER_LINE_DIMENSIONS = ("product", "category")
 OPEN_TRANSFER_STATES = ("assigned", "waiting", "confirmed")
 
 
@@ -60,11 +62,7 @@ def purchase_kpis(books: Books) -> DataFrame:
 
 def purchase_leaders(books: Books, dimensions: Sequence[str] = PURCHASE_DIMENSIONS) -> DataFrame:
     """The top ten by spend in each dimension. Countries and vendors are shown without quantity."""
-    measures = {
-        "orders": F.count_distinct("doc_id"),
-        "quantity": total("quantity"),
-        "spend": total("amount"),
-    }
+    measures = {"quantity": total("quantity"), "spend": total("amount")}
     lines = books.period_lines("purchase")
     top = panels.leaders(books, lines, dimensions, measures, by="spend", keep_null=["vendor"])
     return suppress_columns(top, ["quantity"], F.col("dimension").isin("country", "vendor"))
@@ -78,7 +76,7 @@ def purchase_monthly(books: Books) -> DataFrame:
 def purchase_top_documents(books: Books, **lengths: int) -> DataFrame:
     """The largest documents of each kind, as many as asked for: ``request=10, order=40``."""
     states = {kind: F.col("doc_state").isin(*LISTED_STATES[kind]) for kind in lengths}
-    documents = books.documents((F.col("doc_type") == "purchase") & any_of(states.values()))
+    documents = books.documents("purchase", any_of(states.values()))
     listed = documents.withColumns(
         {
             "kind": first_label(states),
@@ -92,18 +90,36 @@ def purchase_top_documents(books: Books, **lengths: int) -> DataFrame:
     return panels.document_list(books, top, "kind", "rank_no", *header)
 
 
-def late_receipts(books: Books) -> DataFrame:
-    """The ten oldest open deliveries that were due before today or have a deadline issue."""
+def _late_transfers(books: Books) -> DataFrame:
+    """The period's open deliveries that were due before today or have a deadline issue."""
     today = moment(books.period.last_day)
-    is_open = (
-        (F.col("doc_type") == "transfer")
-        & (F.col("picking_type") == "incoming")
-        & F.col("doc_state").isin(*OPEN_TRANSFER_STATES)
-    )
+    is_open = (F.col("picking_type") == "incoming") & F.col("doc_state").isin(*OPEN_TRANSFER_STATES)
     is_overdue = (F.col("date_deadline") < today) | (F.col("scheduled_date") < today)
-    late = books.documents(is_open & (is_overdue | F.col("has_deadline_issue")), "scheduled_date")
+    is_late = is_open & (is_overdue | F.col("has_deadline_issue"))
+    return books.documents("transfer", is_late, "scheduled_date")
+
+
+def late_receipts(books: Books) -> DataFrame:
+    """The ten oldest late deliveries."""
     columns = ("doc_id", "doc_name", "doc_date", "scheduled_date", "partner_id", "user_id")
-    return top_records(late.select(*columns), ["doc_date", "doc_id"], panels.TOP)
+    return top_records(_late_transfers(books).select(*columns), ["doc_date", "doc_id"], panels.TOP)
+
+
+def late_receipts_by_product(books: Books) -> DataFrame:
+    """For each product and category, the ten oldest late deliveries with it, and their number."""
+    late = _late_transfers(books).select("doc_id", "doc_date")
+    lines = books.table(TRANSFER_LINE).select("doc_id", "product_id")
+    categories = books.entries("product").select("row_id", "ref_id").toDF("product_id", "categ_id")
+    waiting = lookup_join(lines.join(late, "doc_id"), categories, "product_id", "doc_id")
+    members = (
+        in_each_dimension(waiting, dimension_columns(TRANSFER_LINE_DIMENSIONS))
+        .where("group_id is not null")
+        .select(F.struct("dimension", "group_id").alias("group"), "doc_id", "doc_date")
+        .distinct()
+    )
+    counts = members.groupBy("group").agg(F.count("*").alias("late_count"))
+    oldest = top_of_each(members, "group", ["doc_date", "doc_id"], panels.TOP)
+    return oldest.join(counts, "group").select("group.*", *oldest.columns[1:], "late_count")
 
 
 def vendor_spend(books: Books, scratch: Scratch) -> DataFrame:

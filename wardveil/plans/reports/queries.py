@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardveil.functions.draws import Draws
-from wardveil.operators import Tables
+from wardveil.operators import Tables, union_all
 from wardveil.plans.defaults import PREVIEW_SECRET, TODAY, preview_target
 from wardveil.plans.reports import documents, estimates, invoicing, purchasing, sales, stock
+from wardveil.plans.reports.books import Filters
 from wardveil.plans.reports.dashboards import (
     MONTH_DAYS,
     VENDOR_TOP_ORDERS,
@@ -19,6 +20,13 @@ from wardveil.plans.reports.dashboards import (
 from wardveil.plans.reports.panels import TOP
 from wardveil.sources.store import scan_table, scan_tables
 
+# The home market's main ranges and channels.
+HOME_MARKET = {
+    "country": range(1, 3),
+    "category": range(1, 5),
+    **dict.fromkeys(("team", "source", "medium"), range(1, 11)),
+}
+
 
 def _refreshed(spark: SparkSession, name: str, source: str, today: date) -> Tables:
     return refresh_dashboard(spark, name, source, preview_target(spark), today)
@@ -29,6 +37,26 @@ def sales_dashboard(spark: SparkSession, source: str, today: date = TODAY) -> Da
     return _refreshed(spark, "sales", source, today)["scorecards"]
 
 
+def sales_dashboard_filtered(
+    spark: SparkSession, source: str, today: date = TODAY, filters: Filters = HOME_MARKET
+) -> DataFrame:
+    """Refresh the sales dashboard with filters, and show its revenue, customers and documents.
+
+    All lists here rank by amount and then by id alone.
+    """
+    shown = refresh_dashboard(spark, "sales", source, preview_target(spark), today, filters=filters)
+    books = open_books(spark, source, today, filters=filters)
+    lists = sales.sales_top_documents(books, by_invoice_status=False)
+    customers = shown["leaders"].where("dimension = 'customer'")
+    revenue = shown["scorecards"].where("kpi = 'revenue'")
+    panels = (
+        lists.select("kind", "rank_no", "doc_id", "amount_untaxed"),
+        customers.select("dimension", "rank_no", "group_id", "revenue"),
+        revenue.select("kpi", F.lit(1), F.lit(None), "current_value"),
+    )
+    return union_all(rows.toDF("panel", "rank_no", "item_id", "amount") for rows in panels)
+
+
 def product_dashboard(spark: SparkSession, source: str, today: date = TODAY) -> DataFrame:
     """Refresh the product dashboard, and show the best-selling product and category."""
     return _refreshed(spark, "product", source, today)["scorecards"]

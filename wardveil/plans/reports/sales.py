@@ -7,7 +7,7 @@ from wardveil.functions.draws import Draws
 from wardveil.functions.measures import ratio, total
 from wardveil.operators.joins import lookup_join
 from wardveil.operators.ranking import group_by_each, top_groups, top_of_each
-from wardveil.plans.masking.clinical import new_identifier
+from wardveil.plans.masking.clinical import with_new_identifier
 from wardveil.plans.reports import panels
 from wardveil.plans.reports.books import QUOTATION_STATES, Books, dimension_columns, is_confirmed
 
@@ -27,7 +27,7 @@ PRODUCT_DIMENSIONS = ("product", "category")
 def sales_kpis(books: Books) -> DataFrame:
     """Quotations, open orders, their revenue and their average, against the previous period."""
     documents = (
-        panels.both_periods(books.lines("sale"), books.period)
+        panels.both_periods(books.lines_by_relation("sale"), books.period)
         .where(F.col("doc_state").isin("sale", *QUOTATION_STATES))
         .groupBy("is_current", "doc_state", "doc_id")
         .agg(total("amount").alias("amount"))
@@ -48,7 +48,7 @@ def sales_kpis(books: Books) -> DataFrame:
 
 def sales_leaders(books: Books) -> DataFrame:
     """The top ten by confirmed revenue in each sales dimension."""
-    measures = {"orders": F.count_distinct("doc_id"), "revenue": total("amount")}
+    measures = {"revenue": total("amount")}
     lines = books.period_lines("sale").where(is_confirmed())
     return panels.leaders(books, lines, SALES_DIMENSIONS, measures, by="revenue")
 
@@ -58,13 +58,13 @@ def sales_monthly(books: Books) -> DataFrame:
     return panels.monthly(books.lines("sale").where(is_confirmed()), books.period, "revenue")
 
 
-def sales_top_documents(books: Books) -> DataFrame:
-    """The ten largest quotations and the ten largest orders."""
-    documents = books.documents((F.col("doc_type") == "sale") & (F.col("doc_state") != "cancel"))
+def sales_top_documents(books: Books, by_invoice_status: bool = True) -> DataFrame:
+    """The ten largest quotations and orders. Equal orders may rank by invoice status before id."""
+    documents = books.documents("sale", F.col("doc_state") != "cancel")
     listed = documents.withColumn("kind", F.when(is_confirmed(), "order").otherwise("quotation"))
     order = [
         F.desc_nulls_last("amount_untaxed"),
-        F.when(is_confirmed(), F.col("invoice_status")).asc_nulls_last(),
+        F.when(is_confirmed() & by_invoice_status, F.col("invoice_status")).asc_nulls_last(),
         "doc_id",
     ]
     top = top_of_each(listed, "kind", order, panels.TOP)
@@ -131,6 +131,7 @@ def masked_customer_revenue(books: Books, draws: Draws) -> DataFrame:
         lookup_join(orders, patients.drop("partner_ref"), "partner_id", "doc_id", hot_in=lines)
         .groupBy("patient_id")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .withColumn("masked_ref", new_identifier(books.table("master_data"), "patient_id", draws))
     )
+    master_data = books.table("master_data")
+    revenue = with_new_identifier(revenue, "masked_ref", "patient_id", master_data, draws)
     return panels.shown(revenue, "patient_id", "masked_ref", *measures)
