@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import SECRET, table, tuples
+from tests.support import SECRET, settings, table, tuples
 from wardveil import cli
 from wardveil.sources.store import Store, scan_table
 
@@ -39,7 +39,10 @@ def test_a_purged_environment_is_filled_from_files(spark, run, small, tmp_path,
         return tmp_path / name
 
     run("purge", source=small, target=target)
-    run("seed --add role=Surgeon", store=target, files=file("staff", "newcomer,A,B,F"))
+    staff = file("staff", "newcomer,A,B,F")
+    run("seed --add role=Surgeon --password-hash h --salt s", store=target, files=staff)
+    newcomer = scan_table(spark, target, "user_account").where("login_name = 'newcomer'")
+    assert tuples(newcomer, "password_hash", "salt") == [("h", "s")]
     assert "linked" in run("link", store=target, files=file("links", "user_role,newcomer,surgeon"))
     people, visits = file("people", "N1,A,,B,F,30"), file("visits", "N1,2022-01-01 10:00:00,Visit")
     assert "short_lines" in run("validate patient", files=people)
@@ -68,6 +71,16 @@ def test_reports_streams_and_the_remaining_jobs_run(spark, run, small, tmp_path,
     assert scan_table(spark, f"{tmp_path}/activity", "event_activity").count() == 1
 
 
+def test_validation_reports_every_one_of_many_files(spark, run, tmp_path, target):
+    (tmp_path / "files").mkdir()
+    for number in range(1001):
+        (tmp_path / "files" / f"{number}.csv").write_text("header\n")
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1k"}):
+        assert len(run("validate staff", files=tmp_path / "files").splitlines()) == 1 + 1001
+        run("validate staff", files=tmp_path / "files", output=target)
+    assert spark.read.parquet(target).count() == 1001
+
+
 def test_missing_input_and_a_missing_secret_end_with_a_message(
     spark, small, target, monkeypatch, capsys
 ):

@@ -11,7 +11,7 @@ from functools import partial
 from inspect import signature
 from typing import Any, get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wardveil import catalog
 from wardveil.errors import JobError, require
@@ -70,6 +70,13 @@ def _secret() -> str:
     return os.environ[SECRET_VARIABLE]
 
 
+def _print_all(rows: DataFrame) -> None:
+    """Print a result of any length, tab-separated, holding one partition of it at a time."""
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")
+
+
 SOURCE = _option("--source", "folder of tables to read", required=True)
 TARGET = _option("--target", "folder to publish to", required=True)
 STORE = _option("--store", "folder of tables to change", required=True)
@@ -163,24 +170,33 @@ def _subset(spark: SparkSession, args: Namespace) -> None:
     subset.extract_demo_subset(spark, args.source, args.target, args.one_in)
 
 
-@_command("truncate", STORE, _option("--tables", "erp tables to empty", nargs="+", required=True))
+@_command(
+    "truncate",
+    STORE,
+    _option("--tables", "tables to empty", nargs="+", required=True),
+    _option("--databases", "empty just the listed tables, in each of these", nargs="+"),
+)
 def _truncate(spark: SparkSession, args: Namespace) -> None:
-    """Empty erp tables and all tables that refer to them."""
-    cascade.empty_erp_tables(Store(spark, args.store), args.tables).show(1000, truncate=False)
+    """Empty erp tables and all tables that refer to them, or listed tables of any database."""
+    store = Store(spark, args.store)
+    if args.databases:
+        cascade.empty_listed_tables(store, dict.fromkeys(args.databases, args.tables))
+    else:
+        _print_all(cascade.empty_erp_tables(store, args.tables))
 
 
 @_command("snapshot", SOURCE, SNAPSHOT, _option("--tables", "only these", nargs="+"))
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """Take a compressed snapshot."""
-    snapshots.take_snapshot(spark, scan_tables(spark, args.source, args.tables), args.snapshot)
+    store = Store(spark, args.source)
+    tables = store.tables(args.tables)
+    snapshots.take_snapshot(spark, tables, args.snapshot, store.partitioning(tables))
 
 
-@_command(
-    "restore", SNAPSHOT, TARGET, _option("--database", "only this one", choices=catalog.DATABASES)
-)
+@_command("restore", SNAPSHOT, TARGET, _option("--databases", "only these", nargs="+", default=()))
 def _restore(spark: SparkSession, args: Namespace) -> None:
     """Replace the target's tables with a snapshot."""
-    snapshots.restore_snapshot(spark, args.snapshot, args.target, args.database)
+    snapshots.restore_snapshot(spark, args.snapshot, args.target, *args.databases)
 
 
 @_command("branch", SOURCE, TARGET)
@@ -239,12 +255,20 @@ def _load(spark: SparkSession, args: Namespace, kind: str, load: Callable, *sett
     outcomes.groupBy("status" if "status" in outcomes.columns else "action").count().show()
 
 
-@_command("validate", _option("kind", "kind of file", choices=list(uploads.LAYOUTS)), FILES)
+@_command(
+    "validate",
+    _option("kind", "kind of file", choices=list(uploads.LAYOUTS)),
+    FILES,
+    _option("--output", "new folder for the result; without it all of it is printed"),
+)
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Check the shape of CSV files without loading them."""
     with Scratch(spark) as scratch:
         lines = uploads.read_uploads(spark, args.files, args.kind, scratch)
-        uploads.validate_files(lines).show(1000, truncate=False)
+        if args.output:
+            uploads.validate_files(lines).write.parquet(args.output)
+        else:
+            _print_all(uploads.validate_files(lines))
 
 
 @_command(
@@ -286,11 +310,23 @@ def _load_encounters(spark: SparkSession, args: Namespace) -> None:
     _load(spark, args, "encounter", encounters.import_encounters, args.today, args.location)
 
 
-@_command("seed", STORE, FILES, TODAY, _assignments("--add", "such as role=Nurse", "ENTITY=NAME"))
+@_command(
+    "seed",
+    STORE,
+    FILES,
+    TODAY,
+    _assignments("--add", "such as role=Nurse", "ENTITY=NAME"),
+    _option("--password-hash", "what new accounts get; without it they cannot log in"),
+    _option("--salt", "the salt of that hash"),
+)
 def _seed(spark: SparkSession, args: Namespace) -> None:
     """Set up staff, visit types, locations and roles."""
     entities = {entity: [n for e, n in args.add if e == entity] for entity, _ in args.add}
-    _load(spark, args, "staff", staff.seed_database, args.today, entities)
+    credentials = None
+    if args.password_hash or args.salt:
+        require(password_hash=args.password_hash, salt=args.salt)
+        credentials = Credentials(args.password_hash, args.salt)
+    _load(spark, args, "staff", staff.seed_database, args.today, entities, credentials)
 
 
 @_command("link", STORE, FILES, _assignments("--prefix-length", "of identifiers", "PREFIX=LENGTH"))
