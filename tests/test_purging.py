@@ -15,8 +15,8 @@ from wardveil.sources.store import Store, scan_tables, write_tables
 
 
 def test_a_purge_keeps_all_schemas_and_a_second_changes_nothing(spark, small, tmp_path, target):
-    source = scan_tables(spark, small, [*catalog.ALL_TABLES, "erp_sale_header"])
     once = purge.purge_patient_data(spark, small, target)
+    source = scan_tables(spark, small, [*catalog.ALL_TABLES, *once])
     twice = purge.purge_patient_data(spark, target, str(tmp_path / "again"))
     assert {name: rows.dtypes for name, rows in once.items()} == {
         name: rows.dtypes for name, rows in source.items()
@@ -28,9 +28,9 @@ def test_a_purge_keeps_all_schemas_and_a_second_changes_nothing(spark, small, tm
 def test_the_preview_counts_what_the_purge_then_does(spark, export, target):
     preview = {row.table_name: row[1:] for row in queries.preview_purge(spark, export).collect()}
     copy = purge.purge_patient_data(spark, export, target)
-    assert copy.pop("erp_sale_header").isEmpty()
-    for name, purged in copy.items():
-        key = itemgetter(*catalog.primary_key(name))
+    assert copy["erp_sale_header"].isEmpty()
+    for name in catalog.ALL_TABLES:
+        key, purged = itemgetter(*catalog.primary_key(name)), copy[name]
         before = {key(row): row for row in read_rows(export, name)}
         after = {key(row): row for row in dicts(purged)}
         same = sum(row == before[own] for own, row in after.items())

@@ -79,9 +79,9 @@ def leaders(
     """The top groups of each dimension, with their labels and their distinct ``orders``."""
     columns = dimension_columns(dimensions)
     top = top_groups(group_by_each(lines, columns, measures, keep_null), by, TOP)
-    top = count_distinct_for_top(top, lines, columns, "doc_id", "orders")
     named = with_labels(books, top, dimensions)
-    return shown(named, "dimension", "rank_no", "group_id", "label", "orders", *measures)
+    counted = count_distinct_for_top(named, lines, columns, "doc_id", "orders")
+    return shown(counted, "dimension", "rank_no", "group_id", "label", "orders", *measures)
 
 
 def document_list(books: Books, top: DataFrame, *columns: str) -> DataFrame:
