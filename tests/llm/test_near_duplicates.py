@@ -22,6 +22,7 @@ from tests.support import NO_BROADCAST, components_of, read_rows, settings
 from wardveil.llm import near_duplicates, queries
 from wardveil.llm.arrays import scramble
 from wardveil.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from wardveil.llm.tfidf import Weighting
 from wardveil.llm.weighted_sampling import WeightedSampler
 
 
@@ -30,10 +31,14 @@ def shingles_of(text: str) -> Counter:
     return Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words))))
 
 
-def brute_force(rows: list[tuple], floor: float = 0.5) -> list[tuple]:
+def brute_force(rows: list[tuple], smoothing: float = 0.001, floor: float = 0.5) -> list[tuple]:
     counts = {text: shingles_of(text) for text in {row[1] or "" for row in rows}}
-    frequency, n = Counter(one for own in counts.values() for one in own), len(counts) + 1
-    idf = {one: floor + (1 - floor) * log(n / df) / log(n) for one, df in frequency.items()}
+    frequency = Counter(one for own in counts.values() for one in own)
+
+    def rarity(df: int) -> float:
+        return log((len(counts) * (1 + smoothing) + 1) / (df + smoothing * len(counts)))
+
+    idf = {one: floor + (1 - floor) * rarity(df) / rarity(1) for one, df in frequency.items()}
     vectors = {
         text: {shingle: times * idf[shingle] for shingle, times in own.items()}
         for text, own in counts.items()
@@ -85,16 +90,24 @@ def test_copies_chains_and_odd_rows(spark):
     assert {(1002, 1001, 3), (None, None, 1), (1005, 1005, 2), (1006, 1006, 1)} < set(found)
 
 
-@pytest.mark.parametrize("floor", [0.0, 0.5])
-def test_a_large_loose_family_is_split_into_tiles_and_loses_no_link(spark, monkeypatch, floor):
+@pytest.mark.parametrize("idf", [{}, {"smoothing": 0, "floor": 0}])
+def test_a_large_loose_family_is_split_into_tiles_and_loses_no_link(spark, monkeypatch, idf):
     monkeypatch.setattr(near_duplicates, "_TILE_LOAD", 4000)
     draws, texts = random.Random(2), [prose("family", 150)]
     for _ in range(150):
         texts.append(edited(draws.choice(texts[:12]), draws.randint(1, 4), draws))
     rows = numbered(texts[1:] + [prose(n, 20) for n in range(200)] + texts[5:6] * 100)
+    similarity = Similarity(weighting=Weighting(**idf))
     with settings(spark, NO_BROADCAST):
-        found = rows_of(near_duplicate_classes(corpus(spark, rows), Similarity(idf_floor=floor)))
-    assert found == brute_force(rows, floor)
+        found = rows_of(near_duplicate_classes(corpus(spark, rows), similarity))
+    assert found == brute_force(rows, **idf)
+
+
+def test_a_copy_does_not_hide_itself_by_making_its_shingles_frequent(spark):
+    words = prose("pair", 1004).split()
+    texts = [" ".join(words), " ".join(words[:808]), *(f"other {n}" for n in range(10_000))]
+    classes = near_duplicate_classes(corpus(spark, numbered(texts)))
+    assert rows_of(classes.where("class_size > 1")) == [(0, 0, 2), (1, 0, 2)]
 
 
 def test_exactly_one_row_of_each_class_stays(spark):

@@ -26,7 +26,7 @@ from wardveil.llm.corpus import (
     key_columns,
     text_or_empty,
 )
-from wardveil.llm.tfidf import Vectors, distinct_texts, map_vectors
+from wardveil.llm.tfidf import Vectors, Weighting, distinct_texts, map_vectors
 from wardveil.llm.weighted_sampling import WeightedSampler
 from wardveil.operators.graph import connected_components
 from wardveil.operators.joins import lookup_join
@@ -48,24 +48,18 @@ _SKETCHES = (
 class Similarity:
     """When two texts are near duplicates, and how hard to look for them.
 
-    Words are runs of anything but ASCII white space, with A-Z read as a-z. A large family of near
-    copies makes its own shingles frequent, and under plain IDF its members' few edits would
-    outweigh all that they share. So the most frequent shingle still weighs ``idf_floor`` of the
-    rarest; 0 gives plain IDF. A pair of similarity ``s`` is missed with probability
-    ``(1 - s ** rows) ** bands``, which by default is below 1 in 10,000 at the threshold.
+    A pair of similarity ``s`` is missed with probability ``(1 - s ** rows) ** bands``, which by
+    default is below 1 in 10,000 at the threshold.
     """
 
     threshold: float = 0.8
-    shingle_words: int = 5
-    idf_floor: float = 0.5
+    weighting: Weighting = Weighting()
     bands: int = 24
     rows: int = 5
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 0 <= self.idf_floor <= 1):
-            raise ValueError("threshold must lie in (0, 1] and idf_floor in [0, 1]")
-        if min(self.shingle_words, self.bands, self.rows) < 1:
-            raise ValueError("shingle_words, bands and rows must be at least 1")
+        if not 0 < self.threshold <= 1 or min(self.bands, self.rows) < 1:
+            raise ValueError("threshold must lie in (0, 1], and bands and rows be at least 1")
 
 
 def _sketches(texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
@@ -96,9 +90,7 @@ def _sketches(texts: DataFrame, similarity: Similarity, work: Workspace) -> Data
             }
         )
 
-    return map_vectors(
-        texts, sketch, _SKETCHES, work, similarity.shingle_words, similarity.idf_floor
-    )
+    return map_vectors(texts, sketch, _SKETCHES, similarity.weighting, work)
 
 
 def _spanning_links(tile: pa.Table, least: float) -> pa.Table:

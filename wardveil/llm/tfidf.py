@@ -18,14 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardveil.llm.arrays import (
-    bounds_of,
-    from_blobs,
-    owners,
-    run_bounds,
-    text_chunks,
-    to_blobs,
-)
+from wardveil.llm.arrays import bounds_of, from_blobs, owners, run_bounds, text_chunks, to_blobs
 from wardveil.llm.corpus import Workspace, fingerprint, shuffle_partitions, text_or_empty
 from wardveil.llm.words import Words
 
@@ -37,6 +30,33 @@ _RANGE_BYTES = 6 << 20
 _COUNTS = "pack bigint, shingles binary, counts binary"
 
 
+@dataclass(frozen=True)
+class Weighting:
+    """What a shingle is and what it weighs: its count in a text times its ``idf``.
+
+    Words are runs of anything but ASCII white space, with A-Z read as a-z. Near copies make their
+    own shingles frequent, so under plain IDF their few edits would outweigh what they share. Two
+    settings hold that off, and with both at 0 the IDF is plain. Every document frequency is raised
+    by ``smoothing`` times the number of texts, so a few copies cost a shingle next to nothing. And
+    however frequent it is, it weighs at least ``floor`` of the rarest.
+    """
+
+    shingle_words: int = 5
+    smoothing: float = 0.001
+    floor: float = 0.5
+
+    def __post_init__(self) -> None:
+        if self.shingle_words < 1 or self.smoothing < 0 or not 0 <= self.floor <= 1:
+            raise ValueError("a shingle needs a word, smoothing is 0 or more, and floor in [0, 1]")
+
+    def idf(self, frequencies: np.ndarray, n_texts: int) -> np.ndarray:
+        """The inverse document frequency, scaled so that a shingle of one text has 1."""
+        added = self.smoothing * n_texts
+        everywhere = n_texts + 1 + added
+        rarity = np.log(everywhere / (frequencies + added)) / log(everywhere / (1 + added))
+        return self.floor + (1 - self.floor) * rarity
+
+
 @dataclass(frozen=True)
 class Vectors:
     """The distinct shingles of some texts, their weights, and whether other texts have them too."""
@@ -113,16 +133,15 @@ def _add_up(requests: pa.Table) -> pa.Table:
     return pa.table(answers).filter(np.diff(bounds) > 0)
 
 
-def _weigh(texts: pa.Array, answers: pa.Table, width: int, n_texts: int, floor: float) -> Vectors:
-    shingles, holders, occurrences = _term_counts(texts, width)
+def _weigh(texts: pa.Array, answers: pa.Table, weighting: Weighting, n_texts: int) -> Vectors:
+    shingles, holders, occurrences = _term_counts(texts, weighting.shingle_words)
     runs = run_bounds(shingles)
     frequencies = np.ones(len(runs) - 1)
     if len(answers):
         answered = shingles[runs[:-1]].searchsorted(from_blobs(answers["shingles"], np.uint64)[0])
         frequencies[answered] = from_blobs(answers["counts"], np.float64)[0]
     frequencies = np.repeat(frequencies, np.diff(runs))
-    rarity = 1 - np.log(frequencies) / log(n_texts + 1)
-    weights = (occurrences * (floor + (1 - floor) * rarity)).astype(np.float32)
+    weights = (occurrences * weighting.idf(frequencies, n_texts)).astype(np.float32)
     order = np.argsort(holders.astype(np.min_scalar_type(len(texts))), kind="stable")
     bounds = bounds_of(np.bincount(holders, minlength=len(texts)))
     return Vectors(bounds, shingles[order], weights[order], frequencies[order] > 1)
@@ -132,23 +151,18 @@ def map_vectors(
     texts: DataFrame,
     function: Callable[[np.ndarray, Vectors], pa.Table],
     schema: str,
+    weighting: Weighting,
     work: Workspace,
-    shingle_words: int,
-    idf_floor: float,
 ) -> DataFrame:
-    """Call ``function`` with the nodes and vectors of each pack of ``distinct_texts``.
-
-    A shingle that a text has ``tf`` times, and that ``df`` of the ``n`` texts have, weighs
-    ``tf * (idf_floor + (1 - idf_floor) * log((n + 1) / df) / log(n + 1))``.
-    """
+    """Call ``function`` with the nodes and vectors of each pack of ``distinct_texts``."""
     n_texts, n_bytes = texts.agg(F.count("*"), F.sum("bytes")).first()
     n_ranges = max(shuffle_partitions(texts.sparkSession), (n_bytes or 0) // _RANGE_BYTES)
-    count = partial(_count_in_packs, width=shingle_words, n_ranges=n_ranges)
+    count = partial(_count_in_packs, width=weighting.shingle_words, n_ranges=n_ranges)
     requests = texts.select("pack", "text").mapInArrow(count, f"{_COUNTS}, hash_range bigint")
     answers = work.keep(requests.groupBy("hash_range").applyInArrow(_add_up, _COUNTS))
 
     def per_pack(rows: pa.Table, counts: pa.Table) -> pa.Table:
-        vectors = _weigh(rows["text"].combine_chunks(), counts, shingle_words, n_texts, idf_floor)
+        vectors = _weigh(rows["text"].combine_chunks(), counts, weighting, n_texts)
         return function(rows["node"].to_numpy(), vectors)
 
     packs = texts.select("pack", "node", "text").groupBy("pack")
