@@ -58,7 +58,7 @@ def test_boundaries_take_little_more_than_the_least_possible_space():
 def test_the_encoder_gives_the_ids_of_the_library(name):
     draws, encoder = random.Random(7), Encoder(definition(name))
     pieces = [" ", " ", " ", "\n", "\t", "the", "'s", "'", "12", ".", "é", "日本", "😀", "\x00", "<"]
-    pieces += [*map(chr, (0x1F, 0x85, 0xA0, 0x1680, 0x2003, 0x3000)), "<|endoftext|>"]
+    pieces += [*map(chr, (0x1F, 0x85, 0xA0, 0x1680, 0x2003, 0x3000)), "<|endoftext|>", ",", "Z"]
     for _ in range(20):
         texts = ["".join(draws.choices(pieces, k=draws.randint(0, 25))) for _ in range(200)]
         ids, bounds = encoder.encode(pa.array(texts))

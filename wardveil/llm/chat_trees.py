@@ -16,12 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from wardveil.llm.arrays import CHUNK_BYTES, bounds_of, run_bounds
 from wardveil.llm.chat_template import ChatTemplate
 from wardveil.llm.corpus import fingerprint, text_or_empty, type_of
-from wardveil.llm.tokenizer import Encoder, share_vocabulary
+from wardveil.llm.tokenizer import Encoder, share_encoder
 
 _INTERVALS = "array<struct<start: int, end: int>>"
 _ROWS_PER_BATCH = 256
@@ -102,12 +101,10 @@ class PrefixTree:
 
 
 def _tokenized(
-    batches: Iterable[pa.RecordBatch], definition: str
+    batches: Iterable[pa.RecordBatch], encoder: Encoder
 ) -> Iterator[tuple[object, list[Turn]]]:
     """Each conversation's id and turns. No token spans the edge of a turn's text."""
-    encoder = None
     for batch in batches:
-        encoder = encoder or Encoder(definition)
         cuts = run_bounds(bounds_of(batch["bytes"].to_numpy())[:-1] // CHUNK_BYTES)
         for first, end in zip(cuts, cuts[1:]):
             rows = batch[first:end]
@@ -194,7 +191,7 @@ def format_chat_trees(
     and repeated rows are repeated turns. Rows with a null ``conv_id`` are one conversation. Other
     columns are ignored, and no rows give no trees.
     """
-    vocabulary = share_vocabulary(messages.sparkSession, tokenizer_path)
+    encoder = share_encoder(messages.sparkSession, tokenizer_path)
     schema = StructType.fromDDL(
         "input_ids array<int>, position_ids array<int>, loss_weights array<int>,"
         f" nodes array<struct<start: int, end: int, ancestors: {_INTERVALS}>>,"
@@ -203,17 +200,15 @@ def format_chat_trees(
     arrow_schema = to_arrow_schema(schema)
 
     def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grown = _grow_trees(_tokenized(batches, vocabulary.value), max_tokens, max_conversations)
+        grown = _grow_trees(_tokenized(batches, encoder.value), max_tokens, max_conversations)
         while rows := [tree.row() for tree in islice(grown, _ROWS_PER_BATCH)]:
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return _conversations(messages, template, learned_roles).mapInArrow(trees, schema)
 
 
-def _decoded(batches: Iterable[pa.RecordBatch], definition: str) -> Iterator[dict]:
-    tokenizer = None
+def _decoded(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[dict]:
     for batch in batches:
-        tokenizer = tokenizer or Tokenizer.from_str(definition)
         for ids, weights, nodes, conversations in zip(*batch.columns):
             ids, weights = ids.values.to_numpy(), weights.values.to_numpy()
             for conversation in conversations.as_py():
@@ -221,7 +216,7 @@ def _decoded(batches: Iterable[pa.RecordBatch], definition: str) -> Iterator[dic
                 intervals = (*last["ancestors"], last)
                 seen = np.concatenate([np.arange(each["start"], each["end"]) for each in intervals])
                 formatted, learned = (
-                    tokenizer.decode(ids[part].tolist(), skip_special_tokens=False)
+                    encoder.tokenizer.decode(ids[part].tolist(), skip_special_tokens=False)
                     for part in (seen, seen[weights[seen] > 0])
                 )
                 yield conversation | {"formatted": formatted, "learned": learned}
@@ -235,7 +230,7 @@ def read_chat_trees(
     The columns are ``conv_id``, the ``formatted`` text, its ``turns`` of ``role`` and ``text``, and
     ``learned``: all text with a loss weight, unescaped. The tokenizer must be a lossless one.
     """
-    vocabulary = share_vocabulary(trees.sparkSession, tokenizer_path)
+    encoder = share_encoder(trees.sparkSession, tokenizer_path)
     schema = StructType.fromDDL(
         f"conv_id {type_of(trees.select(F.inline('conversations')), 'conv_id')},"
         " formatted string, learned string"
@@ -243,7 +238,7 @@ def read_chat_trees(
     arrow_schema = to_arrow_schema(schema)
 
     def conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoded = _decoded(batches, vocabulary.value)
+        decoded = _decoded(batches, encoder.value)
         while rows := list(islice(decoded, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 

@@ -31,7 +31,7 @@ from wardveil.functions.lists import constant_list
 from wardveil.llm.arrays import text_chunks, to_blobs
 from wardveil.llm.corpus import text_or_empty
 from wardveil.llm.elias_fano import EliasFano, encode_sorted
-from wardveil.llm.tokenizer import Encoder, share_vocabulary
+from wardveil.llm.tokenizer import share_encoder
 from wardveil.sources.locations import Location
 
 _MAGIC = b"WVTOKEN1"
@@ -111,12 +111,12 @@ def write_token_files(
     is. Other columns are ignored, and no rows give files without documents.
     """
     folder = Location(docs.sparkSession, target)
-    vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
+    shared = share_encoder(docs.sparkSession, tokenizer_path)
 
     def shards(batches: Batches) -> Batches:
-        encoder, written = None, 0
+        written = 0
         for rows in text_chunks(batches, shard_text_bytes):
-            encoder = encoder or Encoder(vocabulary.value)
+            encoder = shared.value
             ids, bounds = encoder.encode(rows["text"])
             id_type = "<u2" if max(encoder.n_ids - 1, end_id) < 1 << 16 else "<u4"
             ids = np.insert(ids.astype(id_type), bounds[1:], end_id)

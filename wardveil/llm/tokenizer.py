@@ -2,11 +2,15 @@
 
 import json
 import os
+import pickle
+import re
+from collections.abc import Iterable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -17,20 +21,12 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_ASCII_LETTERS = np.array([bytes([code]).isalpha() for code in range(256)])
 
-_MOST_REMEMBERED_BYTES = 32 << 20
+_MOST_REMEMBERED_BYTES = 48 << 20
 _PIECES_PER_CALL = 64
 
 
-def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Send a vocabulary file to the executors; by default the one in ``$TOKENIZER_DIR``."""
-    if path is None:
-        require(TOKENIZER_DIR=os.environ.get("TOKENIZER_DIR"))
-        path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    with open(path, encoding="utf-8") as file:
-        return spark.sparkContext.broadcast(file.read())
-
-
 def _splits_at_spaces(settings: dict) -> bool:
     """Whether this is plain byte-level BPE, in which a space before a word starts a new token."""
     splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
@@ -40,8 +36,8 @@ def _splits_at_spaces(settings: dict) -> bool:
         and splitter.get("use_regex", True)
         and not (splitter.get("add_prefix_space") or settings.get("normalizer"))
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and all(token["content"].isascii() and " " not in token["content"] for token in added)
-        and not any(token["lstrip"] or token["rstrip"] for token in added)
+        and all(re.fullmatch(r"[!-+/-~]+", token["content"]) for token in added)
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
     )
 
 
@@ -71,12 +67,11 @@ class Encoder:
         self._pieces = pa.array([], pa.binary())
         self._piece_ids = pa.array([], pa.list_(pa.int32()))
 
-    def _ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encode = self.tokenizer.encode_batch_fast
-        ids = [
-            np.array(encode([text], add_special_tokens=False)[0].ids, np.int32)
-            for text in texts.cast(pa.string()).to_pylist()
-        ]
+    def _ids(self, inputs: Iterable[str | list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """What the library gives for each text or list of pieces."""
+        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        encodings = (encode([one], is_pretokenized=isinstance(one, list))[0] for one in inputs)
+        ids = [np.array(encoding.ids, np.int32) for encoding in encodings]
         return np.concatenate([np.empty(0, np.int32), *ids]), bounds_of(list(map(len, ids)))
 
     def _word_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -86,31 +81,74 @@ class Encoder:
         starts[bounds - 1] = False
         return starts
 
-    def _learn(self, pieces: pa.Array) -> None:
-        """Encode new pieces. Those that start a word go through the library many at a time."""
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Before words, between a letter and a comma or full stop, and after a lone line feed."""
+        is_cut = self._word_starts(data, bounds)
+        stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+        is_cut[stops[_ASCII_LETTERS[data[stops - 1]]]] = True
+        feeds = np.flatnonzero(data[1:-1] == ord("\n")) + 1
+        follows_text = (data[feeds - 1] > ord(" ")) & (data[feeds - 1] < 128)
+        is_cut[feeds[follows_text & self._opens_word[data[feeds + 1]]] + 1] = True
+        is_cut[bounds] = True
+        return np.flatnonzero(is_cut)
+
+    def _learn(self, pieces: pa.Array, joined: bool) -> np.ndarray:
+        """Encode new pieces many at a time, remember their ids, and return where."""
         data, bounds = from_blobs(pieces, np.uint8)
-        is_word = self._word_starts(data, bounds)[bounds[:-1]]
-        words, others = pieces.filter(is_word), pieces.filter(~is_word)
-        data, bounds = from_blobs(words, np.uint8)
-        ids, _ = self._ids(to_blobs(data, np.append(bounds[:-1:_PIECES_PER_CALL], bounds[-1])))
-        word_ids = to_lists(ids, bounds_of(self._token_bytes[ids]).searchsorted(bounds))
-        self._pieces = pa.concat_arrays([self._pieces, words, others])
-        other_ids = to_lists(*self._ids(others))
-        self._piece_ids = pa.concat_arrays([self._piece_ids, word_ids, other_ids])
+        calls = np.append(np.arange(0, len(pieces), _PIECES_PER_CALL), len(pieces))
+        if joined:
+            inputs = to_blobs(data, bounds[calls]).view(pa.string())
+        else:
+            inputs = to_lists(pieces.view(pa.string()), calls)
+        ids, _ = self._ids(inputs.to_pylist())
+        piece_ids = to_lists(ids, bounds_of(self._token_bytes[ids]).searchsorted(bounds))
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
+        self._piece_ids = pa.concat_arrays([self._piece_ids, piece_ids])
+        return np.arange(len(self._pieces) - len(pieces), len(self._pieces))
+
+    def _ids_of_distinct(self, pieces: pa.Array) -> pa.Array:
+        if self._pieces.nbytes + self._piece_ids.nbytes > _MOST_REMEMBERED_BYTES:
+            self._forget()
+        found = pc.index_in(self._pieces, pieces)
+        places = np.full(len(pieces), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        data, bounds = from_blobs(pieces, np.uint8)
+        # Pieces that start with a space and a word cannot run together, so they can be one text.
+        joinable = self._word_starts(data, bounds)[bounds[:-1]]
+        for joined in (True, False):
+            new = (places < 0) & (joinable == joined)
+            places[new] = self._learn(pieces.filter(new), joined)
+        return self._piece_ids.take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, none of which may be null, and their bounds."""
         if not self._by_piece:
-            return self._ids(texts)
-        if self._pieces.nbytes + self._piece_ids.nbytes > _MOST_REMEMBERED_BYTES:
-            self._forget()
+            return self._ids(texts.to_pylist())
         data, bounds = from_blobs(texts, np.uint8)
-        is_cut = self._word_starts(data, bounds)
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, bounds)
         pieces = to_blobs(data, cuts).dictionary_encode()
-        distinct = pieces.dictionary
-        self._learn(distinct.filter(pc.invert(pc.is_in(distinct, self._pieces))))
-        ids = self._piece_ids.take(pc.index_in(distinct, self._pieces)).take(pieces.indices)
+        ids = self._ids_of_distinct(pieces.dictionary).take(pieces.indices)
         id_bounds = ids.offsets.to_numpy()[cuts.searchsorted(bounds)]
         return ids.flatten().to_numpy(), id_bounds.astype(np.int64)
+
+
+class _WithItsCode:
+    """Unpickles as the wrapped object, also where this package is not installed."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def share_encoder(spark: SparkSession, path: str | None = None) -> Broadcast:
+    """Send the executors the ``Encoder`` of a file; by default of the one in ``$TOKENIZER_DIR``.
+
+    A worker process unpacks a broadcast once, so its tasks share the pieces that it has learned.
+    """
+    if path is None:
+        require(TOKENIZER_DIR=os.environ.get("TOKENIZER_DIR"))
+        path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+    with open(path, encoding="utf-8") as file:
+        return spark.sparkContext.broadcast(_WithItsCode(Encoder(file.read())))
