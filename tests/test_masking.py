@@ -154,7 +154,8 @@ def masked(spark, small, tmp_path_factory):
 
 
 def test_the_copy_has_the_tables_and_schemas_of_the_source_and_no_crosswalk(spark, small, masked):
-    source, copy = scan_tables(spark, small, catalog.ALL_TABLES), scan_tables(spark, masked)
+    source = scan_tables(spark, small, [*catalog.ALL_TABLES, "erp_sale_header"])
+    copy = scan_tables(spark, masked)
     assert copy.keys() == {*source, deidentify.LINK_REPORT}
     assert all(copy[name].dtypes == rows.dtypes for name, rows in source.items())
     assert all(same_rows(copy[name], source[name]) for name in deidentify.ACTIVITY_TABLES)

@@ -54,6 +54,8 @@ def test_restoring_one_database_leaves_the_others_alone(spark, snapshot, target)
     assert events == {"clinical": "current", "lab": "current", "erp": "saved"}
     with pytest.raises(MissingInput):
         restore_snapshot(spark, snapshot, target, "lab")
+    alone = restore_snapshot(spark, snapshot, f"{target}-new", "erp")
+    assert tuples(alone["event_records"], "db_name") == [("erp",)]
 
 
 def test_any_named_database_is_restored_with_all_its_tables(spark, snapshot, target):

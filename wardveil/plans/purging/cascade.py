@@ -56,6 +56,7 @@ def empty_listed_tables(store: Store, lists: Mapping[str, Collection[str]]) -> l
                 _, emptied[name] = _split(rows, name, database)
             else:
                 absent.append(catalog.qualified(database, table))
+    store.expect_no_plain_files(emptied)
     with store.draft() as draft:
         draft.write(emptied)
     if absent:
@@ -81,6 +82,7 @@ def empty_reached_tables(store: Store, reached: DataFrame) -> DataFrame:
         report = report.join(row_counts(removed, "rows_removed"), "table_name", "left")
     else:
         report = report.withColumn("rows_removed", F.lit(None).cast("bigint"))
+    store.expect_no_plain_files(emptied)
     with store.draft() as draft:
         return draft.write({**emptied, EMPTIED: report})[EMPTIED]
 

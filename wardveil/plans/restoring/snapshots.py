@@ -8,7 +8,7 @@ from wardveil import catalog
 from wardveil.errors import CheckFailed, MissingInput, require
 from wardveil.operators import Tables
 from wardveil.operators.checks import count_rows
-from wardveil.plans.databases import beside_other_databases, parts_of
+from wardveil.plans.databases import beside_other_databases, combine_databases, parts_of
 from wardveil.sources.store import Partitioning, Store
 
 COMPRESSION = "zstd"
@@ -41,7 +41,7 @@ def _whole_tables(snapshot: Store, databases: Collection[str]) -> Tables:
     short = [name for name, rows in count_rows(tables).items() if rows != recorded[name]]
     if short:
         raise CheckFailed(f"{path} is incomplete: wrong row count in {', '.join(short)}")
-    return tables
+    return combine_databases([(databases or catalog.DATABASES, tables)])
 
 
 def restore_snapshot(spark: SparkSession, snapshot: str, target: str, *databases: str) -> Tables:
