@@ -18,7 +18,11 @@ from wardveil.llm.words import NON_SPACE_PATTERN
 
 # A word as prose has it: letters, perhaps with hyphens or apostrophes, quoted or punctuated.
 _PLAIN_WORD = r"""\A[("'«“„¿¡]?\p{L}[\p{L}\p{M}'’-]*+[)"»”]?[.,;:!?]?[)"'»”]?\z"""
-_SENTENCE_END = r"""[.!?…。！？][)"'»”]?\s*+\z"""
+_SENTENCE_END = r"""[.!?…。！？][)"'»”]?\z"""
+
+# Most of a text is unremarkable. Cutting these out first leaves little for the costlier patterns.
+_SURELY_PLAIN_WORDS = r"(?: \p{L}++[.,]?+(?= ))++"
+_SMALL_LETTERS = r"[a-z \p{Ll}\p{Lo}]++"
 
 
 @dataclass(frozen=True)
@@ -93,14 +97,21 @@ def _repeat_words(words: Column) -> Column:
     return F.when(F.size(words) > 3, let(bits, with_position_bits)).otherwise(0)
 
 
-def _measures(text: Column, words: Column, lines: Column, odd_words: Column) -> Column:
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+
+
+def _measures(parts: Column) -> Column:
+    words, odd_words, lines = parts["words"], parts["odd_words"], parts["lines"]
+
     def occurrences(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+        return F.regexp_count(parts["marks"], F.lit(pattern))
 
     def how_many(values: Column, pattern: str) -> Column:
         return F.size(F.filter(values, lambda value: value.rlike(pattern)))
 
     word_chars = F.length(F.concat_ws("", words))
+    line_ends = F.transform(lines, lambda line: F.right(F.rtrim(line, F.lit(" \t\r")), F.lit(2)))
     measures = {
         "n_words": F.size(words),
         "word_chars": word_chars,
@@ -114,7 +125,7 @@ def _measures(text: Column, words: Column, lines: Column, odd_words: Column) ->
         "n_capitals": occurrences(r"\p{Lu}"),
         "n_exclamations": occurrences("!"),
         "n_lines": F.size(lines),
-        "n_ended_lines": how_many(lines, _SENTENCE_END),
+        "n_ended_lines": how_many(line_ends, _SENTENCE_END),
     }
     return F.struct(*(value.cast("bigint").alias(name) for name, value in measures.items()))
 
@@ -125,14 +136,14 @@ def measure(text: Column) -> Column:
     Words are runs of anything but ASCII white space. Lines end at a line feed and count only if
     they have a word. Odd words are those that prose would not have.
     """
-    words = F.regexp_extract_all(text, F.lit(NON_SPACE_PATTERN), 0)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NON_SPACE_PATTERN))
-
-    def measures(parts: Column) -> Column:
-        odd_words = F.filter(parts["words"], lambda word: ~word.rlike(_PLAIN_WORD))
-        return let(odd_words, lambda odd: _measures(text, parts["words"], parts["lines"], odd))
-
-    return let(F.struct(words.alias("words"), lines.alias("lines")), measures)
+    doubtful = _words(F.regexp_replace(text, _SURELY_PLAIN_WORDS, ""))
+    parts = F.struct(
+        _words(text).alias("words"),
+        F.filter(doubtful, lambda word: ~word.rlike(_PLAIN_WORD)).alias("odd_words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(NON_SPACE_PATTERN)).alias("lines"),
+        F.regexp_replace(text, _SMALL_LETTERS, "").alias("marks"),
+    )
+    return let(parts, _measures)
 
 
 def fit_rules(measured: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
