@@ -76,8 +76,13 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
 def text_chunks(
     batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose column ``text`` has about ``size`` bytes at most."""
-    return (batch[part] for batch in batches for part in chunks(batch["text"], size))
+    """The same rows in batches whose column ``text`` has about ``size`` bytes at most.
+
+    Workers outlive their tasks, so the memory that Arrow has freed is handed back as they go.
+    """
+    for batch in batches:
+        yield from (batch[part] for part in chunks(batch["text"], size))
+        pa.default_memory_pool().release_unused()
 
 
 def to_blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -4,7 +4,8 @@ A job makes its decisions on narrow tables and joins them to the texts once. ``K
 joins on: it is never null, spreads copies of one text evenly, and tells rows with one id apart.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,12 @@ from wardveil.sources.scratch import Scratch
 KEY = ["id_hash", "text_hash"]
 KEY_SCHEMA = "id_hash bigint, text_hash bigint"
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    # Spark otherwise holds dead shuffle files until it happens to collect garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, all outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def key_columns(*more: str) -> list[Column]:
@@ -74,21 +80,26 @@ class CarriedRows:
         return rows.select(*own, *added)
 
 
-class Workspace(Scratch):
-    """Scratch space for steps whose shuffles are as large as the corpus.
+@contextmanager
+def lean(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a write frees its shuffle files at once and sends Python small batches."""
+    before = {name: spark.conf.get(name) for name in _LEAN_SETTINGS}
+    try:
+        for name, value in _LEAN_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
-    Spark holds shuffle files until it happens to collect garbage. Nothing can read them once
-    their table is written, so they are released there and then.
-    """
+
+class Workspace(Scratch):
+    """Scratch space for steps that handle as many bytes as the corpus has."""
 
     def keep(self, rows: DataFrame) -> DataFrame:
         spark, path = rows.sparkSession, self.path("table")
-        before = spark.conf.get(_RELEASE_SHUFFLES)
-        spark.conf.set(_RELEASE_SHUFFLES, "true")
-        try:
+        with lean(spark):
             rows.write.parquet(path, compression="zstd")
-        finally:
-            spark.conf.set(_RELEASE_SHUFFLES, before)
         return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -11,7 +11,7 @@ totals over many short stretches, so no source, however large, passes through on
 are shuffled, and one row per source is fetched.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import cycle
@@ -114,14 +114,14 @@ def _ranked_slots(spark: SparkSession, sources: pa.Table, n_slots: int) -> DataF
     """Each ``slot``, its source, and its rank among that source's slots as ``block``."""
     keys, ends = sources["source_key"].to_numpy(), np.cumsum(sources["target"].to_numpy())
 
-    @F.arrow_udf("bigint")
-    def source_key(slots: pa.Array) -> pa.Array:
-        points = (slots.to_numpy().view(np.uint64) + 1) * np.uint64(_GOLDEN)
-        return pa.array(keys[ends.searchsorted(points * 2.0**-64 * ends[-1])])
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = (batch["id"].to_numpy().view(np.uint64) + 1) * np.uint64(_GOLDEN)
+            chosen = keys[ends.searchsorted(points * 2.0**-64 * ends[-1])]
+            yield pa.record_batch({"slot": batch["id"], "source_key": chosen})
 
     tasks = max(n_slots // _SLOTS_PER_TASK, spark.sparkContext.defaultParallelism)
-    slots = spark.range(0, n_slots, 1, tasks).toDF("slot")
-    slots = slots.withColumn("source_key", source_key("slot"))
+    slots = spark.range(0, n_slots, 1, tasks).mapInArrow(assign, "slot bigint, source_key bigint")
     stretch = F.expr(f"slot div {n_slots // shuffle_partitions(spark) + 1}")
     ranked = _total_before(slots, F.lit(1), stretch, "slot")
     return ranked.select("slot", "source_key", F.col("before").alias("block"))

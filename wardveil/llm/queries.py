@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardveil.llm.boilerplate import remove_boilerplate
 from wardveil.llm.chat_trees import format_chat_trees, read_chat_trees
 from wardveil.llm.contamination import find_contamination
-from wardveil.llm.corpus import KEY
+from wardveil.llm.corpus import KEY, Workspace
 from wardveil.llm.languages import identify_languages, train_language_model
 from wardveil.llm.mixing import Recipe, plan_mix
 from wardveil.llm.near_duplicates import near_duplicate_classes
@@ -14,7 +14,6 @@ from wardveil.llm.quality import judge_quality
 from wardveil.llm.secret_scan import SHAPES, find_secrets
 from wardveil.llm.substrings import remove_repeated_passages
 from wardveil.llm.token_files import read_token_files, write_token_files
-from wardveil.sources.scratch import Scratch
 
 TRAINING_MIX = Recipe(weights=(3, 1, 2), volume=1.5, max_epochs=2)
 
@@ -75,10 +74,11 @@ def stored_token_checksums(docs: DataFrame, target: str | None = None) -> DataFr
 
     Without a ``target``, the files go to the shared folder and last as long as the application.
     """
-    target = target or Scratch(docs.sparkSession).path("tokens")
+    work = Workspace(docs.sparkSession)
+    target = target or work.path("tokens")
     write_token_files(docs, target)
     stored = read_token_files(docs.sparkSession, target)
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return work.keep(stored.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def token_file_round_trip(spark: SparkSession, source: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from wardveil.errors import MissingInput
 from wardveil.functions.lists import constant_list
 from wardveil.llm.arrays import text_chunks, to_blobs
-from wardveil.llm.corpus import text_or_empty
+from wardveil.llm.corpus import lean, text_or_empty
 from wardveil.llm.elias_fano import EliasFano, encode_sorted
 from wardveil.llm.tokenizer import share_encoder
 from wardveil.sources.locations import Location
@@ -126,17 +126,18 @@ def write_token_files(
             yield pa.record_batch({"content": [content]})
 
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    (
+    contents = (
         docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("range_no", F.spark_partition_id())
         .mapInArrow(shards, "content binary")
         .select(F.col("content").cast("string"))
-        .write.option("maxRecordsPerFile", 1)
-        .text((folder / "shards").path, compression="none")
     )
-    sizes = _range_sizes(folder)
+    with lean(docs.sparkSession):
+        writer = contents.write.option("maxRecordsPerFile", 1)
+        writer.text((folder / "shards").path, compression="none")
+        sizes = _range_sizes(folder)
     in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))
     *starts, n_ids = accumulate(in_order, initial=0)
     manifest = {"end_id": end_id, "n_ids": n_ids, "range_starts": starts}
@@ -146,7 +147,7 @@ def write_token_files(
 def _documents(batches: Batches) -> Batches:
     for rows in batches:
         for content in rows["content"]:
-            shard = Shard(content.as_py())
+            shard = Shard(content.as_buffer())
             bounds = shard.boundaries.select(np.arange(len(shard) + 1)).astype(np.int64)
             yield pa.record_batch(
                 {
