@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import digest, in_order, prose, rows_of
-from tests.support import frame, read_rows
+from tests.support import NO_BROADCAST, frame, read_rows, settings
 from wardveil.llm import queries
 from wardveil.llm.chat_template import ChatTemplate
 from wardveil.llm.chat_trees import format_chat_trees, read_chat_trees
+from wardveil.llm.conversations import TURN_BYTES
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 
@@ -55,7 +56,7 @@ def test_a_tree_shows_each_conversation_what_it_would_see_alone(spark):
         for row in format_chat_trees(messages, max_conversations=1).collect()
     }
     assert len(tree.nodes) == 7 and len(tree.conversations) == len(alone) == 5
-    for conv_id, node in tree.conversations:
+    for conv_id, _, node in tree.conversations:
         last = tree.nodes[node]
         seen = [at for span in (*last.ancestors, last) for at in range(span.start, span.end)]
         assert seen == sorted(seen)
@@ -85,6 +86,22 @@ def test_odd_rows_are_read_back(spark):
     assert result.where("conv_id = 4").first().formatted_chars == len("<|turn|><|text|></s>")
 
 
+@pytest.mark.parametrize("joins", [{}, NO_BROADCAST])
+def test_huge_conversations_are_cut_into_bounded_parts_and_lose_nothing(spark, joins):
+    rows = dialogue(1, *(prose(n, n % 150) for n in range(400))) + dialogue(2, "Hi", "Hello")
+    rows += [(None, None, "assistant", "")] * 300 + dialogue(3, prose("one long turn", 2000))
+    with settings(spark, joins):
+        trees = format_chat_trees(frame(spark, SCHEMA, rows[::-1]), part_bytes=8192)
+        parts = read_chat_trees(trees).orderBy("part_start").collect()
+        result = queries.chat_digests(trees)
+        assert rows_of(result, *result.columns[:5]) == digests(rows)
+    turns_before = defaultdict(int)
+    for part in parts:
+        assert part.part_start == (None if part.conv_id == 2 else turns_before[part.conv_id])
+        assert sum(len(turn.text) + TURN_BYTES for turn in part.turns[:-1]) < 8192
+        turns_before[part.conv_id] += len(part.turns)
+
+
 def test_no_rows(spark):
     assert queries.chat_round_trip(frame(spark, SCHEMA, [])).collect() == []
 

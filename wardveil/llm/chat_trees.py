@@ -1,14 +1,12 @@
 """Format conversations as prefix trees, so that shared opening turns are trained on once.
 
-Sorting conversations by the fingerprints of their turns lists them in the depth-first order of
-their prefix tree. A task can therefore build trees in one pass, holding only the current path. The
-sort is by ranges, which spreads even one opening that all conversations share over all tasks; each
-tree repeats the turns that it needs.
+Conversations arrive in the depth-first order of their prefix tree. A task can therefore build trees
+in one pass, holding only the current path. Where an opening is spread over several tasks or trees,
+each repeats the turns that it needs.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +17,15 @@ from pyspark.sql.types import StructType
 
 from wardveil.llm.arrays import CHUNK_BYTES, bounds_of, run_bounds
 from wardveil.llm.chat_template import ChatTemplate
-from wardveil.llm.corpus import fingerprint, text_or_empty, type_of
+from wardveil.llm.conversations import gather_conversations, turn_fingerprint
+from wardveil.llm.corpus import type_of
 from wardveil.llm.tokenizer import Encoder, share_encoder
 
 _INTERVALS = "array<struct<start: int, end: int>>"
-_ROWS_PER_BATCH = 256
+_TOKENS_PER_BATCH = 1 << 19
+
+# A conversation's ``conv_id`` and ``part_start``.
+Name = tuple[object, int | None]
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,7 @@ class PrefixTree:
 
     def __init__(self):
         self.n_tokens = 0
-        self.conversations: list[tuple[object, int]] = []
+        self.conversations: list[tuple] = []
         self._nodes: list[_Node] = []
         self._path: list[int] = []
 
@@ -70,7 +72,7 @@ class PrefixTree:
                 return depth
         return min(len(self._path), len(turns))
 
-    def add(self, conv_id: object, turns: Sequence[Turn]) -> None:
+    def add(self, name: Name, turns: Sequence[Turn]) -> None:
         del self._path[self.shared_turns(turns) :]
         for turn in turns[len(self._path) :]:
             node = _Node(turn, self.n_tokens, 0, [])
@@ -83,7 +85,7 @@ class PrefixTree:
             self.n_tokens = node.end
         for node in self._path:
             self._nodes[node].conversations += 1
-        self.conversations.append((conv_id, self._path[-1]))
+        self.conversations.append((*name, self._path[-1]))
 
     def row(self) -> dict:
         positions = np.arange(self.n_tokens, dtype=np.int32)
@@ -102,8 +104,8 @@ class PrefixTree:
 
 def _tokenized(
     batches: Iterable[pa.RecordBatch], encoder: Encoder
-) -> Iterator[tuple[object, list[Turn]]]:
-    """Each conversation's id and turns. No token spans the edge of a turn's text."""
+) -> Iterator[tuple[Name, list[Turn]]]:
+    """Each conversation's name and turns. No token spans the edge of a turn's text."""
     for batch in batches:
         cuts = run_bounds(bounds_of(batch["bytes"].to_numpy())[:-1] // CHUNK_BYTES)
         for first, end in zip(cuts, cuts[1:]):
@@ -118,15 +120,16 @@ def _tokenized(
                 )
             )
             sizes = rows["turns"].value_lengths().to_pylist()
-            for conv_id, size in zip(rows["conv_id"].to_pylist(), sizes):
-                yield conv_id, [next(turns) for _ in range(size)]
+            names = zip(rows["conv_id"].to_pylist(), rows["part_start"].to_pylist())
+            for name, size in zip(names, sizes):
+                yield name, [next(turns) for _ in range(size)]
 
 
 def _grow_trees(
-    conversations: Iterable[tuple[object, list[Turn]]], max_tokens: int, max_conversations: int
+    conversations: Iterable[tuple[Name, list[Turn]]], max_tokens: int, max_conversations: int
 ) -> Iterator[PrefixTree]:
     tree = PrefixTree()
-    for conv_id, turns in conversations:
+    for name, turns in conversations:
         shared = tree.shared_turns(turns)
         more = sum(len(turn.ids) for turn in turns[shared:])
         too_long = more and tree.n_tokens + more > max_tokens
@@ -135,36 +138,22 @@ def _grow_trees(
         ):
             yield tree
             tree = PrefixTree()
-        tree.add(conv_id, turns)
+        tree.add(name, turns)
     if tree.conversations:
         yield tree
 
 
-def _conversations(
-    messages: DataFrame, template: ChatTemplate, learned_roles: Sequence[str]
-) -> DataFrame:
-    """One row per conversation, in depth-first order within each partition."""
-    role = F.coalesce(F.col("role").cast("string"), F.lit(""))
-    message = F.struct(F.isnull("turn"), "turn", role.alias("role"), text_or_empty().alias("text"))
-    grouped = messages.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(message)).alias("messages"),
-        F.sum(F.octet_length(text_or_empty()) + F.octet_length(role) + 1).alias("bytes"),
-    )
-
-    def formatted(one: Column) -> Column:
-        identity = F.concat_ws(":", F.length(one.role), one.role, one.text)
-        return F.struct(
-            F.hex(fingerprint(identity)).alias("fingerprint"),
-            template.parts(one.role, one.text).alias("parts"),
-            one.role.isin(*learned_roles).alias("learned"),
-        )
-
-    order = [F.array_join("turns.fingerprint", ""), "conv_id"]
-    return (
-        grouped.select("conv_id", "bytes", F.transform("messages", formatted).alias("turns"))
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-    )
+def _batched(rows: Iterable[tuple[dict, int]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Batches of bounded size, from rows that each come with their number of tokens."""
+    batch, n_tokens = [], 0
+    for row, size in rows:
+        batch.append(row)
+        n_tokens += size
+        if n_tokens >= _TOKENS_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(batch, schema)
+            batch, n_tokens = [], 0
+    if batch:
+        yield pa.RecordBatch.from_pylist(batch, schema)
 
 
 def format_chat_trees(
@@ -174,6 +163,7 @@ def format_chat_trees(
     learned_roles: Sequence[str] = ("assistant",),
     max_tokens: int = 32_768,
     max_conversations: int = 4096,
+    part_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one training row per tree.
 
@@ -183,10 +173,14 @@ def format_chat_trees(
       so the loss equals that of the unmerged conversations. 0 elsewhere.
     - ``nodes``: each turn's ``start`` and ``end``, and the intervals of its ``ancestors``. A token
       attends to those and, causally, to its own turn.
-    - ``conversations``: each ``conv_id`` and the number of its last ``node``.
+    - ``conversations``: each ``conv_id``, its ``part_start`` and the number of its last ``node``.
+
+    A full tree is closed and another begun, and a conversation above ``max_tokens`` gets its own.
+    One above ``part_bytes``, by default about a million tokens, is cut between turns into parts
+    that are each a context of their own. ``part_start`` counts the turns before a part, and is null
+    for a whole conversation. Which conversations share a tree depends on the partitioning; what
+    each holds does not.
 
-    A full tree is closed and another begun, and a conversation above ``max_tokens`` gets its own,
-    whole. Which conversations share a tree depends on the partitioning; what each holds does not.
     Null texts and roles are empty. Turns are ordered by number, null last, then by role and text,
     and repeated rows are repeated turns. Rows with a null ``conv_id`` are one conversation. Other
     columns are ignored, and no rows give no trees.
@@ -195,19 +189,30 @@ def format_chat_trees(
     schema = StructType.fromDDL(
         "input_ids array<int>, position_ids array<int>, loss_weights array<int>,"
         f" nodes array<struct<start: int, end: int, ancestors: {_INTERVALS}>>,"
-        f" conversations array<struct<conv_id: {type_of(messages, 'conv_id')}, node: int>>"
+        f" conversations array<struct<conv_id: {type_of(messages, 'conv_id')},"
+        " part_start: bigint, node: int>>"
     )
     arrow_schema = to_arrow_schema(schema)
 
     def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grown = _grow_trees(_tokenized(batches, encoder.value), max_tokens, max_conversations)
-        while rows := [tree.row() for tree in islice(grown, _ROWS_PER_BATCH)]:
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+        return _batched(((tree.row(), tree.n_tokens) for tree in grown), arrow_schema)
 
-    return _conversations(messages, template, learned_roles).mapInArrow(trees, schema)
+    def formatted(message: Column) -> Column:
+        return F.struct(
+            turn_fingerprint(message).alias("fingerprint"),
+            template.parts(message.role, message.text).alias("parts"),
+            message.role.isin(*learned_roles).alias("learned"),
+        )
+
+    return (
+        gather_conversations(messages, part_bytes)
+        .select("conv_id", "part_start", "bytes", F.transform("messages", formatted).alias("turns"))
+        .mapInArrow(trees, schema)
+    )
 
 
-def _decoded(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[dict]:
+def _decoded(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[dict, int]]:
     for batch in batches:
         for ids, weights, nodes, conversations in zip(*batch.columns):
             ids, weights = ids.values.to_numpy(), weights.values.to_numpy()
@@ -219,7 +224,7 @@ def _decoded(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[di
                     encoder.tokenizer.decode(ids[part].tolist(), skip_special_tokens=False)
                     for part in (seen, seen[weights[seen] > 0])
                 )
-                yield conversation | {"formatted": formatted, "learned": learned}
+                yield conversation | {"formatted": formatted, "learned": learned}, len(seen)
 
 
 def read_chat_trees(
@@ -227,20 +232,19 @@ def read_chat_trees(
 ) -> DataFrame:
     """Recover each conversation from the tokens that its last turn attends to.
 
-    The columns are ``conv_id``, the ``formatted`` text, its ``turns`` of ``role`` and ``text``, and
-    ``learned``: all text with a loss weight, unescaped. The tokenizer must be a lossless one.
+    The columns are ``conv_id``, ``part_start``, the ``formatted`` text, its ``turns`` of ``role``
+    and ``text``, and ``learned``: all text with a loss weight, unescaped. A conversation that was
+    cut has a row per part. The tokenizer must be a lossless one.
     """
     encoder = share_encoder(trees.sparkSession, tokenizer_path)
     schema = StructType.fromDDL(
         f"conv_id {type_of(trees.select(F.inline('conversations')), 'conv_id')},"
-        " formatted string, learned string"
+        " part_start bigint, formatted string, learned string"
     )
     arrow_schema = to_arrow_schema(schema)
 
     def conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoded = _decoded(batches, encoder.value)
-        while rows := list(islice(decoded, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+        return _batched(_decoded(batches, encoder.value), arrow_schema)
 
     return (
         trees.select("input_ids", "loss_weights", "nodes", "conversations")

@@ -1,7 +1,14 @@
 """Each corpus job run on a folder of tables, with its result boiled down to counts and digests."""
 
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardveil.llm.boilerplate import remove_boilerplate
 from wardveil.llm.chat_trees import format_chat_trees, read_chat_trees
@@ -37,17 +44,55 @@ def documents_without_boilerplate(spark: SparkSession, source: str) -> DataFrame
     return cleaned.select("doc_id", "n_lines", "n_removed", "text")
 
 
-def chat_round_trip(messages: DataFrame) -> DataFrame:
-    """Format messages as prefix trees, read each conversation back, and digest what it holds."""
+def _chained_digests(parts: DataFrame) -> DataFrame:
+    """Add up the parts of each conversation, and digest the texts in their digest columns.
+
+    SHA-256 cannot be split, so the parts are streamed through it in order, a batch at a time.
+    """
+    schema = parts.drop("part_start").schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for conv_id, own in groupby(rows, itemgetter("conv_id")):
+            counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
+            digests = {"turns_sha256": sha256(), "loss_sha256": sha256()}
+            for part in own:
+                counts = {name: count + part[name] for name, count in counts.items()}
+                for name, digest in digests.items():
+                    digest.update(part[name].encode())
+            row = counts | {name: digest.hexdigest() for name, digest in digests.items()}
+            yield pa.RecordBatch.from_pylist([row | {"conv_id": conv_id}], arrow_schema)
+
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part_start")
+    return in_order.mapInArrow(chain, schema)
+
+
+def chat_digests(trees: DataFrame) -> DataFrame:
+    """Read each conversation back from prefix trees, and count and digest what it holds."""
+    whole = F.isnull("part_start")
+
+    def digest_if_whole(text: Column) -> Column:
+        return F.when(whole, _sha256(text)).otherwise(text)
+
     turns = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return read_chat_trees(format_chat_trees(messages)).select(
-        "conv_id",
-        _count("turns").alias("n_turns"),
-        _sha256(F.array_join(turns, "")).alias("turns_sha256"),
-        F.length("learned").cast("bigint").alias("loss_chars"),
-        _sha256(F.col("learned")).alias("loss_sha256"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    rows = Workspace(trees.sparkSession).keep(
+        read_chat_trees(trees).select(
+            "conv_id",
+            "part_start",
+            _count("turns").alias("n_turns"),
+            digest_if_whole(F.array_join(turns, "")).alias("turns_sha256"),
+            F.length("learned").cast("bigint").alias("loss_chars"),
+            digest_if_whole(F.col("learned")).alias("loss_sha256"),
+            F.length("formatted").cast("bigint").alias("formatted_chars"),
+        )
     )
+    return rows.where(whole).drop("part_start").union(_chained_digests(rows.where(~whole)))
+
+
+def chat_round_trip(messages: DataFrame) -> DataFrame:
+    """Format messages as prefix trees, read each conversation back, and digest what it holds."""
+    return chat_digests(format_chat_trees(messages))
 
 
 def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
