@@ -128,7 +128,7 @@ def flag_matching(
     return lookup_join(rows, lookup, on, row_id).withColumn(flag, F.col(flag).isNotNull())
 
 
-def _flag_possible(rows: DataFrame, on: list[str], keys: DataFrame, flag: str) -> DataFrame:
+def flag_possible(rows: DataFrame, on: list[str], keys: DataFrame, flag: str) -> DataFrame:
     """Without a shuffle, flag all rows that match one of the keys, and a few that don't."""
     code = f"xxhash64({_typed_as_in(rows, on)})"
     word = F.expr(f"pmod(shiftright({code}, 18), {_FILTER_WORDS})")
@@ -150,7 +150,7 @@ def split_matching(
     """
     if fits_broadcast(keys):
         return keep_matching(rows, on, keys, row_id), drop_matching(rows, on, keys, row_id)
-    sifted, flag = _flag_possible(rows, _as_list(on), keys, "_matches"), F.col("_matches")
+    sifted, flag = flag_possible(rows, _as_list(on), keys, "_matches"), F.col("_matches")
     likely = sifted.where(flag).drop("_matches")
     judged = scratch.keep(flag_matching(likely, on, keys, "_matches", row_id))
     others = sifted.where(~flag).union(judged.where(~flag))
