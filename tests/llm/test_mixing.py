@@ -1,6 +1,7 @@
 """Source targets, the schedule, and the mixed corpus."""
 
 from collections import Counter, defaultdict
+from itertools import cycle
 
 import pytest
 
@@ -13,20 +14,43 @@ from tests.llm.support import (
     rows_of,
     words_of,
 )
-from tests.support import NO_BROADCAST, read_rows, settings
+from tests.support import NO_BROADCAST, frame, read_rows, settings
 from wardveil.llm import queries
-from wardveil.llm.mixing import Recipe, mix_documents, plan_mix
+from wardveil.llm.corpus import Workspace
+from wardveil.llm.mixing import Recipe, mix_documents, plan_mix, source_targets
 
 WEIGHTS = {"a": 5, "b": 3, None: 2}
 ROWS = [(n, prose(n, 5 + n % 40), "en", ["a", "a", "b", None, "unused"][n % 5]) for n in range(500)]
 
 
-def test_excess_is_shared_again_until_no_source_is_over_its_limit():
+def targets_of(spark, recipe: Recipe, sizes: dict) -> dict:
+    rows = frame(spark, "source string, source_size bigint", list(sizes.items()))
+    with Workspace(spark) as work:
+        return dict(source_targets(rows, recipe, work).select("source", "target").collect())
+
+
+def plain_targets(recipe: Recipe, sizes: dict) -> dict:
+    """Settle the sources one at a time, the soonest exhausted first."""
+    names = sorted(sizes, key=lambda source: (source is None, source))
+    weights, targets = dict(zip(names, cycle(recipe.weights))), {}
+    words, weight = recipe.volume * sum(sizes.values()), sum(weights.values())
+    for source in sorted(names, key=lambda source: sizes[source] / weights[source]):
+        targets[source] = min(words * weights[source] / weight, recipe.max_epochs * sizes[source])
+        words, weight = words - targets[source], weight - weights[source]
+    return targets
+
+
+def test_targets_of_many_uneven_sources(spark):
+    sizes, recipe = {f"host{n}": 10**9 // (n + 1) for n in range(5000)}, queries.TRAINING_MIX
+    assert targets_of(spark, recipe, sizes) == pytest.approx(plain_targets(recipe, sizes), 1e-12)
+
+
+def test_excess_is_shared_again_until_no_source_is_over_its_limit(spark):
     sizes = {None: 1000, "é": 500, "a": 10, "B": 90, "z": 0}
-    targets = Recipe((3, 1, 2), volume=1.5, max_epochs=2).targets(sizes)
+    targets = targets_of(spark, Recipe((3, 1, 2), volume=1.5, max_epochs=2), sizes)
     assert targets == {"B": 180, "a": 20, "z": 0, "é": 1000, None: 1200}
-    assert Recipe({"a": 1, "é": 3}, 0.02).targets(sizes)["é"] == pytest.approx(24)
-    assert sum(Recipe(volume=5).targets(sizes).values()) == 1600
+    assert targets_of(spark, Recipe({"a": 1, "é": 3}, 0.02), sizes)["é"] == pytest.approx(24)
+    assert sum(targets_of(spark, Recipe(volume=5), sizes).values()) == 1600
     with pytest.raises(ValueError):
         Recipe((1, -1))
 
@@ -85,7 +109,8 @@ def test_query_comes_near_each_target(spark, medium):
         assert row.size == len(words_of(docs[row.doc_id]["text"])) and row.taken <= 2 * row.size
         by_source[docs[row.doc_id]["source"]].append(row)
     sizes = {source: sum(row.size for row in rows) for source, rows in by_source.items()}
-    targets = queries.TRAINING_MIX.targets(sizes)
+    targets = targets_of(spark, queries.TRAINING_MIX, sizes)
+    assert targets == pytest.approx(plain_targets(queries.TRAINING_MIX, sizes), 1e-12)
     assert sum(targets.values()) == pytest.approx(1.5 * sum(sizes.values()))
     for source, rows in by_source.items():
         assert {(row.source_size, row.target) for row in rows} == {(sizes[source], targets[source])}

@@ -8,19 +8,19 @@ batch is mixed as the whole is.
 Each source's documents are shuffled anew for each epoch, laid end to end and cut into blocks of
 the slots' size. A source's ``r``-th slot takes its ``r``-th block. Ranks and offsets are running
 totals over many short stretches, so no source, however large, passes through one task. Only sizes
-are shuffled, and one row per source is fetched.
+are shuffled, and the sources stay in a table, so there may be as many as the web has hosts.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardveil.functions.lists import constant_list
 from wardveil.llm.corpus import (
     KEY,
     CarriedRows,
@@ -31,6 +31,7 @@ from wardveil.llm.corpus import (
 )
 from wardveil.llm.words import NON_SPACE_PATTERN
 from wardveil.operators.joins import lookup_join
+from wardveil.operators.numbering import allocate_ids
 
 Source = str | None
 
@@ -39,6 +40,9 @@ _GOLDEN = 0x9E3779B97F4A7C15
 
 _SLOTS_PER_TASK = 1_000_000
 
+# Cells are hashed to partitions, so it takes several for each to fill them evenly.
+_CELLS_PER_PARTITION = 16
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -59,25 +63,24 @@ class Recipe:
     source: str = "source"
 
     def __post_init__(self) -> None:
-        weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if not weights or min(self.volume, *weights) < 0:
+        if not self.weights or min(self.volume, *self.numbered_weights()) < 0:
             raise ValueError("weights are needed, and neither they nor the volume may be negative")
         if min(self.max_epochs, self.block_words, self.min_slots) < 1:
             raise ValueError("max_epochs, block_words and min_slots must be at least 1")
 
-    def targets(self, sizes: Mapping[Source, int]) -> dict[Source, float]:
-        """The words to take of each source. What one cannot give is shared out again by weight."""
-        sources = sorted(sizes, key=lambda source: (source is None, source))
-        weights = self.weights
-        if not isinstance(weights, Mapping):
-            weights = dict(zip(sources, cycle(weights)))
-        weights = {source: Fraction(weights[source]) for source in sources if weights.get(source)}
-        targets = dict.fromkeys(sources, 0.0)
-        words, weight = Fraction(self.volume) * sum(sizes.values()), sum(weights.values())
-        for source in sorted(weights, key=lambda source: sizes[source] / weights[source]):
-            target = min(words * weights[source] / weight, self.max_epochs * sizes[source])
-            targets[source], words, weight = float(target), words - target, weight - weights[source]
-        return targets
+    def numbered_weights(self) -> list[Fraction]:
+        """The weights from number 1 on. Number 0 is that of the sources which are left out."""
+        weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
+        return [Fraction(weight) for weight in (0, *weights)]
+
+    def weight_number(self, source: Column, rank: Column) -> Column:
+        """Which of the ``numbered_weights`` a source has. Its ``rank`` counts from 1."""
+        if not isinstance(self.weights, Mapping):
+            return ((rank - 1) % len(self.weights) + 1).cast("int")
+        names = list(self.weights)
+        of_null = names.index(None) + 1 if None in names else 0
+        position = F.array_position(constant_list(names, "string"), source)
+        return F.coalesce(position, F.lit(of_null)).cast("int")
 
 
 @dataclass(frozen=True)
@@ -94,36 +97,80 @@ class Mix:
     documents: DataFrame
 
 
-def _total_before(rows: DataFrame, amount: Column, stretch: Column, *order: str) -> DataFrame:
-    """Add ``before``: the sum of ``amount`` over the source's earlier stretches and rows."""
+def source_targets(sizes: DataFrame, recipe: Recipe, work: Workspace) -> DataFrame:
+    """Add to each ``source`` and ``source_size`` its ``rank`` by name and its ``target`` in words.
+
+    What a source cannot give is shared out again by weight, until no further source runs out. Each
+    pass fetches two rows per weight of the recipe at most, and reckons in exact fractions.
+    """
+    ranked = allocate_ids(sizes, "rank", [F.asc_nulls_last("source")], work)
+    number = recipe.weight_number(F.col("source"), F.col("rank"))
+    weights, limit = recipe.numbered_weights(), recipe.max_epochs * F.col("source_size")
+    words_per_weight = Fraction(0)
+    while True:
+        shares = [float(words_per_weight * weight) for weight in weights]
+        share = F.get(constant_list(shares, "double"), number)
+        groups = (
+            ranked.groupBy(number.alias("number"), (limit < share).alias("exhausted"))
+            .agg(F.count("*").alias("sources"), F.sum("source_size").alias("size"))
+            .collect()
+        )
+        wanted = Fraction(recipe.volume) * sum(group.size for group in groups)
+        given = recipe.max_epochs * sum(group.size for group in groups if group.exhausted)
+        weight = sum(weights[each.number] * each.sources for each in groups if not each.exhausted)
+        if not weight or (wanted - given) / weight <= words_per_weight:
+            return work.keep(ranked.withColumn("target", F.least(share, limit.cast("double"))))
+        words_per_weight = (wanted - given) / weight
+
+
+def _total_before(
+    rows: DataFrame, groups: list[str], amount: Column, stretch: Column, *order: str
+) -> DataFrame:
+    """Add ``amount``, and as ``before`` its sum over the group's earlier stretches and rows."""
     rows = rows.withColumns({"amount": amount, "stretch": stretch})
-    sums = rows.groupBy("source_key", "stretch").agg(F.sum("amount").alias("amount"))
+    sums = rows.groupBy(*groups, "stretch").agg(F.sum("amount").alias("amount"))
 
     def so_far(window: Window) -> Column:
         up_to_here = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum("amount").over(up_to_here) - F.col("amount")
 
-    earlier = so_far(Window.partitionBy("source_key").orderBy("stretch"))
-    within = so_far(Window.partitionBy("source_key", "stretch").orderBy(*order))
-    offsets = sums.select("source_key", "stretch", earlier.alias("earlier"))
-    joined = rows.join(offsets, ["source_key", "stretch"])
-    return joined.withColumn("before", F.col("earlier") + within)
+    earlier = so_far(Window.partitionBy(*groups).orderBy("stretch"))
+    within = so_far(Window.partitionBy(*groups, "stretch").orderBy(*order))
+    offsets = sums.select(*groups, "stretch", earlier.alias("earlier"))
+    return rows.join(offsets, [*groups, "stretch"]).withColumn("before", F.col("earlier") + within)
+
 
+def _ranked_slots(sources: DataFrame, n_sources: int, words: int, n_slots: int) -> DataFrame:
+    """Each ``slot``, its source, and its rank among that source's slots as ``block``.
 
-def _ranked_slots(spark: SparkSession, sources: pa.Table, n_slots: int) -> DataFrame:
-    """Each ``slot``, its source, and its rank among that source's slots as ``block``."""
-    keys, ends = sources["source_key"].to_numpy(), np.cumsum(sources["target"].to_numpy())
+    The sources' ``words`` are laid end to end and cut into equal cells, at least one per source.
+    Points fill the cells evenly, so joining by cell gives a point two candidates on average.
+    """
+    spark, partitions = sources.sparkSession, shuffle_partitions(sources.sparkSession)
+    cell_words = words // max(n_sources, _CELLS_PER_PARTITION * partitions) + 1
+    cells = F.expr(f"sequence(before div {cell_words}, (end - 1) div {cell_words})")
+    stretch = F.expr(f"rank div {n_sources // partitions + 1}")
+    shares = (
+        _total_before(sources.where("words > 0"), [], F.col("words"), stretch, "rank")
+        .withColumn("end", F.col("before") + F.col("words"))
+        .select("source_key", "before", "end", F.explode(cells).alias("cell"))
+    )
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = (batch["id"].to_numpy().view(np.uint64) + 1) * np.uint64(_GOLDEN)
-            chosen = keys[ends.searchsorted(points * 2.0**-64 * ends[-1])]
-            yield pa.record_batch({"slot": batch["id"], "source_key": chosen})
+            turned = (batch["id"].to_numpy().view(np.uint64) + 1) * np.uint64(_GOLDEN)
+            points = np.minimum((turned * 2.0**-64 * words).astype(np.int64), words - 1)
+            yield pa.record_batch({"slot": batch["id"], "point": points})
 
     tasks = max(n_slots // _SLOTS_PER_TASK, spark.sparkContext.defaultParallelism)
-    slots = spark.range(0, n_slots, 1, tasks).mapInArrow(assign, "slot bigint, source_key bigint")
-    stretch = F.expr(f"slot div {n_slots // shuffle_partitions(spark) + 1}")
-    ranked = _total_before(slots, F.lit(1), stretch, "slot")
+    slots = (
+        spark.range(0, n_slots, 1, tasks)
+        .mapInArrow(place, "slot bigint, point bigint")
+        .join(shares, F.expr(f"point div {cell_words} = cell and before <= point and point < end"))
+        .select("slot", "source_key")
+    )
+    stretch = F.expr(f"slot div {n_slots // partitions + 1}")
+    ranked = _total_before(Workspace(spark).keep(slots), ["source_key"], F.lit(1), stretch, "slot")
     return ranked.select("slot", "source_key", F.col("before").alias("block"))
 
 
@@ -142,7 +189,7 @@ def _blocks(sized: DataFrame, recipe: Recipe, block_words: int) -> DataFrame:
     start = F.greatest("before", block_start)
     end = F.least(F.col("before") + F.col("size"), block_start + block_words)
     return (
-        _total_before(passes, F.col("size"), stretch, "draw", *KEY, "row_no")
+        _total_before(passes, ["source_key"], F.col("size"), stretch, "draw", *KEY, "row_no")
         .withColumn("block", F.explode(blocks))
         .withColumns(
             {
@@ -162,7 +209,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     slots. Repeated rows are separate documents, and ids may be null. Other columns are ignored,
     and no rows give an empty mix.
     """
-    spark, work = docs.sparkSession, Workspace(docs.sparkSession)
+    work = Workspace(docs.sparkSession)
     source = F.col(recipe.source).cast("string")
     sized = work.keep(
         docs.select(
@@ -175,14 +222,11 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
         )
     )
     totals = sized.groupBy("source", "source_key").agg(F.sum("size").alias("source_size"))
-    sources = totals.toArrow().sort_by("source")
-    names = sources["source"].to_pylist()
-    targets = recipe.targets(dict(zip(names, sources["source_size"].to_pylist())))
-    sources = sources.append_column("target", pa.array(map(targets.get, names), pa.float64()))
-
-    words = round(sum(targets.values()))
+    sources = source_targets(totals, recipe, work)
+    sources = sources.withColumn("words", F.round("target").cast("bigint"))
+    n_sources, words = sources.agg(F.count("*"), F.coalesce(F.sum("words"), F.lit(0))).first()
     block_words = max(min(recipe.block_words, words // recipe.min_slots), 1)
-    slots = _ranked_slots(spark, sources, round(words / block_words))
+    slots = _ranked_slots(sources, n_sources, words, round(words / block_words))
     pieces = ["slot", "offset", "source", "epoch", "doc_id", "first_word", "n_words"]
     schedule = work.keep(
         _blocks(sized, recipe, block_words)
@@ -191,8 +235,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     )
 
     taken = schedule.groupBy("row_no").agg(F.sum("n_words").alias("taken"))
-    sources = work.keep(spark.createDataFrame(sources.drop_columns("source")))
-    documents = lookup_join(sized, sources, "source_key", "row_no").join(taken, "row_no", "left")
+    targets = sources.select("source_key", "source_size", "target")
+    documents = lookup_join(sized, targets, "source_key", "row_no").join(taken, "row_no", "left")
     figures = ["doc_id", "size", "source_size", "target", "taken"]
     return Mix(schedule.drop("row_no"), documents.fillna(0, "taken").select(*figures, *KEY))
 
