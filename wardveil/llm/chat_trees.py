@@ -19,7 +19,7 @@ from wardveil.llm.arrays import CHUNK_BYTES, bounds_of, run_bounds
 from wardveil.llm.chat_template import ChatTemplate
 from wardveil.llm.conversations import gather_conversations, turn_fingerprint
 from wardveil.llm.corpus import type_of
-from wardveil.llm.tokenizer import Encoder, share_encoder
+from wardveil.llm.tokenizer import Decoder, Encoder, share_decoder, share_encoder
 
 _INTERVALS = "array<struct<start: int, end: int>>"
 _TOKENS_PER_BATCH = 1 << 19
@@ -212,7 +212,7 @@ def format_chat_trees(
     )
 
 
-def _decoded(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[dict, int]]:
+def _decoded(batches: Iterable[pa.RecordBatch], decoder: Decoder) -> Iterator[tuple[dict, int]]:
     for batch in batches:
         for ids, weights, nodes, conversations in zip(*batch.columns):
             ids, weights = ids.values.to_numpy(), weights.values.to_numpy()
@@ -220,10 +220,7 @@ def _decoded(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[tu
                 last = nodes[conversation["node"]].as_py()
                 intervals = (*last["ancestors"], last)
                 seen = np.concatenate([np.arange(each["start"], each["end"]) for each in intervals])
-                formatted, learned = (
-                    encoder.tokenizer.decode(ids[part].tolist(), skip_special_tokens=False)
-                    for part in (seen, seen[weights[seen] > 0])
-                )
+                formatted, learned = map(decoder.decode, (ids[seen], ids[seen[weights[seen] > 0]]))
                 yield conversation | {"formatted": formatted, "learned": learned}, len(seen)
 
 
@@ -236,7 +233,7 @@ def read_chat_trees(
     and ``text``, and ``learned``: all text with a loss weight, unescaped. A conversation that was
     cut has a row per part. The tokenizer must be a lossless one.
     """
-    encoder = share_encoder(trees.sparkSession, tokenizer_path)
+    decoder = share_decoder(trees.sparkSession, tokenizer_path)
     schema = StructType.fromDDL(
         f"conv_id {type_of(trees.select(F.inline('conversations')), 'conv_id')},"
         " part_start bigint, formatted string, learned string"
@@ -244,7 +241,7 @@ def read_chat_trees(
     arrow_schema = to_arrow_schema(schema)
 
     def conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batched(_decoded(batches, encoder.value), arrow_schema)
+        return _batched(_decoded(batches, decoder.value), arrow_schema)
 
     return (
         trees.select("input_ids", "loss_weights", "nodes", "conversations")

@@ -1,4 +1,4 @@
-"""Token ids for batches of texts, from a vocabulary file of the ``tokenizers`` library."""
+"""Token ids for batches of texts and back, from a vocabulary file of the ``tokenizers`` library."""
 
 import json
 import os
@@ -132,6 +132,38 @@ class Encoder:
         return ids.flatten().to_numpy(), id_bounds.astype(np.int64)
 
 
+class Decoder:
+    """Gives exactly the text of ``Tokenizer.decode(ids, skip_special_tokens=False)``.
+
+    A byte-level token stands for the same bytes wherever it is, so these are taken from a table.
+    """
+
+    def __init__(self, definition: str):
+        tokenizer = Tokenizer.from_str(definition)
+        if (json.loads(definition).get("decoder") or {}).get("type") == "ByteLevel":
+            self._tokenizer, self._table = None, self._bytes_of_tokens(tokenizer.get_vocab())
+        else:
+            self._tokenizer, self._table = tokenizer, None
+
+    @staticmethod
+    def _bytes_of_tokens(vocabulary: dict[str, int]) -> pa.Array:
+        """A visible byte is spelled as itself, and the others by the characters from 256 on."""
+        visible = [code for code in range(33, 256) if chr(code).isprintable()]
+        hidden = enumerate(sorted(set(range(256)) - set(visible)), 256)
+        byte_of = {chr(spelled): code for spelled, code in (*zip(visible, visible), *hidden)}
+        table = [b""] * (max(vocabulary.values()) + 1)
+        for token, number in vocabulary.items():
+            codes = list(map(byte_of.get, token))
+            table[number] = token.encode() if None in codes else bytes(codes)
+        return pa.array(table, pa.large_binary())
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of some ids."""
+        if self._table is None:
+            return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return from_blobs(self._table.take(ids), np.uint8)[0].tobytes().decode(errors="replace")
+
+
 class _WithItsCode:
     """Unpickles as the wrapped object, also where this package is not installed."""
 
@@ -142,13 +174,22 @@ class _WithItsCode:
         return pickle.loads, (cloudpickle.dumps(self._value),)
 
 
+def _definition(path: str | None) -> str:
+    if path is None:
+        require(TOKENIZER_DIR=os.environ.get("TOKENIZER_DIR"))
+        path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+    with open(path, encoding="utf-8") as file:
+        return file.read()
+
+
 def share_encoder(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send the executors the ``Encoder`` of a file; by default of the one in ``$TOKENIZER_DIR``.
 
     A worker process unpacks a broadcast once, so its tasks share the pieces that it has learned.
     """
-    if path is None:
-        require(TOKENIZER_DIR=os.environ.get("TOKENIZER_DIR"))
-        path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    with open(path, encoding="utf-8") as file:
-        return spark.sparkContext.broadcast(_WithItsCode(Encoder(file.read())))
+    return spark.sparkContext.broadcast(_WithItsCode(Encoder(_definition(path))))
+
+
+def share_decoder(spark: SparkSession, path: str | None = None) -> Broadcast:
+    """Send the executors the ``Decoder`` of the file that ``share_encoder`` would take."""
+    return spark.sparkContext.broadcast(_WithItsCode(Decoder(_definition(path))))
