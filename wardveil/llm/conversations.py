@@ -1,15 +1,17 @@
 """Gather messages into conversations of bounded size, in the depth-first order of their tree.
 
 Sorting conversations by the fingerprints of their turns gives that order. The sort is by ranges,
-which spreads even one opening that all conversations share over all tasks. Sizes are added up
-before any text moves, so a conversation too long for one row is cut by many tasks side by side.
+which spreads even one opening that all conversations share over all tasks.
+
+Turns are measured and hashed before any text moves. So a conversation too long for one row is cut
+by many tasks side by side, and one whose opening stands nowhere else is spared the sort.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardveil.llm.corpus import Workspace, fingerprint, text_or_empty
-from wardveil.operators.joins import drop_matching, keep_matching
+from wardveil.operators.joins import drop_matching, flag_possible, keep_matching
 from wardveil.operators.numbering import number_within
 
 _TURN_ORDER = ["unnumbered", "turn", "role", "text"]
@@ -78,10 +80,16 @@ def gather_conversations(messages: DataFrame, part_bytes: int) -> DataFrame:
     if part_bytes < TURN_BYTES:
         raise ValueError(f"part_bytes must be at least {TURN_BYTES}")
     work, turns = Workspace(messages.sparkSession), _turns(messages)
-    sizes = turns.groupBy("id_hash").agg(F.sum("bytes").alias("bytes"))
+    measured = work.keep(turns.select("id_hash", "bytes", F.xxhash64("role", "text").alias("said")))
+    sizes = measured.groupBy("id_hash").agg(F.sum("bytes").alias("bytes"))
     long = work.keep(sizes.where(F.col("bytes") > part_bytes).select("id_hash"))
     conversations = _gathered(drop_matching(turns, "id_hash", long, _TURN_ORDER), F.lit(None))
     if not long.isEmpty():
         long_turns = keep_matching(turns, "id_hash", long, _TURN_ORDER)
         conversations = conversations.union(_parts(long_turns, part_bytes, work))
-    return _depth_first(conversations)
+
+    repeated = work.keep(measured.groupBy("said").count().where("count > 1").select("said"))
+    opening = F.expr("xxhash64(messages[0].role, messages[0].text)")
+    flagged = flag_possible(conversations.withColumn("said", opening), ["said"], repeated, "shared")
+    in_order = flagged.where("not shared").union(_depth_first(flagged.where("shared")))
+    return in_order.select(*conversations.columns)
