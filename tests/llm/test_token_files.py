@@ -86,6 +86,17 @@ def test_odd_rows_come_back_in_order_from_many_shards(spark, target, ids_of):
     assert (shard.doc_ids()[len(shard) - 1].as_py(), shard[len(shard) - 1].tolist()) in found
 
 
+def test_a_large_group_of_repeated_rows_is_written_by_many_tasks(spark, target, ids_of):
+    docs = spark.range(0, 4000, 1, 16).selectExpr("cast(null as bigint) doc_id", "'again' text")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(docs, target)
+    shards = [Shard(file.read_bytes()) for file in Path(target, "shards").glob("part-*")]
+    assert max(map(len, shards)) <= 1000
+    size = len(ids_of("again"))
+    starts = sorted(row.start for row in read_token_files(spark, target).collect())
+    assert starts == list(range(0, 4000 * size, size))
+
+
 def test_no_rows_and_no_files(spark, target):
     with pytest.raises(MissingInput):
         read_token_files(spark, target)

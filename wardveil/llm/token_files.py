@@ -125,9 +125,12 @@ def write_token_files(
             written += len(ids)
             yield pa.record_batch({"content": [content]})
 
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
+    # The partition that a row came from lets ranges cut through a large group of repeated rows.
+    # Unlike a row number, it is the same when a task is retried.
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin"]
     contents = (
         docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+        .withColumn("origin", F.spark_partition_id())
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("range_no", F.spark_partition_id())
