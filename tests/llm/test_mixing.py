@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import (
     assert_extras_survive,
@@ -15,7 +16,7 @@ from tests.llm.support import (
     words_of,
 )
 from tests.support import NO_BROADCAST, frame, read_rows, settings
-from wardveil.llm import queries
+from wardveil.llm import mixing, queries
 from wardveil.llm.corpus import Workspace
 from wardveil.llm.mixing import Recipe, mix_documents, plan_mix, source_targets
 
@@ -96,6 +97,16 @@ def test_odd_rows(spark):
     assert_extras_survive(mixed)
 
 
+def test_the_copies_of_a_much_repeated_row_are_made_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_BUNDLE_COPIES", 16)
+    rows = [(1, "again and again", "en", "a")] * 1001 + [(2, "only once", "en", "a")]
+    mixed = mix_documents(corpus(spark, rows), Recipe(volume=2, max_epochs=2))
+    made = mixed.select("doc_id", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row.doc_id for row in made) == {1: 2002, 2: 2}
+    assert max(Counter(row.task for row in made).values()) < 600
+    assert_extras_survive(mixed.where("doc_id = 1"))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, "en", "a")]])
 def test_nothing_to_mix(spark, rows):
     documents = plan_mix(corpus(spark, rows), Recipe()).documents

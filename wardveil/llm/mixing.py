@@ -43,6 +43,9 @@ _SLOTS_PER_TASK = 1_000_000
 # Cells are hashed to partitions, so it takes several for each to fill them evenly.
 _CELLS_PER_PARTITION = 16
 
+# The copies of one row are made in bundles of at most this many, which are spread over the tasks.
+_BUNDLE_COPIES = 4096
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -241,14 +244,29 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     return Mix(schedule.drop("row_no"), documents.fillna(0, "taken").select(*figures, *KEY))
 
 
+def _bundled(rows: DataFrame, copies: DataFrame) -> DataFrame:
+    """The rows with their number of ``copies``. A row with very many is dealt out in bundles."""
+    crowded = F.col("copies") > _BUNDLE_COPIES
+    single = rows.join(copies.where(~crowded), KEY)
+    if copies.where(crowded).isEmpty():
+        return single
+    bundles = (
+        rows.join(copies.where(crowded), KEY)
+        .withColumn("copies", F.explode(F.sequence("copies", F.lit(1), F.lit(-_BUNDLE_COPIES))))
+        .repartition(shuffle_partitions(rows.sparkSession), *KEY, "copies")
+    )
+    return single.union(bundles.withColumn("copies", F.least("copies", F.lit(_BUNDLE_COPIES))))
+
+
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows of the mix, with all their columns: each as often as ``plan_mix`` takes it.
 
     Texts stay whole, so the one document at which a source's last slot ends is rounded: it counts
-    if at least half of it is taken. Rows alike in id, text and source are stood for by one of them.
+    if at least half of it is taken. Rows alike in id, text and source are stood for by one of them,
+    whose copies many tasks make if there are very many.
     """
     used = plan_mix(docs, recipe).documents.where("2 * taken >= size and taken > 0")
     copies = used.groupBy(*KEY).agg(F.expr("sum((2 * taken + size) div (2 * size)) as copies"))
     carried = CarriedRows(docs, recipe.source)
-    rows = carried.one_per_key().join(copies, KEY)
+    rows = _bundled(carried.one_per_key(), Workspace(docs.sparkSession).keep(copies))
     return carried.restore(rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
