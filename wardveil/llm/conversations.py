@@ -4,13 +4,15 @@ Sorting conversations by the fingerprints of their turns gives that order. The s
 which spreads even one opening that all conversations share over all tasks.
 
 Turns are measured and hashed before any text moves. So a conversation too long for one row is cut
-by many tasks side by side, and one whose opening stands nowhere else is spared the sort.
+by many tasks side by side, and one whose opening stands nowhere else is spared the sort. So is one
+that shares only a very common opening, such as a system prompt: its own task has plenty of others
+to merge it with.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardveil.llm.corpus import Workspace, fingerprint, text_or_empty
+from wardveil.llm.corpus import Workspace, fingerprint, shuffle_partitions, text_or_empty
 from wardveil.operators.joins import drop_matching, flag_possible, keep_matching
 from wardveil.operators.numbering import number_within
 
@@ -22,6 +24,10 @@ TURN_BYTES = 256
 # Spark samples the keys of a range sort, so a path is routed by this much of it and by its hash.
 _ROUTE_CHARS = 1024
 
+# A common opening has this many conversations per task, and this share of all conversations.
+_COMMON_PER_TASK = 32
+_COMMON_SHARE = 0.001
+
 
 def turn_fingerprint(message: Column) -> Column:
     """Hex digits that stand for a message's role and text."""
@@ -71,6 +77,29 @@ def _depth_first(conversations: DataFrame) -> DataFrame:
     )
 
 
+def _said(message: Column) -> Column:
+    return F.xxhash64(message.role, message.text)
+
+
+def _common_openings(outlines: DataFrame) -> list[int]:
+    """The hashes of the common first turns, of which there are at most ``1 / _COMMON_SHARE``."""
+    in_every_task = _COMMON_PER_TASK * shuffle_partitions(outlines.sparkSession)
+    least = max(in_every_task, _COMMON_SHARE * outlines.count())
+    common = outlines.groupBy("opening").count().where(F.col("count") >= least)
+    return [row.opening for row in common.collect()]
+
+
+def _in_tree_order(conversations: DataFrame, repeated: DataFrame, common: list[int]) -> DataFrame:
+    """Sort by ranges where the first turn after any ``common`` opening may be ``repeated``."""
+    first, second = (_said(F.get("messages", place)) for place in (0, 1))
+    telling = conversations.withColumn("said", F.when(first.isin(common), second).otherwise(first))
+    flagged = flag_possible(telling, ["said"], repeated, "shared")
+    staying = flagged.where("not shared")
+    if common:
+        staying = staying.sortWithinPartitions(first, "conv_id", "part_start")
+    return staying.union(_depth_first(flagged.where("shared"))).select(*conversations.columns)
+
+
 def gather_conversations(messages: DataFrame, part_bytes: int) -> DataFrame:
     """Rows of ``conv_id``, ``part_start``, ``bytes`` and ``messages``, depth first in each task.
 
@@ -80,16 +109,15 @@ def gather_conversations(messages: DataFrame, part_bytes: int) -> DataFrame:
     if part_bytes < TURN_BYTES:
         raise ValueError(f"part_bytes must be at least {TURN_BYTES}")
     work, turns = Workspace(messages.sparkSession), _turns(messages)
-    measured = work.keep(turns.select("id_hash", "bytes", F.xxhash64("role", "text").alias("said")))
-    sizes = measured.groupBy("id_hash").agg(F.sum("bytes").alias("bytes"))
-    long = work.keep(sizes.where(F.col("bytes") > part_bytes).select("id_hash"))
+    said = _said(F.struct("role", "text")).alias("said")
+    measured = work.keep(turns.select("id_hash", "bytes", "turn", said))
+    opening = F.coalesce(F.min_by("said", "turn"), F.min("said")).alias("opening")
+    outlines = work.keep(measured.groupBy("id_hash").agg(F.sum("bytes").alias("bytes"), opening))
+    long = work.keep(outlines.where(F.col("bytes") > part_bytes).select("id_hash"))
     conversations = _gathered(drop_matching(turns, "id_hash", long, _TURN_ORDER), F.lit(None))
     if not long.isEmpty():
         long_turns = keep_matching(turns, "id_hash", long, _TURN_ORDER)
         conversations = conversations.union(_parts(long_turns, part_bytes, work))
 
     repeated = work.keep(measured.groupBy("said").count().where("count > 1").select("said"))
-    opening = F.expr("xxhash64(messages[0].role, messages[0].text)")
-    flagged = flag_possible(conversations.withColumn("said", opening), ["said"], repeated, "shared")
-    in_order = flagged.where("not shared").union(_depth_first(flagged.where("shared")))
-    return in_order.select(*conversations.columns)
+    return _in_tree_order(conversations, repeated, _common_openings(outlines))
