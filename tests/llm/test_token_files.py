@@ -97,6 +97,13 @@ def test_a_large_group_of_repeated_rows_is_written_by_many_tasks(spark, target,
     assert starts == list(range(0, 4000 * size, size))
 
 
+def test_the_smallest_shard_is_not_taken_for_a_closing_one(spark, target):
+    write_token_files(corpus(spark, [(None, None, None, None)]), target)
+    shards = [Shard(file.read_bytes()) for file in sorted(Path(target, "shards").glob("part-*"))]
+    assert [(len(shard), shard.start_in_range) for shard in shards] == [(1, 0), (0, 1)]
+    assert read_token_files(spark, target).collect() == [(None, 0, 1, bytes(4))]
+
+
 def test_no_rows_and_no_files(spark, target):
     with pytest.raises(MissingInput):
         read_token_files(spark, target)

@@ -12,8 +12,9 @@ self-contained and can be memory-mapped. Its layout, little-endian:
 
 Shards go through Spark's line sink, one record per file, which is why their names end in ``.txt``.
 That way they reach any file system that the session can, and a retried task leaves no second
-copy. The manifest has the number of ids before each range, which gives every document its place
-in the whole array without a global sort or window.
+copy. Each range is closed by a shard without documents, whose header thus has the range's size.
+From those alone, the manifest gets the number of ids before each range, which gives every document
+its place in the whole array without a global sort or window.
 """
 
 import json
@@ -78,22 +79,21 @@ def _shard_bytes(
     return b"".join([header, ids.tobytes(), encode_sorted(bounds), encode_sorted(gaps)])
 
 
-def _shards(folder: Location) -> DataFrame:
-    return folder.spark.read.format("binaryFile").load((folder / "shards").path).select("content")
+def _closing_shard(range_no: int, n_ids: int) -> bytes:
+    return _shard_bytes(np.empty(0, "<u2"), np.zeros(1), np.empty(0, np.int64), range_no, n_ids)
 
 
-def _range_sizes(folder: Location) -> dict[int, int]:
-    """The ids in each range, from the headers of the committed shards: one number per task."""
+def _shards(folder: Location, closing: bool) -> DataFrame:
+    """The closing shards or the others. Spark tells them apart by size, without opening them."""
+    files = folder.spark.read.format("binaryFile").load((folder / "shards").path)
+    length, empty = F.col("length"), len(_closing_shard(0, 0) + b"\n")
+    return files.where(length <= empty if closing else length > empty).select("content")
 
-    def sizes(batches: Batches) -> Batches:
-        for rows in batches:
-            headers = (struct.unpack(_HEADER, header) for header in rows["header"].to_pylist())
-            _, _, range_no, _, n_ids, _ = zip(*headers)
-            yield pa.record_batch({"range_no": list(range_no), "n_ids": list(n_ids)})
 
-    headers = _shards(folder).select(F.substring("content", 1, _HEADER_BYTES).alias("header"))
-    shards = headers.mapInArrow(sizes, "range_no bigint, n_ids bigint")
-    return dict(shards.groupBy("range_no").sum("n_ids").collect())
+def _range_sizes(folder: Location) -> dict[int, int]:
+    """The ids in each range, from its closing shard: under a hundred bytes per task."""
+    closing = (Shard(row.content) for row in _shards(folder, closing=True).collect())
+    return {shard.range_no: shard.start_in_range for shard in closing}
 
 
 def write_token_files(
@@ -124,6 +124,8 @@ def write_token_files(
             content = _shard_bytes(ids, bounds + np.arange(len(bounds)), doc_ids, range_no, written)
             written += len(ids)
             yield pa.record_batch({"content": [content]})
+        if written:
+            yield pa.record_batch({"content": [_closing_shard(range_no, written)]})
 
     # The partition that a row came from lets ranges cut through a large group of repeated rows.
     # Unlike a row number, it is the same when a task is retried.
@@ -140,7 +142,7 @@ def write_token_files(
     with lean(docs.sparkSession):
         writer = contents.write.option("maxRecordsPerFile", 1)
         writer.text((folder / "shards").path, compression="none")
-        sizes = _range_sizes(folder)
+    sizes = _range_sizes(folder)
     in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))
     *starts, n_ids = accumulate(in_order, initial=0)
     manifest = {"end_id": end_id, "n_ids": n_ids, "range_starts": starts}
@@ -173,7 +175,7 @@ def read_token_files(spark: SparkSession, source: str) -> DataFrame:
     if not (folder / "manifest.json").exists():
         raise MissingInput(f"{source} holds no complete token files")
     starts = json.loads((folder / "manifest.json").read_text())["range_starts"]
-    documents = _shards(folder).mapInArrow(
+    documents = _shards(folder, closing=False).mapInArrow(
         _documents, "doc_id bigint, range_no int, start bigint, n_tokens bigint, ids binary"
     )
     start = F.get(constant_list(starts, "bigint"), "range_no") + F.col("start")
