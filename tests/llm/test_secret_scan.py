@@ -9,6 +9,7 @@ from string import ascii_letters, digits
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import corpus, digest, in_order, numbered, odd_rows, prose, rows_of
 from tests.support import frame, read_rows
@@ -98,6 +99,27 @@ def test_planted_keys_are_found_and_long_words_are_not(spark):
     assert max(added) < len(rows) - 6
 
 
+def test_p_values_keep_falling_with_length_and_take_few_values():
+    draws, medians = random.Random(11), []
+    for length in (32, 64, 128, 256, 512, 1024):
+        keys = ["".join(draws.choices(ascii_letters + digits, k=length)) for _ in range(1000)]
+        p_values = assessed(*keys)["p_value"]
+        medians.append(np.median(p_values))
+        assert 8 * np.log2(p_values) == pytest.approx(np.round(8 * np.log2(p_values)))
+    assert (np.diff(np.log10(medians)) < -2).all()
+
+
+def test_a_few_keys_are_found_among_very_many_paths_of_their_stratum(spark):
+    draws, words = random.Random(12), re.findall(r"\w+", prose("paths", 5000))
+    keys = ["".join(draws.choices(ascii_letters + digits + "+/", k=63)) + "+" for _ in range(5)]
+    paths = ["/".join(draws.choices(words, k=17))[:64] for _ in range(100_000)]
+    strata = assessed(*keys, *paths[:1000])
+    assert set(zip(strata["encoding"], strata["length_class"])) == {("base64", 12)}
+    rows = numbered(keys + [" ".join(paths[n::100]) for n in range(100)])
+    found = find_secrets(corpus(spark, rows)).select("doc_id", F.inline("spans"))
+    assert rows_of(found) == [(n, "random", 0, 64) for n in range(len(keys))]
+
+
 def test_no_rows(spark):
     assert find_secrets(corpus(spark, [])).collect() == []
 

@@ -5,9 +5,14 @@ next. Words, paths and counters fail at least one of the three tests here. But p
 little when a string is short, so a string's p-value is the share of *decoys*, made-up text-like
 strings of its encoding and length, that pass at least as well. See Knuth, "The Art of Computer
 Programming", volume 2, section 3.3.2, for the tests.
+
+A lone key among millions of words needs a p-value far below one in any sample of decoys. So decoys
+are also drawn from ever flatter alphabets, where passing well is common, and each counts by how
+likely text is to give it (importance sampling). P-values then fall exponentially with length.
 """
 
 from dataclasses import dataclass
+from functools import cache
 from math import erfc
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -17,7 +22,14 @@ from wardveil.llm.arrays import bounds_of, owners, ranges, scramble
 
 DECOYS = 2000
 
-# Longer strings are held against decoys of this class, which only makes their p-values cautious.
+# ``DECOYS`` are drawn with the symbols' shares in text raised to each power: 1 is text, 0 uniform.
+_POWERS = np.linspace(1, 0, 6)
+
+# P-values are rounded up to a logarithmic grid, so that their histogram stays small.
+_STEPS_PER_HALVING = 8
+
+# Longer strings are held against decoys of this class, and the logarithm of their p-value is scaled
+# by their length. Up to here it falls faster than in proportion, so that is cautious.
 _LAST_LENGTH_CLASS = 16
 
 # The share of a decoy's symbols that are uniform, as the digits and capitals in a name are.
@@ -93,23 +105,39 @@ def _orderliness(symbols: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarr
     return -2 * np.log(np.maximum(battery(symbols, bounds, size), 1e-300)).sum(axis=0)
 
 
-def _decoy_orderliness(encoding: Encoding, length: int) -> np.ndarray:
-    draws = scramble(np.arange(1, DECOYS * length + 1, dtype=np.uint64)) / 2.0**64
+@cache
+def _decoy_tail(encoding: Encoding, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The decoys' sorted orderliness, and for each the log of the chance that text has no more."""
     common = encoding.decay ** np.arange(len(encoding.common))
-    shares = np.full(encoding.size, _DECOY_NOISE / encoding.size)
-    shares[encoding.symbols(list(encoding.common.encode()))] += (
+    in_text = np.full(encoding.size, _DECOY_NOISE / encoding.size)
+    in_text[encoding.symbols(list(encoding.common.encode()))] += (
         (1 - _DECOY_NOISE) * common / common.sum()
     )
-    symbols = np.cumsum(shares)[:-1].searchsorted(draws)
-    return np.sort(_orderliness(symbols, np.arange(DECOYS + 1) * length, encoding.size))
+    flattened = in_text ** _POWERS[:, None]
+    flattened /= flattened.sum(axis=1, keepdims=True)
+    counters = np.arange(1, DECOYS * length + 1, dtype=np.uint64)
+    scores, log_weights = [], []
+    for number, shares in enumerate(flattened):
+        draws = scramble(counters + np.uint64(number * len(counters))) / 2.0**64
+        symbols = np.cumsum(shares)[:-1].searchsorted(draws)
+        scores.append(_orderliness(symbols, np.arange(DECOYS + 1) * length, encoding.size))
+        decoys = symbols.reshape(DECOYS, length)
+        log_ratios = [each[decoys].sum(axis=1) for each in np.log(flattened / in_text)]
+        log_weights.append(-np.logaddexp.reduce(log_ratios))
+    scores, log_weights = np.concatenate(scores), np.concatenate(log_weights)
+    order = scores.argsort(kind="stable")
+    log_tail = np.logaddexp.accumulate(log_weights[order])
+    return scores[order], log_tail - log_tail[-1]
+
+
+def _on_grid(log_p_values: np.ndarray) -> np.ndarray:
+    steps = np.ceil(log_p_values / np.log(2) * _STEPS_PER_HALVING)
+    return np.maximum(np.exp2(steps / _STEPS_PER_HALVING), np.finfo(float).tiny)
 
 
 class RandomnessJudge:
     """Gives strings their p-values. Decoys are made when first needed, and are always the same."""
 
-    def __init__(self):
-        self._decoys = {}
-
     def assess(self, data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
         """The ``encoding``, ``length_class`` and ``p_value`` of base64-like strings.
 
@@ -119,13 +147,15 @@ class RandomnessJudge:
         fits = [np.minimum.reduceat(each.symbols(data), bounds[:-1]) >= 0 for each in ENCODINGS]
         numbers = np.argmax(fits, axis=0)
         classes = np.minimum(2 * np.log2(lengths), _LAST_LENGTH_CLASS).astype(np.int64)
-        p_values = np.empty(len(lengths))
-        for stratum in set(zip(numbers.tolist(), classes.tolist())):
-            encoding, own = ENCODINGS[stratum[0]], (numbers == stratum[0]) & (classes == stratum[1])
-            if stratum not in self._decoys:
-                self._decoys[stratum] = _decoy_orderliness(encoding, int(2 ** (stratum[1] / 2)))
+        log_p = np.empty(len(lengths))
+        # Shorter decoys make a p-value cautious, so each half of a class has its own.
+        halves = np.minimum(4 * np.log2(lengths), 2 * _LAST_LENGTH_CLASS).astype(np.int64)
+        for number, half in set(zip(numbers.tolist(), halves.tolist())):
+            encoding, own = ENCODINGS[number], (numbers == number) & (halves == half)
+            decoys, log_tail = _decoy_tail(encoding, int(2 ** (half / 4)))
             symbols = encoding.symbols(data[ranges(bounds[:-1][own], lengths[own])])
             scores = _orderliness(symbols, bounds_of(lengths[own]), encoding.size)
-            p_values[own] = (1 + self._decoys[stratum].searchsorted(scores, "right")) / (1 + DECOYS)
+            log_p[own] = log_tail[decoys[:-1].searchsorted(scores, "right")]
+        log_p *= np.maximum(lengths / 2 ** (_LAST_LENGTH_CLASS / 2), 1)
         names = np.array([each.name for each in ENCODINGS])
-        return {"encoding": names[numbers], "length_class": classes, "p_value": p_values}
+        return {"encoding": names[numbers], "length_class": classes, "p_value": _on_grid(log_p)}
