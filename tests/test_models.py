@@ -2,8 +2,11 @@
 
 from collections import defaultdict
 from datetime import date, datetime
+from math import exp
 from statistics import fmean
 
+import pytest
+
 from tests.support import read_rows, settings, tuples, write_export
 from wardveil.plans.models import queries
 
@@ -90,6 +93,33 @@ def test_shared_keys_and_later_addresses_still_lead_to_the_person(spark, tmp_pat
     assert found == [(1, 2), (2, 5)]
 
 
+def proposal_among_namesakes(spark, folder, birthdates, typed):
+    # All people are made up for the test.
+    name = {"given_name": "Ina", "family_name": "Belu"}
+    patient = {"lab_patient_id": 1, "first_name": "Ina", "last_name": "Belu", "gender": "F"}
+    source = write_export(
+        folder,
+        person=[{"birthdate": born, "gender": "F"} for born in birthdates],
+        person_name=[name | {"person_id": own + 1} for own in range(len(birthdates))],
+        lab_person=[patient | {"birth_date": typed}],
+    )
+    [proposal] = tuples(queries.match_lab_patients(spark, source), "person_id", "score")
+    return proposal
+
+
+def test_a_drifted_birthdate_finds_its_owner_among_namesakes(spark, tmp_path):
+    born = [date(1990, 1, 10), date(1990, 6, 15), date(1990, 11, 20)]
+    found = proposal_among_namesakes(spark, tmp_path, born, date(1990, 6, 17))
+    assert found == (2, pytest.approx(exp(0.5) / (1 + exp(0.5) + 2 * exp(-1.5))))
+
+
+def test_every_rival_lowers_the_score_whether_alike_or_not(spark, tmp_path):
+    rivals = [date(1991, 2, 3)] * 30 + [date(1989, 2, day) for day in range(1, 11)]
+    born = date(1990, 6, 15)
+    found = proposal_among_namesakes(spark, tmp_path, [born, *rivals], born)
+    assert found == (1, pytest.approx(exp(4.5) / (1 + exp(4.5) + 40 * exp(-1.5))))
+
+
 def test_proposals_repeat_and_ignore_held_out_links(spark, medium, tmp_path):
     hidden = [
         row | {"uuid": None, "identities": None} if row["lab_person_id"] % 5 == 0 else row

@@ -1,11 +1,10 @@
 """Finding the clinical person behind a lab patient, from names, gender, birthdate and address.
 
-Candidates come from *match keys*: combinations of fields, from strict to loose, so that whichever
-field is mistyped or missing, some key does without it. A key value that one person holds proposes
-that person. One that several share is split by the spellings of their names, each also with any one
-letter deleted, so a typo still finds its owner in the block. Of people whom even that does not tell
-apart, the first and the last are proposed, and they cancel out unless other fields favour one. No
-pairs within a block are ever formed, however common a name is.
+Candidates come from *match keys*: combinations of fields, such that whichever field is mistyped or
+missing, some key does without it. Everyone who shares a key with a lab patient is a candidate, as
+any of them may be the person, and the others are rivals who lower the score. People who are equal
+in every compared field are compared once and counted as many. The work for a key value is thus its
+lab patients times its different people, and that of a common one is spread over the tasks.
 
 Each candidate is then compared field by field, and a logistic model weighs the agreements. It is
 trained on the lab patients whose link is known.
@@ -26,24 +25,11 @@ from wardveil.operators import union_all
 from wardveil.operators.joins import attach, keep_matching, lookup_join
 from wardveil.sources.scratch import Scratch
 
-# ``names`` is given and family name in either order, ``letters`` the same with only the set of each
-# name's letters, which survives doubled and swapped ones, and ``name`` is either of the two.
+# ``letters`` is the sets of letters of given and family name, in either order, which survive
+# doubled and swapped letters, and ``name`` is either of the two names. A key that is stricter than
+# one of these, such as both names with the birthdate, would add no candidate.
 MATCH_KEYS = (
-    ("names", "birthdate", "middle", "gender", "town"),
-    ("names", "birthdate", "town"),
-    ("names", "birthdate", "middle"),
-    ("names", "birthdate"),
-    ("names", "town"),
-    ("names", "district"),
-    ("names", "middle"),
-    ("names", "birth_year"),
-    ("names", "birthday"),
-    ("names",),
-    ("letters", "birthdate"),
-    ("letters", "district"),
     ("letters",),
-    ("name", "birthdate", "town"),
-    ("name", "birthdate", "district"),
     ("name", "birthdate"),
     ("name", "middle", "district"),
     ("name", "town", "district"),
@@ -120,8 +106,7 @@ def _with_match_keys(profiles: DataFrame, *kept: str) -> DataFrame:
     """One row per profile and match key whose fields are all filled, with the key's hash.
 
     Each field is hashed once. A key is the XOR of its fields' hashes, and so null if one is. A
-    key with a place is made for each of the profile's places. ``splits`` marks the keys that leave
-    a name's spelling open.
+    key with a place is made for each of the profile's places.
     """
 
     def hashed(field: str, value: Column) -> Column:
@@ -135,15 +120,12 @@ def _with_match_keys(profiles: DataFrame, *kept: str) -> DataFrame:
         return F.array_join(F.array_distinct(F.sort_array(F.split(name, ""))), "")
 
     values = {
-        "names": unordered(F.col("given"), F.col("family")),
         "letters": unordered(letter_set("given"), letter_set("family")),
-        "birth_year": F.year("birthdate"),
-        "birthday": 100 * F.month("birthdate") + F.day("birthdate"),
         **{field: F.col(field) for field in ("middle", "gender", "birthdate")},
     }
     hashes = {field: hashed(field, value) for field, value in values.items()}
     hashes |= {name: hashed("name", F.col(name)) for name in ("given", "family")}
-    hashed_profiles = profiles.withColumns({"spelled": F.array("given", "family"), **hashes})
+    hashed_profiles = profiles.withColumns(hashes)
 
     def places_of(key: Sequence[str]) -> list[str]:
         return [place for place in _PLACES if place in key]
@@ -154,49 +136,38 @@ def _with_match_keys(profiles: DataFrame, *kept: str) -> DataFrame:
             rows = rows.withColumn(place, F.explode(f"{place}s"))
             rows = rows.withColumn(place, hashed(place, F.col(place)))
         entries = (
-            F.struct(
-                F.expr(" ^ ".join(name if part == "name" else part for part in key)).alias("key"),
-                F.lit("names" not in key).alias("splits"),
-            )
+            F.expr(" ^ ".join(name if part == "name" else part for part in key))
             for key in keys
             for name in (("given", "family") if "name" in key else (None,))
         )
-        return rows.select(*kept, "spelled", F.inline(F.array(*entries)))
+        return rows.select(*kept, F.explode(F.array(*entries)).alias("key"))
 
     by_places = groupby(sorted(MATCH_KEYS, key=places_of), places_of)
     return union_all(keyed(*group) for group in by_places).where(F.col("key").isNotNull())
 
 
-def _by_spelling(keyed: DataFrame) -> DataFrame:
-    """Split each key by both names, each as it is and with any one letter deleted."""
+def stand_ins(clinical: DataFrame) -> DataFrame:
+    """Per person, the number of ``people`` with just the same profiles, and their ``stand_in``.
 
-    def spellings(name: Column) -> Column:
-        def without(at: Column) -> Column:
-            return F.xxhash64("key", F.overlay(name, F.lit(""), at, 1))
-
-        return F.transform(F.sequence(F.lit(1), F.length(name) + 1), without)
-
-    keys = F.flatten(F.transform(F.array_compact("spelled"), spellings))
-    return keyed.withColumn("key", F.explode(F.array_distinct(keys))).drop("spelled")
-
-
-def _answered(asking: DataFrame, holding: DataFrame, scratch: Scratch) -> DataFrame:
-    """The lab keys that someone holds, with the ``first`` and ``last`` profile that does."""
-    profile = F.struct(*_PROFILE)
-    ends = F.min(profile).alias("first"), F.max(profile).alias("last")
-    holders = holding.groupBy("key").agg(*ends)
-    return scratch.keep(lookup_join(asking, holders, "key", "lab_person_id", "inner"))
+    Profiles are summed as hashes, which tasks reduce before the shuffle however many one has.
+    """
+    fields = (F.sort_array(f).alias(f) if f[:-1] in _PLACES else f for f in PRIOR_WEIGHTS)
+    profile, halves = F.to_json(F.struct(*fields)), ["low", "high"]
+    sums = (F.sum(F.xxhash64(F.lit(h), profile).cast("decimal(38)")).alias(h) for h in halves)
+    signed = clinical.groupBy("person_id").agg(*sums)
+    alike = signed.groupBy(*halves).agg(
+        F.min("person_id").alias("stand_in"), F.count("*").alias("people")
+    )
+    return lookup_join(signed, alike, halves, "person_id", "inner").drop(*halves)
 
 
 def candidates(lab: DataFrame, clinical: DataFrame, scratch: Scratch) -> DataFrame:
-    """The clinical profiles that each lab profile's keys point to."""
+    """For each lab profile, all clinical profiles that share a key with it."""
+    asking = scratch.keep(_with_match_keys(lab, "lab_person_id"))
     holding = _with_match_keys(clinical, *_PROFILE)
-    found = _answered(_with_match_keys(lab, "lab_person_id"), holding, scratch)
-    undecided = found.where("splits and first.person_id != last.person_id").drop("first", "last")
-    sharing = keep_matching(holding.where("splits"), "key", undecided.select("key"), _PROFILE)
-    refined = _answered(_by_spelling(undecided), _by_spelling(sharing), scratch)
-    ends = F.inline(F.array("first", "last"))
-    return scratch.keep(found.unionByName(refined, True).select("lab_person_id", ends).distinct())
+    # Salting copies all holders of a hot key to each salt, so an inner join loses none of them.
+    pairs = lookup_join(asking, holding, "key", "lab_person_id", "inner")
+    return scratch.keep(pairs.drop("key").distinct())
 
 
 def _level(*from_best: Column) -> Column:
@@ -241,11 +212,12 @@ def _agreement(ours: Column, theirs: Column) -> dict[str, Column]:
 
 
 def compare(pairs: DataFrame, lab: DataFrame, clinical: DataFrame) -> DataFrame:
-    """Each candidate pair with one level of agreement per field."""
+    """Each candidate pair with the ``people`` it stands for and a level of agreement per field."""
     pairs = attach(pairs, clinical, dict(zip(_PROFILE, _PROFILE)), "theirs", "lab_person_id")
     pairs = pairs.join(lab.select("lab_person_id", F.struct("*").alias("ours")), "lab_person_id")
     levels = _agreement(F.col("ours"), F.col("theirs"))
-    return pairs.select("lab_person_id", "person_id", *(levels[f].alias(f) for f in PRIOR_WEIGHTS))
+    agreements = (levels[field].alias(field) for field in PRIOR_WEIGHTS)
+    return pairs.select("lab_person_id", "person_id", "theirs.people", *agreements)
 
 
 def _fit(patterns: Sequence[Row]) -> np.ndarray:
@@ -279,7 +251,7 @@ def train(compared: DataFrame, known: DataFrame) -> Column:
         compared.join(truth, "lab_person_id")
         .groupBy(*PRIOR_WEIGHTS)
         .agg(
-            F.count("*").alias("pairs"),
+            F.sum("people").alias("pairs"),
             F.count_if(F.col("person_id") == F.col("true_id")).alias("matches"),
         )
     )
@@ -292,10 +264,11 @@ def train(compared: DataFrame, known: DataFrame) -> Column:
 
 def best_proposals(compared: DataFrame, log_odds: Column) -> DataFrame:
     """For each lab person, the candidate who is likelier than all others and nobody together."""
-    odds = compared.groupBy("lab_person_id", "person_id").agg(F.exp(F.max(log_odds)).alias("odds"))
-    rivals = Window.partitionBy("lab_person_id").orderBy("odds")
+    pairs = compared.groupBy("lab_person_id", "person_id", "people")
+    odds = pairs.agg(F.exp(F.max(log_odds)).alias("odds"))
+    rivals = Window.partitionBy("lab_person_id").orderBy("odds", "people")
     everyone = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    score = F.col("odds") / (1 + F.sum("odds").over(everyone))
+    score = F.col("odds") / (1 + F.sum(F.col("odds") * F.col("people")).over(everyone))
     scored = odds.select("lab_person_id", "person_id", score.alias("score"))
     return scored.where(F.col("score") > 0.5)
 
@@ -309,5 +282,10 @@ def propose_people(
     """
     lab = scratch.keep(lab_profiles(tables["lab_person"]))
     clinical = scratch.keep(clinical_profiles(tables["person"], tables["person_name"]))
+    alike = scratch.keep(stand_ins(clinical))
+    standing = alike.where("person_id = stand_in").drop("stand_in")
+    clinical = scratch.keep(lookup_join(clinical, standing, "person_id", "name_id", "inner"))
+    known = lookup_join(known, alike, "person_id", "lab_person_id", "inner")
+    known = known.select("lab_person_id", F.col("stand_in").alias("person_id"))
     compared = scratch.keep(compare(candidates(lab, clinical, scratch), lab, clinical))
     return best_proposals(compared, train(compared, known))
