@@ -66,7 +66,11 @@ def test_slots_are_full_and_every_part_of_the_schedule_is_mixed(spark):
         assert sources.setdefault(piece.slot, piece.source) == ROWS[piece.doc_id][3]
         filled[piece.slot] += piece.n_words
         read[piece.doc_id, piece.epoch] += piece.n_words
-    assert list(filled) == list(range(len(filled))) and set(filled.values()) == {16}
+    assert list(filled) == list(range(len(filled)))
+    for source, weight in WEIGHTS.items():
+        full, rest = divmod(sum(len(words_of(row[1])) for row in ROWS) * weight // 10, 16)
+        assert [filled[slot] for slot in filled if sources[slot] == source] == [16] * full + [rest]
+    assert set(sources.values()) == set(WEIGHTS)
     so_far = Counter()
     for slot, source in sources.items():
         so_far[source] += 1
@@ -75,6 +79,19 @@ def test_slots_are_full_and_every_part_of_the_schedule_is_mixed(spark):
     assert len(first) == 100 and first != sorted(first) and first[: len(second)] != second
 
 
+def test_tiny_sources_beside_a_huge_one_get_exactly_their_targets(spark):
+    rows = [(n, "word " * 10_000, "en", "huge") for n in range(20)]
+    rows += [(n, prose(n, 250), "en", f"tiny{n}") for n in range(20, 60)]
+    docs, recipe = corpus(spark, rows), Recipe(volume=1.5, max_epochs=2, min_slots=1)
+    taken, targets = Counter(), {}
+    for row in plan_mix(docs, recipe).documents.collect():
+        taken[rows[row.doc_id][3]] += row.taken
+        targets[rows[row.doc_id][3]] = row.target
+    assert dict(taken) == targets == {row[3]: 500 for row in rows} | {"huge": 295_000}
+    copies = Counter(row.doc_id for row in mix_documents(docs, recipe).select("doc_id").collect())
+    assert [copies[n] for n in range(20, 60)] == [2] * 40
+
+
 def test_the_mix_ignores_partitioning_but_not_the_seed(spark):
     def taken(docs, seed):
         return rows_of(plan_mix(docs, Recipe(WEIGHTS, 0.5, seed=seed)).documents, "doc_id", "taken")

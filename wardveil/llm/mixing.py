@@ -1,9 +1,10 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
-The mix is a row of slots of equal size. Slot ``i`` gets the point ``frac((i + 1) * golden ratio)``,
-and the point falls into one source's stretch of the cumulative weights. Unlike random draws, this
-keeps every source within a few slots of its share in any part of the schedule, so each training
-batch is mixed as the whole is.
+The mix is a row of slots. Slot ``i`` gets the point ``frac((i + 1) * golden ratio)``, and the point
+falls into one source's stretch of the cumulative weights. Unlike random draws, this keeps every
+source within a few slots of its share in any part of the schedule, so each training batch is mixed
+as the whole is. A few slots can be all that a small source has, so the difference is then settled:
+surplus slots are dropped, missing ones appended, and each source's last is cut at its target.
 
 Each source's documents are shuffled anew for each epoch, laid end to end and cut into blocks of
 the slots' size. A source's ``r``-th slot takes its ``r``-th block. Ranks and offsets are running
@@ -143,38 +144,61 @@ def _total_before(
     return rows.join(offsets, [*groups, "stretch"]).withColumn("before", F.col("earlier") + within)
 
 
-def _ranked_slots(sources: DataFrame, n_sources: int, words: int, n_slots: int) -> DataFrame:
-    """Each ``slot``, its source, and its rank among that source's slots as ``block``.
+def _drawn_slots(sources: DataFrame, n_sources: int, n_slots: int) -> DataFrame:
+    """Each ``place`` in the golden-ratio order, and the source that its point falls to.
 
-    The sources' ``words`` are laid end to end and cut into equal cells, at least one per source.
-    Points fill the cells evenly, so joining by cell gives a point two candidates on average.
+    The sources' ``blocks`` are laid end to end and cut into equal cells, about one per source.
+    Points fill the cells evenly, so joining by cell gives a point few candidates on average.
     """
     spark, partitions = sources.sparkSession, shuffle_partitions(sources.sparkSession)
-    cell_words = words // max(n_sources, _CELLS_PER_PARTITION * partitions) + 1
-    cells = F.expr(f"sequence(before div {cell_words}, (end - 1) div {cell_words})")
+    width = n_slots // max(n_sources, _CELLS_PER_PARTITION * partitions) + 1
+    cells = F.expr(f"sequence(before div {width}, (end - 1) div {width})")
     stretch = F.expr(f"rank div {n_sources // partitions + 1}")
     shares = (
-        _total_before(sources.where("words > 0"), [], F.col("words"), stretch, "rank")
-        .withColumn("end", F.col("before") + F.col("words"))
-        .select("source_key", "before", "end", F.explode(cells).alias("cell"))
+        _total_before(sources.where("blocks > 0"), [], F.col("blocks"), stretch, "rank")
+        .withColumn("end", F.col("before") + F.col("blocks"))
+        .select("source_key", "words", "blocks", "before", "end", F.explode(cells).alias("cell"))
     )
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             turned = (batch["id"].to_numpy().view(np.uint64) + 1) * np.uint64(_GOLDEN)
-            points = np.minimum((turned * 2.0**-64 * words).astype(np.int64), words - 1)
-            yield pa.record_batch({"slot": batch["id"], "point": points})
+            points = np.minimum((turned * 2.0**-64 * n_slots).astype(np.int64), n_slots - 1)
+            yield pa.record_batch({"place": batch["id"], "point": points})
 
     tasks = max(n_slots // _SLOTS_PER_TASK, spark.sparkContext.defaultParallelism)
-    slots = (
+    return (
         spark.range(0, n_slots, 1, tasks)
-        .mapInArrow(place, "slot bigint, point bigint")
-        .join(shares, F.expr(f"point div {cell_words} = cell and before <= point and point < end"))
-        .select("slot", "source_key")
+        .mapInArrow(draw, "place bigint, point bigint")
+        .join(shares, F.expr(f"point div {width} = cell and before <= point and point < end"))
+        .select("place", "source_key", "words", "blocks")
+    )
+
+
+def _settled_slots(sources: DataFrame, block_words: int, work: Workspace) -> DataFrame:
+    """One ``slot`` for each ``block`` of each source's ``words``, and the ``room`` that it has."""
+    blocks = F.expr(f"(words + {block_words - 1}) div {block_words}")
+    sources = sources.withColumn("blocks", blocks)
+    n_sources, n_slots = sources.agg(F.count("*"), F.coalesce(F.sum("blocks"), F.lit(0))).first()
+    drawn = work.keep(_drawn_slots(sources, n_sources, n_slots))
+    stretch = F.expr(f"place div {n_slots // shuffle_partitions(sources.sparkSession) + 1}")
+    needed = (
+        _total_before(drawn, ["source_key"], F.lit(1), stretch, "place")
+        .where("before < blocks")
+        .select("place", "source_key", "words", F.col("before").alias("block"))
+    )
+    missing = (
+        sources.join(drawn.groupBy("source_key").count(), "source_key", "left")
+        .fillna(0, "count")
+        .where("count < blocks")
+        .select("source_key", "words", F.expr("explode(sequence(count, blocks - 1)) as block"))
+        .withColumn("place", n_slots + F.pmod("source_key", F.lit(max(n_slots, 1))))
+    )
+    settled = work.keep(needed.unionByName(missing))
+    room = F.least(F.col("words") - F.col("block") * block_words, F.lit(block_words))
+    return _total_before(settled, [], F.lit(1), stretch, "place", "source_key", "block").select(
+        F.col("before").alias("slot"), "source_key", "block", room.alias("room")
     )
-    stretch = F.expr(f"slot div {n_slots // partitions + 1}")
-    ranked = _total_before(Workspace(spark).keep(slots), ["source_key"], F.lit(1), stretch, "slot")
-    return ranked.select("slot", "source_key", F.col("before").alias("block"))
 
 
 def _blocks(sized: DataFrame, recipe: Recipe, block_words: int) -> DataFrame:
@@ -211,6 +235,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     have size 0 and are never taken. Null is a source like any other. A long document spans many
     slots. Repeated rows are separate documents, and ids may be null. Other columns are ignored,
     and no rows give an empty mix.
+
+    Each source gives exactly its target, rounded to a word. Only its last slot may be short.
     """
     work = Workspace(docs.sparkSession)
     source = F.col(recipe.source).cast("string")
@@ -227,13 +253,15 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     totals = sized.groupBy("source", "source_key").agg(F.sum("size").alias("source_size"))
     sources = source_targets(totals, recipe, work)
     sources = sources.withColumn("words", F.round("target").cast("bigint"))
-    n_sources, words = sources.agg(F.count("*"), F.coalesce(F.sum("words"), F.lit(0))).first()
+    words = sources.agg(F.sum("words")).first()[0] or 0
     block_words = max(min(recipe.block_words, words // recipe.min_slots), 1)
-    slots = _ranked_slots(sources, n_sources, words, round(words / block_words))
+    slots = _settled_slots(sources, block_words, work)
     pieces = ["slot", "offset", "source", "epoch", "doc_id", "first_word", "n_words"]
     schedule = work.keep(
         _blocks(sized, recipe, block_words)
         .join(slots, ["source_key", "block"])
+        .withColumn("n_words", F.least("n_words", F.col("room") - F.col("offset")))
+        .where("n_words > 0")
         .select(*pieces, *KEY, "row_no")
     )
 
