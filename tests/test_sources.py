@@ -1,5 +1,6 @@
 """Stores, scratch space and CSV files."""
 
+import gzip
 import itertools
 from datetime import date
 from pathlib import Path
@@ -172,6 +173,22 @@ def test_every_file_is_read_and_equal_names_are_kept_apart(spark, scratch, tmp_p
         assert tuples(alone) == [(name, 2, [name])]
 
 
+def test_hidden_uploads_are_copied_within_tasks(spark, scratch, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files.Location, "copy_to", lambda *_: pytest.fail("not in a task"))
+    (tmp_path / "_a b+c%20é#.csv").write_text("header\nplain\n")
+    (tmp_path / ".packed.csv.gz").write_bytes(gzip.compress(b"header\npacked\n"))
+    records = csv_files.read_numbered_csv(spark, str(tmp_path), scratch)
+    assert tuples(records) == [(".packed.csv.gz", 2, ["packed"]), ("_a b+c%20é#.csv", 2, ["plain"])]
+
+
+def test_hidden_uploads_are_read_from_a_store_that_only_hadoop_knows(spark, scratch, tmp_path):
+    (tmp_path / "_late.csv").write_text("header\nlate\n")
+    mount = "fs.viewfs.mounttable.uploads.link./in"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    records = csv_files.read_numbered_csv(spark, "viewfs://uploads/in", scratch)
+    assert tuples(records) == [("_late.csv", 2, ["late"])]
+
+
 def test_broken_quoting_harms_only_its_own_line(spark, scratch, tmp_path):
     # The damaged file is made up for the test.
     (tmp_path / "f.csv").write_bytes(b'head\r\n"open,1\r\n\r\n" a ","b,""c"""\r\n')

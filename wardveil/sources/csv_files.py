@@ -1,7 +1,12 @@
 """CSV files: the exchange format of SQL databases, and uploads that are read line by line."""
 
 import re
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote as percent_encoded
+from uuid import uuid4
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,6 +28,8 @@ _BOOKKEEPING = re.compile(
 )
 _HIDDEN_FROM_SPARK = re.compile(r"(^|/)(\.|_[^/=]*(/|$))")
 
+_COPY_BYTES = 1 << 23
+
 
 def _expect_path(spark: SparkSession, path: str) -> None:
     require(path=path)
@@ -87,6 +94,44 @@ def _numbered_lines(source: Location, file_name: Column, scratch: Scratch) -> Da
     )
 
 
+def _copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Copy each ``source`` to its ``target``, and give back the rows for which that fails."""
+
+    def copied(source_uri: str, target_uri: str) -> bool:
+        try:
+            origin, source = fs.FileSystem.from_uri(percent_encoded(source_uri, "/:@"))
+            shared, target = fs.FileSystem.from_uri(percent_encoded(target_uri, "/:@"))
+            folder = target.rpartition("/")[0]
+            shared.create_dir(folder)
+            # Spark skips this name, so what a failed attempt leaves is never read.
+            pending = f"{folder}/.{uuid4().hex}"
+            with origin.open_input_stream(source, None) as original:
+                with shared.open_output_stream(pending, None) as copy:
+                    while block := original.read(_COPY_BYTES):
+                        copy.write(block)
+            shared.move(pending, target)
+        except (OSError, pa.ArrowException):
+            return False
+        return True
+
+    for batch in batches:
+        failed = [not copied(row["source"], row["target"]) for row in batch.to_pylist()]
+        yield batch.filter(pa.array(failed, pa.bool_()))
+
+
+def _copy_all(spark: SparkSession, uris: Sequence[tuple[str, str]]) -> None:
+    """Copy each source to its target within Spark's tasks.
+
+    Tasks reach files through Arrow. Those that need the session's Hadoop settings or credentials
+    are streamed by the session instead, which also raises the error for a file that is unreadable.
+    """
+    files = spark.createDataFrame(uris, "source string, target string")
+    left = files.mapInArrow(_copy_files, files.schema).collect()
+    side_by_side(
+        spark, left, lambda file: Location(spark, file.source).copy_to(Location(spark, file.target))
+    )
+
+
 def read_numbered_lines(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame:
     """Every line of a file or folder as ``file_name``, ``line_no`` (from 1) and ``line_text``.
 
@@ -110,11 +155,9 @@ def read_numbered_lines(spark: SparkSession, path: str, scratch: Scratch) -> Dat
         return lines
 
     copies = Location(spark, scratch.path("uploads"))
-
-    def copy(number: int) -> None:
-        (folder / hidden[number]).copy_to(copies / f"{number}-{hidden[number].rpartition('/')[2]}")
-
-    side_by_side(spark, range(len(hidden)), copy)
+    old, new = (place.uri().rstrip("/") for place in (folder, copies))
+    visible = (f"{number}-{name.rpartition('/')[2]}" for number, name in enumerate(hidden))
+    _copy_all(spark, [(f"{old}/{name}", f"{new}/{copy}") for name, copy in zip(hidden, visible)])
     number = F.substring_index(_path_below(copies), "-", 1).cast("int")
     original_name = F.get(constant_list(hidden, "string"), number)
     return lines.union(_numbered_lines(copies, original_name, scratch))
