@@ -7,9 +7,11 @@ import pytest
 from tests.support import NO_BROADCAST, SECRET, TODAY, final_plan, partitioned_export, settings
 from wardveil import cli
 from wardveil.plans import named_queries
+from wardveil.plans.audits.privacy import SENSITIVE_COLUMNS, surviving_values
 from wardveil.plans.masking.deidentify import deidentify_full
 from wardveil.plans.purging.erase import erase_voided_patients
 from wardveil.plans.purging.purge import purge_patient_data
+from wardveil.sources.store import scan_tables
 
 QUERIES = named_queries()
 
@@ -66,6 +68,12 @@ def test_cleared_photos_are_not_read(spark, small):
         assert "image_small" not in final_plan(QUERIES["mask_partner_details"](spark, small))
 
 
+def test_lists_of_value_hashes_are_not_broadcast_however_small_they_look(spark, small):
+    tables = scan_tables(spark, small, SENSITIVE_COLUMNS)
+    plan = final_plan(surviving_values(tables, tables))
+    assert "Broadcast" not in plan and plan.count("SortMergeJoin") == len(SENSITIVE_COLUMNS)
+
+
 def test_reports_still_skip_partitions_after_each_job(spark, small, tmp_path):
     source = partitioned_export(spark, small, tmp_path / "source", erp_line="fact")
     masked, saved, restored, erased, purged = (str(tmp_path / name) for name in "abcde")

@@ -106,6 +106,21 @@ def lookup_join(
     return rows.join(lookup, keys, how).select(*columns)
 
 
+def shuffle_join(
+    rows: DataFrame, lookup: DataFrame, on: Names, row_id: Names, how: str = "left"
+) -> DataFrame:
+    """A ``lookup_join`` that broadcasts neither side, and puts the keys first.
+
+    Spark estimates a frame from its compressed files and counts every list as one element. A frame
+    of computed lists can thus pass for small when it is hundreds of times too large to broadcast.
+    """
+    keys = _as_list(on)
+    if not set(_as_list(row_id)) <= set(keys):
+        rows, lookup = _salted(rows, lookup, salt_counts(rows, keys), _as_list(row_id))
+        keys.append("_salt")
+    return rows.join(lookup.hint("merge"), keys, how).drop("_salt")
+
+
 def _distinct_keys(keys: DataFrame, columns: Names) -> DataFrame:
     return keys.toDF(*_as_list(columns)).distinct()
 

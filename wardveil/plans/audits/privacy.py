@@ -10,7 +10,7 @@ from wardveil.functions.lists import first_where
 from wardveil.functions.measures import distinct_sketch, ratio
 from wardveil.functions.text import empty_to_null, folded
 from wardveil.operators import union_all
-from wardveil.operators.joins import lookup_join
+from wardveil.operators.joins import shuffle_join
 from wardveil.plans.masking.erp import redact_events
 from wardveil.plans.masking.free_text import card_mentions
 from wardveil.sources.scratch import Scratch
@@ -127,8 +127,9 @@ def surviving_values(
 ) -> DataFrame:
     """For each column, how many rows had a value, and how many still have one of theirs.
 
-    Only hashes are joined, so photos are never shuffled. Identifiers are issued anew, so they are
-    compared by patient.
+    Only hashes are joined, so photos are never shuffled. Their lists are far larger than Spark
+    estimates, so they are never broadcast. Identifiers are issued anew, so they are compared by
+    patient.
     """
 
     def survivors(table: str, paths: Sequence[str]) -> DataFrame:
@@ -145,7 +146,7 @@ def surviving_values(
             )
             for at, path in enumerate(paths)
         )
-        joined = lookup_join(real, masked, key, catalog.ROW_IDS[table])
+        joined = shuffle_join(real, masked, key, catalog.ROW_IDS[table])
         return joined.agg(F.array(*counts).alias("columns")).select(F.inline("columns"))
 
     return union_all(survivors(table, paths) for table, paths in columns.items())
