@@ -21,9 +21,9 @@ from wardveil.llm.secret_scan import discovery_levels, find_secrets
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 
-def known_spans(text: str | None) -> list[tuple]:
+def known_spans(text: str | None, group: int = 2) -> list[tuple]:
     matches = {
-        ("assign", 6): [m.span(2) for m in re.finditer(ASSIGN, text or "", re.ASCII | re.I)],
+        ("assign", 6): [m.span(group) for m in re.finditer(ASSIGN, text or "", re.ASCII | re.I)],
         ("access", 20): [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text or "")],
         ("hex", 24): [m.span() for m in re.finditer("[0-9a-f]+", text or "")],
     }
@@ -124,10 +124,22 @@ def test_no_rows(spark):
     assert find_secrets(corpus(spark, [])).collect() == []
 
 
+def test_query_spans_whole_assignments_but_measures_their_values(spark, tmp_path):
+    texts = [f'😀 Token = "{"0" * 24}"', "password: short", f"apikey=AKIA{'A' * 16}", None]
+    corpus(spark, numbered(texts), clashing=False).write.parquet(f"{tmp_path}/documents.parquet")
+    first, third = "assign:2:35,hex:11:35", "assign:0:27,access:7:27"
+    assert rows_of(queries.secret_spans(spark, str(tmp_path))) == [
+        (0, 1, 0, 1, digest(first), first),
+        (1, 0, 0, 0, digest(""), ""),
+        (2, 1, 1, 0, digest(third), third),
+        (3, 0, 0, 0, digest(""), ""),
+    ]
+
+
 def test_query_equals_plain_python(spark, medium):
     expected = []
     for doc in read_rows(medium, "documents"):
-        spans = known_spans(doc["text"])
+        spans = known_spans(doc["text"], group=0)
         counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         listed = ",".join(":".join(map(str, span)) for span in spans)
         expected.append((doc["doc_id"], *counts, digest(listed), listed))

@@ -29,6 +29,7 @@ from wardveil.llm.words import Words
 class Shape:
     """A kind of secret: a group of a pattern's leftmost matches, if it is long enough.
 
+    Its span is that group or, with ``whole_match``, all of the match around it.
     The pattern must mean the same to Python's ``re`` and to RE2, which picks the texts to search.
     """
 
@@ -36,6 +37,7 @@ class Shape:
     pattern: str
     min_length: int = 1
     group: int = 0
+    whole_match: bool = False
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, re.Match]]:
         """The matches, each with the number of its text."""
@@ -66,7 +68,7 @@ def _known_spans(texts: pa.Array, shapes: Sequence[Shape]) -> pa.Array:
     spans = [[] for _ in range(len(texts))]
     for shape in shapes:
         for number, match in shape.find(texts):
-            spans[number].append((shape.kind, *match.span(shape.group)))
+            spans[number].append((shape.kind, *match.span(0 if shape.whole_match else shape.group)))
     return pa.array(spans, pa.list_(_SPAN))
 
 
