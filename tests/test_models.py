@@ -1,14 +1,16 @@
 """The models must beat simple baselines on rows that they have not seen, and must not peek."""
 
+import re
 from collections import defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from math import exp
 from statistics import fmean
 
 import pytest
 
-from tests.support import read_rows, settings, tuples, write_export
+from tests.support import final_plan, read_rows, settings, tuples, write_export
 from wardveil.plans.models import queries
+from wardveil.sources.scratch import Scratch
 
 TRAINING_END = datetime(2022, 6, 18)
 
@@ -120,6 +122,53 @@ def test_every_rival_lowers_the_score_whether_alike_or_not(spark, tmp_path):
     assert found == (1, pytest.approx(exp(4.5) / (1 + exp(4.5) + 40 * exp(-1.5))))
 
 
+def test_the_pairs_among_namesakes_are_neither_shuffled_nor_stored(spark, tmp_path, monkeypatch):
+    # All people are made up for the test.
+    born = [date(1900, 2, 3) + timedelta(days=40 * step) for step in range(600)]
+    name = {"given_name": "Ina", "family_name": "Belu"}
+    patient = {"lab_patient_id": 1, "first_name": "Ina", "last_name": "Belu"}
+    source = write_export(
+        tmp_path,
+        person=[{"birthdate": day} for day in born],
+        person_name=[name | {"person_id": own + 1} for own in range(len(born))],
+        lab_person=[
+            patient | {"birth_date": day, "uuid": f"uuid-{own}"} for own, day in enumerate(born, 1)
+        ],
+    )
+    stored, plans, keep = [], [], Scratch.keep
+
+    def keep_and_note(scratch, rows):
+        plans.append(final_plan(rows))
+        stored.append(keep(scratch, rows))
+        return stored[-1]
+
+    monkeypatch.setattr(Scratch, "keep", keep_and_note)
+    proposals = queries.match_lab_patients(spark, source).select("lab_person_id", "person_id")
+    assert max(rows.count() for rows in stored) <= len(born)
+    assert not re.search(r"hashpartitioning\(lab_person_id#\w+, person_id", "".join(plans))
+    assert tuples(proposals) == [(own, own) for own in range(5, len(born) + 1, 5)]
+
+
+def test_a_person_counts_once_by_their_best_name_however_many_they_have(spark, tmp_path):
+    # All people are made up for the test.
+    born = date(1990, 6, 15)
+    held = {1: ["Ina", "Inna", "Ina"], 2: ["Ina", *["Inna"] * 20], 3: ["Inna", "Belu"]}
+    patient = {"lab_patient_id": 1, "first_name": "Ina", "last_name": "Belu", "birth_date": born}
+    source = write_export(
+        tmp_path,
+        person=[{"birthdate": day} for day in (born, date(1991, 2, 3), date(1989, 2, 3))],
+        person_name=[
+            {"person_id": own, "given_name": given, "family_name": "Belu"}
+            for own, names in held.items()
+            for given in names
+        ],
+        lab_person=[patient | {"lab_person_id": own} for own in (1, 2, 2)],
+    )
+    score = pytest.approx(exp(4) / (1 + exp(4) + exp(-2) + exp(-3)))
+    found = tuples(queries.match_lab_patients(spark, source).drop("held_out"))
+    assert found == [(1, 1, score), (2, 1, score), (2, 1, score)]
+
+
 def test_proposals_repeat_and_ignore_held_out_links(spark, medium, tmp_path):
     hidden = [
         row | {"uuid": None, "identities": None} if row["lab_person_id"] % 5 == 0 else row

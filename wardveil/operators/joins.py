@@ -121,6 +121,22 @@ def shuffle_join(
     return rows.join(lookup.hint("merge"), keys, how).drop("_salt")
 
 
+def pair_join(
+    left: DataFrame, right: DataFrame, on: Names, left_id: Names, right_id: Names
+) -> DataFrame:
+    """All pairs of rows with equal keys, where either side may have many rows per key.
+
+    A key is salted for each side on which it is hot, so its pairs are made in tiles by many tasks.
+    Neither side is broadcast, which would leave all pairs to the tasks that scan the other.
+    """
+    keys, tile = _as_list(on), ["_left_salt", "_salt"]
+    left_salts, right_salts = salt_counts(left, keys), salt_counts(right, keys)
+    sides = _salted(left, right, left_salts, _as_list(left_id))
+    left, right = (side.withColumnRenamed("_salt", "_left_salt") for side in sides)
+    right, left = _salted(right, left, right_salts, _as_list(right_id))
+    return left.join(right.hint("merge"), [*keys, *tile]).drop(*tile)
+
+
 def _distinct_keys(keys: DataFrame, columns: Names) -> DataFrame:
     return keys.toDF(*_as_list(columns)).distinct()
 

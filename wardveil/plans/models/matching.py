@@ -8,10 +8,16 @@ lab patients times its different people, and that of a common one is spread over
 
 Each candidate is then compared field by field, and a logistic model weighs the agreements. It is
 trained on the lab patients whose link is known.
+
+Pairs grow with the square of the people, so they are neither shuffled nor stored. Profiles travel
+to their keys instead, and the task that makes a pair compares it and adds it to running totals.
+Only the pairs of ``listed`` profiles, whose id repeats or whose person has too many names to carry
+along, are written down and gathered by id.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from itertools import groupby
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -22,7 +28,8 @@ from wardveil.functions import ColumnOrName
 from wardveil.functions.conditions import first_match
 from wardveil.functions.text import empty_to_null, folded, initial
 from wardveil.operators import union_all
-from wardveil.operators.joins import attach, keep_matching, lookup_join
+from wardveil.operators.joins import attach, flag_matching, keep_matching, lookup_join, pair_join
+from wardveil.session import small_methods
 from wardveil.sources.scratch import Scratch
 
 # ``letters`` is the sets of letters of given and family name, in either order, which survive
@@ -56,12 +63,31 @@ _TYPO_EDITS = 2
 _NEWTON_STEPS = 50
 _PROFILE = ("person_id", "name_id")
 _PLACES = ("town", "district")
+_NAME_FIELDS = ("given", "middle", "family", "letters")
+_PERSON_FIELDS = ("gender", "birthdate", "towns", "districts")
+
+# Up to this many names, each profile of a person carries the others. It cannot affect the result.
+_NAMES_CARRIED = 8
+
+# Odds are summed as whole multiples of these units, which add up alike in any order.
+_SUM_UNITS = (2.0**26, 1.0, 2.0**-26, 2.0**-52)
+
+# The log odds of a match, from the level of agreement in each field.
+Model = Callable[[Mapping[str, Column]], Column]
 
 
 def _letters(text: ColumnOrName) -> Column:
     return empty_to_null(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", ""))
 
 
+def _letter_sets() -> Column:
+    """A hash of the sets of letters of given and family name, in either order."""
+    names = F.col("given"), F.col("family")
+    sets = (F.array_join(F.array_distinct(F.sort_array(F.split(name, ""))), "") for name in names)
+    both = names[0].isNotNull() & names[1].isNotNull()
+    return F.when(both, F.xxhash64(F.sort_array(F.array(*sets))))
+
+
 def _profile(
     names: Sequence[str], birthdate: str, towns: Column, districts: Column
 ) -> list[Column]:
@@ -83,11 +109,12 @@ def clinical_profiles(person: DataFrame, person_name: DataFrame) -> DataFrame:
     people = person.select("person_id", "gender", "birthdate", *places)
     named = lookup_join(person_name, people, "person_id", "person_name_id", "inner")
     nameless = people.join(person_name.select("person_id").distinct(), "person_id", "left_anti")
-    return named.unionByName(nameless, allowMissingColumns=True).select(
+    profiles = named.unionByName(nameless, allowMissingColumns=True).select(
         "person_id",
         F.coalesce("person_name_id", F.lit(0)).alias("name_id"),
         *_profile(NAME_COLUMNS, "birthdate", F.col("address2"), F.col("district")),
     )
+    return profiles.withColumn("letters", _letter_sets())
 
 
 def lab_profiles(lab_person: DataFrame) -> DataFrame:
@@ -99,7 +126,11 @@ def lab_profiles(lab_person: DataFrame) -> DataFrame:
     names = ("first_name", "middle_name", "last_name")
     return lab_person.select(
         "lab_person_id", *_profile(names, "birth_date", lines("level2"), lines("level3"))
-    )
+    ).withColumn("letters", _letter_sets())
+
+
+def _hashed(field: str, value: Column) -> Column:
+    return F.when(value.isNotNull(), F.xxhash64(F.lit(field), value))
 
 
 def _with_match_keys(profiles: DataFrame, *kept: str) -> DataFrame:
@@ -108,23 +139,10 @@ def _with_match_keys(profiles: DataFrame, *kept: str) -> DataFrame:
     Each field is hashed once. A key is the XOR of its fields' hashes, and so null if one is. A
     key with a place is made for each of the profile's places.
     """
-
-    def hashed(field: str, value: Column) -> Column:
-        return F.when(value.isNotNull(), F.xxhash64(F.lit(field), value))
-
-    def unordered(one: Column, other: Column) -> Column:
-        both = F.col("given").isNotNull() & F.col("family").isNotNull()
-        return F.when(both, F.sort_array(F.array(one, other)))
-
-    def letter_set(name: str) -> Column:
-        return F.array_join(F.array_distinct(F.sort_array(F.split(name, ""))), "")
-
-    values = {
-        "letters": unordered(letter_set("given"), letter_set("family")),
-        **{field: F.col(field) for field in ("middle", "gender", "birthdate")},
-    }
-    hashes = {field: hashed(field, value) for field, value in values.items()}
-    hashes |= {name: hashed("name", F.col(name)) for name in ("given", "family")}
+    fields = ("letters", "middle", "gender", "birthdate")
+    hashes = {field: _hashed(field, F.col(field)) for field in fields}
+    hashes |= {name: _hashed("name", F.col(name)) for name in ("given", "family")}
+    hashes["family"] = F.when(~F.col("family").eqNullSafe(F.col("given")), hashes["family"])
     hashed_profiles = profiles.withColumns(hashes)
 
     def places_of(key: Sequence[str]) -> list[str]:
@@ -134,7 +152,7 @@ def _with_match_keys(profiles: DataFrame, *kept: str) -> DataFrame:
         rows = hashed_profiles
         for place in places:
             rows = rows.withColumn(place, F.explode(f"{place}s"))
-            rows = rows.withColumn(place, hashed(place, F.col(place)))
+            rows = rows.withColumn(place, _hashed(place, F.col(place)))
         entries = (
             F.expr(" ^ ".join(name if part == "name" else part for part in key))
             for key in keys
@@ -146,21 +164,66 @@ def _with_match_keys(profiles: DataFrame, *kept: str) -> DataFrame:
     return union_all(keyed(*group) for group in by_places).where(F.col("key").isNotNull())
 
 
+def _first_shared_key(ours: Column, theirs: Column) -> Column:
+    """The hash of one key that two profiles share, always the same one; null if there is none."""
+
+    def shared(field: str) -> Column:
+        if field == "name":
+            names = ours.given, ours.family
+            return first_match([(name.isin(theirs.given, theirs.family), name) for name in names])
+        if field in _PLACES:
+            own, other = ours[f"{field}s"], theirs[f"{field}s"]
+            first, common = F.get(own, 0), F.get(F.array_intersect(own, other), 0)
+            return F.when(F.array_contains(other, first), first).when(F.array_size(own) > 1, common)
+        return F.when(ours[field] == theirs[field], ours[field])
+
+    hashes = {field: _hashed(field, shared(field)) for field in set().union(*MATCH_KEYS)}
+    keys = (reduce(lambda a, b: a.bitwiseXOR(b), map(hashes.get, key)) for key in MATCH_KEYS)
+    return F.coalesce(*keys)
+
+
 def stand_ins(clinical: DataFrame) -> DataFrame:
-    """Per person, the number of ``people`` with just the same profiles, and their ``stand_in``.
+    """Per person, how many ``names`` and ``people`` with the same profiles, and their ``stand_in``.
 
     Profiles are summed as hashes, which tasks reduce before the shuffle however many one has.
     """
     fields = (F.sort_array(f).alias(f) if f[:-1] in _PLACES else f for f in PRIOR_WEIGHTS)
     profile, halves = F.to_json(F.struct(*fields)), ["low", "high"]
     sums = (F.sum(F.xxhash64(F.lit(h), profile).cast("decimal(38)")).alias(h) for h in halves)
-    signed = clinical.groupBy("person_id").agg(*sums)
+    signed = clinical.groupBy("person_id").agg(*sums, F.count("*").alias("names"))
     alike = signed.groupBy(*halves).agg(
         F.min("person_id").alias("stand_in"), F.count("*").alias("people")
     )
     return lookup_join(signed, alike, halves, "person_id", "inner").drop(*halves)
 
 
+def _with_other_names(clinical: DataFrame) -> DataFrame:
+    """Give each profile its person's ``other_names``, or mark all of theirs as ``listed``."""
+    apart = F.when(F.col("names") > _NAMES_CARRIED, F.col("name_id"))
+    names = F.collect_list(F.struct("name_id", *_NAME_FIELDS))
+    gathered = clinical.withColumn("own", names.over(Window.partitionBy("person_id", apart)))
+    added = {
+        "other_names": F.filter("own", lambda name: name.name_id != F.col("name_id")),
+        "listed": F.size(F.array_distinct("own.name_id")) < F.col("names"),
+    }
+    return gathered.withColumns(added).drop("own", "names")
+
+
+def _meet(lab: DataFrame, clinical: DataFrame) -> DataFrame:
+    """Each candidate pair of unlisted profiles, as ``ours`` and ``theirs``.
+
+    A pair meets under every key that it shares and counts under the first, so it comes once.
+    """
+
+    def keyed(profiles: DataFrame, side: str) -> DataFrame:
+        unlisted = profiles.where(~F.col("listed")).drop("listed")
+        return _with_match_keys(unlisted.withColumn(side, F.struct("*")), side)
+
+    holding, asking = keyed(clinical, "theirs"), keyed(lab, "ours")
+    pairs = pair_join(holding, asking, "key", "theirs.person_id", "ours.lab_person_id")
+    return pairs.where(F.col("key").eqNullSafe(_first_shared_key(F.col("ours"), F.col("theirs"))))
+
+
 def candidates(lab: DataFrame, clinical: DataFrame, scratch: Scratch) -> DataFrame:
     """For each lab profile, all clinical profiles that share a key with it."""
     asking = scratch.keep(_with_match_keys(lab, "lab_person_id"))
@@ -211,13 +274,27 @@ def _agreement(ours: Column, theirs: Column) -> dict[str, Column]:
     }
 
 
+def _levels() -> list[Column]:
+    levels = _agreement(F.col("ours"), F.col("theirs"))
+    return [levels[field].alias(field) for field in PRIOR_WEIGHTS]
+
+
 def compare(pairs: DataFrame, lab: DataFrame, clinical: DataFrame) -> DataFrame:
     """Each candidate pair with the ``people`` it stands for and a level of agreement per field."""
     pairs = attach(pairs, clinical, dict(zip(_PROFILE, _PROFILE)), "theirs", "lab_person_id")
     pairs = pairs.join(lab.select("lab_person_id", F.struct("*").alias("ours")), "lab_person_id")
-    levels = _agreement(F.col("ours"), F.col("theirs"))
-    agreements = (levels[field].alias(field) for field in PRIOR_WEIGHTS)
-    return pairs.select("lab_person_id", "person_id", "theirs.people", *agreements)
+    return pairs.select("lab_person_id", "person_id", "theirs.people", *_levels())
+
+
+def _compare_listed(lab: DataFrame, clinical: DataFrame, scratch: Scratch) -> list[DataFrame]:
+    """The compared pairs that ``_meet`` leaves out, in up to two tables."""
+    listed = F.col("listed")
+    parts = (lab.where(listed), clinical), (lab.where(~listed), clinical.where(listed))
+    return [
+        scratch.keep(compare(candidates(asking, holding, scratch), asking, holding))
+        for asking, holding in parts
+        if not (asking.isEmpty() or holding.isEmpty())
+    ]
 
 
 def _fit(patterns: Sequence[Row]) -> np.ndarray:
@@ -240,52 +317,108 @@ def _fit(patterns: Sequence[Row]) -> np.ndarray:
     return weights
 
 
-def train(compared: DataFrame, known: DataFrame) -> Column:
-    """Learn from the ``known`` links, and return the log odds that a compared pair is a match.
+def train(
+    lab: DataFrame, clinical: DataFrame, listed: Sequence[DataFrame], known: DataFrame
+) -> Model:
+    """Learn from the candidate pairs of the ``known`` links, the ``listed`` ones included.
 
     Pairs with the same levels are interchangeable, so Spark reduces any number of them to counts
     of at most 10,368 patterns. Exact counts give exactly the same model in every run.
     """
     truth = known.select("lab_person_id", F.col("person_id").alias("true_id"))
+    met = _meet(lab.join(truth, "lab_person_id"), clinical.drop("name_id", "other_names"))
+    met = met.select("ours.true_id", "theirs.person_id", "theirs.people", *_levels())
+    others = (pairs.join(truth, "lab_person_id").drop("lab_person_id") for pairs in listed)
     patterns = (
-        compared.join(truth, "lab_person_id")
+        union_all([met, *others])
         .groupBy(*PRIOR_WEIGHTS)
         .agg(
             F.sum("people").alias("pairs"),
             F.count_if(F.col("person_id") == F.col("true_id")).alias("matches"),
         )
     )
-    weights = iter(_fit(sorted(patterns.collect())).round(6).tolist())
-    log_odds = F.lit(next(weights))
-    for field, levels in PRIOR_WEIGHTS.items():
-        log_odds += F.get(F.lit([next(weights) for _ in levels]), field)
-    return log_odds
+    fitted = _fit(sorted(patterns.collect())).round(6).tolist()
+
+    def model(agreement: Mapping[str, Column]) -> Column:
+        weights = iter(fitted)
+        log_odds = F.lit(next(weights))
+        for field, levels in PRIOR_WEIGHTS.items():
+            log_odds += F.get(F.lit([next(weights) for _ in levels]), agreement[field])
+        return log_odds
+
+    return model
 
 
-def best_proposals(compared: DataFrame, log_odds: Column) -> DataFrame:
+def candidate_odds(
+    lab: DataFrame, clinical: DataFrame, listed: Sequence[DataFrame], model: Model
+) -> DataFrame:
+    """Each lab person's candidate people, with the ``odds`` of their best name that shares a key.
+
+    There is a row for every pair, so reduce them before any shuffle.
+    """
+    ours, theirs, log_odds = F.col("ours"), F.col("theirs"), F.col("log_odds")
+
+    def is_better(name: Column) -> Column:
+        other = F.struct(
+            *(name[field].alias(field) for field in _NAME_FIELDS),
+            *(theirs[field].alias(field) for field in _PERSON_FIELDS),
+        )
+        rank = F.struct(model(_agreement(ours, other)).alias("log_odds"), name.name_id.alias("id"))
+        is_candidate = _first_shared_key(ours, other).isNotNull()
+        return is_candidate & (rank > F.struct(log_odds, theirs.name_id.alias("id")))
+
+    def best_names(pairs: DataFrame) -> DataFrame:
+        asked = keep_matching(pairs, "lab_person_id", lab.select("lab_person_id"), "person_id")
+        best = F.max(model({field: F.col(field) for field in PRIOR_WEIGHTS}))
+        return asked.groupBy("lab_person_id", "person_id", "people").agg(F.exp(best).alias("odds"))
+
+    met = _meet(lab, clinical).withColumn("log_odds", model(_agreement(ours, theirs)))
+    odds = F.when(F.exists(theirs.other_names, is_better), 0.0).otherwise(F.exp(log_odds))
+    met = met.select("ours.lab_person_id", "theirs.person_id", "theirs.people", odds.alias("odds"))
+    return union_all([met, *map(best_names, listed)])
+
+
+def _repeatable_sum(value: Column) -> Column:
+    """A sum of doubles that does not depend on their order, and so needs no sort."""
+    rounded = [F.rint(value / unit) * unit for unit in _SUM_UNITS]
+    parts = [finer - coarser for coarser, finer in pairwise([0.0, *rounded])]
+    return sum(F.sum(part) for part in reversed(parts))
+
+
+def best_proposals(odds: DataFrame) -> DataFrame:
     """For each lab person, the candidate who is likelier than all others and nobody together."""
-    pairs = compared.groupBy("lab_person_id", "person_id", "people")
-    odds = pairs.agg(F.exp(F.max(log_odds)).alias("odds"))
-    rivals = Window.partitionBy("lab_person_id").orderBy("odds", "people")
-    everyone = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    score = F.col("odds") / (1 + F.sum(F.col("odds") * F.col("people")).over(everyone))
-    scored = odds.select("lab_person_id", "person_id", score.alias("score"))
+    score = F.max("odds") / (1 + _repeatable_sum(F.col("odds") * F.col("people")))
+    scored = odds.groupBy("lab_person_id").agg(
+        F.max_by("person_id", "odds").alias("person_id"), score.alias("score")
+    )
     return scored.where(F.col("score") > 0.5)
 
 
 def propose_people(
-    tables: Mapping[str, DataFrame], known: DataFrame, scratch: Scratch
+    tables: Mapping[str, DataFrame],
+    known: DataFrame,
+    scratch: Scratch,
+    asked: DataFrame | None = None,
 ) -> DataFrame:
     """A ``person_id`` and a ``score`` for each lab person who has a likely one.
 
-    ``known`` has the ``lab_person_id`` and ``person_id`` of the links to learn from.
+    ``known`` has the ``lab_person_id`` and ``person_id`` of the links to learn from. ``asked`` has
+    the ``lab_person_id`` of those who need a proposal; by default, all do.
     """
-    lab = scratch.keep(lab_profiles(tables["lab_person"]))
+    own = "lab_person_id"
+    lab = lab_profiles(tables["lab_person"]).where(F.col(own).isNotNull())
+    repeated = lab.groupBy(own).count().where("count > 1").select(own)
+    lab = scratch.keep(flag_matching(lab, own, repeated, "listed", own))
     clinical = scratch.keep(clinical_profiles(tables["person"], tables["person_name"]))
     alike = scratch.keep(stand_ins(clinical))
     standing = alike.where("person_id = stand_in").drop("stand_in")
-    clinical = scratch.keep(lookup_join(clinical, standing, "person_id", "name_id", "inner"))
-    known = lookup_join(known, alike, "person_id", "lab_person_id", "inner")
-    known = known.select("lab_person_id", F.col("stand_in").alias("person_id"))
-    compared = scratch.keep(compare(candidates(lab, clinical, scratch), lab, clinical))
-    return best_proposals(compared, train(compared, known))
+    clinical = lookup_join(clinical, standing, "person_id", "name_id", "inner")
+    clinical = scratch.keep(_with_other_names(clinical))
+    known = lookup_join(known, alike, "person_id", own, "inner")
+    known = scratch.keep(known.select(own, F.col("stand_in").alias("person_id")))
+    listed = _compare_listed(lab, clinical, scratch)
+    with small_methods(lab.sparkSession):
+        model = train(lab, clinical, listed, known)
+        if asked is not None:
+            lab = scratch.keep(keep_matching(lab, own, asked.select(own), own))
+        return scratch.keep(best_proposals(candidate_odds(lab, clinical, listed, model)))

@@ -25,12 +25,14 @@ def match_lab_patients(spark: SparkSession, source: str) -> DataFrame:
     patients = tables["lab_person"].where(F.col("lab_patient_id").isNotNull())
     owners = tables["person"].groupBy("uuid").agg(F.min("person_id").alias("person_id"))
     links = lookup_join(patients.select("lab_person_id", "uuid"), owners, "uuid", "lab_person_id")
+    scratch = Scratch(spark)
+    links = scratch.keep(links.drop("uuid"))
 
     is_linked = F.col("person_id").isNotNull()
     trains = is_linked & (F.col("lab_person_id") % HOLD_OUT_EVERY != 0)
     known = links.where(trains)
-    proposals = propose_people({**tables, "lab_person": patients}, known, Scratch(spark))
     asked = links.where(~trains).select("lab_person_id", is_linked.alias("held_out"))
+    proposals = propose_people({**tables, "lab_person": patients}, known, scratch, asked)
     return asked.join(proposals, "lab_person_id", "left")
 
 

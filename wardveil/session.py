@@ -1,7 +1,8 @@
 """A Spark session with the settings that suit these jobs. Any classic session works too."""
 
-from collections.abc import Callable, Hashable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,6 +31,9 @@ SETTINGS = {
 
 _ACTIONS_AT_ONCE = 12
 
+# The JVM only interprets a method of more bytes than this.
+_LARGEST_COMPILED_METHOD = "8000"
+
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
@@ -40,6 +44,18 @@ def build_session(name: str, overrides: Mapping[str, str] | None = None) -> Spar
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
+@contextmanager
+def small_methods(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark fuses no steps into a method too large for the JVM to compile."""
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, _LARGEST_COMPILED_METHOD)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def side_by_side(
     spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result]
 ) -> dict[Item, Result]:
