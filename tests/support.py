@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -188,6 +189,22 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that, once the block has ended, holds Spark's figures of each stage that ran in it."""
+    context, tag, stages = spark.sparkContext, uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context._jsc.sc().statusTracker(), context._jsc.sc().statusStore()
+    for job in tracker.getJobIdsForTag(tag):
+        attempts = map(store.lastStageAttempt, tracker.getJobInfo(job).get().stageIds())
+        stages += [stage for stage in attempts if stage.numCompleteTasks()]
+
+
 def components_of(edges: Iterable[tuple]) -> list[set]:
     """Connected components by union-find."""
     parent = {}

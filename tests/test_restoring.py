@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, same_rows, table, tuples, write_export
+from tests.support import frame, same_rows, stages_run, table, tuples, write_export
 from wardveil import catalog, cli
 from wardveil.errors import CheckFailed, MissingInput, UnsafeTarget
 from wardveil.plans.purging.purge import purge_patient_data
@@ -94,6 +94,32 @@ def test_an_incomplete_snapshot_is_refused_before_the_target_is_touched(spark, s
     assert not Path(target).exists()
 
 
+def test_unpartitioned_tables_are_counted_by_the_stages_that_write_them(spark, snapshot):
+    tables = {"numbers": spark.range(10), "others": spark.range(3)}
+    with stages_run(spark) as stages:
+        take_snapshot(spark, tables, snapshot)
+    assert len(stages) == len(tables)
+    assert Store(spark, snapshot).notes["row_counts"] == {"numbers": 10, "others": 3}
+
+
+def test_empty_null_and_repeated_rows_are_counted_and_restored(spark, snapshot, target):
+    odd = frame(spark, "kind string, id int", [("a", 1), ("a", 1), ("", 2), (None, None)])
+    tables = {
+        "plain": odd,
+        "split": odd,
+        "grouped": odd.distinct().orderBy("id"),
+        "empty": odd.limit(0),
+        "filtered": odd.distinct().where("id > 2"),
+        "empty_split": odd.limit(0),
+        "untyped": odd.withColumn("unknown", F.lit(None)),
+    }
+    take_snapshot(spark, tables, snapshot, {"split": ["kind"], "empty_split": ["kind"]})
+    counts = {name: rows.count() for name, rows in tables.items()}
+    assert Store(spark, snapshot).notes["row_counts"] == counts
+    restored = restore_snapshot(spark, snapshot, target)
+    assert all(same_rows(restored[name], rows) for name, rows in tables.items())
+
+
 @pytest.fixture
 def database(spark, tmp_path):
     """Makes databases that live in the memory of the test's own JVM."""

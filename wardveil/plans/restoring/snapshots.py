@@ -2,7 +2,8 @@
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wardveil import catalog
 from wardveil.errors import CheckFailed, MissingInput, require
@@ -22,10 +23,19 @@ def take_snapshot(
     snapshot: str,
     partition_by: Partitioning | None = None,
 ) -> None:
-    """Write the tables compressed, along with their schemas, partitioning and row counts."""
+    """Write the tables compressed, along with their schemas, partitioning and row counts.
+
+    Rows are counted as they are written. Partitioned tables are counted afterwards, as a counter
+    between their scan and their sort costs more than opening their files again.
+    """
+    seen = {name: Observation() for name in tables if not (partition_by or {}).get(name)}
+    observed = {name: tables[name].observe(seen[name], F.count("*").alias("rows")) for name in seen}
     with Store(spark, snapshot).draft(start_empty=True) as draft:
-        written = draft.write(tables, partition_by=partition_by, compression=COMPRESSION)
-        draft.notes[_ROW_COUNTS] = count_rows(written)
+        written = draft.write(
+            {**tables, **observed}, partition_by=partition_by, compression=COMPRESSION
+        )
+        counts = count_rows({name: written[name] for name in tables if name not in seen})
+        draft.notes[_ROW_COUNTS] = counts | {name: seen[name].get["rows"] for name in seen}
 
 
 def _whole_tables(snapshot: Store, databases: Collection[str]) -> Tables:
