@@ -102,6 +102,13 @@ def test_unpartitioned_tables_are_counted_by_the_stages_that_write_them(spark, s
     assert Store(spark, snapshot).notes["row_counts"] == {"numbers": 10, "others": 3}
 
 
+def test_a_round_trip_reads_rows_only_to_save_check_and_restore_them(spark, snapshot, target):
+    with stages_run(spark) as stages:
+        take_snapshot(spark, {"numbers": spark.range(70), "others": spark.range(30)}, snapshot)
+        restore_snapshot(spark, snapshot, target)
+    assert sum(stage.inputRecords() for stage in stages) == 3 * 100
+
+
 def test_empty_null_and_repeated_rows_are_counted_and_restored(spark, snapshot, target):
     odd = frame(spark, "kind string, id int", [("a", 1), ("a", 1), ("", 2), (None, None)])
     tables = {
